@@ -1,6 +1,6 @@
 """The edge table of an iterative algorithm, laid out once so that no step shuffles it again."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from typing import Any
@@ -15,6 +15,8 @@ from rillworks.session import overridden
 
 HUB_DEGREE_SETTING = "spark.rillworks.hubDegree"
 DEFAULT_HUB_DEGREE = 200_000
+# The list of hubs is broadcast: two numbers per hub, so at most 4 MB.
+MOST_HUBS = 250_000
 
 
 @dataclass(frozen=True)
@@ -22,20 +24,19 @@ class Adjacency:
     """Cached edges, partitioned by source. Every vertex also has an edge to itself, marked `own`.
 
     A step is `send`, then a `groupBy("id")`, and several steps are chained before each `settle`.
-    The edges of `hubs` are salted over all tasks and a hub's state is copied to each of them.
+    The edges of `hubs` (`src, n_salts`) are salted, and a hub's state is copied once per salt.
     """
 
     edges: DataFrame
-    hubs: Sequence[int]
+    hubs: DataFrame | None
     tasks: int
 
     def send(self, state: DataFrame) -> DataFrame:
         """One row per edge: the sender's state columns, with `id` now naming the receiver."""
         senders = state.withColumnRenamed("id", "src")
-        if not self.hubs:
+        if self.hubs is None:
             return self.edges.join(senders.hint("shuffle_hash"), "src")
-        last_salt = F.when(F.col("src").isin(*self.hubs), self.tasks - 1).otherwise(0)
-        copies = senders.withColumn("salt", F.explode(F.sequence(F.lit(0), last_salt)))
+        copies = _salted(senders, self.hubs, F.explode(F.sequence(F.lit(0), F.col("n_salts") - 1)))
         return self.edges.join(copies.hint("shuffle_hash"), ["src", "salt"])
 
     def tally(self, messages: DataFrame, value: str) -> GroupedData:
@@ -43,7 +44,7 @@ class Adjacency:
 
         Without hubs both groupings share one shuffle. With hubs, messages are combined first.
         """
-        return (messages if self.hubs else messages.repartition(self.tasks, "id")).groupBy("id", value)
+        return (messages.repartition(self.tasks, "id") if self.hubs is None else messages).groupBy("id", value)
 
     def settle(self, state: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
         """Run the chained steps as one job; return their checkpointed result and the measures."""
@@ -63,27 +64,33 @@ def laid_out(edges: DataFrame, ids: DataFrame | None = None) -> Iterator[Adjacen
     loops = (end_ids(edges) if ids is None else ids).selectExpr("id AS src", "id AS dst")
     saved, n_edges = checkpoint_counted(edges.unionByName(loops, allowMissingColumns=True))
     tasks = task_count(spark, n_edges)
-    hubs = _hubs(saved, n_edges, tasks)
+    hubs = _hubs(saved, n_edges)
 
     routes = saved.withColumn("own", F.col("src") == F.col("dst")).withColumnRenamed("dst", "id")
-    if hubs:
-        salt = F.when(F.col("src").isin(*hubs), F.pmod(F.hash("id"), F.lit(tasks))).otherwise(0)
-        routes = routes.withColumn("salt", salt).repartition(tasks, "src", "salt")
-    else:
+    if hubs is None:
         routes = routes.repartition(tasks, "src")
+    else:
+        routes = _salted(routes, hubs, F.pmod(F.xxhash64("id"), "n_salts")).repartition(tasks, "src", "salt")
     with ExitStack() as stack:
         with overridden(spark, _fixed_layout(tasks)):
             stack.enter_context(cached(routes))
         yield Adjacency(routes, hubs, tasks)
 
 
-def _hubs(edges: DataFrame, n_edges: int, tasks: int) -> list[int]:
-    """The largest senders, at most one per task; no other can have more than a task's fair share of edges."""
+def _hubs(edges: DataFrame, n_edges: int) -> DataFrame | None:
+    """The largest senders, each with enough salts to cut its edges into eighths of the hub degree."""
     hub_degree = int(edges.sparkSession.conf.get(HUB_DEGREE_SETTING, str(DEFAULT_HUB_DEGREE)))
     if n_edges <= hub_degree:
-        return []
-    degrees = edges.groupBy("src").count().where(F.col("count") > hub_degree)
-    return [row.src for row in degrees.orderBy(F.desc("count")).limit(tasks).collect()]
+        return None
+    largest = edges.groupBy("src").count().where(F.col("count") > hub_degree).orderBy(F.desc("count"), "src")
+    n_salts = F.ceil(8 * F.col("count") / hub_degree).alias("n_salts")
+    hubs, n_hubs = checkpoint_counted(largest.limit(MOST_HUBS).select("src", n_salts))
+    return hubs if n_hubs else None
+
+
+def _salted(rows: DataFrame, hubs: DataFrame, salt: Column) -> DataFrame:
+    sized = rows.join(F.broadcast(hubs), "src", "left").fillna({"n_salts": 1})
+    return sized.withColumn("salt", salt).drop("n_salts")
 
 
 def spread_minimum(

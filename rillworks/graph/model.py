@@ -86,21 +86,26 @@ class PropertyGraph:
         described = self._describe(self._adjacent(direction), "vertex_id")
         return self._whole_lists(described, F.struct("vertex_id", *self.attributes))
 
-    def neighbor_pages(self, direction: str = "either", page_size: int = NEIGHBORS_PER_PAGE) -> DataFrame:
+    def neighbor_pages(
+        self, direction: str = "either", with_attributes: bool = True, page_size: int = NEIGHBORS_PER_PAGE
+    ) -> DataFrame:
         """`id, page, neighbors`: the neighbour lists in pages of about `page_size`, for graphs with hubs.
 
-        A neighbour has one entry, with its attributes and `n_edges`. A vertex without neighbours
-        has a single empty page.
+        A neighbour has one entry: `vertex_id`, its attributes if wanted, and `n_edges`. A vertex
+        without neighbours has a single empty page.
         """
         adjacent = self._adjacent(direction)
-        n_pages = adjacent.groupBy("id").agg(F.ceil(F.count("*") / page_size).alias("n_pages"))
-        entry = F.struct("vertex_id", *self.attributes, "n_edges")
-        pages = (
-            splittable_join(self._describe(adjacent, "vertex_id"), n_pages.where("n_pages > 1"), "id", "left")
-            .groupBy("id", F.coalesce(F.pmod(F.xxhash64("vertex_id"), "n_pages"), F.lit(0)).alias("page"))
-            .agg(F.sort_array(F.collect_list(entry)).alias("neighbors"))
+        hubs = adjacent.groupBy("id").agg(F.ceil(F.sum("n_edges") / page_size).alias("n_pages")).where("n_pages > 1")
+        described = self._describe(adjacent, "vertex_id") if with_attributes else adjacent
+        entries = splittable_join(described, hubs, "id", "left").select(
+            "id",
+            F.coalesce(F.pmod(F.xxhash64("vertex_id"), "n_pages"), F.lit(0)).alias("page"),
+            F.struct("vertex_id", *(self.attributes if with_attributes else ()), "n_edges").alias("entry"),
+        )
+        first_pages = self.listed.select("id").union(self._ends()).select("id", F.lit(0), F.lit(None))
+        return entries.union(first_pages).groupBy("id", "page").agg(
+            F.sort_array(F.collect_list("entry")).alias("neighbors")
         )
-        return pages.union(self.ids().join(n_pages, "id", "left_anti").select("id", F.lit(0), F.array()))
 
     def _ends(self) -> DataFrame:
         return self.edges.select(F.explode(F.array("src", "dst")).alias("id"))

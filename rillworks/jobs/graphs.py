@@ -119,13 +119,10 @@ class DescribeGraph(PeopleJob):
     def run(self, spark: SparkSession) -> DataFrame:
         graph = self.graph(spark)
         facts = people.facts(graph)
-        incoming = graph.neighbor_pages("in").selectExpr(
-            "id", "page", "neighbors.vertex_id AS neighbor_ids", "neighbors.n_edges"
-        )
         with filesystem.new_output(spark, self.output) as folder:
             facts.select(escape_line_breaks(F.col("fact"))).write.text(f"{folder}/facts")
             graph.neighbor_pages("either").write.parquet(f"{folder}/neighbors")
-            incoming.write.parquet(f"{folder}/incoming_ids")
+            graph.neighbor_pages("in", with_attributes=False).write.parquet(f"{folder}/incoming_ids")
         return facts
 
 

@@ -83,7 +83,8 @@ def _group_files(counts: DataFrame, n_themes: int) -> DataFrame:
     cells = splittable_join(counts, holders, "word").select("file_name", "word", weight)
     vectors = row_vectors(cells.toDF("row", "column", "weight"), size=2 * n_themes, iterations=4)
     files = vectors.select(F.col("row").alias("file_name"), array_to_vector(F.col("vector")).alias("features"))
-    if files.isEmpty():
+    n_groups = vectors.select("vector").distinct().limit(n_themes).count()
+    if n_groups < 2:
         return files.select("file_name", F.lit(0).alias("theme"))
-    clusters = KMeans(k=n_themes, seed=SEED, predictionCol="theme").fit(files)
+    clusters = KMeans(k=n_groups, seed=SEED, predictionCol="theme").fit(files)
     return clusters.transform(files).select("file_name", "theme")
