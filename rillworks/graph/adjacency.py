@@ -48,13 +48,19 @@ class Adjacency:
 
     def settle(self, state: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
         """Run the chained steps as one job; return their checkpointed result and the measures."""
-        with overridden(state.sparkSession, _fixed_layout(self.tasks)):
+        with overridden(state.sparkSession, _loop_settings(self.tasks)):
             return checkpoint_measured(state, n_vertices=F.count("*"), **measures)
 
 
-def _fixed_layout(tasks: int) -> Mapping[str, str | int]:
-    """Adaptive execution would merge partitions and forget the layout that state and edges share."""
-    return {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": tasks}
+def _loop_settings(tasks: int) -> Mapping[str, str | int]:
+    return {
+        # Adaptive execution would merge partitions and forget the layout that state and edges share.
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": tasks,
+        # Without stage numbers and inferred filters, all steps share one generated class, compiled once.
+        "spark.sql.codegen.useIdInClassName": "false",
+        "spark.sql.constraintPropagation.enabled": "false",
+    }
 
 
 @contextmanager
@@ -72,7 +78,7 @@ def laid_out(edges: DataFrame, ids: DataFrame | None = None) -> Iterator[Adjacen
     else:
         routes = _salted(routes, hubs, F.pmod(F.xxhash64("id"), "n_salts")).repartition(tasks, "src", "salt")
     with ExitStack() as stack:
-        with overridden(spark, _fixed_layout(tasks)):
+        with overridden(spark, _loop_settings(tasks)):
             stack.enter_context(cached(routes))
         yield Adjacency(routes, hubs, tasks)
 

@@ -95,7 +95,8 @@ class PropertyGraph:
         without neighbours has a single empty page.
         """
         adjacent = self._adjacent(direction)
-        hubs = adjacent.groupBy("id").agg(F.ceil(F.sum("n_edges") / page_size).alias("n_pages")).where("n_pages > 1")
+        n_pages = F.ceil(F.sum("n_edges") / page_size).alias("n_pages")
+        hubs = adjacent.groupBy("id").agg(n_pages).where("n_pages > 1")
         described = self._describe(adjacent, "vertex_id") if with_attributes else adjacent
         entries = splittable_join(described, hubs, "id", "left").select(
             "id",

@@ -28,31 +28,33 @@ def pagerank(ids: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance:
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("the damping must be in [0, 1) and the tolerance positive")
     degrees = edges.groupBy(F.col("src").alias("id")).agg(F.count("*").alias("degree"))
-    state = for_every_vertex(ids, degrees).select(
-        "id", F.try_divide(F.lit(damping), "degree").alias("share"), F.lit(0.0).alias("rank"), F.lit(1.0)
-    )
+    state = for_every_vertex(ids, degrees).withColumn("share", F.try_divide(F.lit(damping), "degree"))
+    rank, residual = F.lit(0.0), F.lit(1.0)
     smallest_norm = math.inf
     with laid_out(edges, ids) as adjacency:
         while True:
-            block, gram, error = _run_block(adjacency, state.toDF("id", "share", "rank", _RESIDUALS[0]))
+            state, gram, error = _run_block(adjacency, state, rank, residual)
             weights, norm = _best_mix(gram)
             # A mix must beat all earlier ones by as much as plain steps would, so the loop cannot stall.
             if error > tolerance and norm < smallest_norm * damping**STEPS_PER_BLOCK:
                 smallest_norm = error = norm
             else:
                 weights = np.eye(len(_RESIDUALS))[-1]
-            rank = F.col("rank") + _combination(1 - np.cumsum(weights))
-            state = block.select("id", "share", rank.alias("rank"), _combination(weights))
+            rank, residual = F.col("rank") + _combination(1 - np.cumsum(weights)), _combination(weights)
             if error <= tolerance:
-                return state.select("id", (F.col("rank") / state.agg(F.avg("rank")).scalar()).alias("score"))
+                return state.select("id", (rank / state.agg(F.avg(rank)).scalar()).alias("score"))
 
 
-def _run_block(adjacency: Adjacency, state: DataFrame) -> tuple[DataFrame, np.ndarray, float]:
-    """Add a residual column per step; return also their inner products and the last one's largest entry."""
-    for step in range(STEPS_PER_BLOCK):
-        kept = [f"max(IF(own, {name}, NULL)) AS {name}" for name in ("share", "rank", *_RESIDUALS[: step + 1])]
-        received = f"sum(IF(own, 0, {_RESIDUALS[step]} * share)) AS {_RESIDUALS[step + 1]}"
-        state = adjacency.send(state).groupBy("id").agg(*map(F.expr, [*kept, received]))
+def _run_block(
+    adjacency: Adjacency, state: DataFrame, rank: Column, residual: Column
+) -> tuple[DataFrame, np.ndarray, float]:
+    """Take a block of steps, keeping every residual. Returns also their inner products and the last one's maximum."""
+    state = state.select("id", "share", rank.alias("rank"), *[residual.alias(name) for name in _RESIDUALS])
+    kept = zip(["share", "rank", *_RESIDUALS[1:]], ["share", "rank", *_RESIDUALS[:-1]])
+    updates = [F.expr(f"sum(IF(own, {old}, NULL)) AS {new}") for old, new in kept]
+    updates.append(F.expr(f"sum(IF(own, 0, {_RESIDUALS[-1]} * share)) AS {_RESIDUALS[-1]}"))
+    for _ in range(STEPS_PER_BLOCK):
+        state = adjacency.send(state).groupBy("id").agg(*updates)
     pairs = [(one, other) for one in _RESIDUALS for other in _RESIDUALS if one <= other]
     products = F.expr(f"array({', '.join(f'sum({one} * {other})' for one, other in pairs)})")
     state, measured = adjacency.settle(state, products=products, largest=F.max(F.abs(_RESIDUALS[-1])))

@@ -1,6 +1,7 @@
 """Batch jobs on graphs: loading edge and name files, and reporting on the graph of people."""
 
 from dataclasses import dataclass
+from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from rillworks.graph import people, triangles
 from rillworks.graph.edges import end_ids, to_links
 from rillworks.graph.model import PropertyGraph
 from rillworks.jobs.base import BatchJob
+from rillworks.plans.concurrency import run_together
 from rillworks.plans.lineage import checkpoint, observe
 from rillworks.sources import filesystem, graph_files
 from rillworks.sources.lines import read_lines, write_lines
@@ -59,10 +61,12 @@ class CheckGraphFiles(BatchJob):
     output: str
 
     def run(self, spark: SparkSession) -> DataFrame:
-        bad_edges = graph_files.malformed_edge_lines(read_lines(spark, self.edges))
-        bad_names = graph_files.malformed_name_lines(read_lines(spark, self.names))
-        malformed = bad_edges.selectExpr("'follower_lines' AS source_table", "*").union(
-            bad_names.selectExpr("'user_lines'", "*")
+        def check(path: str, find_malformed) -> DataFrame:
+            source = F.lit(PurePosixPath(path).stem).alias("source_table")
+            return find_malformed(read_lines(spark, path)).select(source, "*")
+
+        malformed = check(self.edges, graph_files.malformed_edge_lines).union(
+            check(self.names, graph_files.malformed_name_lines)
         )
         malformed, counted = observe(malformed, n_lines=F.count("*"))
         quarantine = write_table(malformed, self.output)
@@ -85,9 +89,13 @@ class TrianglesByName(BatchJob):
 
     def run(self, spark: SparkSession) -> DataFrame:
         filesystem.refuse_existing(spark, self.output)
-        malformed = CheckGraphFiles(edges=self.edges, names=self.names, output=self.rejects, echo=self.echo).run(spark)
+        check = CheckGraphFiles(edges=self.edges, names=self.names, output=self.rejects, echo=self.echo)
         if self.strict:
-            graph_files.refuse_malformed(malformed)
+            graph_files.refuse_malformed(check.run(spark))
+            return self._count(spark)
+        return run_together(spark, lambda: self._count(spark), lambda: check.run(spark))[0]
+
+    def _count(self, spark: SparkSession) -> DataFrame:
         edges = graph_files.parse_edges(read_lines(spark, self.edges))
         counts = triangles.triangle_counts(end_ids(edges), to_links(edges))
         named = checkpoint(triangles.attach_names(graph_files.parse_names(read_lines(spark, self.names)), counts))
@@ -120,9 +128,12 @@ class DescribeGraph(PeopleJob):
         graph = self.graph(spark)
         facts = people.facts(graph)
         with filesystem.new_output(spark, self.output) as folder:
-            facts.select(escape_line_breaks(F.col("fact"))).write.text(f"{folder}/facts")
-            graph.neighbor_pages("either").write.parquet(f"{folder}/neighbors")
-            graph.neighbor_pages("in", with_attributes=False).write.parquet(f"{folder}/incoming_ids")
+            run_together(
+                spark,
+                lambda: graph.neighbor_pages("either").write.parquet(f"{folder}/neighbors"),
+                lambda: graph.neighbor_pages("in", with_attributes=False).write.parquet(f"{folder}/incoming_ids"),
+                lambda: facts.select(escape_line_breaks(F.col("fact"))).write.text(f"{folder}/facts"),
+            )
         return facts
 
 
@@ -151,7 +162,10 @@ class PositionSubgraph(PeopleJob):
     def run(self, spark: SparkSession) -> DataFrame:
         part = self.graph(spark).subgraph(F.col("person_position") == self.position)
         with filesystem.new_output(spark, self.output) as folder:
-            part.listed.withColumnRenamed("id", "person_id").write.parquet(f"{folder}/people")
-            part.edges.toDF("src_id", "dst_id", "relation").write.parquet(f"{folder}/relationships")
+            run_together(
+                spark,
+                lambda: part.listed.withColumnRenamed("id", "person_id").write.parquet(f"{folder}/people"),
+                lambda: part.edges.toDF("src_id", "dst_id", "relation").write.parquet(f"{folder}/relationships"),
+            )
         saved = graph_files.read_people_graph(spark, f"{self.output}/people", f"{self.output}/relationships")
         return people.facts(saved).select("src_id", "dst_id", "relation", "src_name", "dst_name")

@@ -9,6 +9,7 @@ from rillworks.functions.text import tuple_text
 from rillworks.jobs.base import BatchJob
 from rillworks.operators import estimates, terms, words
 from rillworks.plans.lineage import checkpoint
+from rillworks.session import overridden
 from rillworks.sources import filesystem
 from rillworks.sources.lines import read_lines, write_lines
 from rillworks.sources.parquet import write_table
@@ -79,5 +80,7 @@ class VocabularySizes(BatchJob):
     output: str
 
     def run(self, spark: SparkSession) -> DataFrame:
-        sketches = write_table(estimates.vocabulary_sketches(read_lines(spark, self.files)), self.output)
+        # By default a task that has met 128 files sorts all its further words. A sketch takes at most 16 KB.
+        with overridden(spark, {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": 8192}):
+            sketches = write_table(estimates.vocabulary_sketches(read_lines(spark, self.files)), self.output)
         return estimates.vocabulary_sizes(sketches)

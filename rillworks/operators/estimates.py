@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillworks.functions.text import words
-from rillworks.functions.times import period_start
 from rillworks.operators.readings import valid_readings
+from rillworks.operators.windows import per_period
 
 # A HyperLogLog sketch of 2**14 registers has a standard error of 0.8%.
 DISTINCT_SKETCH_BITS = 14
@@ -60,11 +60,7 @@ def active_keys(records: DataFrame, period_seconds: int = 60) -> DataFrame:
     # The sketch ignores empty strings, so it is given the keys' hashes.
     key_hash = F.when(F.col("rec_key").isNotNull(), F.xxhash64("rec_key"))
     distinct = F.hll_sketch_estimate(F.hll_sketch_agg(key_hash, DISTINCT_SKETCH_BITS))
-    return (
-        records.where("rec_time IS NOT NULL")
-        .groupBy(period_start(F.col("rec_time"), period_seconds).alias("period_start"))
-        .agg(F.count("*").alias("n_records"), distinct.alias("active_keys"))
-    )
+    return per_period(records, period_seconds, n_records=F.count("*"), active_keys=distinct)
 
 
 def reading_quantiles(records: DataFrame, quantiles: Mapping[str, float] = READING_QUANTILES) -> DataFrame:

@@ -12,10 +12,12 @@ from rillworks.functions.times import instant, period_number
 from rillworks.operators.logs import LOG_ORDER, with_stream_time
 from rillworks.operators.messages import tokenize
 from rillworks.plans.joins import splittable_join
-from rillworks.plans.lineage import checkpoint
+from rillworks.plans.lineage import checkpoint, checkpoint_counted
 from rillworks.plans.scans import expand_copies, offset_chunk, with_running
+from rillworks.plans.sizing import task_count
 
 TICKS_PER_PAGE = 256
+_USUAL_TICKS_PER_VALUE = 16
 _BEFORE_ALL_TICKS = -(2**63)
 _AFTER_ALL_OFFSETS = 2**63 - 1
 
@@ -108,7 +110,7 @@ def snapshots(records: DataFrame, period_seconds: int = 1) -> DataFrame:
     """
     log = with_stream_time(records.select("rec_partition", "rec_offset", "rec_key", "rec_value", "rec_time"))
     period = F.coalesce(period_number(F.col("stream_time"), period_seconds), F.lit(_BEFORE_ALL_TICKS))
-    changes = checkpoint(
+    changes, n_changes = checkpoint_counted(
         log.groupBy("rec_partition", "rec_key", period.alias("period")).agg(
             F.max_by("rec_value", "rec_offset").alias("rec_value")
         )
@@ -124,18 +126,20 @@ def snapshots(records: DataFrame, period_seconds: int = 1) -> DataFrame:
         .where("rec_value IS NOT NULL")
         .select("rec_partition", "rec_key", "rec_value", "youngest", F.col("age").alias("oldest"))
     )
-    expanded = _repeat_over_ticks(standing, ticks).where(F.col("period") != _BEFORE_ALL_TICKS)
+    tasks = task_count(records.sparkSession, n_changes * _USUAL_TICKS_PER_VALUE)
+    expanded = _repeat_over_ticks(standing, ticks, tasks).where(F.col("period") != _BEFORE_ALL_TICKS)
     tick = F.timestamp_seconds(F.col("period") * period_seconds).alias("tick")
     return expanded.select("rec_partition", tick, "rec_key", "rec_value", (F.col("age") == 0).alias("is_open"))
 
 
-def _repeat_over_ticks(standing: DataFrame, ticks: DataFrame) -> DataFrame:
+def _repeat_over_ticks(standing: DataFrame, ticks: DataFrame, tasks: int) -> DataFrame:
     """Join values to the ticks with `youngest <= age <= oldest`, as an equi-join on pages of ticks."""
     pages = ticks.groupBy("rec_partition", F.expr(f"age div {TICKS_PER_PAGE}").alias("page")).agg(
         F.sort_array(F.collect_list(F.struct("age", "period"))).alias("ticks")
     )
     spanned = F.expr(f"sequence(youngest div {TICKS_PER_PAGE}, oldest div {TICKS_PER_PAGE})")
-    paged = splittable_join(standing.withColumn("page", F.explode(spanned)), pages, ["rec_partition", "page"])
+    dealt_out = standing.withColumn("page", F.explode(spanned)).repartition(tasks, "rec_key", "page")
+    paged = splittable_join(dealt_out, pages, ["rec_partition", "page"])
     page_start = F.col("ticks")[0]["age"]
     first = F.greatest("youngest", page_start)
     within = F.slice("ticks", first - page_start + 1, F.col("oldest") - first + 1)

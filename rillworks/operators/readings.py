@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from rillworks.functions.encoding import minimum_message
 from rillworks.functions.parsing import reading_fault, reading_number, reading_tag
-from rillworks.functions.times import period_start
 from rillworks.operators.logs import LOG_ORDER
+from rillworks.operators.windows import per_period
 from rillworks.plans.projection import with_parsed
 from rillworks.plans.scans import expand_copies, offset_chunk, with_running
 
@@ -98,11 +98,13 @@ def new_minimums(readings: DataFrame, known: DataFrame | None = None) -> DataFra
 
 def reading_stats(records: DataFrame, period_seconds: int = 60) -> DataFrame:
     """Per key and period: valid and invalid counts, minimum, maximum, and a sum that cannot overflow."""
-    timed = with_reading(records.where("rec_key IS NOT NULL AND rec_time IS NOT NULL"))
-    return timed.groupBy("rec_key", period_start(F.col("rec_time"), period_seconds).alias("period_start")).agg(
-        F.count("reading").alias("n_valid"),
-        F.count_if(F.col("reading").isNull()).alias("n_invalid"),
-        F.min("reading").alias("min_value"),
-        F.max("reading").alias("max_value"),
-        F.sum(F.col("reading").cast("decimal(38,0)")).alias("sum_value"),
+    return per_period(
+        with_reading(records.where("rec_key IS NOT NULL")),
+        period_seconds,
+        "rec_key",
+        n_valid=F.count("reading"),
+        n_invalid=F.count_if(F.col("reading").isNull()),
+        min_value=F.min("reading"),
+        max_value=F.max("reading"),
+        sum_value=F.sum(F.col("reading").cast("decimal(38,0)")),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillworks.functions.text import words
-from rillworks.functions.times import add_seconds, millis_between, period_number, period_start
+from rillworks.functions.times import add_seconds, millis_between, period_start
 from rillworks.operators.messages import tokenize
 from rillworks.plans.ranking import top_per_group
 
@@ -21,6 +21,13 @@ def _start(seconds: int) -> Column:
     return period_start(F.col("rec_time"), seconds)
 
 
+def per_period(records: DataFrame, seconds: int, *keys: str, **measures: Column) -> DataFrame:
+    """The named aggregates per key and `period_start`. A watermark on `rec_time` retires a stream's old periods."""
+    grouped = records.groupBy(*keys, F.window("rec_time", f"{seconds} seconds"))
+    measured = grouped.agg(*[value.alias(name) for name, value in measures.items()])
+    return measured.select(*keys, F.col("window.start").alias("period_start"), *measures)
+
+
 def interval_token_counts(records: DataFrame, seconds: int = 2, delimiter: str = ",") -> DataFrame:
     """`interval_start, token, occurrences`, counted afresh in every interval."""
     tokens = tokenize(_timed(records).withColumn("interval_start", _start(seconds)), F.col("rec_value"), delimiter)
@@ -46,16 +53,15 @@ def preview(candidates: DataFrame, k: int = 10) -> DataFrame:
 
 def match_panes(records: DataFrame, term: str, slide_seconds: int = 10) -> DataFrame:
     """Records and matches per slide. Counting panes touches a record once, not once per window."""
-    return _timed(records).groupBy(_start(slide_seconds).alias("pane_start")).agg(
-        F.count("*").alias("n_records"), F.count_if(F.col("rec_value").contains(term)).alias("n_matches")
-    )
+    n_matches = F.count_if(F.col("rec_value").contains(term))
+    return per_period(records, slide_seconds, n_records=F.count("*"), n_matches=n_matches)
 
 
 def sliding_match_rate(panes: DataFrame, window_seconds: int = 60, slide_seconds: int = 10) -> DataFrame:
     """Sum `match_panes` into sliding windows and give each its `match_share`."""
     if window_seconds % slide_seconds:
         raise ValueError("the window must be a whole number of slides")
-    starts = [add_seconds(F.col("pane_start"), -back) for back in range(0, window_seconds, slide_seconds)]
+    starts = [add_seconds(F.col("period_start"), -back) for back in range(0, window_seconds, slide_seconds)]
     return (
         panes.withColumn("window_start", F.explode(F.array(*starts)))
         .groupBy("window_start")
@@ -64,11 +70,6 @@ def sliding_match_rate(panes: DataFrame, window_seconds: int = 60, slide_seconds
     )
 
 
-def minutes_of(records: DataFrame) -> DataFrame:
-    """The `minute_start` of every minute that holds a record."""
-    return _timed(records).select(_start(60).alias("minute_start")).distinct()
-
-
 def words_per_minute(records: DataFrame) -> DataFrame:
     """`minute_start, word, occurrences` of the lower-cased words."""
     used = _timed(records).select(
@@ -93,9 +94,9 @@ def rising_words(counts: DataFrame, k: int = 10) -> DataFrame:
 
 def activity_slots(records: DataFrame, gap_seconds: int = 30) -> DataFrame:
     """Each key's messages in fixed slots as long as the session gap. No session can end inside a slot."""
-    messages = _timed(records).where("rec_key IS NOT NULL AND rec_value IS NOT NULL")
-    return messages.groupBy("rec_key", period_number(F.col("rec_time"), gap_seconds).alias("slot")).agg(
-        F.min("rec_time").alias("first_at"), F.max("rec_time").alias("last_at"), F.count("*").alias("n_messages")
+    messages = records.where("rec_key IS NOT NULL AND rec_value IS NOT NULL")
+    return per_period(
+        messages, gap_seconds, "rec_key", first_at=F.min("rec_time"), last_at=F.max("rec_time"), n_messages=F.count("*")
     )
 
 
@@ -104,7 +105,7 @@ def sessions(slots: DataFrame, gap_seconds: int = 30) -> DataFrame:
 
     The window sees one row per slot, so the busiest sender weighs no more than any steady one.
     """
-    in_time_order = Window.partitionBy("rec_key").orderBy("slot")
+    in_time_order = Window.partitionBy("rec_key").orderBy("period_start")
     after_pause = F.col("first_at") > add_seconds(F.lag("last_at").over(in_time_order), gap_seconds)
     return (
         slots.withColumn("after_pause", after_pause)

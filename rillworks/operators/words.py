@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rillworks.functions.text import split_tokens, words
 from rillworks.operators.messages import tokenize
 from rillworks.plans.joins import splittable_join
-from rillworks.plans.ranking import joined_pages, top_per_group
+from rillworks.plans.ranking import top_per_group
 
 INDEX_PAGE_BITS = 16
 
@@ -80,6 +80,7 @@ def file_keywords(lines: DataFrame, k: int = 5) -> DataFrame:
     """Each file's `k` best words by `occurrences * ln((files + 1) / files holding the word)`."""
     counts = _counts_per_file(lines)
     n_files = lines.agg(F.count_distinct("file_name")).scalar()
+    # Reading `occurrences` keeps this branch the same as the other, so both share one scan and shuffle.
     spread = counts.groupBy("word").agg(F.count_if(F.col("occurrences") > 0).alias("holders"))
     score = F.col("occurrences") * F.log((n_files + 1) / F.col("holders"))
     scored = splittable_join(counts, spread, "word").withColumn("score", score)
@@ -91,20 +92,26 @@ def index_pages(lines: DataFrame) -> DataFrame:
     """An inverted index, `word, file_name, page, occurrences, line_nos`.
 
     A page covers 65,536 consecutive lines, so a frequent word of a huge file still makes small rows.
+    The lines are shuffled to their pages whole, which spares shuffling every word.
     """
-    page = F.shiftright("line_no", INDEX_PAGE_BITS).alias("page")
     return (
-        lines.select("file_name", "line_no", _each_word())
-        .groupBy("word", "file_name", page)
-        .agg(F.count("*").alias("occurrences"), F.sort_array(F.collect_set("line_no")).alias("line_nos"))
+        lines.withColumn("page", F.shiftright("line_no", INDEX_PAGE_BITS))
+        .repartition("file_name", "page")
+        .select("file_name", "page", "line_no", _each_word())
+        .groupBy("word", "file_name", "page")
+        .agg(F.sort_array(F.collect_list("line_no")).alias("uses"))
+        .selectExpr("word", "file_name", "page", "bigint(size(uses)) AS occurrences", "array_distinct(uses) AS line_nos")
     )
 
 
 def whole_postings(pages: DataFrame) -> DataFrame:
-    """Join index pages into one row per word and file, for consumers that need each list in one piece."""
-    return pages.groupBy("word", "file_name").agg(
-        F.sum("occurrences").alias("occurrences"), joined_pages("line_nos").alias("line_nos")
+    """One row per word and file, for consumers that need each list in one piece. Only long files are regrouped."""
+    long_files = pages.where("page <> 0").select("file_name", F.lit(True).alias("is_long")).distinct()
+    marked = splittable_join(pages.drop("page"), long_files, "file_name", "left")
+    joined = marked.where("is_long").groupBy("word", "file_name").agg(
+        F.sum("occurrences").alias("occurrences"), F.sort_array(F.flatten(F.collect_list("line_nos"))).alias("line_nos")
     )
+    return marked.where("is_long IS NULL").drop("is_long").unionByName(joined)
 
 
 def search_index(pages: DataFrame, searches: DataFrame) -> DataFrame:

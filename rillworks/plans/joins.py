@@ -1,8 +1,6 @@
 """Equi-joins on keys that may be hot."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,12 +14,10 @@ def splittable_join(
     Nothing is forced to be broadcast: Spark does that when a side is under its size limit, and
     otherwise cuts oversized shuffle partitions into several tasks. But it only cuts them if both
     sides come straight from a shuffle and nothing downstream relies on that partitioning, which
-    rules out the everyday case of joining to a `groupBy` on the same key. A null-safe comparison
-    is partitioned on expressions of its own, so both conditions always hold. Null keys still
-    match nothing.
+    rules out the everyday case of joining to a `groupBy` on the same key. So the keys are compared
+    as `greatest(key, key)`: the same value, but an expression by which nothing else is partitioned.
     """
     keys = [on] if isinstance(on, str) else list(on)
     aliases = {key: f"_right_{key}" for key in keys}
-    keyed = right.dropna(subset=keys).withColumnsRenamed(aliases)
-    matches = reduce(and_, [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()])
-    return left.join(keyed, matches, how).drop(*aliases.values())
+    matches = [f"greatest(`{key}`, `{key}`) = greatest(`{alias}`, `{alias}`)" for key, alias in aliases.items()]
+    return left.join(right.withColumnsRenamed(aliases), F.expr(" AND ".join(matches)), how).drop(*aliases.values())

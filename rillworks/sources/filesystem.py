@@ -8,8 +8,12 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
 
 
@@ -33,7 +37,10 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     system, location = _locate(spark, path)
     if not system.exists(location):
         return []
-    return [status.getPath().getName() for status in system.listStatus(location)]
+    # Fetched as one text, `{path,path}`, since thousands of calls into the JVM would outlast a micro-batch.
+    children = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    listing = _java_class(spark, "org.apache.commons.lang3.ArrayUtils").toString(children)[1:-1]
+    return f",{listing}".split(f",{children[0].getParent().toString()}/")[1:] if listing else []
 
 
 def refuse_existing(spark: SparkSession, path: str) -> None:

@@ -2,21 +2,23 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillworks.functions.encoding import bytes_to_long, long_to_bytes
 from rillworks.functions.text import split_tokens, words
-from rillworks.functions.times import add_seconds
 from rillworks.operators import windows
 from rillworks.operators.estimates import shrink_counts
 from rillworks.operators.messages import tokenize
+from rillworks.plans.sizing import rows_if_at_most
 from rillworks.sources.batch_folder import Batch, BatchFolder
 from rillworks.sources.keyed_table import KeyedTable, add_up
 from rillworks.sources.lines import read_lines
 from rillworks.streaming.forwarding import PublishingJob
 from rillworks.streaming.job import RunningJob, TopicJob
 
+MOST_LISTED_MINUTES = 3_000
+
 
 @dataclass(frozen=True, kw_only=True)
 class IntervalTokenCounts(TopicJob):
@@ -123,6 +125,7 @@ class TrendingWords(TopicJob):
     """Keep, for every minute, the `k` words whose use rose most. Late records correct the minutes they affect.
 
     A batch adds to the stored counts, then re-ranks only its own minutes and the ones after them.
+    A backlog of more than `MOST_LISTED_MINUTES` re-ranks them all.
     """
 
     table: str
@@ -132,17 +135,21 @@ class TrendingWords(TopicJob):
         return self.records(spark).select("rec_value", "rec_time")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self._counts.upsert(windows.words_per_minute(rows), batch)
+        added = self._counts.upsert(windows.words_per_minute(rows), batch)
+        touched = rows_if_at_most(added.select(F.unix_seconds("minute_start")).distinct(), MOST_LISTED_MINUTES)
 
-        def minutes(*shifts: int) -> DataFrame:
-            moved = [add_seconds(F.col("minute_start"), 60 * shift) for shift in shifts]
-            return windows.minutes_of(rows).select(F.explode(F.array(*moved)).alias("minute_start")).distinct()
+        def near(*shifts: int) -> Column:
+            if not touched:
+                return F.lit(touched is None)
+            starts = sorted({start + 60 * shift for (start,) in touched for shift in shifts})
+            return F.expr(f"minute_start IN ({', '.join(f'timestamp_seconds({start})' for start in starts)})")
 
-        needed = self._counts.read(rows.sparkSession).join(minutes(-1, 0, 1), "minute_start", "left_semi")
-        rankings = windows.rising_words(needed, self.k).groupBy("minute_start").agg(
+        counts = self._counts.read(rows.sparkSession).where(near(-1, 0, 1))
+        rankings = windows.rising_words(counts, self.k).groupBy("minute_start").agg(
             F.collect_list(F.struct("place", "word", "occurrences", "gain")).alias("ranking")
         )
-        self._rankings.upsert(minutes(0, 1).join(rankings, "minute_start", "left"), batch)
+        minutes = counts.select("minute_start").where(near(0, 1)).distinct()
+        self._rankings.upsert(minutes.join(rankings, "minute_start", "left"), batch)
 
     def result(self, spark: SparkSession) -> DataFrame:
         return self._rankings.read(spark).select("minute_start", F.inline("ranking"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rillworks.functions.times import period_start
 from rillworks.operators import keyed
+from rillworks.plans.concurrency import run_together
 from rillworks.plans.joins import splittable_join
 from rillworks.sources.batch_folder import Batch, BatchFolder
 from rillworks.sources.keyed_table import KeyedTable
@@ -72,14 +73,17 @@ class PeriodicSnapshot(PublishingJob):
         located = splittable_join(rows, read_so_far, "rec_partition", "left")
         unread = located.where("last_read IS NULL OR rec_offset > last_read").drop("last_read")
         log = unread.unionByName(state)
-        self._publish(keyed.snapshots(log, self.period_seconds).where("NOT is_open"), batch)
 
         last_offset = F.max("rec_offset").alias("rec_offset")
         clocks = log.groupBy("rec_partition").agg(last_offset, F.max("rec_time").alias("rec_time"))
         values = unread.where("rec_key IS NOT NULL").groupBy("rec_partition", "rec_key").agg(
             last_offset, F.max_by("rec_value", "rec_offset").alias("rec_value")
         )
-        self._state.upsert(values.unionByName(clocks, allowMissingColumns=True), batch)
+        run_together(
+            rows.sparkSession,
+            lambda: self._publish(keyed.snapshots(log, self.period_seconds).where("NOT is_open"), batch),
+            lambda: self._state.upsert(values.unionByName(clocks, allowMissingColumns=True), batch),
+        )
 
     def close(self, spark: SparkSession) -> None:
         """Publish the periods still open. Call it on a stopped job whose topic will get no more records."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rillworks.functions.encoding import minimum_message
 from rillworks.operators import messages, readings
+from rillworks.plans.concurrency import run_together
 from rillworks.sources.batch_folder import Batch, BatchFolder
 from rillworks.sources.keyed_table import KeyedTable, keep_least
 from rillworks.sources.topics import Topic
@@ -25,9 +26,11 @@ class ValidateReadings(TopicJob):
         return readings.with_reject_reason(self.records(spark))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        BatchFolder(self.rejects).append(rows.where("reason IS NOT NULL"), batch)
+        writes = [lambda: BatchFolder(self.rejects).append(rows.where("reason IS NOT NULL"), batch)]
         if self.valid:
-            self.valid.publish(messages.as_traced_messages(rows.where("reason IS NULL"), "rec_time"), batch)
+            usable = messages.as_traced_messages(rows.where("reason IS NULL"), "rec_time")
+            writes.append(lambda: self.valid.publish(usable, batch))
+        run_together(rows.sparkSession, *writes)
 
     def result(self, spark: SparkSession) -> DataFrame:
         schema = "rec_partition int, rec_offset bigint, rec_key string, rec_value string, reason string"
@@ -56,7 +59,11 @@ class RunningMinimum(PublishingJob):
             checkpoint=f"{self.checkpoint}/rejects",
             trigger_seconds=self.trigger_seconds,
         )
-        return RunningJob([*running.queries, *validation.start(spark, drain).queries])
+        try:
+            return RunningJob([*running.queries, *validation.start(spark, drain).queries])
+        except Exception:
+            running.stop()
+            raise
 
     def stream(self, spark: SparkSession) -> DataFrame:
         return readings.running_min(self.records(spark))
@@ -97,8 +104,11 @@ class MinimumAlerts(PublishingJob):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         alerts = readings.new_minimums(rows, self._minima.read(rows.sparkSession, before=batch))
         alerts = alerts.withColumn("rec_value", F.concat_ws("_", "min_value", "tag"))
-        self.target.publish(messages.as_traced_messages(alerts, "min_value", "tag", "previous_min"), batch)
-        self._minima.upsert(rows.groupBy(*self._minima.keys).agg(F.min("reading").alias("reading")), batch)
+        alerts = messages.as_traced_messages(alerts, "min_value", "tag", "previous_min")
+        minima = rows.groupBy(*self._minima.keys).agg(F.min("reading").alias("reading"))
+        run_together(
+            rows.sparkSession, lambda: self.target.publish(alerts, batch), lambda: self._minima.upsert(minima, batch)
+        )
 
     def result(self, spark: SparkSession) -> DataFrame:
         alerts = self.published_by_origin(spark, min_value="bigint", tag="string", previous_min="bigint")

@@ -1,7 +1,4 @@
-"""Jobs that keep a table of figures about a stream up to date.
-
-None sets a watermark: a record corrects the figures it belongs to, however late it comes.
-"""
+"""Jobs that keep a table of figures about a stream up to date."""
 
 from dataclasses import dataclass
 from functools import reduce
@@ -53,14 +50,31 @@ class AggregateJob(StreamJob):
 
 
 @dataclass(frozen=True, kw_only=True)
-class SlidingMatchRate(AggregateJob, TopicJob):
+class WindowedJob(AggregateJob, TopicJob):
+    """An aggregate over periods of record time.
+
+    By default a record corrects its period however late it comes, so all periods stay in the state.
+    `lateness_seconds` sets a watermark instead: older periods leave the state, keep their rows in
+    the table and take no more records. `operators.logs.late_records` shows what a limit would lose.
+    """
+
+    lateness_seconds: int | None = None
+
+    def records(self, spark: SparkSession) -> DataFrame:
+        if self.lateness_seconds is None:
+            return super().records(spark)
+        return super().records(spark).withWatermark("rec_time", f"{self.lateness_seconds} seconds")
+
+
+@dataclass(frozen=True, kw_only=True)
+class SlidingMatchRate(WindowedJob):
     """Track the share of messages that contain `term` in a sliding window."""
 
     term: str = "job-sm"
     window_seconds: int = 60
     slide_seconds: int = 10
-    SCHEMA = "pane_start timestamp, n_records bigint, n_matches bigint"
-    KEYS = ("pane_start",)
+    SCHEMA = "period_start timestamp, n_records bigint, n_matches bigint"
+    KEYS = ("period_start",)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         return windows.match_panes(self.records(spark), self.term, self.slide_seconds)
@@ -70,7 +84,7 @@ class SlidingMatchRate(AggregateJob, TopicJob):
 
 
 @dataclass(frozen=True, kw_only=True)
-class ReadingStats(AggregateJob, TopicJob):
+class ReadingStats(WindowedJob):
     """Keep each key's minimum, maximum, sum and number of faulty readings per period."""
 
     period_seconds: int = 60
@@ -85,12 +99,12 @@ class ReadingStats(AggregateJob, TopicJob):
 
 
 @dataclass(frozen=True, kw_only=True)
-class SenderSessions(AggregateJob, TopicJob):
+class SenderSessions(WindowedJob):
     """Group each sender's messages into sessions. A late message may join two sessions into one."""
 
     gap_seconds: int = 30
-    SCHEMA = "rec_key string, slot bigint, first_at timestamp, last_at timestamp, n_messages bigint"
-    KEYS = ("rec_key", "slot")
+    SCHEMA = "rec_key string, period_start timestamp, first_at timestamp, last_at timestamp, n_messages bigint"
+    KEYS = ("rec_key", "period_start")
 
     def stream(self, spark: SparkSession) -> DataFrame:
         return windows.activity_slots(self.records(spark), self.gap_seconds)
@@ -127,7 +141,7 @@ class RunOutcomes(AggregateJob, TopicJob):
 
 
 @dataclass(frozen=True, kw_only=True)
-class ActiveKeys(AggregateJob, TopicJob):
+class ActiveKeys(WindowedJob):
     """Estimate the distinct keys of every period, with one small sketch per period as the only state."""
 
     period_seconds: int = 60
