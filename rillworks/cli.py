@@ -23,13 +23,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.error(str(error))
 
 
-def _run(job: str, drain: bool = False, **settings: str) -> None:
+def _run(job: str, drain: bool = False, show: bool = False, **settings: str) -> None:
     built = build_job(job, settings)
     spark = build_session(f"rillworks {job}")
-    if isinstance(built, StreamJob):
-        built.start(spark, drain).wait()
-    else:
+    if not isinstance(built, StreamJob):
         built.run(spark)
+    elif show:
+        built.result(spark).show(truncate=60)
+    elif drain:
+        built.drain(spark)
+    else:
+        built.start(spark).wait()
 
 
 def _launch(configuration: str, drain: bool, status: bool) -> None:
@@ -91,4 +95,6 @@ def _add_settings(parser: argparse.ArgumentParser, job: str) -> None:
             help=None if required else f"default: {setting.default!r}",
         )
     if issubclass(JOBS[job], StreamJob):
-        parser.add_argument("--drain", action="store_true", help=_DRAIN_HELP)
+        mode = parser.add_mutually_exclusive_group()
+        mode.add_argument("--drain", action="store_true", help=_DRAIN_HELP)
+        mode.add_argument("--show", action="store_true", help="only show the first rows of the job's result so far")

@@ -30,7 +30,7 @@ def strong_components(ids: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _components(ids: DataFrame, edges: DataFrame, merge: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
-    """Contract the graph until no edge is left, then trace each vertex to the node it ended in.
+    """Merge vertices until no edge is left, then trace each vertex to the node it ended in.
 
     `merge` gives every vertex a `node`, shared only within a component, and a `zone`, shared by at
     least its whole component. Edges inside a node or between zones say nothing more and are dropped.

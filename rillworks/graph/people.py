@@ -1,5 +1,7 @@
 """Views of the graph of people (`person_name, person_position`) and their `relation`s."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +20,14 @@ def facts(graph: PropertyGraph) -> DataFrame:
 
 def position_relation_counts(graph: PropertyGraph) -> DataFrame:
     """Per relation and pair of positions: the edges, and the distinct people at either end."""
-    return facts(graph).groupBy("src_position", "relation", "dst_position").agg(
-        F.count("*").alias("n_edges"),
-        F.count_distinct("src_id").alias("n_sources"),
-        F.count_distinct("dst_id").alias("n_targets"),
+    counted = replace(graph, edges=graph.edges.groupBy("src", "dst", "relation").count())
+    positions = [F.col(f"{end}_person_position").alias(f"{end}_position") for end in ("src", "dst")]
+    return (
+        counted.triplets()
+        .groupBy(positions[0], "relation", positions[1])
+        .agg(
+            F.sum("count").alias("n_edges"),
+            F.count_distinct("src").alias("n_sources"),
+            F.count_distinct("dst").alias("n_targets"),
+        )
     )

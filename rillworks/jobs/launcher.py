@@ -7,7 +7,7 @@ import typing
 from collections import Counter
 from collections.abc import Mapping
 from typing import Any
-from urllib.parse import parse_qsl, urlsplit
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,15 +75,22 @@ class JobSettingsError(ValueError):
 
 
 def open_topic(address: str) -> Topic:
-    """`kafka://host:port[,host:port]/name[?partitions=12&<source or sink option>=...]`, or a path."""
-    if not address.startswith("kafka://"):
-        return FileTopic(address)
-    parts = urlsplit(address)
-    if not parts.netloc or not parts.path.strip("/"):
+    """The topic at an address, which may end in `?option=value&...`.
+
+    `kafka://host:port[,host:port]/name` takes `partitions` and any option of Spark's Kafka source or
+    sink. Anything else is the path of a `FileTopic`, and takes that class's fields.
+    """
+    place, _, query = address.partition("?")
+    options = dict(parse_qsl(query, strict_parsing=True))
+    if not place.startswith("kafka://"):
+        declared = {field.name: field.type for field in dataclasses.fields(FileTopic)[1:]}
+        if unknown := sorted(set(options) - set(declared)):
+            raise ValueError(f"a file topic has no option {', '.join(unknown)}")
+        return FileTopic(place, **{name: _convert(value, declared[name]) for name, value in options.items()})
+    servers, _, name = place.removeprefix("kafka://").partition("/")
+    if not servers or not name:
         raise ValueError(f"{address} needs both brokers and a topic name")
-    options = dict(parse_qsl(parts.query))
-    partitions = int(options.pop("partitions", DEFAULT_PARTITIONS))
-    return KafkaTopic(parts.netloc, parts.path.strip("/"), partitions, options)
+    return KafkaTopic(servers, name, int(options.pop("partitions", DEFAULT_PARTITIONS)), options)
 
 
 def job_settings(name: str) -> list[dataclasses.Field]:

@@ -44,10 +44,19 @@ def positions_at(records: DataFrame, moment: datetime | None = None) -> DataFram
     return records.groupBy(*PARTITION).agg(position.alias("next_offset"))
 
 
-def _offset_words(records: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
-    """Pack the offsets present into 64-bit masks, which counts distinct offsets with 1/64 of the shuffle."""
-    present = F.expr("bit_or(shiftleft(1L, int(rec_offset & 63)))").alias("present")
-    return records.groupBy(*keys, F.shiftright("rec_offset", 6).alias("word")).agg(present, *measures)
+def offset_word() -> Column:
+    """Which run of 64 offsets holds `rec_offset`."""
+    return F.shiftright("rec_offset", 6)
+
+
+def offset_bit() -> Column:
+    """The bit that stands for `rec_offset` in its word."""
+    return F.expr("shiftleft(1L, int(rec_offset & 63))")
+
+
+def offset_masks(records: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame:
+    """The offsets `present` in each `word` as a bit mask: the distinct offsets for 1/64 of the shuffle."""
+    return records.groupBy(*keys, offset_word().alias("word")).agg(F.bit_or(offset_bit()).alias("present"), *measures)
 
 
 def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
@@ -62,7 +71,7 @@ def consumer_lag(records: DataFrame, commits: DataFrame) -> DataFrame:
     placed = splittable_join(records, cuts, PARTITION).withColumn("next_offset", stretch_start)
     stretch = [*PARTITION, "next_offset"]
     stretches = (
-        _offset_words(placed, stretch, F.max("rec_offset").alias("last"), F.min("rec_time").alias("oldest"))
+        offset_masks(placed, stretch, F.max("rec_offset").alias("last"), F.min("rec_time").alias("oldest"))
         .groupBy(*stretch)
         .agg(
             F.sum(F.bit_count("present")).alias("n_records"),
@@ -91,7 +100,7 @@ def offset_gaps(records: DataFrame) -> DataFrame:
     Summaries of 64 offsets are merged into summaries of chunks, and those into the partition's,
     so no partition is ever sorted as a whole.
     """
-    words = _offset_words(
+    words = offset_masks(
         records,
         PARTITION,
         F.min("rec_offset").alias("first_offset"),

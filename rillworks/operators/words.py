@@ -100,7 +100,8 @@ def index_pages(lines: DataFrame) -> DataFrame:
         .select("file_name", "page", "line_no", _each_word())
         .groupBy("word", "file_name", "page")
         .agg(F.sort_array(F.collect_list("line_no")).alias("uses"))
-        .selectExpr("word", "file_name", "page", "bigint(size(uses)) AS occurrences", "array_distinct(uses) AS line_nos")
+        .withColumns({"occurrences": F.size("uses").cast("long"), "line_nos": F.array_distinct("uses")})
+        .drop("uses")
     )
 
 

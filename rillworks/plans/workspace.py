@@ -4,6 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -17,8 +18,9 @@ def shared_folder(spark: SparkSession) -> str:
     that names none gets a temporary folder, which is removed when the process ends.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or _local_folder(context.master)
+    named, current = spark.conf.get(SHARED_FOLDER_SETTING, None), context.getCheckpointDir()
+    if current is None or (named and urlsplit(named).path not in current):
+        folder = named or _local_folder(context.master)
         context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 

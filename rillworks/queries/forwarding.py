@@ -18,7 +18,7 @@ def stream_filter_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
     out, source = Outputs(spark), tables.topic(data_dir, "job_messages")
     job = forwarding.FilterRewrite(source=source, target=out.topic("test_topic"), checkpoint=out.checkpoint)
     job.drain(spark)
-    return job.target.read(spark).selectExpr(*_OUTPUT)
+    return job.result(spark).selectExpr(*_OUTPUT)
 
 
 STREAM_FILTER_REWRITE_SQL = """
@@ -32,7 +32,7 @@ def stream_append_suffix(spark: SparkSession, data_dir: str) -> DataFrame:
     out, source = Outputs(spark), tables.topic(data_dir, "text_messages")
     job = forwarding.AppendSuffix(source=source, target=out.topic("test_output"), checkpoint=out.checkpoint)
     job.drain(spark)
-    return job.target.read(spark).selectExpr(*_OUTPUT)
+    return job.result(spark).selectExpr(*_OUTPUT)
 
 
 STREAM_APPEND_SUFFIX_SQL = """

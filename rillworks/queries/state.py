@@ -14,7 +14,7 @@ _MESSAGE_WORDS = f"(SELECT unnest({sql.tokens('lower(rec_value)')}) AS word FROM
 def running_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last count published for each lower-cased word of the text messages, and its 8 bytes in hex."""
     out, source = Outputs(spark), tables.topic(data_dir, "text_messages")
-    job = counting.RunningWordCount(source=source, target=out.topic("test_output"), checkpoint=out.checkpoint)
+    job = counting.RunningWordCount(source=source, target=out.topic("counts"), checkpoint=out.checkpoint)
     job.drain(spark)
     return job.result(spark).selectExpr("word", "occurrences", "hex(payload) AS payload_hex")
 
@@ -73,7 +73,7 @@ def running_min(spark: SparkSession, data_dir: str) -> DataFrame:
     out = Outputs(spark)
     job = minimum.RunningMinimum(
         source=tables.topic(data_dir, "reading_messages"),
-        target=out.topic("test_minimum2_output"),
+        target=out.topic("minima"),
         table=out.table,
         rejects=out.path("rejects"),
         checkpoint=out.checkpoint,
@@ -93,7 +93,8 @@ FROM {sql.READINGS} WHERE rec_key IS NOT NULL GROUP BY rec_key
 def invalid_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that were diverted to the reject table, each with its reason."""
     out, source = Outputs(spark), tables.topic(data_dir, "reading_messages")
-    job = minimum.ValidateReadings(source=source, rejects=out.table, valid=out.topic("valid"), checkpoint=out.checkpoint)
+    valid = out.topic("valid")
+    job = minimum.ValidateReadings(source=source, rejects=out.table, valid=valid, checkpoint=out.checkpoint)
     job.drain(spark)
     return job.result(spark)
 
@@ -141,10 +142,9 @@ def periodic_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot of the senders' latest messages: one per partition and second of stream time."""
     out, source = Outputs(spark), tables.topic(data_dir, "text_messages")
     job = keyed_state.PeriodicSnapshot(
-        source=source, target=out.topic("test_output"), state=out.table, checkpoint=out.checkpoint
+        source=source, topic_is_complete=True, target=out.topic("snapshots"), state=out.table, checkpoint=out.checkpoint
     )
     job.drain(spark)
-    job.close(spark)
     return job.result(spark)
 
 

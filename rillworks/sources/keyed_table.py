@@ -25,19 +25,22 @@ def keep_newest(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     return versions.groupBy(*keys).agg(F.max_by(F.struct(*others), VERSION).alias("newest")).select(*keys, "newest.*")
 
 
-def add_up(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A merge rule: a key's rows are increments."""
-    return _column_by_column(versions, keys, F.sum)
+def keep_all(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A merge rule for a table that is only ever given new keys."""
+    return versions
 
 
-def keep_least(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A merge rule: every column keeps the least value it has had."""
-    return _column_by_column(versions, keys, F.min)
+def combine_with(aggregate: Callable[[str], Column]) -> Merge:
+    """A merge rule that applies one aggregate, such as `F.min`, to every column outside the key."""
 
+    def merge(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+        others = [name for name in versions.columns if name not in (*keys, VERSION)]
+        return versions.groupBy(*keys).agg(*[aggregate(name).alias(name) for name in others])
 
-def _column_by_column(versions: DataFrame, keys: Sequence[str], combine: Callable[[str], Column]) -> DataFrame:
-    others = [name for name in versions.columns if name not in (*keys, VERSION)]
-    return versions.groupBy(*keys).agg(*[combine(name).alias(name) for name in others])
+    return merge
+
+
+add_up = combine_with(F.sum)
 
 
 def _versions_held(version: int) -> int:
@@ -59,12 +62,16 @@ def _live(commits: Sequence[Commit]) -> list[Commit]:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key. `merge` turns the stored versions of each key into that row."""
+    """A table with one row per key. `merge` turns the stored versions of each key into that row.
+
+    Files are sorted by `sort_by`, so that a read which filters on those columns skips most of them.
+    """
 
     path: str
     schema: str
     keys: Sequence[str]
     merge: Merge = keep_newest
+    sort_by: Sequence[str] = ()
 
     def read(self, spark: SparkSession, before: Batch | None = None) -> DataFrame:
         """The current rows, or those that the batch `before` found when it first ran."""
@@ -85,7 +92,8 @@ class KeyedTable:
         if taken_in := [commit for commit in live if commit.position > version - _versions_held(version)]:
             older = self._merged(self._stored(spark, taken_in))
             rows = rows.unionByName(older.withColumn(VERSION, F.lit(version - 1)))
-        return self._stored(spark, [folder.append(rows, batch)]).where(F.col(VERSION) == version).drop(VERSION)
+        commit = folder.append(rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows, batch)
+        return self._stored(spark, [commit]).where(F.col(VERSION) == version).drop(VERSION)
 
     def has_applied(self, spark: SparkSession, batch: Batch) -> bool:
         return any(commit.batch == batch for commit in BatchFolder(self.path).commits(spark))

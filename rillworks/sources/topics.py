@@ -66,24 +66,16 @@ class Topic(ABC):
         """Let consumers subscribe before the first message. Brokers see to that themselves."""
 
 
-def from_positions(records: DataFrame, positions: DataFrame) -> DataFrame:
-    """The records at or after their partition's `next_offset`; a partition without one is kept whole."""
-    place = ["topic", "rec_partition"]
-    located = splittable_join(records, positions.select(*place, "next_offset"), place, "left")
-    return located.where("next_offset IS NULL OR rec_offset >= next_offset").drop("next_offset")
+def span_filter(rows: DataFrame, partition: Sequence[str], position: str) -> Column:
+    """A filter that lets a Parquet scan skip what lies outside the span of `position` that `rows` have per partition.
 
-
-def offset_span_filter(rows: DataFrame, low: str, high: str, within: Sequence[str] = ()) -> Column:
-    """A filter that lets a Parquet scan skip offsets outside each partition's `min(low)..max(high)`.
-
-    `within` names further integer columns that tell partitions apart. The filter only saves
-    reading: with too many partitions to spell out, it keeps everything.
+    All the columns are integers. The filter only saves reading: with too many partitions to spell
+    out, it keeps everything.
     """
-    keys = [*within, "rec_partition"]
-    spans = rows_if_at_most(rows.groupBy(*keys).agg(F.min(low), F.max(high)), MOST_PUSHED_SPANS)
+    spans = rows_if_at_most(rows.groupBy(*partition).agg(F.min(position), F.max(position)), MOST_PUSHED_SPANS)
     if not spans:
         return F.lit(spans is None)
-    template = " AND ".join([*(f"{key} = {{}}" for key in keys), "rec_offset >= {}", "rec_offset <= {}"])
+    template = " AND ".join([*(f"{key} = {{}}" for key in partition), f"{position} >= {{}}", f"{position} <= {{}}"])
     return F.expr(" OR ".join(template.format(*span) for span in spans))
 
 
@@ -119,11 +111,15 @@ class FileTopic(Topic):
         return reader.parquet(self.path)
 
     def read_covering(self, spark: SparkSession, ranges: DataFrame) -> DataFrame:
-        return self.read(spark).where(offset_span_filter(ranges, "from_offset", "until_offset"))
+        ends = ranges.withColumn("rec_offset", F.explode(F.array("from_offset", "until_offset")))
+        return self.read(spark).where(span_filter(ends, ["rec_partition"], "rec_offset"))
 
     def stream(self, spark: SparkSession, positions: DataFrame | None = None) -> DataFrame:
         records = stream_files(spark, self.path, "parquet", RECORD_SCHEMA, self.files_per_batch)
-        return records if positions is None else from_positions(records, positions)
+        if positions is None:
+            return records
+        located = splittable_join(records, positions, ["topic", "rec_partition"], "left")
+        return located.where("next_offset IS NULL OR rec_offset >= next_offset").drop("next_offset")
 
     def create(self, spark: SparkSession) -> None:
         filesystem.make_folder(spark, self.path)

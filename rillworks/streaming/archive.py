@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillworks.functions.times import utc_date
+from rillworks.plans.concurrency import run_together
 from rillworks.sources.batch_folder import Batch, BatchFolder
-from rillworks.sources.topics import RECORD_SCHEMA, Topic, offset_span_filter
+from rillworks.sources.topics import RECORD_SCHEMA, Topic
 from rillworks.streaming.job import StreamJob
+from rillworks.streaming.ledger import OffsetLedger
 
 _ARCHIVE_SCHEMA = f"{RECORD_SCHEMA}, source_no int, rec_day string"
 
@@ -18,9 +20,7 @@ _ARCHIVE_SCHEMA = f"{RECORD_SCHEMA}, source_no int, rec_day string"
 class TopicArchive(StreamJob):
     """Store every record of `sources` once in `table`, divided by topic and by the record's UTC day.
 
-    The archive itself tells which records are redeliveries. Only the offsets that a batch spans
-    are looked up, and the files' statistics let the scan skip all others. A record belongs to its
-    source's place in `sources`, so new sources go at the end.
+    Redeliveries are recognised by their source's place in `sources`, which must therefore keep its order.
     """
 
     sources: tuple[Topic, ...]
@@ -32,14 +32,14 @@ class TopicArchive(StreamJob):
         return reduce(DataFrame.union, streams)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        spark, archive = rows.sparkSession, BatchFolder(self.table)
-        records = rows.distinct()
-        if commits := archive.commits(spark, before=batch):
-            stored = archive.read(spark, _ARCHIVE_SCHEMA, commits)
-            overlap = stored.where(offset_span_filter(rows, "rec_offset", "rec_offset", ["source_no"]))
-            records = records.join(overlap, ["source_no", "rec_partition", "rec_offset"], "left_anti")
+        ledger = OffsetLedger(f"{self.table}/_offsets")
         day = F.coalesce(utc_date(F.col("rec_time")).cast("string"), F.lit("unknown"))
-        archive.append(records.withColumn("rec_day", day), batch, partition_by=["topic", "rec_day"])
+        records = ledger.unseen(rows, batch).withColumn("rec_day", day)
+        run_together(
+            rows.sparkSession,
+            lambda: BatchFolder(self.table).append(records, batch, partition_by=["topic", "rec_day"]),
+            lambda: ledger.enter(rows, batch),
+        )
 
     def records(self, spark: SparkSession) -> DataFrame:
         """The archived records. An empty topic name comes back from its folder as null, and is restored."""

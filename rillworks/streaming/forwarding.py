@@ -10,14 +10,16 @@ from rillworks.operators import messages
 from rillworks.operators.logs import PARTITION, positions_at, saved_positions
 from rillworks.operators.social import sender_directory, with_sender_names
 from rillworks.operators.terms import match_terms
+from rillworks.plans.concurrency import run_together
 from rillworks.plans.lineage import materialize
 from rillworks.sources.batch_folder import Batch, BatchFolder
 from rillworks.sources.graph_files import parse_names
-from rillworks.sources.keyed_table import KeyedTable
+from rillworks.sources.keyed_table import KeyedTable, combine_with
 from rillworks.sources.lines import read_lines
 from rillworks.sources.parquet import read_table
-from rillworks.sources.topics import COMMIT_SCHEMA, POSITION_SCHEMA, Topic, from_positions
+from rillworks.sources.topics import COMMIT_SCHEMA, POSITION_SCHEMA, Topic
 from rillworks.streaming.job import RunningJob, TopicJob
+from rillworks.streaming.ledger import OffsetLedger
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -33,6 +35,9 @@ class PublishingJob(TopicJob):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         self.target.publish(rows, batch)
 
+    def result(self, spark: SparkSession) -> DataFrame:
+        return self.target.read(spark)
+
     def published_by_origin(self, spark: SparkSession, **headers: str) -> DataFrame:
         """The output of a job that traces its messages, with each one's partition and offset in `source`."""
         published = self.target.read(spark, source_partition="int", source_offset="bigint", **headers)
@@ -92,25 +97,25 @@ class ResumePrefix(PrependPrefix):
     commits: str
     positions: str
 
-    def next_offsets(self, spark: SparkSession) -> DataFrame:
+    def starting_positions(self, spark: SparkSession) -> DataFrame:
         """Where the group stands: this job's positions, else those of the commit log."""
         log = read_table(spark, self.commits, COMMIT_SCHEMA).where(F.col("group_name") == self.group)
         own = self._own_positions.read(spark)
         return own.unionByName(saved_positions(log).drop("group_name").join(own, list(PARTITION), "left_anti"))
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        records = self.source.stream(spark, materialize(self.next_offsets(spark)))
-        return records.select(*PARTITION, "rec_offset", "rec_value")
+        return self.records(spark).select(*PARTITION, "rec_offset", "rec_value", F.lit(0).alias("source_no"))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        unread = from_positions(rows, self._own_positions.read(rows.sparkSession, before=batch))
-        keyless = messages.rekey(unread.distinct(), F.lit(None).cast("string"))
-        self.target.publish(messages.as_traced_messages(messages.prepend_prefix(keyless, self.prefix)), batch)
-        self._own_positions.upsert(positions_at(unread), batch)
+        ledger = OffsetLedger(f"{self.checkpoint}/offsets")
+        keyless = messages.rekey(ledger.unseen(rows, batch), F.lit(None).cast("string"))
+        prefixed = messages.as_traced_messages(messages.prepend_prefix(keyless, self.prefix))
+        run_together(rows.sparkSession, lambda: self.target.publish(prefixed, batch), lambda: ledger.enter(rows, batch))
+        self._own_positions.upsert(positions_at(rows), batch)
 
     @property
     def _own_positions(self) -> KeyedTable:
-        return KeyedTable(self.positions, POSITION_SCHEMA, PARTITION)
+        return KeyedTable(self.positions, POSITION_SCHEMA, PARTITION, combine_with(F.max))
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -25,7 +25,6 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 PREVIEW_ROWS = 10
-_STATE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -61,7 +60,8 @@ class StreamJob(ABC):
     """A stream and what to do with each of its micro-batches.
 
     `checkpoint` is the job's own folder for progress and state. `state_partitions` fixes, at the
-    first start, how many tasks hold the state. `echo` receives what the job has to show.
+    first start, how many tasks hold the state: by default one per core, or with dynamic allocation
+    the session's shuffle partitions. `echo` receives what the job has to show.
     """
 
     checkpoint: str
@@ -77,6 +77,10 @@ class StreamJob(ABC):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         """Write one micro-batch. The last one may come again after a restart, so this must be idempotent."""
 
+    @abstractmethod
+    def result(self, spark: SparkSession) -> DataFrame:
+        """What the job has produced so far, read from its output. The job need not be running."""
+
     def start(self, spark: SparkSession, drain: bool = False) -> RunningJob:
         """Start or resume. With `drain`, the job ends once it has processed what is there now."""
         trigger = {"availableNow": True} if drain else {"processingTime": f"{self.trigger_seconds} seconds"}
@@ -109,9 +113,11 @@ class StreamJob(ABC):
         self.apply(rows, Batch(query_id, number))
 
     def _state_settings(self, spark: SparkSession) -> dict[str, str | int]:
-        defaults = {**STATE_SETTINGS, _STATE_PARTITIONS: spark.sparkContext.defaultParallelism}
-        settings = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
-        return settings | ({_STATE_PARTITIONS: self.state_partitions} if self.state_partitions else {})
+        settings = {name: value for name, value in STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
+        # Every state partition commits in every batch, so a shuffle width meant for batch work is far too many.
+        if self.state_partitions or spark.conf.get("spark.dynamicAllocation.enabled", "false") == "false":
+            settings["spark.sql.shuffle.partitions"] = self.state_partitions or spark.sparkContext.defaultParallelism
+        return settings
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -126,10 +132,16 @@ class TopicJob(StreamJob):
     start_at: str = "earliest"
 
     def records(self, spark: SparkSession) -> DataFrame:
-        if self.start_at == "earliest":
-            return self.source.stream(spark)
+        """The topic as a stream, from the job's starting point."""
         saved = f"{self.checkpoint}/start"
-        if not filesystem.exists(spark, saved):
-            moment = None if self.start_at == "latest" else datetime.fromisoformat(self.start_at)
-            write_table(positions_at(self.source.read(spark), moment), saved)
-        return self.source.stream(spark, read_table(spark, saved, POSITION_SCHEMA))
+        if filesystem.exists(spark, saved):
+            return self.source.stream(spark, read_table(spark, saved, POSITION_SCHEMA))
+        positions = self.starting_positions(spark)
+        return self.source.stream(spark, None if positions is None else write_table(positions, saved))
+
+    def starting_positions(self, spark: SparkSession) -> DataFrame | None:
+        """Where the first start begins; None for the oldest records."""
+        if self.start_at == "earliest":
+            return None
+        moment = None if self.start_at == "latest" else datetime.fromisoformat(self.start_at)
+        return positions_at(self.source.read(spark), moment)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from rillworks.functions.times import add_seconds
 from rillworks.operators import runs
-from rillworks.plans.sizing import empty
 from rillworks.sources.batch_folder import Batch, BatchFolder
+from rillworks.sources.keyed_table import KeyedTable, keep_all
 from rillworks.sources.topics import Topic
 from rillworks.streaming.job import StreamJob
 
@@ -43,10 +43,9 @@ class ReadingsToRunStarts(StreamJob):
         return readings.unionByName(starts, allowMissingColumns=True)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        events = BatchFolder(self.state)
         old = self._earlier_events(rows, batch)
-        unseen = rows.distinct().join(old, ["is_start", "rec_partition", "rec_offset"], "left_anti")
-        new = events.read(rows.sparkSession, _EVENT_SCHEMA, [events.append(unseen, batch)])
+        unseen = rows.distinct().join(old, list(self._events.keys), "left_anti")
+        new = self._events.upsert(unseen, batch)
         pairs = self._pairs(new, new.union(old)).union(self._pairs(old, new))
         BatchFolder(self.table).append(pairs, batch)
 
@@ -59,11 +58,17 @@ class ReadingsToRunStarts(StreamJob):
 
     def _earlier_events(self, rows: DataFrame, batch: Batch) -> DataFrame:
         """The records of earlier batches that lie close enough in time to match or repeat one of `rows`."""
-        spark, events = rows.sparkSession, BatchFolder(self.state)
-        commits = events.commits(spark, before=batch)
-        if not commits:
-            return empty(spark, _EVENT_SCHEMA)
-        span = rows.agg(F.min(F.unix_micros("rec_time")), F.max(F.unix_micros("rec_time"))).first()
-        first, last = (F.timestamp_micros(F.lit(micros).cast("long")) for micros in span)
-        near = F.col("rec_time").between(add_seconds(first, -self.within_seconds), add_seconds(last, self.within_seconds))
-        return events.read(spark, _EVENT_SCHEMA, commits).where(near)
+        spark = rows.sparkSession
+        events = self._events.read(spark, before=batch)
+        if not BatchFolder(self.state).commits(spark, before=batch):
+            return events
+        micros = F.unix_micros("rec_time")
+        span = rows.agg(F.min(micros), F.max(micros)).first()
+        first, last = (F.timestamp_micros(F.lit(end).cast("long")) for end in span)
+        reach = self.within_seconds
+        return events.where(F.col("rec_time").between(add_seconds(first, -reach), add_seconds(last, reach)))
+
+    @property
+    def _events(self) -> KeyedTable:
+        keys = ("is_start", "rec_partition", "rec_offset")
+        return KeyedTable(self.state, _EVENT_SCHEMA, keys, keep_all, sort_by=["rec_time"])

@@ -55,14 +55,22 @@ class PeriodicSnapshot(PublishingJob):
     """Publish each partition's whole state for every period of its stream time that holds a record.
 
     A snapshot goes to the partition it describes, with its tick as `rec_time`, once stream time has
-    left the period. The state is the table `state` rather than per-group streaming state, which
-    would put a whole partition into one task. Its keyless rows hold each partition's last offset
-    and stream time; a record at or below that offset is a redelivery.
+    left the period. If the `topic_is_complete`, a drain also publishes each partition's last period.
+
+    The state is the table `state` rather than per-group streaming state, which would put a whole
+    partition into one task. Its keyless rows hold each partition's last offset and stream time.
+    Batches must follow the order of the log: a record at or below that offset is a redelivery.
     """
 
     state: str
     period_seconds: int = 1
     trigger_seconds: float = 1
+    topic_is_complete: bool = False
+
+    def drain(self, spark: SparkSession) -> None:
+        super().drain(spark)
+        if self.topic_is_complete:
+            self._publish_open_periods(spark)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         return self.records(spark).drop("topic")
@@ -85,17 +93,16 @@ class PeriodicSnapshot(PublishingJob):
             lambda: self._state.upsert(values.unionByName(clocks, allowMissingColumns=True), batch),
         )
 
-    def close(self, spark: SparkSession) -> None:
-        """Publish the periods still open. Call it on a stopped job whose topic will get no more records."""
+    def result(self, spark: SparkSession) -> DataFrame:
+        return self.target.read(spark).selectExpr("rec_partition", "rec_time AS tick", "rec_key", "rec_value")
+
+    def _publish_open_periods(self, spark: SparkSession) -> None:
         state = self._state.read(spark)
         tick = period_start(F.col("rec_time"), self.period_seconds).alias("tick")
         ticks = state.where("rec_key IS NULL AND rec_time IS NOT NULL").select("rec_partition", tick)
         batch = Batch("close", len(BatchFolder(self.state).commits(spark)))
         self._publish(splittable_join(keyed.live_entries(state), ticks, "rec_partition"), batch)
 
-    def result(self, spark: SparkSession) -> DataFrame:
-        return self.target.read(spark).selectExpr("rec_partition", "rec_time AS tick", "rec_key", "rec_value")
-
     def _publish(self, snapshots: DataFrame, batch: Batch) -> None:
         self.target.publish(snapshots.selectExpr("rec_key", "rec_value", "rec_partition", "tick AS rec_time"), batch)
 

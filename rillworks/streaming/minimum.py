@@ -9,7 +9,7 @@ from rillworks.functions.encoding import minimum_message
 from rillworks.operators import messages, readings
 from rillworks.plans.concurrency import run_together
 from rillworks.sources.batch_folder import Batch, BatchFolder
-from rillworks.sources.keyed_table import KeyedTable, keep_least
+from rillworks.sources.keyed_table import KeyedTable, combine_with
 from rillworks.sources.topics import Topic
 from rillworks.streaming.forwarding import PublishingJob
 from rillworks.streaming.job import RunningJob, TopicJob
@@ -84,7 +84,9 @@ class RunningMinimum(PublishingJob):
 
     @property
     def _table(self) -> KeyedTable:
-        schema = "rec_key string, min_value bigint, tag string, n_records bigint, updated_at timestamp, poisoned boolean"
+        schema = (
+            "rec_key string, min_value bigint, tag string, n_records bigint, updated_at timestamp, poisoned boolean"
+        )
         return KeyedTable(self.table, schema, ["rec_key"])
 
 
@@ -93,6 +95,7 @@ class MinimumAlerts(PublishingJob):
     """Publish an alert, `<reading>_<tag>`, whenever a reading beats its key's minimum in its partition.
 
     The minima are kept in the table `state`, so that many tasks can scan one busy key's readings.
+    Batches must follow the order of the log, since an alert cannot be taken back.
     """
 
     state: str
@@ -117,4 +120,4 @@ class MinimumAlerts(PublishingJob):
     @property
     def _minima(self) -> KeyedTable:
         schema = "rec_partition int, rec_key string, reading bigint"
-        return KeyedTable(self.state, schema, ["rec_partition", "rec_key"], keep_least)
+        return KeyedTable(self.state, schema, ["rec_partition", "rec_key"], combine_with(F.min))

@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rillworks.graph.edges import end_ids, to_links
 from rillworks.graph.triangles import added_triangle_counts
-from rillworks.sources.batch_folder import Batch, BatchFolder
+from rillworks.sources.batch_folder import Batch
 from rillworks.sources.graph_files import parse_edges
-from rillworks.sources.keyed_table import KeyedTable, add_up
+from rillworks.sources.keyed_table import KeyedTable, add_up, keep_all
 from rillworks.sources.lines import stream_lines
 from rillworks.streaming.job import StreamJob
 
-_LINK_SCHEMA = "low bigint, high bigint"
-
 
 @dataclass(frozen=True, kw_only=True)
 class StreamingTriangleCounts(StreamJob):
@@ -33,10 +31,9 @@ class StreamingTriangleCounts(StreamJob):
         return parse_edges(stream_lines(spark, self.files, self.files_per_batch))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        spark, links = rows.sparkSession, BatchFolder(self.links)
-        old = links.read(spark, _LINK_SCHEMA, links.commits(spark, before=batch))
-        unknown = to_links(rows).join(old, ["low", "high"], "left_anti")
-        new = links.read(spark, _LINK_SCHEMA, [links.append(unknown, batch)])
+        links = KeyedTable(self.links, "low bigint, high bigint", ["low", "high"], keep_all)
+        old = links.read(rows.sparkSession, before=batch)
+        new = links.upsert(to_links(rows).join(old, ["low", "high"], "left_anti"), batch)
         mentioned = end_ids(rows).selectExpr("id", "0L AS triangles")
         self._table.upsert(add_up(added_triangle_counts(new, old).union(mentioned), ["id"]), batch)
 

@@ -217,7 +217,7 @@ def test_bad_settings_are_refused_before_anything_starts(spark, configuration, c
 
 
 def test_topic_addresses():
-    assert open_topic("/data/notes") == FileTopic("/data/notes")
+    assert open_topic("/data/notes?files_per_batch=4") == FileTopic("/data/notes", files_per_batch=4)
     assert open_topic("kafka://a.invalid:1,b.invalid:1/notes?partitions=3&maxOffsetsPerTrigger=9") == KafkaTopic(
         "a.invalid:1,b.invalid:1", "notes", 3, {"maxOffsetsPerTrigger": "9"}
     )

@@ -89,7 +89,8 @@ def test_words_of_one_theme_are_related(spark, planted_lines):
 def test_themes_found_in_files_are_recognised_in_unseen_texts(spark, planted_lines):
     pick, themes = random.Random(9), discover_themes(planted_lines, n_themes=4)
     rows = [(no, planted_text(pick, no % 4)) for no in range(200)] + [(-1, "unheard of"), (-2, "")]
-    tags = {row.no: row.theme for row in themes.tag(spark.createDataFrame(rows, "no int, text string"), ["no"]).collect()}
+    texts = spark.createDataFrame(rows, "no int, text string")
+    tags = {row.no: row.theme for row in themes.tag(texts, ["no"]).collect()}
     assert (tags.pop(-1), tags.pop(-2)) == (None, None)
     planted = {theme: {word[0] for word in keywords} for theme, keywords in themes.keywords().collect()}
     assert sum(planted[theme] == {str(no % 4)} for no, theme in tags.items()) >= 195

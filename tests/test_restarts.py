@@ -1,5 +1,7 @@
 """Streaming jobs give the same result when their input comes in pieces and they crash in between."""
 
+import random
+from dataclasses import replace
 from itertools import count
 from pathlib import Path
 
@@ -15,7 +17,7 @@ from tests import untidy
 from tests.compare import assert_matches_sql, bag, fetch
 
 STREAMED_TABLES = ("job_messages", "text_messages", "reading_messages", "follower_lines")
-RESUMABLE = [
+INDIFFERENT_TO_ORDER = [
     "stream_filter_rewrite",
     "stream_append_suffix",
     "stream_prepend_prefix",
@@ -28,7 +30,6 @@ RESUMABLE = [
     "word_count_backfill_merge",
     "running_min",
     "invalid_readings",
-    "new_minimum_alerts",
     "latest_per_key",
     "launch_topic_jobs",
     "interval_token_counts",
@@ -53,10 +54,12 @@ def forget_last_batch(folder: Path) -> None:
                 entry.unlink()
 
 
-def deliver_in_pieces(folder: Path, run, pieces: int = 2):
+def deliver_in_pieces(folder: Path, run, in_log_order: bool, pieces: int = 2):
     """Call `run` after each piece of the streamed tables has arrived, with a crash between the calls."""
     rows = untidy.tables()
     untidy.write_tables(folder, {table: rows[table] for table in rows if table not in STREAMED_TABLES})
+    for table in () if in_log_order else STREAMED_TABLES:
+        random.Random(0).shuffle(rows[table])
     for piece in range(pieces):
         forget_last_batch(folder)
         for table in STREAMED_TABLES:
@@ -75,15 +78,19 @@ def resumed(spark, tmp_path, monkeypatch):
         monkeypatch.setattr(tables, "new_folder", lambda _, label: f"{tmp_path}/{label}-{next(numbers)}")
         return query(spark, str(tmp_path))
 
-    return lambda query: deliver_in_pieces(tmp_path, lambda: run_once(query))
+    return lambda query, in_log_order=False: deliver_in_pieces(tmp_path, lambda: run_once(query), in_log_order)
 
 
-@pytest.mark.parametrize("name", RESUMABLE)
+@pytest.mark.parametrize("name", INDIFFERENT_TO_ORDER)
 def test_result_survives_batches_and_crashes(resumed, tmp_path, name):
     query = all_queries()[name]
     assert_matches_sql(resumed(query), tmp_path, equivalent_sql(query))
 
 
+def test_alerts_survive_batches_and_crashes(resumed, tmp_path):
+    assert_matches_sql(resumed(state.new_minimum_alerts, in_log_order=True), tmp_path, state.NEW_MINIMUM_ALERTS_SQL)
+
+
 def test_duplicates_are_dropped_across_restarts(resumed, tmp_path):
     clean = resumed(forwarding_queries.drop_duplicate_messages)
     messages = """
@@ -116,9 +123,9 @@ def test_snapshots_are_published_once_across_restarts(spark, tmp_path):
         state=f"{tmp_path}/state",
         checkpoint=f"{tmp_path}/checkpoint",
     )
-    deliver_in_pieces(tmp_path, lambda: job.drain(spark), pieces=3)
-    job.close(spark)
-    job.close(spark)
+    deliver_in_pieces(tmp_path, lambda: job.drain(spark), in_log_order=True, pieces=3)
+    for _ in range(2):
+        replace(job, topic_is_complete=True).drain(spark)
     assert_matches_sql(job.result(spark), tmp_path, state.PERIODIC_SNAPSHOT_SQL)
 
 

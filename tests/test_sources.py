@@ -55,7 +55,11 @@ def test_a_file_topic_takes_each_batch_once_at_rising_offsets(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "merge, combine",
-    [(keyed_table.keep_newest, lambda values: values[-1]), (keyed_table.add_up, sum), (keyed_table.keep_least, min)],
+    [
+        (keyed_table.keep_newest, lambda values: values[-1]),
+        (keyed_table.add_up, sum),
+        (keyed_table.combine_with(F.min), min),
+    ],
 )
 def test_a_keyed_table_merges_and_folds_its_commits(spark, tmp_path, monkeypatch, merge, combine):
     monkeypatch.setattr(keyed_table, "FOLD_EVERY", 2)

@@ -86,6 +86,7 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
     places = [(topic, partition, offset) for _, _, topic, partition, offset, _ in jobs + texts + readings]
     places += [("vanished", 0, 5), ("notes", 77, 0)] * 20
 
+    accounts = [f"{pick.choice(IDS)},{pick.choice(['ann', 'bo', ' di'])}" for _ in IDS]
     names = [None, "", "Ann", "ann", " Bo", "ｚ", "🜁"]
     positions = [None, "postdoc", "postdoc", "postdoc", "Postdoc", "faculty", "doctoral"]
     relations = [None, "", "mentor", "mentor", "Mentor", "peer"]
@@ -95,7 +96,7 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
         "reading_messages": readings,
         "text_lines": [*_lines(pick, [prose() for _ in range(150)]), ("blank.txt", 1, "  ")],
         "follower_lines": _lines(pick, [pick.choice(" \t").join(map(str, edge())) for _ in range(170)] + ODD_EDGES),
-        "user_lines": _lines(pick, [f"{pick.choice(IDS)},{pick.choice(['ann', 'bo', ' di'])}" for _ in IDS] + ODD_NAMES),
+        "user_lines": _lines(pick, accounts + ODD_NAMES),
         "people": [(pick.choice([*IDS, 77]), pick.choice(names), pick.choice(positions)) for _ in range(60)],
         "relationships": [(*edge(), pick.choice(relations)) for _ in range(170)] + [(50, 50, "mentor")],
         "offset_ranges": [
