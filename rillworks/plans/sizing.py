@@ -7,8 +7,6 @@ from pyspark.sql.types import StructType
 
 FEWEST_ROWS_PER_TASK = 20_000
 MOST_ROWS_PER_TASK = 4_000_000
-FEWEST_BYTES_TO_DEAL = 512 << 10
-BYTES_PER_SCAN_TASK = 32 << 20
 
 
 def task_count(spark: SparkSession, n_rows: int) -> int:
@@ -17,13 +15,6 @@ def task_count(spark: SparkSession, n_rows: int) -> int:
     return max(2, busy_cores, math.ceil(n_rows / MOST_ROWS_PER_TASK))
 
 
-def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Ahead of costly work on each row, deal out an input that is too small to be scanned by every core."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return rows.repartition(cores) if FEWEST_BYTES_TO_DEAL < estimated_bytes < cores * BYTES_PER_SCAN_TASK else rows
-
-
 def rows_if_at_most(rows: DataFrame, limit: int) -> list[Row] | None:
     """All the rows if there are at most `limit`; otherwise None, and the caller takes a distributed way."""
     found = rows.limit(limit + 1).collect()

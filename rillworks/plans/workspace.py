@@ -31,7 +31,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def _local_folder(master: str) -> str:
-    if master != "local" and not master.startswith("local["):
+    if not master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors of {master} share")
     folder = tempfile.mkdtemp(prefix="rillworks-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)

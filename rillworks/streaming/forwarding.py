@@ -18,7 +18,7 @@ from rillworks.sources.keyed_table import KeyedTable, combine_with
 from rillworks.sources.lines import read_lines
 from rillworks.sources.parquet import read_table
 from rillworks.sources.topics import COMMIT_SCHEMA, POSITION_SCHEMA, Topic
-from rillworks.streaming.job import RunningJob, TopicJob
+from rillworks.streaming.job import EventTimeJob, RunningJob, TopicJob
 from rillworks.streaming.ledger import OffsetLedger
 
 
@@ -150,7 +150,7 @@ class AddSenderNames(PublishingJob):
 
 
 @dataclass(frozen=True, kw_only=True)
-class DropDuplicates(PublishingJob):
+class DropDuplicates(PublishingJob, EventTimeJob):
     """Publish each message once, however far apart its redeliveries and producer retries arrive.
 
     A retry has the same key, value and time at a new offset. A record without a time is identified

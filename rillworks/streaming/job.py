@@ -145,3 +145,21 @@ class TopicJob(StreamJob):
             return None
         moment = None if self.start_at == "latest" else datetime.fromisoformat(self.start_at)
         return positions_at(self.source.read(spark), moment)
+
+
+@dataclass(frozen=True, kw_only=True)
+class EventTimeJob(TopicJob):
+    """A job whose state is keyed by record time.
+
+    By default a record counts however late it comes, so nothing ever leaves the state.
+    `lateness_seconds` sets a watermark instead: older state is dropped, and so are records that
+    would have needed it. `operators.logs.late_records` shows what a limit would lose.
+    """
+
+    lateness_seconds: int | None = None
+
+    def records(self, spark: SparkSession) -> DataFrame:
+        records = super().records(spark)
+        if self.lateness_seconds is None:
+            return records
+        return records.withWatermark("rec_time", f"{self.lateness_seconds} seconds")

@@ -10,7 +10,7 @@ from rillworks.operators import estimates, messages, readings, runs, windows
 from rillworks.sources.batch_folder import Batch, BatchFolder
 from rillworks.sources.keyed_table import KeyedTable
 from rillworks.sources.topics import Topic
-from rillworks.streaming.job import StreamJob, TopicJob
+from rillworks.streaming.job import EventTimeJob, StreamJob, TopicJob
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -50,24 +50,7 @@ class AggregateJob(StreamJob):
 
 
 @dataclass(frozen=True, kw_only=True)
-class WindowedJob(AggregateJob, TopicJob):
-    """An aggregate over periods of record time.
-
-    By default a record corrects its period however late it comes, so all periods stay in the state.
-    `lateness_seconds` sets a watermark instead: older periods leave the state, keep their rows in
-    the table and take no more records. `operators.logs.late_records` shows what a limit would lose.
-    """
-
-    lateness_seconds: int | None = None
-
-    def records(self, spark: SparkSession) -> DataFrame:
-        if self.lateness_seconds is None:
-            return super().records(spark)
-        return super().records(spark).withWatermark("rec_time", f"{self.lateness_seconds} seconds")
-
-
-@dataclass(frozen=True, kw_only=True)
-class SlidingMatchRate(WindowedJob):
+class SlidingMatchRate(AggregateJob, EventTimeJob):
     """Track the share of messages that contain `term` in a sliding window."""
 
     term: str = "job-sm"
@@ -84,7 +67,7 @@ class SlidingMatchRate(WindowedJob):
 
 
 @dataclass(frozen=True, kw_only=True)
-class ReadingStats(WindowedJob):
+class ReadingStats(AggregateJob, EventTimeJob):
     """Keep each key's minimum, maximum, sum and number of faulty readings per period."""
 
     period_seconds: int = 60
@@ -99,7 +82,7 @@ class ReadingStats(WindowedJob):
 
 
 @dataclass(frozen=True, kw_only=True)
-class SenderSessions(WindowedJob):
+class SenderSessions(AggregateJob, EventTimeJob):
     """Group each sender's messages into sessions. A late message may join two sessions into one."""
 
     gap_seconds: int = 30
@@ -141,7 +124,7 @@ class RunOutcomes(AggregateJob, TopicJob):
 
 
 @dataclass(frozen=True, kw_only=True)
-class ActiveKeys(WindowedJob):
+class ActiveKeys(AggregateJob, EventTimeJob):
     """Estimate the distinct keys of every period, with one small sketch per period as the only state."""
 
     period_seconds: int = 60

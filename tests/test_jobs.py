@@ -1,5 +1,6 @@
 """Jobs from real files to real files, started the way a user starts them. All input is made up for the tests."""
 
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -148,6 +149,27 @@ def test_the_minimum_is_published_after_every_batch(spark, tmp_path):
     assert bag(spark.read.parquet(places["rejects"]).select("rec_value", "reason")) == bag([("oops", "bad_number")])
 
 
+@pytest.mark.parametrize(
+    "name, output, counted",
+    [
+        ("match_rate", "table", "sum(n_records) / 6"),
+        ("reading_stats", "table", "sum(n_valid)"),
+        ("sender_sessions", "table", "sum(n_messages)"),
+        ("active_keys", "table", "sum(n_records)"),
+        ("drop_duplicates", "target", "count(*)"),
+    ],
+)
+def test_a_lateness_limit_drops_only_what_is_later(spark, tmp_path, name, output, counted):
+    places = {setting: str(tmp_path / setting) for setting in (output, "checkpoint")}
+    source = tables.path(tmp_path, "reading_messages")
+    job = build_job(name, {"source": source, "lateness_seconds": 300, "state_partitions": 1, **places})
+    for minutes in ([0, 20], [1, 18]):
+        rows = [("k", "1_a", "gauges", 0, minute, untidy.MIDNIGHT + timedelta(minutes=minute)) for minute in minutes]
+        untidy.write_tables(tmp_path, {"reading_messages": rows})
+        job.drain(spark)
+    assert job.result(spark).selectExpr(counted).first()[0] == 3
+
+
 def test_valid_readings_are_passed_on(spark, untidy_dir, tmp_path):
     places = {name: str(tmp_path / name) for name in ("valid", "rejects", "checkpoint")}
     job = build_job("validate_readings", {"source": tables.path(untidy_dir, "reading_messages"), **places})

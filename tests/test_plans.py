@@ -115,7 +115,7 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert spark.conf.get(workspace.SHARED_FOLDER_SETTING) in file
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://master.invalid:7077"])
 def test_a_cluster_must_name_the_shared_folder(master):
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None), conf={})
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
