@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 _INTEGER = r"[+-]?[0-9]++"
 _READING = rf"\A({_INTEGER})_++[^_]"
 _EDGE_LINE = rf"\A({_INTEGER})\s++({_INTEGER})(?:\s|\z)"
+# A comment, a blank line, or two ids too short to overflow: one match settles nearly every line.
+_PLAINLY_FINE_EDGE_LINE = r"\A(?:[0-9]{1,18}+\s++[0-9]{1,18}+(?:\s|\z)|#|\s*+\z)"
 _NAME_LINE = rf"\A({_INTEGER}),++[^,]"
 
 
@@ -71,7 +73,8 @@ def edge_line_fault(line: Column) -> Column:
     """`too_few_fields` or `bad_id`; null for an edge, a blank line or a `#` comment."""
     src, dst = edge_ids(line)
     return (
-        F.when((src.isNotNull() & dst.isNotNull()) | line.rlike(r"\A(?:#|\s*+\z)"), None)
+        F.when(line.rlike(_PLAINLY_FINE_EDGE_LINE), None)
+        .when(src.isNotNull() & dst.isNotNull(), None)
         .when(line.rlike(r"\s\S"), "bad_id")
         .otherwise("too_few_fields")
     )

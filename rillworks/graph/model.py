@@ -95,15 +95,17 @@ class PropertyGraph:
         without neighbours has a single empty page.
         """
         adjacent = self._adjacent(direction)
-        n_pages = F.ceil(F.sum("n_edges") / page_size).alias("n_pages")
-        hubs = adjacent.groupBy("id").agg(n_pages).where("n_pages > 1")
-        described = self._describe(adjacent, "vertex_id") if with_attributes else adjacent
-        entries = splittable_join(described, hubs, "id", "left").select(
-            "id",
-            F.coalesce(F.pmod(F.xxhash64("vertex_id"), "n_pages"), F.lit(0)).alias("page"),
-            F.struct("vertex_id", *(self.attributes if with_attributes else ()), "n_edges").alias("entry"),
-        )
-        first_pages = self.listed.select("id").union(self._ends()).select("id", F.lit(0), F.lit(None))
+        if with_attributes:
+            adjacent = self._describe(adjacent, "vertex_id")
+        page = F.lit(0).cast("long")
+        sizes = self._pairs(direction).groupBy("id").agg(F.ceil(F.count("*") / page_size).alias("n_pages"))
+        hubs, n_hubs = materialize_counted(sizes.where("n_pages > 1"))
+        if n_hubs:
+            adjacent = splittable_join(adjacent, hubs, "id", "left")
+            page = F.coalesce(F.pmod(F.xxhash64("vertex_id"), "n_pages"), page)
+        entry = F.struct("vertex_id", *(self.attributes if with_attributes else ()), "n_edges")
+        entries = adjacent.select("id", page.alias("page"), entry.alias("entry"))
+        first_pages = self.ids().select("id", F.lit(0), F.lit(None))
         return entries.union(first_pages).groupBy("id", "page").agg(
             F.sort_array(F.collect_list("entry")).alias("neighbors")
         )
@@ -127,13 +129,15 @@ class PropertyGraph:
 
     def _adjacent(self, direction: str) -> DataFrame:
         """`id, vertex_id, n_edges`, so that parallel edges travel as one row."""
+        return self._pairs(direction).groupBy("id", "vertex_id").agg(F.count("*").alias("n_edges"))
+
+    def _pairs(self, direction: str) -> DataFrame:
         if direction not in DIRECTIONS:
             raise ValueError(f"the direction must be one of {', '.join(DIRECTIONS)}, not {direction!r}")
         views = [
             F.struct(F.col(own).alias("id"), F.col(other).alias("vertex_id")) for own, other in DIRECTIONS[direction]
         ]
-        pairs = self.edges.select(F.inline(F.array(*views)))
-        return pairs.groupBy("id", "vertex_id").agg(F.count("*").alias("n_edges"))
+        return self.edges.select(F.inline(F.array(*views)))
 
     def _whole_lists(self, adjacent: DataFrame, entry: Column) -> DataFrame:
         repeated = F.array_repeat(entry, F.col("n_edges").cast("int"))

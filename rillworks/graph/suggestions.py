@@ -43,14 +43,17 @@ def best_two_hop(
     paths = splittable_join(follows.selectExpr("src", "dst AS via"), onward.where(~through_hub), "via").drop("via")
     if extra_paths is not None:
         paths = paths.unionByName(extra_paths)
-    scores = _unfollowed(_scores(paths, "src"), follows)
+    # A followed account enters as a path without weight, so one grouping both scores and excludes.
+    paths = paths.where("src <> dst").unionByName(follows.select("src", "dst"), allowMissingColumns=True)
+    scores = _scores(paths, "src")
     if hubs:
         scores = _with_hub_paths(scores, follows, hubs, k, k + spare_offers)
     return _best(scores, "src", k).select("src", "place", "dst", "score")
 
 
 def _scores(paths: DataFrame, owner: str) -> DataFrame:
-    return paths.groupBy(owner, "dst").agg((F.sum("weight") + F.max("bonus")).alias("score"))
+    score = F.when(F.every(F.col("weight").isNotNull()), F.sum("weight") + F.max("bonus"))
+    return paths.groupBy(owner, "dst").agg(score.alias("score")).where("score IS NOT NULL")
 
 
 def _best(scores: DataFrame, owner: str, k: int) -> DataFrame:

@@ -69,7 +69,9 @@ class BuildWordIndex(BatchJob):
 
     def run(self, spark: SparkSession) -> DataFrame:
         pages = words.index_pages(read_lines(spark, self.files))
-        return write_table(pages.sortWithinPartitions("word"), self.output)
+        # Aggregating by sorting lets the grouping and the order of the files share one sort.
+        with overridden(spark, {"spark.sql.execution.replaceHashWithSortAgg": "true"}):
+            return write_table(pages.sortWithinPartitions("word"), self.output)
 
 
 @dataclass(frozen=True, kw_only=True)

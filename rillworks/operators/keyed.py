@@ -5,15 +5,15 @@ Records take effect in log order (offset, then partition), whatever their times.
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillworks.functions.times import instant, period_number
-from rillworks.operators.logs import LOG_ORDER, with_stream_time
+from rillworks.operators.logs import LOG_ORDER, is_flooded, number_in_log_order, with_stream_time, without_floods
 from rillworks.operators.messages import tokenize
 from rillworks.plans.joins import splittable_join
 from rillworks.plans.lineage import checkpoint, checkpoint_counted
-from rillworks.plans.scans import expand_copies, offset_chunk, with_running
+from rillworks.plans.scans import Measure, offset_chunk, with_running
 from rillworks.plans.sizing import task_count
 
 TICKS_PER_PAGE = 256
@@ -22,7 +22,7 @@ _BEFORE_ALL_TICKS = -(2**63)
 _AFTER_ALL_OFFSETS = 2**63 - 1
 
 
-def last_records(records: DataFrame, *measures) -> DataFrame:
+def last_records(records: DataFrame, *measures: Column) -> DataFrame:
     """Each key's last record, tombstones and the null key included, and any further aggregates."""
     last = F.max_by(F.struct("rec_value", "rec_partition", "rec_offset", "rec_time"), F.struct(*LOG_ORDER))
     return records.groupBy("rec_key").agg(last.alias("last"), *measures).select("*", "last.*").drop("last")
@@ -55,7 +55,7 @@ def compact(records: DataFrame) -> DataFrame:
 def value_history(records: DataFrame) -> DataFrame:
     """One row per run of records in which a key held one value, with the records that began and ended it."""
 
-    def look_back(rows: DataFrame, measures: dict) -> DataFrame:
+    def look_back(rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         order = ["is_end", *LOG_ORDER]
         return with_running(
             rows, measures, keys=["rec_key"], order=order, chunk=offset_chunk(), include_current=False
@@ -63,7 +63,7 @@ def value_history(records: DataFrame) -> DataFrame:
 
     fields = [*LOG_ORDER, "rec_value", "rec_time"]
     previous = {"previous": (F.max, F.struct(*fields))}
-    log = records.where("rec_key IS NOT NULL").select("rec_key", *fields).distinct()
+    log = without_floods(records.select("rec_key", *fields)).where("rec_key IS NOT NULL")
     changes = checkpoint(
         look_back(log.withColumn("is_end", F.lit(False)), previous)
         .where("NOT (rec_value <=> previous.rec_value)")
@@ -148,13 +148,6 @@ def _repeat_over_ticks(standing: DataFrame, ticks: DataFrame, tasks: int) -> Dat
 
 def word_count_changelog(records: DataFrame) -> DataFrame:
     """Every update of a running count of lower-cased words: `word, running_count` and the causing record."""
-    uses = (
-        tokenize(records, F.lower("rec_value"))
-        .groupBy(F.col("token").alias("word"), *LOG_ORDER)
-        .agg(F.count("*").alias("uses"))
-    )
-    counted = with_running(
-        uses, {"total": (F.sum, F.col("uses"))}, keys=["word"], order=LOG_ORDER, chunk=offset_chunk()
-    )
-    running_count = (F.col("total") - F.col("uses") + F.col("use_no")).alias("running_count")
-    return expand_copies(counted, "uses", "use_no").select("word", running_count, "rec_partition", "rec_offset")
+    uses = tokenize(records, F.lower("rec_value")).select(F.col("token").alias("word"), *LOG_ORDER)
+    numbered = number_in_log_order(uses, ["word"], is_flooded(records))
+    return numbered.selectExpr("word", "number AS running_count", "rec_partition", "rec_offset")

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from rillworks.functions.encoding import minimum_message
 from rillworks.functions.parsing import reading_fault, reading_number, reading_tag
-from rillworks.operators.logs import LOG_ORDER
+from rillworks.operators.logs import LOG_ORDER, is_flooded, number_in_log_order
 from rillworks.operators.windows import per_period
 from rillworks.plans.projection import with_parsed
-from rillworks.plans.scans import expand_copies, offset_chunk, with_running
+from rillworks.plans.scans import offset_chunk, with_running
 
 
 def with_reading(records: DataFrame) -> DataFrame:
@@ -53,24 +53,17 @@ def running_min_changelog(records: DataFrame) -> DataFrame:
 
     A key's first message is the reading as it came, since nothing has been compared yet.
     """
-    counted = records.groupBy("rec_key", "rec_value", "rec_time", *LOG_ORDER).agg(F.count("*").alias("copies"))
-    scanned = with_running(
-        valid_readings(counted),
-        {"deliveries": (F.sum, F.col("copies")), "best": (F.min, _contender())},
-        keys=["rec_key"],
-        order=LOG_ORDER,
-        chunk=offset_chunk(),
-    )
-    minima = scanned.withColumns({"min_value": F.col("best.reading"), "tag": F.col("best.tag")}).drop("best")
-    update_no = F.col("deliveries") - F.col("copies") + F.col("copy_no")
+    valid = valid_readings(records).select("rec_key", "rec_value", "rec_time", "reading", "tag", *LOG_ORDER)
+    scanned = number_in_log_order(valid, ["rec_key"], is_flooded(records), best=(F.min, _contender()))
+    minima = with_parsed(scanned.drop("tag"), min_value=F.col("best.reading"), tag=F.col("best.tag"))
     message = minimum_message(F.col("min_value"), F.col("tag"), F.col("rec_time"))
-    return expand_copies(minima, "copies", "copy_no").select(
+    return minima.select(
         "rec_key",
-        update_no.alias("update_no"),
+        F.col("number").alias("update_no"),
         "rec_offset",
         "min_value",
         "tag",
-        F.when(update_no == 1, F.col("rec_value")).otherwise(message).alias("out_value"),
+        F.when(F.col("number") == 1, F.col("rec_value")).otherwise(message).alias("out_value"),
     )
 
 

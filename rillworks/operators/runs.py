@@ -8,6 +8,7 @@ from rillworks.functions.times import add_seconds, millis_between, period_number
 from rillworks.operators.logs import LOG_ORDER
 from rillworks.operators.readings import valid_readings, with_reading
 from rillworks.plans.joins import splittable_join
+from rillworks.plans.lineage import checkpoint
 from rillworks.plans.projection import with_parsed
 from rillworks.plans.scans import with_running
 
@@ -84,7 +85,7 @@ def failures_with_last_reading(job_records: DataFrame, reading_records: DataFram
     one of each per instant, and a scan carries the latest reading forward.
     """
     moment = ["rec_key", "rec_time"]
-    failures = (
+    failures = checkpoint(
         job_records.where(F.col("rec_value").contains(",fail") & (job_message(F.col("rec_value")).state == "fail"))
         .select("rec_partition", "rec_offset", *moment)
         .distinct()

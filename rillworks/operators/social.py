@@ -21,7 +21,7 @@ def with_sender_names(records: DataFrame, directory: DataFrame) -> DataFrame:
 def mention_edges(records: DataFrame, names: DataFrame) -> DataFrame:
     """`sender_key, user_id, mentions`, where a mention is the word `@name`. A shared name counts for all."""
     messages = records.where(F.col("rec_key").isNotNull() & F.col("rec_value").contains("@"))
-    mentioned = F.regexp_extract_all("rec_value", F.lit("(?<![^ ])@([^ ]++)"))
+    mentioned = F.regexp_extract_all("rec_value", F.lit("@(?<![^ ]@)([^ ]++)"))
     by_name = (
         messages.select(F.col("rec_key").alias("sender_key"), F.explode(mentioned).alias("name"))
         .groupBy("sender_key", "name")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rillworks.functions.text import split_tokens, words
 from rillworks.operators.messages import tokenize
 from rillworks.plans.joins import splittable_join
+from rillworks.plans.lineage import materialize
 from rillworks.plans.ranking import top_per_group
 
 INDEX_PAGE_BITS = 16
@@ -92,12 +93,14 @@ def index_pages(lines: DataFrame) -> DataFrame:
     """An inverted index, `word, file_name, page, occurrences, line_nos`.
 
     A page covers 65,536 consecutive lines, so a frequent word of a huge file still makes small rows.
-    The lines are shuffled to their pages whole, which spares shuffling every word.
+    The lines are shuffled to their pages whole, which spares shuffling every word. Each task's
+    rows are grouped in word order.
     """
     return (
         lines.withColumn("page", F.shiftright("line_no", INDEX_PAGE_BITS))
         .repartition("file_name", "page")
         .select("file_name", "page", "line_no", _each_word())
+        .sortWithinPartitions("word", "file_name", "page")
         .groupBy("word", "file_name", "page")
         .agg(F.sort_array(F.collect_list("line_no")).alias("uses"))
         .withColumns({"occurrences": F.size("uses").cast("long"), "line_nos": F.array_distinct("uses")})
@@ -108,7 +111,9 @@ def index_pages(lines: DataFrame) -> DataFrame:
 def whole_postings(pages: DataFrame) -> DataFrame:
     """One row per word and file, for consumers that need each list in one piece. Only long files are regrouped."""
     long_files = pages.where("page <> 0").select("file_name", F.lit(True).alias("is_long")).distinct()
-    marked = splittable_join(pages.drop("page"), long_files, "file_name", "left")
+    if long_files.isEmpty():
+        return pages.drop("page")
+    marked = splittable_join(pages.drop("page"), materialize(long_files), "file_name", "left")
     joined = marked.where("is_long").groupBy("word", "file_name").agg(
         F.sum("occurrences").alias("occurrences"), F.sort_array(F.flatten(F.collect_list("line_nos"))).alias("line_nos")
     )

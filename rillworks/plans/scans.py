@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 OFFSET_CHUNK_BITS = 14
 COPIES_PER_BLOCK = 50_000
 
+Measure = tuple[Callable[[str], Column], Column]
+
 
 def offset_chunk(offset: str = "rec_offset") -> Column:
     """A `chunk` for scans in log order: 16,384 consecutive offsets."""
@@ -16,7 +18,7 @@ def offset_chunk(offset: str = "rec_offset") -> Column:
 
 def with_running(
     rows: DataFrame,
-    measures: Mapping[str, tuple[Callable[[str], Column], Column]],
+    measures: Mapping[str, Measure],
     *,
     keys: Sequence[str],
     order: Sequence[str],
@@ -64,6 +66,6 @@ def expand_copies(rows: DataFrame, copies: str, number: str) -> DataFrame:
     """
     first = F.col("_first_copy")
     starts = F.sequence(F.lit(1).cast("long"), F.col(copies), F.lit(COPIES_PER_BLOCK))
-    numbers = F.sequence(first, F.least(first + (COPIES_PER_BLOCK - 1), F.col(copies)))
-    blocks = rows.withColumn("_first_copy", F.explode(starts))
-    return blocks.hint("rebalance").withColumn(number, F.explode(numbers)).drop("_first_copy")
+    steps = F.sequence(F.lit(0), F.least(F.col(copies) - first, F.lit(COPIES_PER_BLOCK - 1)))
+    blocks = rows.withColumn("_first_copy", F.explode(starts)).hint("rebalance")
+    return blocks.withColumn(number, F.explode(steps)).withColumn(number, first + F.col(number)).drop("_first_copy")

@@ -2,7 +2,8 @@
 
 import pytest
 
-from rillworks.queries import forwarding, people
+from rillworks.operators import logs
+from rillworks.queries import forwarding, people, tables
 from rillworks.queries.catalog import all_queries, equivalent_sql
 from rillworks.sources.graph_files import read_people_graph
 from tests.compare import assert_matches_sql, bag, fetch
@@ -17,6 +18,15 @@ def test_query_matches_its_sql(spark, request, name, data):
     assert_matches_sql(STATED[name](spark, data_dir), data_dir, equivalent_sql(STATED[name]))
 
 
+@pytest.mark.parametrize(
+    "name", ["word_count_changelog", "running_min_changelog", "key_value_history", "late_records", "periodic_snapshot"]
+)
+def test_a_scan_matches_its_sql_when_copies_flood_the_log(spark, untidy_dir, monkeypatch, name):
+    monkeypatch.setattr(logs, "FLOODED_CHUNK_ROWS", 20)
+    assert all(logs.is_flooded(tables.records(spark, untidy_dir, table)) for table in tables.MESSAGE_TABLES)
+    assert_matches_sql(STATED[name](spark, untidy_dir), untidy_dir, equivalent_sql(STATED[name]))
+
+
 def test_rekeying_keeps_every_message_that_names_a_run(spark, untidy_dir):
     statement = """
         SELECT split_part(rec_value, ',', 3) AS out_key, rec_value AS out_value, rec_key AS previous_key
