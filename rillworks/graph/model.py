@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rillworks.graph.edges import for_every_vertex
 from rillworks.plans.joins import splittable_join
+from rillworks.plans.lineage import materialize_counted
 
 # For each direction, the edge ends at which a vertex stands and at which it finds its neighbour.
 DIRECTIONS = {
