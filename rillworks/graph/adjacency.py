@@ -1,7 +1,7 @@
 """The edge table of an iterative algorithm, laid out once so that no step shuffles it again."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rillworks.graph.edges import end_ids
-from rillworks.plans.lineage import cached, checkpoint_counted, checkpoint_measured
+from rillworks.plans.lineage import checkpoint_counted, checkpoint_measured
 from rillworks.plans.sizing import task_count
 from rillworks.session import overridden
 
@@ -65,7 +65,10 @@ def _loop_settings(tasks: int) -> Mapping[str, str | int]:
 
 @contextmanager
 def laid_out(edges: DataFrame, ids: DataFrame | None = None) -> Iterator[Adjacency]:
-    """Lay out edges without self-loops for the length of the block. `ids` defaults to their ends."""
+    """Lay out edges without self-loops for the length of the block. `ids` defaults to their ends.
+
+    The cache rests on a checkpoint, from which a lost executor's share is rebuilt.
+    """
     spark = edges.sparkSession
     loops = (end_ids(edges) if ids is None else ids).selectExpr("id AS src", "id AS dst")
     saved, n_edges = checkpoint_counted(edges.unionByName(loops, allowMissingColumns=True))
@@ -77,10 +80,12 @@ def laid_out(edges: DataFrame, ids: DataFrame | None = None) -> Iterator[Adjacen
         routes = routes.repartition(tasks, "src")
     else:
         routes = _salted(routes, hubs, F.pmod(F.xxhash64("id"), "n_salts")).repartition(tasks, "src", "salt")
-    with ExitStack() as stack:
-        with overridden(spark, _loop_settings(tasks)):
-            stack.enter_context(cached(routes))
+    with overridden(spark, _loop_settings(tasks)):
+        routes.persist()
+    try:
         yield Adjacency(routes, hubs, tasks)
+    finally:
+        routes.unpersist()
 
 
 def _hubs(edges: DataFrame, n_edges: int) -> DataFrame | None:

@@ -127,15 +127,15 @@ def snapshots(records: DataFrame, period_seconds: int = 1) -> DataFrame:
         .select("rec_partition", "rec_key", "rec_value", "youngest", F.col("age").alias("oldest"))
     )
     tasks = task_count(records.sparkSession, n_changes * _USUAL_TICKS_PER_VALUE)
-    expanded = _repeat_over_ticks(standing, ticks, tasks).where(F.col("period") != _BEFORE_ALL_TICKS)
-    tick = F.timestamp_seconds(F.col("period") * period_seconds).alias("tick")
-    return expanded.select("rec_partition", tick, "rec_key", "rec_value", (F.col("age") == 0).alias("is_open"))
+    start = F.timestamp_seconds(F.nullif("period", F.lit(_BEFORE_ALL_TICKS)) * period_seconds)
+    expanded = _repeat_over_ticks(standing, ticks.withColumn("tick", start), tasks).where("tick IS NOT NULL")
+    return expanded.select("rec_partition", "tick", "rec_key", "rec_value", (F.col("age") == 0).alias("is_open"))
 
 
 def _repeat_over_ticks(standing: DataFrame, ticks: DataFrame, tasks: int) -> DataFrame:
     """Join values to the ticks with `youngest <= age <= oldest`, as an equi-join on pages of ticks."""
     pages = ticks.groupBy("rec_partition", F.expr(f"age div {TICKS_PER_PAGE}").alias("page")).agg(
-        F.sort_array(F.collect_list(F.struct("age", "period"))).alias("ticks")
+        F.sort_array(F.collect_list(F.struct("age", "tick"))).alias("ticks")
     )
     spanned = F.expr(f"sequence(youngest div {TICKS_PER_PAGE}, oldest div {TICKS_PER_PAGE})")
     dealt_out = standing.withColumn("page", F.explode(spanned)).repartition(tasks, "rec_key", "page")

@@ -55,7 +55,7 @@ def running_min_changelog(records: DataFrame) -> DataFrame:
     """
     valid = valid_readings(records).select("rec_key", "rec_value", "rec_time", "reading", "tag", *LOG_ORDER)
     scanned = number_in_log_order(valid, ["rec_key"], is_flooded(records), best=(F.min, _contender()))
-    minima = with_parsed(scanned.drop("tag"), min_value=F.col("best.reading"), tag=F.col("best.tag"))
+    minima = scanned.withColumns({"min_value": F.col("best.reading"), "tag": F.col("best.tag")})
     message = minimum_message(F.col("min_value"), F.col("tag"), F.col("rec_time"))
     return minima.select(
         "rec_key",

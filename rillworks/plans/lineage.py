@@ -4,8 +4,6 @@ The `*_measured` forms also return aggregates of the rows. They are observed whi
 written, so a loop learns whether it has converged without a second pass.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -53,13 +51,3 @@ def observe(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation
     """Attach named aggregates that the next action on the returned rows fills in."""
     observation = Observation()
     return rows.observe(observation, *[value.alias(name) for name, value in measures.items()]), observation
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows on the executors for the length of the block; lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()

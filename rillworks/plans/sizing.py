@@ -7,12 +7,13 @@ from pyspark.sql.types import StructType
 
 FEWEST_ROWS_PER_TASK = 20_000
 MOST_ROWS_PER_TASK = 4_000_000
+MOST_TASKS = 200_000
 
 
 def task_count(spark: SparkSession, n_rows: int) -> int:
     """How many tasks suit `n_rows` narrow rows: all cores once each has real work, then more as rows grow."""
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / FEWEST_ROWS_PER_TASK))
-    return max(2, busy_cores, math.ceil(n_rows / MOST_ROWS_PER_TASK))
+    return min(max(2, busy_cores, math.ceil(n_rows / MOST_ROWS_PER_TASK)), MOST_TASKS)
 
 
 def rows_if_at_most(rows: DataFrame, limit: int) -> list[Row] | None:

@@ -33,7 +33,10 @@ def build_session(
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
-    """Apply SQL settings to whatever is planned inside the block, then put the old ones back."""
+    """Apply SQL settings to whatever is planned inside the block, then put the old ones back.
+
+    Threads take turns, so that none saves another's passing value as the one to restore.
+    """
     with _override_lock:
         before = {name: spark.conf.get(name, None) for name in settings}
         try:

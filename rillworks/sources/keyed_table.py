@@ -95,17 +95,20 @@ class KeyedTable:
         commit = folder.append(rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows, batch)
         return self._stored(spark, [commit]).where(F.col(VERSION) == version).drop(VERSION)
 
-    def has_applied(self, spark: SparkSession, batch: Batch) -> bool:
-        return any(commit.batch == batch for commit in BatchFolder(self.path).commits(spark))
-
-    def superseded_folders(self, spark: SparkSession) -> list[str]:
-        """Folders that neither a read nor a repeat of the last batch needs; a retention job may drop them."""
-        commits = BatchFolder(self.path).commits(spark)
-        needed = {*_live(commits), *_live(commits[:-1])}
-        return [commit.path for commit in commits if commit not in needed]
+    def version(self, spark: SparkSession, before: Batch | None = None) -> int:
+        """How many upserts the table has had, or had when the batch `before` first ran."""
+        commits = BatchFolder(self.path).commits(spark, before)
+        return commits[-1].position if commits else 0
 
     def _stored(self, spark: SparkSession, commits: Sequence[Commit]) -> DataFrame:
         return BatchFolder(self.path).read(spark, f"{self.schema}, {VERSION} bigint", commits)
 
     def _merged(self, versions: DataFrame) -> DataFrame:
         return self.merge(versions, self.keys).select(*versions.drop(VERSION).columns)
+
+
+def superseded_folders(spark: SparkSession, table: str) -> list[str]:
+    """A table's folders that neither a read nor a repeat of the last batch needs; a retention job may drop them."""
+    commits = BatchFolder(table).commits(spark)
+    needed = {*_live(commits), *_live(commits[:-1])}
+    return [commit.path for commit in commits if commit not in needed]

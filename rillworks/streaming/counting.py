@@ -95,10 +95,10 @@ class BackfilledWordCount(TopicJob):
     table: str
 
     def start(self, spark: SparkSession, drain: bool = False) -> RunningJob:
-        backfill = Batch("backfill", 0)
-        if not self._table.has_applied(spark, backfill):
+        if self._table.version(spark) == 0:
             counts = self._count(read_lines(spark, self.files), "line_text")
-            self._table.upsert(counts.selectExpr("word", "count AS from_files", "0L AS from_stream"), backfill)
+            initial = counts.selectExpr("word", "count AS from_files", "0L AS from_stream")
+            self._table.upsert(initial, Batch("backfill", 0))
         return super().start(spark, drain)
 
     def stream(self, spark: SparkSession) -> DataFrame:

@@ -60,7 +60,7 @@ class ReadingsToRunStarts(StreamJob):
         """The records of earlier batches that lie close enough in time to match or repeat one of `rows`."""
         spark = rows.sparkSession
         events = self._events.read(spark, before=batch)
-        if not BatchFolder(self.state).commits(spark, before=batch):
+        if self._events.version(spark, before=batch) == 0:
             return events
         micros = F.unix_micros("rec_time")
         span = rows.agg(F.min(micros), F.max(micros)).first()

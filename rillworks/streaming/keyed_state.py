@@ -9,7 +9,7 @@ from rillworks.functions.times import period_start
 from rillworks.operators import keyed
 from rillworks.plans.concurrency import run_together
 from rillworks.plans.joins import splittable_join
-from rillworks.sources.batch_folder import Batch, BatchFolder
+from rillworks.sources.batch_folder import Batch
 from rillworks.sources.keyed_table import KeyedTable
 from rillworks.streaming.forwarding import PublishingJob
 from rillworks.streaming.job import TopicJob
@@ -100,7 +100,7 @@ class PeriodicSnapshot(PublishingJob):
         state = self._state.read(spark)
         tick = period_start(F.col("rec_time"), self.period_seconds).alias("tick")
         ticks = state.where("rec_key IS NULL AND rec_time IS NOT NULL").select("rec_partition", tick)
-        batch = Batch("close", len(BatchFolder(self.state).commits(spark)))
+        batch = Batch("close", self._state.version(spark))
         self._publish(splittable_join(keyed.live_entries(state), ticks, "rec_partition"), batch)
 
     def _publish(self, snapshots: DataFrame, batch: Batch) -> None:

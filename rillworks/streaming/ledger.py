@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillworks.operators.logs import offset_bit, offset_masks, offset_word
-from rillworks.sources.batch_folder import Batch, BatchFolder
+from rillworks.sources.batch_folder import Batch
 from rillworks.sources.keyed_table import KeyedTable, combine_with
 from rillworks.sources.topics import span_filter
 
@@ -25,7 +25,7 @@ class OffsetLedger:
     def unseen(self, records: DataFrame, batch: Batch) -> DataFrame:
         """Each record once, unless a batch before `batch` has entered it."""
         spark = records.sparkSession
-        if not BatchFolder(self.path).commits(spark, before=batch):
+        if self._masks.version(spark, before=batch) == 0:
             return records.distinct()
         placed = records.withColumn("word", offset_word())
         masks = self._masks.read(spark, before=batch).where(span_filter(placed, _PARTITION, "word"))

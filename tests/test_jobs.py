@@ -1,5 +1,6 @@
 """Jobs from real files to real files, started the way a user starts them. All input is made up for the tests."""
 
+import re
 from datetime import timedelta
 from pathlib import Path
 
@@ -12,7 +13,7 @@ from rillworks.sources.graph_files import MalformedLineError, read_people_graph
 from rillworks.sources.kafka import KafkaTopic
 from rillworks.sources.topics import FileTopic
 from tests import untidy
-from tests.compare import assert_matches_sql, bag, fetch
+from tests.compare import assert_matches_sql, bag, fetch, plan_of
 
 
 @pytest.fixture
@@ -178,6 +179,15 @@ def test_valid_readings_are_passed_on(spark, untidy_dir, tmp_path):
     assert_matches_sql(both, untidy_dir, "SELECT rec_key, rec_value FROM reading_messages")
 
 
+def test_one_term_s_messages_are_read_from_its_own_folder(spark, untidy_dir, tmp_path):
+    inputs = {"source": tables.path(untidy_dir, "text_messages"), "terms": tables.path(untidy_dir, "search_terms")}
+    job = build_job("route_by_terms", {**inputs, "output": f"{tmp_path}/out", "checkpoint": f"{tmp_path}/checkpoint"})
+    job.drain(spark)
+    routed = job.result(spark, ".*").select("rec_value")
+    assert re.search(r"PartitionFilters: \[[^]]*route", plan_of(routed))
+    assert_matches_sql(routed, untidy_dir, "SELECT rec_value FROM text_messages WHERE contains(rec_value, '.*')")
+
+
 def test_jobs_start_from_a_configuration_file(spark, command, untidy_dir, tmp_path):
     source = tables.path(untidy_dir, "text_messages")
     (tmp_path / "jobs.toml").write_text(

@@ -2,7 +2,7 @@
 
 import pytest
 
-from rillworks.operators import logs
+from rillworks.operators import keyed, logs, readings
 from rillworks.queries import forwarding, people, tables
 from rillworks.queries.catalog import all_queries, equivalent_sql
 from rillworks.sources.graph_files import read_people_graph
@@ -27,6 +27,20 @@ def test_a_scan_matches_its_sql_when_copies_flood_the_log(spark, untidy_dir, mon
     assert_matches_sql(STATED[name](spark, untidy_dir), untidy_dir, equivalent_sql(STATED[name]))
 
 
+@pytest.mark.parametrize(
+    "operator, table, name",
+    [
+        (keyed.latest_per_key, "text_messages", "latest_per_key"),
+        (lambda log: keyed.snapshots(log).drop("is_open"), "text_messages", "periodic_snapshot"),
+        (lambda log: readings.running_min(log).dropna(subset="rec_key"), "reading_messages", "running_min"),
+        (lambda log: readings.new_minimums(readings.valid_readings(log)), "reading_messages", "new_minimum_alerts"),
+    ],
+)
+def test_a_batch_operator_agrees_with_its_streaming_job(spark, untidy_dir, monkeypatch, operator, table, name):
+    monkeypatch.setattr(keyed, "TICKS_PER_PAGE", 4)
+    assert_matches_sql(operator(tables.records(spark, untidy_dir, table)), untidy_dir, equivalent_sql(STATED[name]))
+
+
 def test_rekeying_keeps_every_message_that_names_a_run(spark, untidy_dir):
     statement = """
         SELECT split_part(rec_value, ',', 3) AS out_key, rec_value AS out_value, rec_key AS previous_key

@@ -1,6 +1,7 @@
 """Streaming jobs give the same result when their input comes in pieces and they crash in between."""
 
 import random
+import shutil
 from dataclasses import replace
 from itertools import count
 from pathlib import Path
@@ -10,7 +11,9 @@ import pytest
 from rillworks.queries import forwarding as forwarding_queries
 from rillworks.queries import monitors, state, tables
 from rillworks.queries.catalog import all_queries, equivalent_sql
+from rillworks.sources import keyed_table
 from rillworks.sources.topics import FileTopic
+from rillworks.streaming.counting import BackfilledWordCount
 from rillworks.streaming.forwarding import ResumePrefix, Subscribe
 from rillworks.streaming.keyed_state import PeriodicSnapshot
 from tests import untidy
@@ -129,6 +132,25 @@ def test_snapshots_are_published_once_across_restarts(spark, tmp_path):
     assert_matches_sql(job.result(spark), tmp_path, state.PERIODIC_SNAPSHOT_SQL)
 
 
+def test_dropping_superseded_folders_neither_loses_counts_nor_repeats_the_backfill(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "FOLD_EVERY", 2)
+    job = BackfilledWordCount(
+        files=tables.path(tmp_path, "text_lines"),
+        source=tables.topic(tmp_path, "text_messages"),
+        table=f"{tmp_path}/table",
+        checkpoint=f"{tmp_path}/checkpoint",
+    )
+
+    def drain_and_tidy():
+        job.drain(spark)
+        for folder in keyed_table.superseded_folders(spark, job.table):
+            shutil.rmtree(folder)
+
+    deliver_in_pieces(tmp_path, drain_and_tidy, in_log_order=False, pieces=4)
+    assert not list(Path(job.table).glob("*backfill*"))
+    assert_matches_sql(job.result(spark), tmp_path, state.WORD_COUNT_BACKFILL_MERGE_SQL)
+
+
 def test_a_subscriber_keeps_its_starting_point(spark, tmp_path):
     def deliver(*places):
         untidy.write_tables(tmp_path, {"job_messages": [("k", "v", "jobs", *place, None) for place in places]})

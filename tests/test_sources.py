@@ -75,7 +75,7 @@ def test_a_keyed_table_merges_and_folds_its_commits(spark, tmp_path, monkeypatch
         assert bag(table.upsert(spark.createDataFrame(rows, table.schema), Batch("job", number))) == bag(rows)
     assert bag(table.read(spark)) == expected(batches)
     assert bag(table.read(spark, before=Batch("job", 4))) == expected(batches[:4])
-    assert len(table.superseded_folders(spark)) == 3
+    assert len(keyed_table.superseded_folders(spark, table.path)) == 3
 
 
 def test_kafka_options_name_every_partition(spark):
