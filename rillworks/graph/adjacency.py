@@ -31,6 +31,9 @@ class Adjacency:
     hubs: DataFrame | None
     tasks: int
 
+    def ids(self) -> DataFrame:
+        return self.edges.where("own").select(F.col("src").alias("id"))
+
     def send(self, state: DataFrame) -> DataFrame:
         """One row per edge: the sender's state columns, with `id` now naming the receiver."""
         senders = state.withColumnRenamed("id", "src")

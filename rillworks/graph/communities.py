@@ -27,9 +27,9 @@ def label_communities(ids: DataFrame, links: DataFrame, steps: int = 10) -> Data
     Every vertex starts with its own id and takes the commonest label among itself and its
     neighbours. Ties go to the smallest label, so the result is reproducible.
     """
-    labels = ids.selectExpr("id", "id AS community_id")
     winner = F.expr("min((-count AS rank, community_id AS label)).label AS community_id")
     with laid_out(both_ways(links), ids) as adjacency:
+        labels = adjacency.ids().selectExpr("id", "id AS community_id")
         for step in range(1, steps + 1):
             labels = adjacency.tally(adjacency.send(labels), "community_id").count().groupBy("id").agg(winner)
             if step % STEPS_PER_BLOCK == 0 or step == steps:

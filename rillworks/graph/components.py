@@ -1,17 +1,18 @@
-"""Connected and strongly connected components, by spreading labels and contracting what they join.
+"""Connected and strongly connected components, by spreading labels and merging what they join.
 
 A label is the hash of an id. On 64-bit input the hash is a permutation, so labels never collide,
-and their random order makes a long path shrink by a constant factor with each contraction.
+and their random order makes a long path shrink by a constant factor at every level of merging.
 """
 
 import itertools
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillworks.graph.adjacency import laid_out, spread_minimum
-from rillworks.graph.edges import both_ways, end_ids, simple_edges, to_links
+from rillworks.graph.edges import both_ways, directed_degrees, end_ids, simple_edges, to_links
 from rillworks.plans.joins import splittable_join
 from rillworks.plans.lineage import materialize, materialize_counted
 
@@ -19,35 +20,36 @@ STEPS_PER_BLOCK = 4
 PLAIN_BLOCKS = 3
 
 
+class _Level(NamedTuple):
+    """`nodes` (`id, node`) merges vertices of one component; `edges` are those between nodes still to examine."""
+
+    nodes: DataFrame
+    edges: DataFrame | None
+
+
 def connected_components(ids: DataFrame, edges: DataFrame) -> DataFrame:
     """`id, component_id, component_size`, ignoring direction. A component is named after its smallest id."""
-    return _components(ids, edges, _merge_neighbours)
+    return _components(ids, to_links(edges), _merge_neighbours)
 
 
 def strong_components(ids: DataFrame, edges: DataFrame) -> DataFrame:
     """Like `connected_components`, for groups whose members all reach each other along the edges."""
-    return _components(ids, edges, _merge_cycles)
-
-
-def _components(ids: DataFrame, edges: DataFrame, merge: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
-    """Merge vertices until no edge is left, then trace each vertex to the node it ended in.
-
-    `merge` gives every vertex a `node`, shared only within a component, and a `zone`, shared by at
-    least its whole component. Edges inside a node or between zones say nothing more and are dropped.
-    """
-    levels = []
-    edges, n_edges = materialize_counted(simple_edges(edges))
-    while n_edges:
-        merged = merge(edges, len(levels))
-        levels.append(merged.select("id", "node"))
-        for end in ("src", "dst"):
-            edges = splittable_join(edges, merged.toDF(end, f"{end}_node", f"{end}_zone"), end)
-        contracted = edges.where("src_zone = dst_zone").selectExpr("src_node AS src", "dst_node AS dst")
-        edges, n_edges = materialize_counted(simple_edges(contracted))
-
-    homes = ids.selectExpr("id", "(-1 AS level, id AS node) AS home").limit(0)
-    for level, nodes in reversed(list(enumerate([ids.selectExpr("id", "id AS node"), *levels]))):
-        traced = splittable_join(nodes, homes.toDF("node", "home"), "node", "left")
+    return _components(ids, simple_edges(edges), _merge_cycles)
+
+
+def _components(ids: DataFrame, edges: DataFrame | None, merge: Callable[[DataFrame, int], _Level]) -> DataFrame:
+    """Merge vertices until no edge is left, then trace each vertex to the node it ended in."""
+    levels = [ids.selectExpr("id", "id AS node")]
+    while edges is not None:
+        edges, n_edges = materialize_counted(edges)
+        if not n_edges:
+            break
+        nodes, edges = merge(edges, len(levels))
+        levels.append(nodes)
+
+    homes = levels[-1].selectExpr("id", f"({len(levels) - 1} AS level, node AS node) AS home")
+    for level in reversed(range(len(levels) - 1)):
+        traced = splittable_join(levels[level], homes.toDF("node", "home"), "node", "left")
         homes = traced.selectExpr("id", f"coalesce(home, ({level} AS level, node AS node)) AS home")
     members = materialize(homes.select("id", "home.*"))
     components = members.groupBy("level", "node").agg(
@@ -56,46 +58,62 @@ def _components(ids: DataFrame, edges: DataFrame, merge: Callable[[DataFrame, in
     return splittable_join(members, components, ["level", "node"]).drop("level", "node")
 
 
-def _merge_neighbours(edges: DataFrame, level: int) -> DataFrame:
+def _between_nodes(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Rename both ends to their nodes. If `nodes` has a `zone`, keep only the edges within one zone."""
+    for end in ("src", "dst"):
+        renamed = nodes.withColumnsRenamed({"id": end, "node": f"{end}_node", "zone": f"{end}_zone"})
+        edges = splittable_join(edges, renamed, end)
+    if "zone" in nodes.columns:
+        edges = edges.where("src_zone = dst_zone")
+    return edges.selectExpr("src_node AS src", "dst_node AS dst")
+
+
+def _merge_neighbours(links: DataFrame, level: int) -> _Level:
     """Every vertex joins the smallest label within a few hops."""
-    state = end_ids(edges).selectExpr("id", "xxhash64(id) AS label", "true AS fresh")
-    with laid_out(both_ways(to_links(edges))) as adjacency:
+    with laid_out(both_ways(links)) as adjacency:
+        state = adjacency.ids().selectExpr("id", "xxhash64(id) AS node", "true AS fresh")
         for _ in range(PLAIN_BLOCKS):
-            state, settled = spread_minimum(adjacency, state, {"label": F.col("label")}, STEPS_PER_BLOCK)
+            state, settled = spread_minimum(adjacency, state, {"node": F.col("node")}, STEPS_PER_BLOCK)
             if settled:
-                break
-    return state.selectExpr("id", "label AS node", "0 AS zone")
+                return _Level(state.select("id", "node"), None)
+    nodes = state.select("id", "node")
+    return _Level(nodes, to_links(_between_nodes(links.toDF("src", "dst"), nodes)))
 
 
-def _merge_cycles(edges: DataFrame, level: int) -> DataFrame:
+def _merge_cycles(edges: DataFrame, level: int) -> _Level:
     """Find the smallest label `upstream` and `downstream` of every vertex.
 
     A vertex that has the same label on both sides lies on a cycle with that label's owner. Once the
-    labels have settled, all members of a component agree on both. Each level may take more steps
-    than the one before, so even the longest cycle is closed in the end.
+    labels have settled, all members of a component agree on both, so edges whose ends disagree can
+    go. Each level may take more steps than the one before, so even the longest cycle is closed.
     """
     two_way = edges.selectExpr("stack(2, src, dst, true, dst, src, false) AS (src, dst, along)")
     along = F.col("along")
     offers = {"upstream": F.when(along, F.col("upstream")), "downstream": F.when(~along, F.col("downstream"))}
-    state = end_ids(edges).selectExpr("id", *[f"xxhash64(id) AS {side}" for side in offers], "true AS fresh")
-    with laid_out(two_way) as adjacency:
+    with laid_out(two_way, end_ids(edges)) as adjacency:
+        state = adjacency.ids().selectExpr("id", *[f"xxhash64(id) AS {side}" for side in offers], "true AS fresh")
         for block in itertools.count(1):
             state, settled = spread_minimum(adjacency, state, offers, STEPS_PER_BLOCK)
-            if settled or block == PLAIN_BLOCKS * (level + 3):
+            if settled or block == PLAIN_BLOCKS * (level + 2):
                 break
             if block >= PLAIN_BLOCKS:
                 state = _jump(state, list(offers))
-    node = "IF(upstream = downstream, upstream, xxhash64(id)) AS node"
-    return state.selectExpr("id", node, "array(upstream, downstream) AS zone" if settled else "0 AS zone")
+    zone = ["array(upstream, downstream) AS zone"] if settled else []
+    nodes = state.selectExpr("id", "IF(upstream = downstream, upstream, xxhash64(id)) AS node", *zone)
+    return _Level(nodes.drop("zone"), _without_dead_ends(materialize(simple_edges(_between_nodes(edges, nodes)))))
 
 
-def _jump(state: DataFrame, sides: list[str]) -> DataFrame:
+def _jump(state: DataFrame, sides: Sequence[str]) -> DataFrame:
     """Adopt the label that one's label's owner holds by now, which crosses long chains in few steps."""
     jumped = state
     for side in sides:
         owners = state.selectExpr(f"xxhash64(id) AS {side}", f"{side} AS further")
-        jumped = splittable_join(jumped, owners, side).withColumns(
-            {"fresh": F.expr(f"fresh OR further < {side}"), side: F.col("further")}
-        )
-        jumped = jumped.drop("further")
+        adopted = {"fresh": F.expr(f"fresh OR further < {side}"), side: F.col("further")}
+        jumped = splittable_join(jumped, owners, side).withColumns(adopted).drop("further")
     return materialize(jumped)
+
+
+def _without_dead_ends(edges: DataFrame) -> DataFrame:
+    """Drop the vertices that no edge enters or none leaves, as they lie on no cycle."""
+    passable = directed_degrees(edges).where("out_degree > 0 AND in_degree > 0").select("id")
+    return splittable_join(splittable_join(edges, passable.toDF("src"), "src"), passable.toDF("dst"), "dst")

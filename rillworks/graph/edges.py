@@ -35,6 +35,14 @@ def link_degrees(links: DataFrame) -> DataFrame:
     return ends.groupBy("id").agg(F.count("*").alias("degree"))
 
 
+def directed_degrees(edges: DataFrame) -> DataFrame:
+    """`id, out_degree, in_degree` of the vertices that have an edge."""
+    ends = edges.selectExpr("stack(2, src, true, dst, false) AS (id, leaves)")
+    return ends.groupBy("id").agg(
+        F.count_if("leaves").alias("out_degree"), F.count_if(~F.col("leaves")).alias("in_degree")
+    )
+
+
 def for_every_vertex(ids: DataFrame, measures: DataFrame) -> DataFrame:
     """Extend per-vertex counts to all `ids`, with zeros for the vertices that have none."""
     return ids.join(measures, "id", "left").fillna(0)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rillworks.graph.adjacency import laid_out, spread_minimum
 from rillworks.graph.edges import both_ways, for_every_vertex, link_degrees
 from rillworks.plans.joins import splittable_join
-from rillworks.plans.lineage import materialize, observe
+from rillworks.plans.lineage import materialize, materialize_measured
 from rillworks.plans.sizing import empty
 
 STEPS_PER_BLOCK = 6
@@ -29,13 +29,10 @@ def hop_distances(ids: DataFrame, links: DataFrame, landmarks: Sequence[int]) ->
     if not landmarks:
         return empty(ids.sparkSession, "landmark bigint, id bigint, hops int")
     columns = {f"hops_{place}": F.lit(landmark).cast("long") for place, landmark in enumerate(landmarks)}
-    state = ids.select(
-        "id",
-        *[F.when(F.col("id") == landmark, 0).alias(name) for name, landmark in columns.items()],
-        F.col("id").isin(*landmarks).alias("fresh"),
-    )
+    at_start = [F.when(F.col("id") == landmark, 0).alias(name) for name, landmark in columns.items()]
     offers = {name: F.col(name) + 1 for name in columns}
     with laid_out(both_ways(links), ids) as adjacency:
+        state = adjacency.ids().select("id", *at_start, F.col("id").isin(*landmarks).alias("fresh"))
         settled = False
         while not settled:
             state, settled = spread_minimum(adjacency, state, offers, STEPS_PER_BLOCK)
@@ -50,7 +47,7 @@ def descendant_counts(edges: DataFrame) -> DataFrame:
     a few hops per pass. Only chain-like graphs get deeper than `DOUBLING_DEPTH`, and from there each
     pass doubles the length of the paths.
     """
-    steps = materialize(_fold_leaves(materialize(edges)).withColumn("hops", F.lit(1)))
+    steps = materialize(_fold_leaves(edges).withColumn("hops", F.lit(1)))
     paths, depth, deepest = steps, 1, 1
     while deepest == depth:
         frontier = paths.where(F.col("hops") == depth)
@@ -63,8 +60,8 @@ def descendant_counts(edges: DataFrame) -> DataFrame:
             paths = paths.unionByName(_extend(frontier, paths))
             depth *= 2
         shortest = paths.groupBy("src", "dst", "weight").agg(F.min("hops").alias("hops"))
-        shortest, observation = observe(shortest, deepest=F.max("hops"))
-        paths, deepest = materialize(shortest), observation.get["deepest"]
+        paths, measured = materialize_measured(shortest, deepest=F.max("hops"))
+        deepest = measured["deepest"]
     return paths.groupBy(F.col("src").alias("id")).agg(
         F.sum(F.when(F.col("hops") == 1, F.col("weight"))).alias("n_children"),
         F.sum("weight").alias("n_descendants"),
@@ -79,15 +76,20 @@ def _extend(paths: DataFrame, onward: DataFrame) -> DataFrame:
 
 
 def _fold_leaves(edges: DataFrame) -> DataFrame:
-    """Let one vertex with a `weight` stand for a parent's childless only-children, so a hub adds few paths."""
-    roles = (
-        edges.selectExpr("stack(2, dst, src, src, NULL) AS (dst, parent)")
-        .groupBy("dst")
-        .agg(F.min("parent").alias("src"), F.expr("count(*) = 1 AND count(parent) = 1 AS is_leaf"))
+    """Let one vertex with a `weight` stand for all childless vertices that have the same parents.
+
+    So a hub's many children add few paths. A set of parents is identified by a 128-bit fingerprint.
+    """
+    fingerprint = F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), "parent")) for seed in (1, 2)])
+    vertices = (
+        edges.selectExpr("stack(2, dst, src, src, NULL) AS (id, parent)")
+        .groupBy("id")
+        .agg(fingerprint.alias("parents"), F.bool_or(F.col("parent").isNull()).alias("has_children"))
+    )
+    stand_ins = vertices.groupBy("parents", F.when(F.col("has_children"), F.col("id"))).agg(
+        F.min("id").alias("dst"), F.count("*").alias("weight")
     )
-    leaves = roles.where("is_leaf").groupBy("src").agg(F.min("dst").alias("dst"), F.count("*").alias("weight"))
-    others = splittable_join(edges, roles.where("NOT is_leaf").select("dst"), "dst")
-    return leaves.unionByName(others.withColumn("weight", F.lit(1)))
+    return splittable_join(edges, stand_ins.select("dst", "weight"), "dst")
 
 
 def two_hop_reach(ids: DataFrame, links: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillworks.graph.edges import directed_degrees
 from rillworks.plans.joins import splittable_join
 from rillworks.plans.lineage import materialize
 from rillworks.plans.ranking import top_per_group
@@ -21,11 +22,7 @@ def follow_suggestions(follows: DataFrame, k: int = 5, hub_paths: int = HUB_PATH
 
 
 def best_two_hop(
-    follows: DataFrame,
-    k: int,
-    extra_paths: DataFrame | None = None,
-    hub_paths: int = HUB_PATHS,
-    spare_offers: int = SPARE_OFFERS,
+    follows: DataFrame, k: int, extra_paths: DataFrame | None = None, hub_paths: int = HUB_PATHS
 ) -> DataFrame:
     """`src, place, dst, score`: exactly the `k` best accounts that `src` reaches in two hops but not in one.
 
@@ -37,7 +34,7 @@ def best_two_hop(
     exceed `hub_paths`, are not: see `_with_hub_paths`.
     """
     follows = materialize(follows)
-    hubs = _hubs(follows, hub_paths, k + spare_offers)
+    hubs = _hubs(follows, hub_paths, k + SPARE_OFFERS)
     onward = follows.withColumnRenamed("src", "via")
     through_hub = F.col("via").isin(hubs)
     paths = splittable_join(follows.selectExpr("src", "dst AS via"), onward.where(~through_hub), "via").drop("via")
@@ -47,7 +44,7 @@ def best_two_hop(
     paths = paths.where("src <> dst").unionByName(follows.select("src", "dst"), allowMissingColumns=True)
     scores = _scores(paths, "src")
     if hubs:
-        scores = _with_hub_paths(scores, follows, hubs, k, k + spare_offers)
+        scores = _with_hub_paths(scores, follows, hubs, k, k + SPARE_OFFERS)
     return _best(scores, "src", k).select("src", "place", "dst", "score")
 
 
@@ -65,12 +62,8 @@ def _unfollowed(candidates: DataFrame, follows: DataFrame) -> DataFrame:
 
 
 def _hubs(follows: DataFrame, hub_paths: int, shortlist: int) -> list[int]:
-    degrees = (
-        follows.selectExpr("stack(2, src, 1, 0, dst, 0, 1) AS (id, leaving, entering)")
-        .groupBy("id")
-        .agg(F.sum("leaving").alias("n_followed"), F.expr("double(sum(leaving)) * sum(entering) AS n_paths"))
-    )
-    heavy = degrees.where((F.col("n_paths") > hub_paths) & (F.col("n_followed") > shortlist))
+    degrees = directed_degrees(follows).withColumn("n_paths", F.expr("double(in_degree) * out_degree"))
+    heavy = degrees.where((F.col("n_paths") > hub_paths) & (F.col("out_degree") > shortlist))
     return [row.id for row in heavy.orderBy(F.desc("n_paths"), "id").limit(MOST_HUBS).collect()]
 
 

@@ -10,7 +10,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillworks.graph.edges import to_links
+from rillworks.graph.edges import directed_degrees, to_links
 from rillworks.graph.suggestions import best_two_hop
 from rillworks.graph.triangles import clustering_coefficients
 from rillworks.learning.fitting import SEED, fit_logistic, probability
@@ -55,11 +55,7 @@ def predict_links(follows: DataFrame, k: int = 5, hidden_share: float = 0.1) ->
 
 def _profiles(follows: DataFrame) -> DataFrame:
     """Per user: both degrees, and the features that belong to one end of a candidate edge."""
-    degrees = (
-        follows.selectExpr("stack(2, src, 1, 0, dst, 0, 1) AS (id, leaving, entering)")
-        .groupBy("id")
-        .agg(F.sum("leaving").alias("n_followed"), F.sum("entering").alias("n_followers"))
-    )
+    degrees = directed_degrees(follows).toDF("id", "n_followed", "n_followers")
     clustering = clustering_coefficients(degrees.select("id"), to_links(follows))
     return degrees.join(clustering.selectExpr("id", "coefficient AS clustering"), "id").withColumns(
         {"popularity": F.log1p("n_followers"), "activity": F.log1p("n_followed")}

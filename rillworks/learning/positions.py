@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rillworks.graph.model import PropertyGraph
 from rillworks.plans.joins import splittable_join
-from rillworks.plans.lineage import checkpoint, checkpoint_measured
+from rillworks.plans.lineage import checkpoint, checkpoint_measured, materialize_measured
 
 POSITIONS = ("faculty", "postdoc", "doctoral", "technician", "visitor")
 
@@ -30,7 +30,7 @@ def predict_positions(graph: PropertyGraph, classes: Sequence[str] = POSITIONS)
         .agg(F.count("*").alias("uses"))
     )
     roles = checkpoint(splittable_join(roles, vertices, "id"))
-    model, totals = checkpoint_measured(
+    model, totals = materialize_measured(
         roles.groupBy("role").agg(_sum_per_class(F.col("uses"), classes).alias("class_uses")),
         n_roles=F.count("*"),
         uses=F.array(*[F.coalesce(F.sum(F.col("class_uses")[no]), F.lit(0)) for no in range(len(classes))]),

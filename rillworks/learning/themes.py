@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rillworks.functions.text import bare_words
 from rillworks.learning.fitting import SEED, row_vectors
 from rillworks.plans.joins import splittable_join
-from rillworks.plans.lineage import checkpoint_measured, materialize
+from rillworks.plans.lineage import materialize, materialize_measured
 from rillworks.plans.ranking import top_per_group
 
 # A word is taken to be spread evenly over the themes until it has about this many occurrences.
@@ -27,8 +27,8 @@ class Themes:
 
     def keywords(self, k: int = 8) -> DataFrame:
         """`theme, theme_words`: the `k` words that tell most about each theme, the most telling first."""
-        telling = F.zip_with("counts", "leanings", lambda count, leaning: count * leaning)
-        weights = self.lexicon.select("word", F.posexplode(telling).alias("theme", "weight"))
+        telling = F.zip_with("counts", "leanings", lambda count, leaning: F.when(leaning >= 0, count * leaning))
+        weights = self.lexicon.select("word", F.posexplode(telling).alias("theme", "weight")).dropna()
         best = top_per_group(weights, ["theme"], [F.desc("weight"), "word"], k)
         in_order = F.sort_array(F.collect_list(F.struct("place", "word")))
         return best.groupBy("theme").agg(in_order["word"].alias("theme_words"))
@@ -64,7 +64,7 @@ def discover_themes(lines: DataFrame, n_themes: int = 12) -> Themes:
     themed = splittable_join(counts, _group_files(counts, n_themes), "file_name", "left").fillna({"theme": 0})
     themes = range(n_themes)
     per_theme = [F.sum(F.when(F.col("theme") == theme, F.col("count")).otherwise(0)) for theme in themes]
-    words, totals = checkpoint_measured(
+    words, totals = materialize_measured(
         themed.groupBy("word").agg(F.array(*per_theme).alias("counts"), F.sum("count").alias("occurrences")),
         shares=F.array(*[F.sum(F.col("counts")[theme]) / F.sum("occurrences") for theme in themes]),
     )

@@ -41,10 +41,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize`, and the named aggregates of the rows."""
+    observed, observation = observe(rows, **measures)
+    return materialize(observed), observation.get
+
+
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """`materialize`, and the number of rows."""
-    observed, observation = observe(rows, n_rows=F.count("*"))
-    return materialize(observed), observation.get["n_rows"]
+    saved, measured = materialize_measured(rows, n_rows=F.count("*"))
+    return saved, measured["n_rows"]
 
 
 def observe(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:

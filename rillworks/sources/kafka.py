@@ -29,7 +29,7 @@ def decode_records(raw: DataFrame, **types: str) -> DataFrame:
 
     def header_value(name: str, kind: str):
         text = header(name)["value"].cast("string")
-        return F.timestamp_micros(text.cast("long")) if kind == "timestamp" else text.cast(kind)
+        return F.timestamp_micros(text.try_cast("long")) if kind == "timestamp" else text.try_cast(kind)
 
     own_time = F.when(header("rec_time").isNotNull(), header_value("rec_time", "timestamp"))
     return raw.select(
