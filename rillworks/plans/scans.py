@@ -67,5 +67,7 @@ def expand_copies(rows: DataFrame, copies: str, number: str) -> DataFrame:
     first = F.col("_first_copy")
     starts = F.sequence(F.lit(1).cast("long"), F.col(copies), F.lit(COPIES_PER_BLOCK))
     steps = F.sequence(F.lit(0), F.least(F.col(copies) - first, F.lit(COPIES_PER_BLOCK - 1)))
-    blocks = rows.withColumn("_first_copy", F.explode(starts)).hint("rebalance")
+    # The task count is explicit because blocks are tiny rows, which adaptive execution would gather again.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = rows.withColumn("_first_copy", F.explode(starts)).repartition(tasks, "_first_copy", *rows.columns)
     return blocks.withColumn(number, F.explode(steps)).withColumn(number, first + F.col(number)).drop("_first_copy")

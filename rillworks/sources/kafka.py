@@ -3,6 +3,7 @@
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -84,6 +85,9 @@ class KafkaTopic(Topic):
     def stream(self, spark: SparkSession, positions: DataFrame | None = None) -> DataFrame:
         return decode_records(self._load(spark.readStream, self.subscription(positions)))
 
+    def stream_from_end(self, spark: SparkSession, moment: datetime | None) -> DataFrame:
+        return decode_records(self._load(spark.readStream, self.subscription_at_end(moment)))
+
     def publish(self, messages: DataFrame, batch: Batch) -> None:
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **PRODUCER_OPTIONS}
         encode_messages(messages).write.format("kafka").options(**options | dict(self.options)).save()
@@ -96,6 +100,13 @@ class KafkaTopic(Topic):
         starts = {partition: saved.get(partition, _EARLIEST) for partition in range(self.partitions)}
         return {"subscribe": self.name, "startingOffsets": json.dumps({self.name: starts})}
 
+    def subscription_at_end(self, moment: datetime | None) -> dict[str, str]:
+        """Source options with which the brokers find the end. Spark saves it in the checkpoint at the first start."""
+        if moment is None:
+            return {"subscribe": self.name, "startingOffsets": "latest"}
+        millis = str(int(moment.timestamp() * 1000))
+        return {"subscribe": self.name, "startingTimestamp": millis, "startingOffsetsByTimestampStrategy": "latest"}
+
     def assignment(self, ranges: DataFrame) -> dict[str, str]:
         """Source options that read, per partition, the stretch that spans all ranges; none if it is empty."""
         spans = self._own_partitions(

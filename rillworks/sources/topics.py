@@ -8,6 +8,7 @@ import posixpath
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,6 +63,10 @@ class Topic(ABC):
     def publish(self, messages: DataFrame, batch: Batch) -> None:
         """Append one micro-batch of messages."""
 
+    def stream_from_end(self, spark: SparkSession, moment: datetime | None) -> DataFrame | None:
+        """Subscribe at the end that the topic has, or had at `moment`; None if only a scan can find that."""
+        return None
+
     def create(self, spark: SparkSession) -> None:
         """Let consumers subscribe before the first message. Brokers see to that themselves."""
 

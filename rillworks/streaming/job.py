@@ -133,6 +133,8 @@ class TopicJob(StreamJob):
 
     def records(self, spark: SparkSession) -> DataFrame:
         """The topic as a stream, from the job's starting point."""
+        if self.start_at != "earliest" and (joined := self.source.stream_from_end(spark, self._moment)) is not None:
+            return joined
         saved = f"{self.checkpoint}/start"
         if filesystem.exists(spark, saved):
             return self.source.stream(spark, read_table(spark, saved, POSITION_SCHEMA))
@@ -141,10 +143,14 @@ class TopicJob(StreamJob):
 
     def starting_positions(self, spark: SparkSession) -> DataFrame | None:
         """Where the first start begins; None for the oldest records."""
-        if self.start_at == "earliest":
-            return None
+        return None if self.start_at == "earliest" else positions_at(self.source.read(spark), self._moment)
+
+    @property
+    def _moment(self) -> datetime | None:
         moment = None if self.start_at == "latest" else datetime.fromisoformat(self.start_at)
-        return positions_at(self.source.read(spark), moment)
+        if moment and moment.tzinfo is None:
+            raise ValueError(f"start_at {self.start_at} needs a time zone")
+        return moment
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -129,6 +129,12 @@ def test_suggestions_through_hubs_are_exact(spark):
     assert bag(found) == bag(brute_force.suggestions(edges))
 
 
+def test_suggestions_do_not_list_the_billions_of_paths_through_a_hub(spark):
+    star = spark.range(1, 50_001).selectExpr("stack(2, 0L, id, id, 0L) AS (src, dst)")
+    found = suggestions.follow_suggestions(star).where("src IN (2, 50000)").select("src", "dst")
+    assert bag(found) == bag([(2, other) for other in (1, 3, 4, 5, 6)] + [(50_000, other) for other in range(1, 6)])
+
+
 def test_a_hub_s_edges_are_spread_over_the_tasks(spark):
     star = frame(spark, [(0, leaf) for leaf in range(1, 500)])
     with overridden(spark, {HUB_DEGREE_SETTING: 100}), laid_out(star) as adjacency:

@@ -78,7 +78,7 @@ def test_a_splittable_join_equals_a_plain_one(spark, how):
 
 def test_a_flood_of_copies_is_expanded_by_several_tasks(spark):
     n_copies = 10 * scans.COPIES_PER_BLOCK + 1
-    with overridden(spark, AS_IF_LARGE):
+    with overridden(spark, {"spark.sql.shuffle.partitions": 32}):
         expanded = scans.expand_copies(spark.range(1).withColumn("copies", F.lit(n_copies)), "copies", "copy_no")
         assert sorted(expanded.toPandas().copy_no) == list(range(1, n_copies + 1))
         assert largest_task_share(expanded) < 0.6

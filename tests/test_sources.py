@@ -85,6 +85,12 @@ def test_kafka_options_name_every_partition(spark):
     assert json.loads(topic.subscription(positions)["startingOffsets"]) == {"notes": {"0": -2, "1": 40, "2": -2}}
 
 
+def test_the_brokers_find_the_end_of_a_kafka_topic():
+    topic = kafka.KafkaTopic("broker.invalid:9092", "notes")
+    assert topic.subscription_at_end(None)["startingOffsets"] == "latest"
+    assert topic.subscription_at_end(datetime(2025, 3, 15, tzinfo=UTC))["startingTimestamp"] == "1741996800000"
+
+
 def test_kafka_reads_the_span_of_each_partition_s_ranges(spark):
     topic = kafka.KafkaTopic("broker.invalid:9092", "notes")
     rows = [(1, "notes", 0, 10, 20), (2, "notes", 0, 15, 40), (3, "notes", 1, 9, 3), (4, "other", 2, 0, 5)]
