@@ -9,8 +9,8 @@ intersecting the lists at the two ends of its first link; pairs of neighbours ar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillworks.functions.sampling import uniform_draw
 from rillworks.graph.edges import both_ways, for_every_vertex, link_degrees, link_ends, to_links
-from rillworks.operators.estimates import uniform_draw
 from rillworks.plans.joins import splittable_join
 from rillworks.plans.lineage import checkpoint, checkpoint_counted, checkpoint_measured
 

@@ -10,11 +10,11 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillworks.functions.sampling import uniform_draw
 from rillworks.graph.edges import directed_degrees, to_links
 from rillworks.graph.suggestions import best_two_hop
 from rillworks.graph.triangles import clustering_coefficients
 from rillworks.learning.fitting import SEED, fit_logistic, probability
-from rillworks.operators.estimates import uniform_draw
 from rillworks.plans.joins import splittable_join
 from rillworks.plans.lineage import materialize
 

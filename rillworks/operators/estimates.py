@@ -1,11 +1,11 @@
 """Estimates from samples and from summaries of fixed size that can be merged."""
 
-import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillworks.functions.sampling import uniform_draw
 from rillworks.functions.text import words
 from rillworks.operators.readings import valid_readings
 from rillworks.operators.windows import per_period
@@ -17,11 +17,6 @@ QUANTILE_SKETCH_SIZE = 2_000
 READING_QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 
-def uniform_draw(identity: Sequence[str | Column], seed: int) -> Column:
-    """A number in [0, 1) that depends on the row's identity alone, so reruns and retried tasks agree."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity), 11) / math.pow(2, 53)
-
-
 def estimate_share(
     rows: DataFrame, predicate: Column, identity: Sequence[str], fraction: float = 0.1, seed: int = 42
 ) -> DataFrame:

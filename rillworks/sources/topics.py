@@ -6,7 +6,6 @@ choose its `rec_partition` and `rec_time`, and carries any further column as a h
 
 import posixpath
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -14,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillworks.plans.joins import splittable_join
-from rillworks.plans.sizing import rows_if_at_most
+from rillworks.plans.pruning import span_filter
 from rillworks.sources import filesystem
 from rillworks.sources.batch_folder import Batch, BatchFolder
 from rillworks.sources.parquet import stream_files
@@ -31,7 +30,6 @@ POSITION_SCHEMA = "topic string, rec_partition int, next_offset bigint"
 COMMIT_SCHEMA = f"commit_id bigint, group_name string, {POSITION_SCHEMA}"
 RANGE_SCHEMA = "range_id bigint, topic string, rec_partition int, from_offset bigint, until_offset bigint"
 DEFAULT_PARTITIONS = 12
-MOST_PUSHED_SPANS = 128
 
 
 def _schema(types: dict[str, str]) -> str:
@@ -71,19 +69,6 @@ class Topic(ABC):
         """Let consumers subscribe before the first message. Brokers see to that themselves."""
 
 
-def span_filter(rows: DataFrame, partition: Sequence[str], position: str) -> Column:
-    """A filter that lets a Parquet scan skip what lies outside the span of `position` that `rows` have per partition.
-
-    All the columns are integers. The filter only saves reading: with too many partitions to spell
-    out, it keeps everything.
-    """
-    spans = rows_if_at_most(rows.groupBy(*partition).agg(F.min(position), F.max(position)), MOST_PUSHED_SPANS)
-    if not spans:
-        return F.lit(spans is None)
-    template = " AND ".join([*(f"{key} = {{}}" for key in partition), f"{position} >= {{}}", f"{position} <= {{}}"])
-    return F.expr(" OR ".join(template.format(*span) for span in spans))
-
-
 def partition_of(key: Column, partitions: int) -> Column:
     """The partition of a key. It depends on nothing else, so it holds across batches and restarts."""
     return F.pmod(F.hash(key), F.lit(partitions))

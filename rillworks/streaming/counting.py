@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillworks.functions.encoding import bytes_to_long, long_to_bytes
@@ -10,15 +10,13 @@ from rillworks.functions.text import split_tokens, words
 from rillworks.operators import windows
 from rillworks.operators.estimates import shrink_counts
 from rillworks.operators.messages import tokenize
-from rillworks.plans.sizing import rows_if_at_most
+from rillworks.plans.pruning import TimeSpans
 from rillworks.sources.batch_folder import Batch, BatchFolder
 from rillworks.sources.keyed_table import KeyedTable, add_up
 from rillworks.sources.lines import read_lines
 from rillworks.streaming.forwarding import PublishingJob
 from rillworks.streaming.job import RunningJob, TopicJob
 
-MOST_LISTED_MINUTES = 3_000
-
 
 @dataclass(frozen=True, kw_only=True)
 class IntervalTokenCounts(TopicJob):
@@ -124,8 +122,7 @@ class BackfilledWordCount(TopicJob):
 class TrendingWords(TopicJob):
     """Keep, for every minute, the `k` words whose use rose most. Late records correct the minutes they affect.
 
-    A batch adds to the stored counts, then re-ranks only its own minutes and the ones after them.
-    A backlog of more than `MOST_LISTED_MINUTES` re-ranks them all.
+    A batch adds to the stored counts, then re-ranks only the minutes it spans and the ones just after.
     """
 
     table: str
@@ -135,20 +132,12 @@ class TrendingWords(TopicJob):
         return self.records(spark).select("rec_value", "rec_time")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        added = self._counts.upsert(windows.words_per_minute(rows), batch)
-        touched = rows_if_at_most(added.select(F.unix_seconds("minute_start")).distinct(), MOST_LISTED_MINUTES)
-
-        def near(*shifts: int) -> Column:
-            if not touched:
-                return F.lit(touched is None)
-            starts = sorted({start + 60 * shift for (start,) in touched for shift in shifts})
-            return F.expr(f"minute_start IN ({', '.join(f'timestamp_seconds({start})' for start in starts)})")
-
-        counts = self._counts.read(rows.sparkSession).where(near(-1, 0, 1))
+        touched = TimeSpans.of(self._counts.upsert(windows.words_per_minute(rows), batch), "minute_start")
+        counts = self._counts.read(rows.sparkSession).where(touched.widened(60, 60))
         rankings = windows.rising_words(counts, self.k).groupBy("minute_start").agg(
             F.collect_list(F.struct("place", "word", "occurrences", "gain")).alias("ranking")
         )
-        minutes = counts.select("minute_start").where(near(0, 1)).distinct()
+        minutes = counts.select("minute_start").where(touched.widened(0, 60)).distinct()
         self._rankings.upsert(minutes.join(rankings, "minute_start", "left"), batch)
 
     def result(self, spark: SparkSession) -> DataFrame:
@@ -157,7 +146,7 @@ class TrendingWords(TopicJob):
     @property
     def _counts(self) -> KeyedTable:
         schema = "minute_start timestamp, word string, occurrences bigint"
-        return KeyedTable(f"{self.table}/counts", schema, ["minute_start", "word"], add_up)
+        return KeyedTable(f"{self.table}/counts", schema, ["minute_start", "word"], add_up, sort_by=["minute_start"])
 
     @property
     def _rankings(self) -> KeyedTable:

@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillworks.functions.times import add_seconds
 from rillworks.operators import runs
+from rillworks.plans.pruning import TimeSpans
 from rillworks.sources.batch_folder import Batch, BatchFolder
 from rillworks.sources.keyed_table import KeyedTable, keep_all
 from rillworks.sources.topics import Topic
@@ -62,11 +62,7 @@ class ReadingsToRunStarts(StreamJob):
         events = self._events.read(spark, before=batch)
         if self._events.version(spark, before=batch) == 0:
             return events
-        micros = F.unix_micros("rec_time")
-        span = rows.agg(F.min(micros), F.max(micros)).first()
-        first, last = (F.timestamp_micros(F.lit(end).cast("long")) for end in span)
-        reach = self.within_seconds
-        return events.where(F.col("rec_time").between(add_seconds(first, -reach), add_seconds(last, reach)))
+        return events.where(TimeSpans.of(rows, "rec_time").widened(self.within_seconds, self.within_seconds))
 
     @property
     def _events(self) -> KeyedTable:

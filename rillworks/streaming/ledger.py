@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillworks.operators.logs import offset_bit, offset_masks, offset_word
+from rillworks.plans.pruning import span_filter
 from rillworks.sources.batch_folder import Batch
 from rillworks.sources.keyed_table import KeyedTable, combine_with
-from rillworks.sources.topics import span_filter
 
 _PARTITION = ("source_no", "rec_partition")
 

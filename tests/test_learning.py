@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from rillworks.functions.sampling import uniform_draw
 from rillworks.graph.edges import simple_edges
 from rillworks.graph.suggestions import follow_suggestions
 from rillworks.learning.failure_risk import failure_risk
@@ -14,7 +15,6 @@ from rillworks.learning.links import predict_links
 from rillworks.learning.positions import POSITIONS, predict_positions
 from rillworks.learning.themes import discover_themes
 from rillworks.learning.word_vectors import related_words, word_vectors
-from rillworks.operators.estimates import uniform_draw
 from rillworks.plans.lineage import materialize
 from rillworks.queries import models, people, tables
 from rillworks.sources.graph_files import read_people_graph

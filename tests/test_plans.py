@@ -11,6 +11,7 @@ from rillworks.operators import messages, terms
 from rillworks.plans import scans, workspace
 from rillworks.plans.joins import splittable_join
 from rillworks.plans.lineage import materialize
+from rillworks.plans.pruning import TimeSpans
 from rillworks.plans.ranking import top_per_group
 from rillworks.queries import tables
 from rillworks.queries.forwarding import ROUTE_BY_TERMS_SQL
@@ -97,6 +98,15 @@ def test_terms_and_offset_ranges_reach_the_scan(spark, sample_dir):
     assert "GreaterThanOrEqual(rec_offset" in pushed
 
 
+@pytest.mark.parametrize(
+    "seconds, kept", [([5, 7, 90_000], [4, 5, 6, 7, 89_999, 90_000]), ([], []), (range(0, 10**6, 3600), range(100_000))]
+)
+def test_time_spans_keep_what_is_near_or_else_everything(spark, seconds, kept):
+    rows = spark.createDataFrame([(second,) for second in seconds], "id bigint")
+    near = TimeSpans.of(rows.withColumn("t", F.timestamp_seconds("id")), "t").widened(1, 0)
+    assert list(spark.range(100_000).withColumn("t", F.timestamp_seconds("id")).where(near).toPandas().id) == list(kept)
+
+
 def test_several_terms_are_counted_in_one_scan(spark, sample_dir):
     counts = terms.count_matching_lines(tables.text_lines(spark, sample_dir), ["dog", "good", "ve"])
     assert plan_of(counts).count("FileScan") == 1
