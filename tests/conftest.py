@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -11,8 +12,6 @@ from tests import untidy
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
-        # Thousands of tiny plans finish before the optimising compiler could repay its work.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # No result may depend on the session's zone, so the tests use an awkward one.
@@ -35,3 +34,23 @@ def untidy_dir(tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("untidy")
     untidy.write_tables(folder, untidy.tables())
     return str(folder)
+
+
+@pytest.fixture(scope="module")
+def side_by_side(spark):
+    """Run all selected cases of a parametrized test at once, each in a session of its own.
+
+    Small plans spend their time being planned on one core. Called from a case, the returned function
+    runs `check(session, **parameters)` for all of them and reports the outcome of that case.
+    """
+    outcomes = {}
+
+    def run(request, check) -> None:
+        if request.node not in outcomes:
+            cases = [item for item in request.session.items if item.function is request.function]
+            with ThreadPoolExecutor(4) as pool:
+                for case in cases:
+                    outcomes[case] = pool.submit(check, spark.newSession(), **case.callspec.params)
+        outcomes[request.node].result()
+
+    return run

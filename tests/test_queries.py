@@ -11,11 +11,14 @@ from tests.compare import assert_matches_sql, bag, fetch
 STATED = {name: query for name, query in all_queries().items() if equivalent_sql(query)}
 
 
-@pytest.mark.parametrize("data", ["sample_dir", "untidy_dir"])
+@pytest.mark.parametrize("data", ["sample", "untidy"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, request, name, data):
-    data_dir = request.getfixturevalue(data)
-    assert_matches_sql(STATED[name](spark, data_dir), data_dir, equivalent_sql(STATED[name]))
+def test_query_matches_its_sql(request, side_by_side, sample_dir, untidy_dir, name, data):
+    def check(spark, name, data):
+        data_dir = sample_dir if data == "sample" else untidy_dir
+        assert_matches_sql(STATED[name](spark, data_dir), data_dir, equivalent_sql(STATED[name]))
+
+    side_by_side(request, check)
 
 
 @pytest.mark.parametrize(

@@ -73,29 +73,37 @@ def deliver_in_pieces(folder: Path, run, in_log_order: bool, pieces: int = 2):
 
 
 @pytest.fixture
-def resumed(spark, tmp_path, monkeypatch):
+def resumed(monkeypatch):
     """Run a query on piecemeal input, giving its job the same folders each time so that it resumes."""
+    folders = {}
+    monkeypatch.setattr(tables, "new_folder", lambda spark, _: next(folders[spark]))
 
-    def run_once(query):
-        numbers = count()
-        monkeypatch.setattr(tables, "new_folder", lambda _, label: f"{tmp_path}/{label}-{next(numbers)}")
-        return query(spark, str(tmp_path))
+    def run(spark, folder: Path, query, in_log_order: bool = False):
+        def run_once():
+            folders[spark] = (f"{folder}/job-{number}" for number in count())
+            return query(spark, str(folder))
 
-    return lambda query, in_log_order=False: deliver_in_pieces(tmp_path, lambda: run_once(query), in_log_order)
+        return deliver_in_pieces(folder, run_once, in_log_order)
+
+    return run
 
 
 @pytest.mark.parametrize("name", INDIFFERENT_TO_ORDER)
-def test_result_survives_batches_and_crashes(resumed, tmp_path, name):
-    query = all_queries()[name]
-    assert_matches_sql(resumed(query), tmp_path, equivalent_sql(query))
+def test_result_survives_batches_and_crashes(request, side_by_side, resumed, tmp_path, name):
+    def check(spark, name):
+        query = all_queries()[name]
+        assert_matches_sql(resumed(spark, tmp_path / name, query), tmp_path / name, equivalent_sql(query))
+
+    side_by_side(request, check)
 
 
-def test_alerts_survive_batches_and_crashes(resumed, tmp_path):
-    assert_matches_sql(resumed(state.new_minimum_alerts, in_log_order=True), tmp_path, state.NEW_MINIMUM_ALERTS_SQL)
+def test_alerts_survive_batches_and_crashes(spark, resumed, tmp_path):
+    alerts = resumed(spark, tmp_path, state.new_minimum_alerts, in_log_order=True)
+    assert_matches_sql(alerts, tmp_path, state.NEW_MINIMUM_ALERTS_SQL)
 
 
-def test_duplicates_are_dropped_across_restarts(resumed, tmp_path):
-    clean = resumed(forwarding_queries.drop_duplicate_messages)
+def test_duplicates_are_dropped_across_restarts(spark, resumed, tmp_path):
+    clean = resumed(spark, tmp_path, forwarding_queries.drop_duplicate_messages)
     messages = """
         SELECT rec_key, rec_value, rec_time FROM job_messages
         GROUP BY rec_key, rec_value, rec_time, CASE WHEN rec_time IS NULL THEN [rec_partition, rec_offset] END
@@ -104,19 +112,19 @@ def test_duplicates_are_dropped_across_restarts(resumed, tmp_path):
     assert bag(clean) <= bag(fetch(tmp_path, f"SELECT DISTINCT {', '.join(clean.columns)} FROM job_messages"))
 
 
-def test_a_run_keeps_its_partition_across_restarts(resumed, tmp_path):
-    placed = resumed(forwarding_queries.rekey_by_run).toPandas()
+def test_a_run_keeps_its_partition_across_restarts(spark, resumed, tmp_path):
+    placed = resumed(spark, tmp_path, forwarding_queries.rekey_by_run).toPandas()
     assert placed.groupby("out_key").out_partition.nunique().max() == 1
     assert [(len(placed),)] == fetch(tmp_path, "SELECT count_if(split_part(rec_value, ',', 3) <> '') FROM job_messages")
 
 
-def test_key_sketches_survive_restarts(resumed, tmp_path):
+def test_key_sketches_survive_restarts(spark, resumed, tmp_path):
     exact = """
         SELECT date_trunc('minute', rec_time) AS minute_start, count(*) AS n_records,
                count(DISTINCT rec_key) AS active_keys
         FROM job_messages WHERE rec_time IS NOT NULL GROUP BY ALL
     """
-    assert_matches_sql(resumed(monitors.approx_active_keys), tmp_path, exact)
+    assert_matches_sql(resumed(spark, tmp_path, monitors.approx_active_keys), tmp_path, exact)
 
 
 def test_snapshots_are_published_once_across_restarts(spark, tmp_path):
