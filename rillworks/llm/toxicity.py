@@ -25,9 +25,9 @@ MAX_EXAMPLES = 50_000
 MAX_TERMS = 2_000
 NEIGHBOURS = 15
 REJECT_AT = 0.3
-STEM_LETTERS = 4
+STEM_LETTERS = 5
 # A term must be so many times commoner in toxic examples than in the others.
-LEAST_RISK_RATIO = 4
+LEAST_RISK_RATIO = 20
 _VERDICT = "score double, evidence array<struct<example_id: long, similarity: double, label: int>>"
 
 
@@ -111,7 +111,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     empty one, has no evidence and gets the rate of toxicity among such examples. A hash of their
     text orders examples that are equally near.
     """
-    return texts(docs).select("doc_id", _verdict(docs.sparkSession, model).alias("verdict")).select("doc_id", "verdict.*")
+    verdicts = texts(docs).select("doc_id", _verdict(docs.sparkSession, model).alias("verdict"))
+    return verdicts.select("doc_id", "verdict.*")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, reject_at: float = REJECT_AT) -> DataFrame:
@@ -131,7 +132,9 @@ def _verdict(spark: SparkSession, model: ToxicityModel) -> Column:
     return column_function(spark, lambda column: shared.value.judge(column), _VERDICT)(whole_text())
 
 
-def _term_counts(column: pa.Array, terms: pa.Array | None = None) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
+def _term_counts(
+    column: pa.Array, terms: pa.Array | None = None
+) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
     """The terms (all that occur, unless given), and the row, term number and count of each one in each text."""
     lists = pc.ascii_split_whitespace(arrays.folded(column))
     words = lists.flatten().dictionary_encode()
@@ -186,7 +189,8 @@ def _telling_terms(examples: DataFrame, n_toxic: int, n_clean: int, max_terms: i
         .where("toxic > 1")
     )
     toxic, clean = F.col("toxic"), F.col("clean")
-    gain = _entropy(F.lit(n_toxic), F.lit(n_clean)) - _entropy(toxic, clean) - _entropy(n_toxic - toxic, n_clean - clean)
+    knowing_term = _entropy(toxic, clean) + _entropy(n_toxic - toxic, n_clean - clean)
+    gain = _entropy(F.lit(n_toxic), F.lit(n_clean)) - knowing_term
     return (
         counts.where(toxic * n_clean >= LEAST_RISK_RATIO * clean * n_toxic)
         .where(gain > float(np.log1p(counts.count())))
