@@ -2,6 +2,7 @@
 
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -84,7 +85,7 @@ def _counts(text: Column, stop_words: Collection[str]) -> Column:
             "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": let(_windows(words), _words_in_repeats),
+            "n_repeat_words": F.when(_may_repeat(words), _words_in_repeats(words)).otherwise(0),
         }
         return F.struct(*[count.cast("long").alias(name) for name, count in counts.items()])
 
@@ -92,17 +93,30 @@ def _counts(text: Column, stop_words: Collection[str]) -> Column:
     return let(words, lambda words: let(lines, lambda lines: counted(words, lines)))
 
 
-def _windows(words: Column) -> Column:
-    starts = positions(F.size(words) - WINDOW_WORDS + 1)
-    return F.transform(starts, lambda start: F.concat_ws(" ", *[words[start + step] for step in range(WINDOW_WORDS)]))
+def _may_repeat(words: Column) -> Column:
+    """Whether two windows have the same hash. Most texts have none, and hashes cost far less than the windows."""
+    hashes = F.transform(words, lambda word: F.crc32(word))
+    # Each step doubles the words under a hash, and adds at most ten bits to it.
+    for width, multiplier in ((1, 1009), (2, 907), (4, 787)):
+        hashes = let(hashes, partial(_paired, width=width, multiplier=multiplier))
+    n_windows = F.size(words) - WINDOW_WORDS + 1
+    return (n_windows > 1) & (F.size(F.array_distinct(F.slice(hashes, 1, n_windows))) < n_windows)
 
 
-def _words_in_repeats(windows: Column) -> Column:
+def _paired(hashes: Column, width: int, multiplier: int) -> Column:
+    return F.zip_with(hashes, F.slice(hashes, width + 1, F.size(hashes)), lambda left, right: left * multiplier + right)
+
+
+def _words_in_repeats(words: Column) -> Column:
     """Sorting brings equal windows together, which keeps a very long text from costing its length squared."""
 
+    def window(start: Column) -> Column:
+        text = F.concat_ws(" ", *[words[start + step] for step in range(WINDOW_WORDS)])
+        return F.struct(text.alias("text"), start.alias("start"))
+
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(item: Column, rank: Column) -> Column:
-            return item["window"].isin(F.get(ordered, rank - 1)["window"], F.get(ordered, rank + 1)["window"])
+            return item["text"].isin(F.get(ordered, rank - 1)["text"], F.get(ordered, rank + 1)["text"])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
@@ -111,6 +125,5 @@ def _words_in_repeats(windows: Column) -> Column:
             positions(F.size(starts)), lambda rank: F.least(F.get(starts, rank + 1) - starts[rank], F.lit(WINDOW_WORDS))
         )
 
-    numbered = F.transform(windows, lambda window, start: F.struct(window.alias("window"), start.alias("start")))
-    has_repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-    return F.when(has_repeats, let(let(F.sort_array(numbered), repeated_starts), covered)).otherwise(0)
+    windows = F.transform(positions(F.size(words) - WINDOW_WORDS + 1), window)
+    return let(let(F.sort_array(windows), repeated_starts), covered)
