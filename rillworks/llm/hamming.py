@@ -1,17 +1,17 @@
 """Finding close 64-bit fingerprints among those that agree under a mask, without listing all pairs."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillworks.llm.arrays import list_offsets
-from rillworks.llm.expressions import bit_mask, positions
+from rillworks.llm.arrays import starts_of_runs
+from rillworks.llm.expressions import bit_mask
 from rillworks.llm.groups import unite
 from rillworks.llm.steps import saved
-from rillworks.llm.tasks import map_slices
+from rillworks.llm.tasks import ship_library
 from rillworks.plans.joins import splittable_join
 
 # Masks are chosen so wide that unrelated fingerprints fill a list to no more than this.
@@ -24,74 +24,95 @@ _PAIRS_AT_ONCE = 1 << 18
 CloseTest = Callable[[np.ndarray], np.ndarray]
 
 
-def posting_lists(members: DataFrame, masks: Sequence[int], tile_length: int = TILE_LENGTH) -> DataFrame:
-    """Lists of the rows whose `fingerprint` is equal under a mask. Any two such rows meet in some list.
+def postings(members: DataFrame, masks: Sequence[int], tile_length: int = TILE_LENGTH) -> DataFrame:
+    """The rows, once for each `list` that they are in. Rows whose `fingerprint` is equal under a mask share one.
 
     A list of more than `tile_length` rows is cut into parts by the rows' unique `node`, and every
     two parts make a list of their own, so a crowd is spread over many tasks and none of it is lost.
+    The rows of a list follow each other in one task.
     """
-    masked = F.array(*[F.col("fingerprint").bitwiseAND(bit_mask(mask)) for mask in masks])
-    postings = members.select(F.struct(*members.columns).alias("member"), F.posexplode(masked).alias("mask", "bits"))
+    keys = [F.xxhash64(F.lit(no), F.col("fingerprint").bitwiseAND(bit_mask(mask))) for no, mask in enumerate(masks)]
+    listed = members.withColumn("list", F.explode(F.array(*keys)))
     crowds = saved(
-        postings.groupBy("mask", "bits")
+        listed.groupBy("list")
         .agg(F.ceil(2 * F.count("*") / tile_length).cast("int").alias("n_parts"))
         .where("n_parts > 2")
         .hint("rebalance")
     )
     n_parts = F.col("n_parts")
-    part = F.pmod(F.xxhash64("member.node"), n_parts)
-    others = F.transform(positions(n_parts - 1), lambda step: (part + step + 1) % n_parts)
-    tiles = F.transform(others, lambda other: F.least(part, other) * n_parts + F.greatest(part, other))
+    part = F.pmod(F.xxhash64("node"), n_parts)
+    other = (part + F.col("step")) % n_parts
     return (
-        splittable_join(postings, crowds, ["mask", "bits"], "left")
-        .withColumn("tile", F.explode_outer(F.when(n_parts.isNotNull(), tiles)))
-        .groupBy("mask", "bits", "tile")
-        .agg(F.collect_list("member").alias("members"))
-        .where(F.size("members") > 1)
-        .select("members")
+        splittable_join(listed, crowds, "list", "left")
+        .withColumn("step", F.explode_outer(F.sequence(F.lit(1), n_parts - 1)))
+        .select(F.xxhash64("list", F.least(part, other), F.greatest(part, other)).alias("list"), *members.columns)
+        .repartition("list")
+        .sortWithinPartitions("list")
     )
 
 
-def spanning_pairs(lists: DataFrame, find_close: CloseTest) -> DataFrame:
+def spanning_pairs(postings: DataFrame, find_close: CloseTest) -> DataFrame:
     """Close pairs of nodes `a, b` that connect whatever all close pairs would: fewer than a list has members."""
 
-    def search(lists: pa.Array) -> Iterator[list[np.ndarray]]:
-        nodes, numbers = np.unique(lists.flatten().field("node").to_numpy(), return_inverse=True)
+    def search(lists: pa.RecordBatch) -> Iterator[np.ndarray]:
+        nodes, numbers = np.unique(lists["node"].to_numpy(), return_inverse=True)
         roots = np.arange(len(nodes))
-        for pairs in _close_pairs(lists, find_close):
-            left, right = np.sort(numbers[pairs], axis=0)
-            needed = unite(roots, left, right)
-            yield [nodes[left[needed]], nodes[right[needed]]]
+        for places in _close_pairs(lists, find_close):
+            pairs = numbers[places]
+            yield nodes[pairs[:, unite(roots, *pairs)]]
 
-    return map_slices(lists, search, "a long, b long")
+    return _searched(postings, search)
 
 
-def crossing_pairs(lists: DataFrame, find_close: CloseTest) -> DataFrame:
+def crossing_pairs(postings: DataFrame, find_close: CloseTest) -> DataFrame:
     """The close pairs of nodes `a, b` whose rows differ in `root`."""
 
-    def search(lists: pa.Array) -> Iterator[np.ndarray]:
-        nodes, roots = (lists.flatten().field(name).to_numpy() for name in ("node", "root"))
-        for pairs in _close_pairs(lists, find_close):
-            yield np.sort(nodes[pairs[:, roots[pairs[0]] != roots[pairs[1]]]], axis=0).copy(order="C")
+    def search(lists: pa.RecordBatch) -> Iterator[np.ndarray]:
+        nodes, roots = lists["node"].to_numpy(), lists["root"].to_numpy()
+        for places in _close_pairs(lists, find_close):
+            yield nodes[places[:, roots[places[0]] != roots[places[1]]]]
 
-    return map_slices(lists, search, "a long, b long")
+    return _searched(postings, search)
 
 
-def _close_pairs(lists: pa.Array, find_close: CloseTest) -> Iterator[np.ndarray]:
-    """Yield pairs of places in the flattened lists, as two rows, in portions of bounded size."""
-    fingerprints, offsets = lists.flatten().field("fingerprint").to_numpy().view(np.uint64), list_offsets(lists)
-    lengths = np.diff(offsets)
+def _searched(postings: DataFrame, search: Callable[[pa.RecordBatch], Iterator[np.ndarray]]) -> DataFrame:
+    def over_lists(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lists in _whole_lists(batches):
+            for pairs in search(lists):
+                yield pa.record_batch({"a": pairs.min(axis=0), "b": pairs.max(axis=0)})
+
+    ship_library(postings.sparkSession)
+    return postings.mapInArrow(over_lists, "a long, b long")
+
+
+def _whole_lists(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, with each batch's last list moved to the next batch, in which it may go on."""
+    held = []
+    for batch in filter(len, batches):
+        batch = pa.concat_batches([*held, batch])
+        keys = batch["list"].to_numpy()
+        last = keys.searchsorted(keys[-1])
+        held = [batch.slice(last)]
+        yield batch.slice(0, last)
+    yield from held
+
+
+def _close_pairs(lists: pa.RecordBatch, find_close: CloseTest) -> Iterator[np.ndarray]:
+    """Yield pairs of row numbers, as two rows, in portions of bounded size."""
+    fingerprints = lists["fingerprint"].to_numpy().view(np.uint64)
+    starts = np.flatnonzero(starts_of_runs(lists["list"].to_numpy()))
+    lengths = np.diff(starts, append=len(lists))
     found, n_found = [], 0
     for length in np.unique(lengths):
-        places = offsets[:-1][lengths == length][:, None] + np.arange(length)
+        places = starts[lengths == length][:, None] + np.arange(length)
         values = fingerprints[places]
         step = max(1, _CELLS_AT_ONCE // values.size)
         for start in range(0, length - 1, step):
             differences = values[:, start : start + step, None] ^ values[:, None, start + 1 :]
             row, left, right = np.unravel_index(find_close(differences.ravel()), differences.shape)
-            pairs = np.stack([places[row, start + left], places[row, start + 1 + right]])[:, left <= right]
-            found.append(pairs)
-            n_found += pairs.shape[1]
+            if (is_new := left <= right).any():
+                found.append(np.stack([places[row, start + left], places[row, start + 1 + right]])[:, is_new])
+                n_found += found[-1].shape[1]
             if n_found >= _PAIRS_AT_ONCE:
                 yield np.concatenate(found, axis=1)
                 found, n_found = [], 0

@@ -6,7 +6,7 @@ connect, the first stays.
 """
 
 import itertools
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rillworks.llm import arrays, hamming
 from rillworks.llm.documents import KEY, edit_documents, keyed, texts, with_findings
+from rillworks.llm.edit_distance import are_similar
 from rillworks.llm.expressions import block_masks, let, positions
 from rillworks.llm.groups import connected_groups, group_firsts
 from rillworks.llm.steps import saved
@@ -25,10 +26,9 @@ from rillworks.plans.joins import splittable_join
 
 MAX_DISTANCE = 4
 MIN_SIMILARITY = 0.8
-# Most similar lines are a few edits apart, and a narrow band of the edit table is far cheaper than a wide one.
-_NARROW_BANDS = (8, 64, 512)
 # Hashing takes eight bytes per byte of text, and is fastest while they fit in the processor's cache.
-_SLICE_BYTES = 128 << 10
+_HASHED_AT_ONCE = 64 << 10
+_HASHED_LINES = "array<struct<line_no: int, node: long, fingerprint: long>>"
 # The multipliers of the SplitMix64 finaliser.
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
@@ -68,17 +68,13 @@ def line_forms(lines: pa.Array) -> pa.Array:
 def form_fingerprints(forms: pa.Array) -> np.ndarray:
     """The SimHash of each form's distinct runs of four bytes, the form being padded with spaces."""
     data, offsets = arrays.to_bytes(pc.binary_join_element_wise("   ", forms, ""))
-    data = np.append(data, np.frombuffer(b"   ", np.uint8))
-    grams = np.repeat(np.arange(len(forms), dtype=np.uint64) << np.uint64(32), np.diff(offsets))
-    grams |= np.ndarray(len(grams), "<u4", data, strides=1)
-    grams.sort()
-    grams = grams[arrays.starts_of_runs(grams)]
-    offsets = np.searchsorted(grams, np.arange(len(forms) + 1, dtype=np.uint64) << np.uint64(32))
-    grams &= np.uint64(0xFFFFFFFF)
-    for mixer in _MIXERS:
-        grams *= mixer
-        grams ^= grams >> np.uint64(31)
-    return arrays.majority_bits(grams, offsets)
+    grams = np.ndarray(len(data), "<u4", np.append(data, np.frombuffer(b"   ", np.uint8)), strides=1)
+    fingerprints = np.empty(len(forms), np.int64)
+    firsts = np.flatnonzero(arrays.starts_of_runs(offsets[:-1] // _HASHED_AT_ONCE))
+    for first, end in itertools.pairwise([*firsts, len(forms)]):
+        own = offsets[first : end + 1]
+        fingerprints[first:end] = _simhash_of_distinct(grams[own[0] : own[-1]], np.diff(own))
+    return fingerprints
 
 
 def pigeonhole_masks(n_forms: int, max_distance: int) -> list[int]:
@@ -92,9 +88,7 @@ def pigeonhole_masks(n_forms: int, max_distance: int) -> list[int]:
 def _later_lines(docs: DataFrame, max_distance: int, min_similarity: float) -> DataFrame:
     """`KEY, removed_lines` for the documents that lose a line."""
     docs = keyed(texts(docs))
-    hashed = column_function(
-        docs.sparkSession, _hashed_lines, "array<struct<line_no: int, node: long, fingerprint: long>>", _SLICE_BYTES
-    )
+    hashed = column_function(docs.sparkSession, _hashed_lines, _HASHED_LINES)
     lines = saved(docs.select(*KEY, F.inline(hashed("text"))))
     place = F.struct(*KEY, "line_no")
     forms = saved(
@@ -115,7 +109,7 @@ def _similar_groups(docs: DataFrame, forms: DataFrame, max_distance: int, min_si
     """
     find_close = partial(_within_distance, max_distance=max_distance)
     masks = pigeonhole_masks(forms.count(), max_distance)
-    lists = hamming.posting_lists(forms.select("node", "fingerprint"), masks)
+    lists = hamming.postings(forms.select("node", "fingerprint"), masks)
     candidates = saved(hamming.spanning_pairs(lists, find_close).distinct())
     involved = saved(forms.join(candidates.select(F.explode(F.array("a", "b")).alias("node")), "node", "left_semi"))
     wording = saved(_wording(docs, involved))
@@ -125,7 +119,7 @@ def _similar_groups(docs: DataFrame, forms: DataFrame, max_distance: int, min_si
     if checked.where("NOT similar").isEmpty():
         return groups
     rooted = involved.join(groups, "node", "left").selectExpr("node", "fingerprint", "coalesce(root, node) AS root")
-    lists = hamming.posting_lists(rooted, masks)
+    lists = hamming.postings(rooted, masks)
     others = hamming.crossing_pairs(lists, find_close).distinct().join(checked, ["a", "b"], "left_anti")
     return connected_groups(checked.union(_verified(others, wording, min_similarity)).where("similar"))
 
@@ -146,11 +140,12 @@ def _wording(docs: DataFrame, forms: DataFrame) -> DataFrame:
 def _verified(pairs: DataFrame, wording: DataFrame, min_similarity: float) -> DataFrame:
     for end in "ab":
         pairs = splittable_join(pairs, wording.toDF(end, f"form_{end}"), end)
-    longer = F.greatest(F.length("form_a"), F.length("form_b"))
-    allowed = F.floor(longer * (1 - min_similarity) + 1e-9).cast("int")
-    bands = [*(F.least(allowed, F.lit(band)) for band in _NARROW_BANDS), allowed]
-    within = [F.call_function("levenshtein", F.col("form_a"), F.col("form_b"), band) >= 0 for band in bands]
-    return pairs.select("a", "b", reduce(Column.__or__, within).alias("similar"))
+
+    def compare(left: pa.Array, right: pa.Array) -> list[bool]:
+        return [are_similar(a, b, min_similarity) for a, b in zip(left.to_pylist(), right.to_pylist())]
+
+    similar = column_function(pairs.sparkSession, compare, "boolean")
+    return pairs.select("a", "b", similar("form_a", "form_b").alias("similar"))
 
 
 def _remaining_text() -> Column:
@@ -175,5 +170,19 @@ def _hashed_lines(texts: pa.Array) -> pa.Array:
     return arrays.to_lists(pa.record_batch(fields).to_struct_array(), worded_offsets)
 
 
+def _simhash_of_distinct(grams: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The SimHash of the distinct values in each list of 32-bit values."""
+    list_numbers = np.arange(len(lengths) + 1, dtype=np.uint64) << np.uint64(32)
+    hashes = np.repeat(list_numbers[:-1], lengths) | grams
+    hashes.sort()
+    hashes = hashes.compress(arrays.starts_of_runs(hashes))
+    offsets = np.searchsorted(hashes, list_numbers)
+    hashes &= np.uint64(0xFFFFFFFF)
+    for mixer in _MIXERS:
+        hashes *= mixer
+        hashes ^= hashes >> np.uint64(31)
+    return arrays.majority_bits(hashes, offsets)
+
+
 def _within_distance(differences: np.ndarray, max_distance: int) -> np.ndarray:
     return np.flatnonzero(np.bitwise_count(differences) <= max_distance)

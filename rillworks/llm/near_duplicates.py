@@ -60,7 +60,7 @@ def close_fingerprints(
     if not 0 <= max_distance < 8:
         raise ValueError("max_distance must be 0 to 7, or close fingerprints need not share a byte")
     members = fingerprints.selectExpr("fingerprint AS node", "fingerprint")
-    lists = hamming.posting_lists(members, byte_masks(fingerprints.count(), max_distance), tile_length)
+    lists = hamming.postings(members, byte_masks(fingerprints.count(), max_distance), tile_length)
     return hamming.spanning_pairs(lists, partial(_count_filter_and_verify, max_distance=max_distance))
 
 

@@ -16,26 +16,24 @@ SLICE_BYTES = 2 << 20
 _ARCHIVE = "rillworks-tasks.zip"
 
 
-def slices(batches: Iterable[pa.RecordBatch], most_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in order, in slices of at most `most_bytes` or of a single larger row."""
+def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in order, in slices of at most `SLICE_BYTES` or of a single larger row."""
     for batch in batches:
-        if batch.num_rows > 1 and batch.nbytes > most_bytes:
+        if batch.num_rows > 1 and batch.nbytes > SLICE_BYTES:
             middle = batch.num_rows // 2
-            yield from slices([batch.slice(0, middle), batch.slice(middle)], most_bytes)
+            yield from slices([batch.slice(0, middle), batch.slice(middle)])
         elif batch.num_rows:
             yield batch
 
 
-def column_function(
-    spark: SparkSession, compute: Callable[..., Sequence], result_type: str, most_bytes: int = SLICE_BYTES
-) -> Callable[..., Column]:
+def column_function(spark: SparkSession, compute: Callable[..., Sequence], result_type: str) -> Callable[..., Column]:
     """A column function from `compute`, which takes Arrow arrays and returns one value per row."""
     ship_library(spark)
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def over_slices(*columns: pa.Array) -> pa.Array:
         batch = pa.record_batch(list(columns), names=[str(place) for place in range(len(columns))])
-        parts = [pa.array(compute(*part.columns), arrow_type) for part in slices([batch], most_bytes)]
+        parts = [pa.array(compute(*part.columns), arrow_type) for part in slices([batch])]
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
     return F.arrow_udf(over_slices, result_type)
