@@ -5,6 +5,7 @@ its topic. The vectors therefore span only the terms that the examples show to g
 term is a word or the first letters of one, so unseen inflections count too.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 
@@ -28,6 +29,8 @@ REJECT_AT = 0.3
 STEM_LETTERS = 5
 # A term must be so many times commoner in toxic examples than in the others.
 LEAST_RISK_RATIO = 20
+# The log-likelihood gain that a single term reaches by chance once in ten thousand times.
+_LEAST_GAIN = 7.57
 _VERDICT = "score double, evidence array<struct<example_id: long, similarity: double, label: int>>"
 
 
@@ -193,7 +196,7 @@ def _telling_terms(examples: DataFrame, n_toxic: int, n_clean: int, max_terms: i
     gain = _entropy(F.lit(n_toxic), F.lit(n_clean)) - knowing_term
     return (
         counts.where(toxic * n_clean >= LEAST_RISK_RATIO * clean * n_toxic)
-        .where(gain > float(np.log1p(counts.count())))
+        .where(gain > max(_LEAST_GAIN, math.log1p(counts.count())))
         .orderBy(gain.desc(), "term")
         .limit(max_terms)
         .select("term", (toxic + clean).alias("n_examples"))
