@@ -16,7 +16,7 @@ from rillworks.jobs import graphs, text, topics
 from rillworks.jobs.base import BatchJob
 from rillworks.plans.sizing import empty
 from rillworks.sources.kafka import KafkaTopic
-from rillworks.sources.topics import DEFAULT_PARTITIONS, FileTopic, Topic
+from rillworks.sources.topics import FileTopic, Topic
 from rillworks.streaming import archive, counting, forwarding, joins, keyed_state, minimum, monitors, triangles
 from rillworks.streaming.job import RunningJob, StreamJob
 
@@ -90,7 +90,8 @@ def open_topic(address: str) -> Topic:
     servers, _, name = place.removeprefix("kafka://").partition("/")
     if not servers or not name:
         raise ValueError(f"{address} needs both brokers and a topic name")
-    return KafkaTopic(servers, name, int(options.pop("partitions", DEFAULT_PARTITIONS)), options)
+    partitions = int(options.pop("partitions")) if "partitions" in options else None
+    return KafkaTopic(servers, name, partitions, options)
 
 
 def job_settings(name: str) -> list[dataclasses.Field]:

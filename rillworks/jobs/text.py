@@ -62,16 +62,17 @@ class EstimateShare(BatchJob):
 
 @dataclass(frozen=True, kw_only=True)
 class BuildWordIndex(BatchJob):
-    """Write a paged index from words to their lines. Its files are sorted by word, so a search reads little."""
+    """Write a paged index from words to their lines, in folders by a hash of the word and sorted within them."""
 
     files: str
     output: str
 
     def run(self, spark: SparkSession) -> DataFrame:
-        pages = words.index_pages(read_lines(spark, self.files))
-        # Aggregating by sorting lets the grouping and the order of the files share one sort.
+        pages = words.index_pages(read_lines(spark, self.files)).withColumn("bucket", words.index_bucket())
+        by_bucket = pages.hint("rebalance", "bucket").sortWithinPartitions("bucket", "word")
+        # The pages' rows are sorted already, so grouping them needs no hash table.
         with overridden(spark, {"spark.sql.execution.replaceHashWithSortAgg": "true"}):
-            return write_table(pages.sortWithinPartitions("word"), self.output)
+            return write_table(by_bucket, self.output, partition_by=["bucket"])
 
 
 @dataclass(frozen=True, kw_only=True)

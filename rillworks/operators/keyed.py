@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillworks.functions.times import instant, period_number
-from rillworks.operators.logs import LOG_ORDER, is_flooded, number_in_log_order, with_stream_time, without_floods
+from rillworks.operators.logs import LOG_ORDER, number_in_log_order, with_stream_time
 from rillworks.operators.messages import tokenize
 from rillworks.plans.joins import splittable_join
 from rillworks.plans.lineage import checkpoint, checkpoint_counted
@@ -63,7 +63,7 @@ def value_history(records: DataFrame) -> DataFrame:
 
     fields = [*LOG_ORDER, "rec_value", "rec_time"]
     previous = {"previous": (F.max, F.struct(*fields))}
-    log = without_floods(records.select("rec_key", *fields)).where("rec_key IS NOT NULL")
+    log = records.select("rec_key", *fields).where("rec_key IS NOT NULL").distinct()
     changes = checkpoint(
         look_back(log.withColumn("is_end", F.lit(False)), previous)
         .where("NOT (rec_value <=> previous.rec_value)")
@@ -149,5 +149,5 @@ def _repeat_over_ticks(standing: DataFrame, ticks: DataFrame, tasks: int) -> Dat
 def word_count_changelog(records: DataFrame) -> DataFrame:
     """Every update of a running count of lower-cased words: `word, running_count` and the causing record."""
     uses = tokenize(records, F.lower("rec_value")).select(F.col("token").alias("word"), *LOG_ORDER)
-    numbered = number_in_log_order(uses, ["word"], is_flooded(records))
+    numbered = number_in_log_order(uses, ["word"])
     return numbered.selectExpr("word", "number AS running_count", "rec_partition", "rec_offset")

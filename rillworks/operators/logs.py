@@ -13,43 +13,36 @@ from pyspark.sql import functions as F
 from rillworks.functions.times import add_seconds, instant, millis_between
 from rillworks.plans.joins import splittable_join
 from rillworks.plans.ranking import top_per_group
-from rillworks.plans.scans import OFFSET_CHUNK_BITS, Measure, expand_copies, offset_chunk, with_running
+from rillworks.plans.scans import Measure, expand_copies, offset_chunk, with_running
 
 PARTITION = ("topic", "rec_partition")
 LOG_ORDER = ("rec_offset", "rec_partition")
-# Four times what a chunk of one partition holds when each record is delivered once.
-FLOODED_CHUNK_ROWS = 4 << OFFSET_CHUNK_BITS
 _AUDIT_CHUNK_BITS = 22
 
 
-def is_flooded(records: DataFrame) -> bool:
-    """Whether copies of a record would swamp a chunk of a scan in log order. Reads two integer columns."""
-    chunks = records.groupBy("rec_partition", offset_chunk()).count()
-    return (chunks.agg(F.max("count")).first()[0] or 0) > FLOODED_CHUNK_ROWS
-
-
-def without_floods(records: DataFrame) -> DataFrame:
-    """For scans to which copies make no difference: collapse them, but only if that repays a shuffle."""
-    return records.distinct() if is_flooded(records) else records
-
-
-def number_in_log_order(rows: DataFrame, keys: Sequence[str], flooded: bool, **measures: Measure) -> DataFrame:
+def number_in_log_order(rows: DataFrame, keys: Sequence[str], **measures: Measure) -> DataFrame:
     """Add `number`, counting each key's rows from 1 in log order, and the running `measures`.
 
-    If the log `is_flooded`, identical rows pass through the scan as one row with a count.
+    Identical rows pass through the scan as one row with a count, so a flood of copies cannot swamp a task.
     """
-
-    def scan(weighted: DataFrame, weight: Column) -> DataFrame:
-        running = {"number": (F.sum, weight), **measures}
-        return with_running(weighted, running, keys=keys, order=LOG_ORDER, chunk=offset_chunk())
-
-    if not flooded:
-        return scan(rows, F.lit(1))
-    scanned = scan(rows.groupBy(*rows.columns).count(), F.col("count"))
+    running = {"number": (F.sum, F.col("count")), **measures}
+    counted = rows.groupBy(*rows.columns).count()
+    scanned = with_running(counted, running, keys=keys, order=LOG_ORDER, chunk=offset_chunk())
     numbered = expand_copies(scanned, "count", "copy_no").withColumn("number", F.expr("number - count + copy_no"))
     return numbered.drop("count", "copy_no")
 
 
+def message_digest() -> Column:
+    """A SHA-256 that a message shares with its redeliveries and with its producer's retries, and with nothing else.
+
+    A retry has the same key, value and time at a new offset. A record without a time is identified
+    by its offset instead.
+    """
+    moment = F.coalesce(F.unix_micros("rec_time").cast("string"), F.concat_ws(":", *LOG_ORDER))
+    lengths = [F.coalesce(F.octet_length(name), F.lit(-1)) for name in ("rec_key", "rec_value")]
+    return F.unhex(F.sha2(F.concat_ws(",", moment, *lengths, "rec_key", "rec_value"), 256))
+
+
 def records_in_ranges(records: DataFrame, ranges: DataFrame) -> DataFrame:
     """Each record, once for every range that holds it: `from_offset <= rec_offset < until_offset`."""
     covered = splittable_join(records, ranges, PARTITION).where(
@@ -168,9 +161,9 @@ def _merge_stretches(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def with_stream_time(records: DataFrame) -> DataFrame:
-    """Add `stream_time`: the greatest time in the record's partition up to it. Copies may be collapsed."""
+    """Add `stream_time`: the greatest time in the record's partition up to it. Copies are collapsed."""
     return with_running(
-        without_floods(records),
+        records.distinct(),
         {"stream_time": (F.max, F.col("rec_time"))},
         keys=["rec_partition"],
         order=["rec_offset"],
@@ -183,7 +176,7 @@ def late_records(records: DataFrame, allowed_seconds: int = 30) -> DataFrame:
     timed = records.select("rec_partition", "rec_offset", "rec_key", "rec_time").where("rec_time IS NOT NULL")
     time, stream_time = F.col("rec_time"), F.col("stream_time")
     late = with_stream_time(timed).where(add_seconds(time, allowed_seconds) < stream_time)
-    return late.distinct().withColumn("late_ms", millis_between(time, stream_time))
+    return late.withColumn("late_ms", millis_between(time, stream_time))
 
 
 def hot_keys(records: DataFrame, k: int = 20) -> DataFrame:

@@ -11,9 +11,9 @@ def filter_contains(records: DataFrame, term: str, column: str = "rec_value") ->
     return records.where(F.col(column).contains(term))
 
 
-def values(records: DataFrame) -> DataFrame:
-    """Keep the payload alone, as keyless messages."""
-    return records.select(F.lit(None).cast("string").alias("rec_key"), "rec_value")
+def values(records: DataFrame, *kept: str) -> DataFrame:
+    """Keep only the payload and the named columns, as keyless messages."""
+    return records.select(F.lit(None).cast("string").alias("rec_key"), "rec_value", *kept)
 
 
 def replace_text(records: DataFrame, old: str, new: str) -> DataFrame:
@@ -41,12 +41,10 @@ def tokenize(rows: DataFrame, text: Column, delimiter: str = " ") -> DataFrame:
     return rows.withColumn("token", F.explode(split_tokens(text, delimiter)))
 
 
-def as_messages(records: DataFrame, *headers: str) -> DataFrame:
-    """Key, value and the named headers: records ready to be published as new ones."""
-    return records.select("rec_key", "rec_value", *headers)
-
-
 def as_traced_messages(records: DataFrame, *headers: str) -> DataFrame:
-    """`as_messages`, with headers `source_partition` and `source_offset` that say where each came from."""
+    """Records ready to be published as new ones: key, value, the named headers, and two that tell their origin.
+
+    By `source_partition` and `source_offset` a topic keeps their order, and consumers recognise repeats.
+    """
     origin = {"rec_partition": "source_partition", "rec_offset": "source_offset"}
-    return as_messages(records.withColumnsRenamed(origin), *origin.values(), *headers)
+    return records.withColumnsRenamed(origin).select("rec_key", "rec_value", *origin.values(), *headers)

@@ -1,11 +1,13 @@
 """Keyed readings, whose values are `<integer>_<tag>`."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillworks.functions.encoding import minimum_message
 from rillworks.functions.parsing import reading_fault, reading_number, reading_tag
-from rillworks.operators.logs import LOG_ORDER, is_flooded, number_in_log_order
+from rillworks.operators.logs import LOG_ORDER, number_in_log_order
 from rillworks.operators.windows import per_period
 from rillworks.plans.projection import with_parsed
 from rillworks.plans.scans import offset_chunk, with_running
@@ -38,14 +40,27 @@ def running_min(records: DataFrame) -> DataFrame:
 
     An invalid value marks its key as `poisoned`, and the minimum carries on over the valid ones.
     """
-    state = with_reading(records).groupBy("rec_key").agg(
+    return minimum_report(minimum_states(records))
+
+
+def minimum_states(records: DataFrame) -> DataFrame:
+    """Per key, all that the running minimum has to remember of the records."""
+    return with_reading(records).groupBy("rec_key").agg(
         F.min(_contender()).alias("best"),
         F.count("*").alias("n_records"),
         F.max("rec_time").alias("updated_at"),
         F.bool_or(F.col("reading").isNull()).alias("poisoned"),
     )
+
+
+def merge_minimum_states(states: DataFrame, keys: Sequence[str]) -> DataFrame:
+    combine = {"best": F.min, "n_records": F.sum, "updated_at": F.max, "poisoned": F.bool_or}
+    return states.groupBy(*keys).agg(*[aggregate(name).alias(name) for name, aggregate in combine.items()])
+
+
+def minimum_report(states: DataFrame) -> DataFrame:
     best = [F.col("best.reading").alias("min_value"), "best.tag"]
-    return state.select("rec_key", *best, "n_records", "updated_at", "poisoned")
+    return states.select("rec_key", *best, "n_records", "updated_at", "poisoned")
 
 
 def running_min_changelog(records: DataFrame) -> DataFrame:
@@ -54,7 +69,7 @@ def running_min_changelog(records: DataFrame) -> DataFrame:
     A key's first message is the reading as it came, since nothing has been compared yet.
     """
     valid = valid_readings(records).select("rec_key", "rec_value", "rec_time", "reading", "tag", *LOG_ORDER)
-    scanned = number_in_log_order(valid, ["rec_key"], is_flooded(records), best=(F.min, _contender()))
+    scanned = number_in_log_order(valid, ["rec_key"], best=(F.min, _contender()))
     minima = scanned.withColumns({"min_value": F.col("best.reading"), "tag": F.col("best.tag")})
     message = minimum_message(F.col("min_value"), F.col("tag"), F.col("rec_time"))
     return minima.select(
@@ -75,7 +90,7 @@ def new_minimums(readings: DataFrame, known: DataFrame | None = None) -> DataFra
     slot = ["rec_partition", "rec_key"]
     log = readings.select(*slot, "rec_offset", "reading", "tag").distinct()
     if known is not None:
-        log = log.unionByName(known.join(log, slot, "left_semi"), allowMissingColumns=True)
+        log = log.unionByName(known, allowMissingColumns=True)
     scanned = with_running(
         log,
         {"previous_min": (F.min, F.col("reading"))},

@@ -1,17 +1,17 @@
 """Literal, case-sensitive search for terms, also inside words."""
 
 from collections.abc import Iterator, Sequence
+from functools import reduce
 
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rillworks.plans.joins import splittable_join
-from rillworks.plans.sizing import rows_if_at_most
-
-MOST_AUTOMATON_TERMS = 50_000
-LONGEST_AUTOMATON_TERM = 200
-ANCHOR_BYTES = (1, 2, 4, 8, 16)
+# An automaton takes some fifty times the bytes of its terms.
+BYTES_PER_SHARD = 2 << 20
+# A longer term enters the automaton by this many characters, and is confirmed where those occur.
+_INDEXED_CHARS = 64
 
 
 def count_matching_lines(lines: DataFrame, terms: Sequence[str]) -> DataFrame:
@@ -36,60 +36,51 @@ def term_line_counts(lines: DataFrame, terms: DataFrame) -> DataFrame:
     )
 
 
-def match_terms(
-    rows: DataFrame, text: str, terms: DataFrame, automaton_limit: int = MOST_AUTOMATON_TERMS
-) -> DataFrame:
+def match_terms(rows: DataFrame, text: str, terms: DataFrame, bytes_per_shard: int = BYTES_PER_SHARD) -> DataFrame:
     """Repeat each row once for every distinct `term` that its column `text` contains.
 
-    No text is compared with every term. A term list of checked size goes to the tasks, which find
-    all terms in one pass over each text; any other list is joined to the texts.
+    No text is compared with every term. The terms go to the tasks in shards of bounded size, and
+    one pass over a text finds all those of a shard, whatever their length.
     """
-    terms = terms.select("term").dropna().distinct()
-    if_short = F.when(F.length("term") <= LONGEST_AUTOMATON_TERM, F.col("term"))
-    listed = rows_if_at_most(terms.select(if_short), automaton_limit)
-    if listed is None or any(term is None for (term,) in listed):
-        return _match_by_join(rows, text, terms)
-    return rows.withColumn("term", F.explode(_term_finder([term for (term,) in listed])(text)))
+    send = rows.sparkSession.sparkContext.broadcast
+    finders = [_term_finder(send(shard)) for shard in _shards(terms, bytes_per_shard)]
+    return reduce(DataFrame.union, [rows.withColumn("term", F.explode(find(text))) for find in finders])
+
 
+def _shards(terms: DataFrame, most_bytes: int) -> Iterator[list[str]]:
+    """The distinct terms in lists of at most `most_bytes`, or of one longer term; at least one list."""
+    shard, size = [], 0
+    for (term,) in terms.select("term").dropna().distinct().toLocalIterator():
+        if shard and size + len(term.encode()) > most_bytes:
+            yield shard
+            shard, size = [], 0
+        shard.append(term)
+        size += len(term.encode())
+    yield shard
 
-def _term_finder(terms: Sequence[str]):
+
+def _term_finder(terms: Broadcast):
     """A column function that lists the terms in a text, with an Aho-Corasick automaton per task."""
 
     @F.arrow_udf("array<string>")
     def terms_in(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         import ahocorasick
 
+        by_start: dict[str, list[str]] = {"": []}
+        for term in terms.value:
+            by_start.setdefault(term[:_INDEXED_CHARS], []).append(term)
         automaton = ahocorasick.Automaton()
-        for term in filter(None, terms):
-            automaton.add_word(term, term)
+        for start in filter(None, by_start):
+            automaton.add_word(start, start)
         automaton.make_automaton()
         scan = automaton.iter if len(automaton) else lambda text: ()
-        in_every_text = [""] if "" in terms else []
+
+        def found_in(text: str) -> list[str]:
+            starts = {"", *(start for _, start in scan(text))}
+            return [term for start in starts for term in by_start[start] if term == start or term in text]
+
         for texts in batches:
-            found = [
-                None if text is None else [*in_every_text, *{term for _, term in scan(text)}]
-                for text in texts.to_pylist()
-            ]
+            found = [None if text is None else found_in(text) for text in texts.to_pylist()]
             yield pa.array(found, pa.list_(pa.string()))
 
     return terms_in
-
-
-def _match_by_join(rows: DataFrame, text: str, terms: DataFrame) -> DataFrame:
-    """Shortlist the terms whose first bytes occur in a text, then test the shortlist."""
-    widths = F.array(*map(F.lit, ANCHOR_BYTES))
-    widest_fit = F.array_max(F.filter(widths, lambda width: width <= F.greatest(F.octet_length("term"), F.lit(1))))
-    anchored = terms.withColumn("anchor", F.xxhash64(F.substring(F.col("term").cast("binary"), 1, widest_fit)))
-
-    # The last start lies past the end, so that every text holds the anchor of the empty term.
-    starts = F.sequence(F.lit(1), F.length("content") + 1)
-    pieces = F.transform(starts, lambda start: F.xxhash64(F.substring("content", start, F.col("width"))))
-    anchors = (
-        rows.select(F.xxhash64(text).alias("text_hash"), F.col(text).cast("binary").alias("content"))
-        .distinct()
-        .withColumn("width", F.explode(widths))
-        .select("text_hash", F.explode(F.array_distinct(pieces)).alias("anchor"))
-    )
-    shortlist = splittable_join(anchors, anchored, "anchor").drop("anchor").distinct()
-    candidates = splittable_join(rows.withColumn("text_hash", F.xxhash64(text)), shortlist, "text_hash")
-    return candidates.where(F.col(text).contains(F.col("term"))).drop("text_hash")

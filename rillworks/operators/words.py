@@ -11,9 +11,13 @@ from rillworks.functions.text import split_tokens, words
 from rillworks.operators.messages import tokenize
 from rillworks.plans.joins import splittable_join
 from rillworks.plans.lineage import materialize
+from rillworks.plans.pruning import bucket_filter, hash_bucket
 from rillworks.plans.ranking import top_per_group
+from rillworks.plans.sizing import rows_if_at_most
 
 INDEX_PAGE_BITS = 16
+INDEX_BUCKETS = 32
+MOST_PUSHED_WORDS = 2_000
 
 
 def word_count(lines: DataFrame) -> DataFrame:
@@ -108,6 +112,11 @@ def index_pages(lines: DataFrame) -> DataFrame:
     )
 
 
+def index_bucket() -> Column:
+    """The part of a stored index that holds a `word`."""
+    return hash_bucket("word", INDEX_BUCKETS)
+
+
 def whole_postings(pages: DataFrame) -> DataFrame:
     """One row per word and file, for consumers that need each list in one piece. Only long files are regrouped."""
     long_files = pages.where("page <> 0").select("file_name", F.lit(True).alias("is_long")).distinct()
@@ -121,12 +130,19 @@ def whole_postings(pages: DataFrame) -> DataFrame:
 
 
 def search_index(pages: DataFrame, searches: DataFrame) -> DataFrame:
-    """`term, file_name, line_no` for each line that holds all the words of a search `term`, in any order."""
+    """`term, file_name, line_no` for each line that holds all the words of a search `term`, in any order.
+
+    `pages` has each word's `index_bucket` as `bucket`. The scan is told the buckets of the wanted
+    words, and the words themselves while they are few enough to skip anything.
+    """
     wanted = (
         searches.select("term", F.array_distinct(words(F.col("term"))).alias("parts"))
         .distinct()
         .select("term", F.size("parts").alias("needed"), F.explode("parts").alias("word"))
     )
+    pages = pages.where(bucket_filter(wanted, "word", INDEX_BUCKETS))
+    if listed := rows_if_at_most(wanted.select("word").distinct(), MOST_PUSHED_WORDS):
+        pages = pages.where(F.col("word").isin([word for (word,) in listed]))
     return (
         splittable_join(pages, wanted, "word")
         .select("term", "needed", "file_name", F.explode("line_nos").alias("line_no"))

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+ROWS_PER_CELL_SIDE = 1024
+
 
 def splittable_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
@@ -21,3 +23,25 @@ def splittable_join(
     aliases = {key: f"_right_{key}" for key in keys}
     matches = [f"greatest(`{key}`, `{key}`) = greatest(`{alias}`, `{alias}`)" for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), F.expr(" AND ".join(matches)), how).drop(*aliases.values())
+
+
+def fan_out_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides.
+
+    Spark splits a key by the size of its input, so it would not see the far larger output. Here each
+    key becomes a grid of cells with a bounded share of either side, and the cells go to all tasks.
+    """
+
+    def parts(rows: DataFrame, axis: str) -> DataFrame:
+        return rows.groupBy(*on).agg(F.ceil(F.count("*") / ROWS_PER_CELL_SIDE).alias(axis))
+
+    def in_cells(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            splittable_join(rows, grids, on)
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *cell)
+        )
+
+    grids, cell = parts(left, "_row").join(parts(right, "_column"), list(on)), [*on, "_row", "_column"]
+    return in_cells(left, "_row", "_column").join(in_cells(right, "_column", "_row"), cell).drop("_row", "_column")

@@ -4,18 +4,25 @@ The `*_measured` forms also return aggregates of the rows. They are observed whi
 written, so a loop learns whether it has converged without a second pass.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rillworks.plans.workspace import new_folder, shared_folder
+from rillworks.sources import filesystem
+
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut the lineage with a reliable checkpoint in the shared folder."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    saved = rows.checkpoint()
+    return _kept_in(saved, saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
 
 
 def checkpoint_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -38,7 +45,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     path = new_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _kept_in(rows.sparkSession.read.schema(rows.schema).parquet(path), path)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -53,7 +60,29 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return saved, measured["n_rows"]
 
 
+def release(*results: DataFrame) -> None:
+    """Free the files of results of `checkpoint` or `materialize` that nothing will read again. Ignore other rows."""
+    for saved in results:
+        if saved in _folders:
+            filesystem.discard_own(saved.sparkSession, _folders.pop(saved))
+
+
+@contextmanager
+def held(rows: DataFrame) -> Iterator[DataFrame]:
+    """Let all actions in the block share one computation of `rows`. Their lineage stays, for lost executors."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def observe(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation]:
     """Attach named aggregates that the next action on the returned rows fills in."""
     observation = Observation()
     return rows.observe(observation, *[value.alias(name) for name, value in measures.items()]), observation
+
+
+def _kept_in(saved: DataFrame, folder: str) -> DataFrame:
+    filesystem.mark_own(folder)
+    _folders[saved] = folder
+    return saved

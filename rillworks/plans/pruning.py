@@ -1,25 +1,50 @@
 """Filters that let a Parquet scan of a large table skip whatever a small one cannot match.
 
-They only save reading. When there are too many spans to spell out, they keep everything.
+They only save reading, and their size is bounded: the more there is to describe, the coarser they get.
 """
 
+import itertools
+import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from rillworks.functions.times import period_number
-from rillworks.plans.sizing import rows_if_at_most
 
 MOST_SPANS = 128
 
 
 def span_filter(rows: DataFrame, partition: Sequence[str], position: str) -> Column:
     """Keep, per partition, the span of `position` that `rows` have. All the columns are integers."""
-    spans = rows_if_at_most(rows.groupBy(*partition).agg(F.min(position), F.max(position)), MOST_SPANS)
-    template = " AND ".join([*(f"{key} = {{}}" for key in partition), f"{position} >= {{}}", f"{position} <= {{}}"])
-    return F.lit(True) if spans is None else _any_of(template.format(*span) for span in spans)
+    columns = [*partition, position]
+    template = " AND ".join(f"{name} >= {{}} AND {name} <= {{}}" for name in columns)
+    return _any_of(template.format(*span) for span in _spans(rows, partition, columns))
+
+
+def unread_filter(positions: DataFrame) -> Column:
+    """Drop records below their partition's `next_offset`. Partitions that share a bound get the least of theirs."""
+    saved = sorted(positions.select("topic", "next_offset", "rec_partition").dropna().collect())
+    keep = F.lit(True)
+    for topic, own in itertools.groupby(saved, key=lambda row: row.topic):
+        skipped = _any_of(
+            f"rec_partition IN ({', '.join(str(row.rec_partition) for row in group)})"
+            f" AND rec_offset < {group[0].next_offset}"
+            for group in itertools.batched(own, math.ceil(len(saved) / MOST_SPANS))
+        )
+        keep &= (F.col("topic") != topic) | ~skipped
+    return keep
+
+
+def hash_bucket(key: str, n_buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(n_buckets)).cast("int")
+
+
+def bucket_filter(rows: DataFrame, key: str, n_buckets: int) -> Column:
+    """Keep the rows whose column `bucket` is the `hash_bucket` of a key in `rows`."""
+    buckets = sorted(bucket for (bucket,) in rows.select(hash_bucket(key, n_buckets)).distinct().collect())
+    return F.expr(f"bucket IN ({', '.join(map(str, buckets))})" if buckets else "false")
 
 
 @dataclass(frozen=True)
@@ -27,24 +52,35 @@ class TimeSpans:
     """The stretches of time that some rows cover, taken hour by hour so that one late row widens little."""
 
     column: str
-    spans: list[Row] | None
+    spans: list[Row]
 
     @classmethod
     def of(cls, rows: DataFrame, column: str) -> "TimeSpans":
-        micros = F.unix_micros(column)
-        hours = rows.dropna(subset=column).groupBy(period_number(F.col(column), 3600))
-        return cls(column, rows_if_at_most(hours.agg(F.min(micros), F.max(micros)), MOST_SPANS))
+        times = rows.dropna(subset=column).select(period_number(F.col(column), 3600), F.unix_micros(column))
+        return cls(column, _spans(times.toDF("hour", "micros"), ["hour"], ["micros"]))
 
     def widened(self, seconds_before: int, seconds_after: int) -> Column:
         """Keep the times in these stretches, or that close to them."""
-        if self.spans is None:
-            return F.lit(True)
         return _any_of(
             f"{self.column} >= timestamp_micros({first - seconds_before * 1_000_000})"
             f" AND {self.column} <= timestamp_micros({last + seconds_after * 1_000_000})"
-            for _, first, last in self.spans
+            for first, last in self.spans
         )
 
 
+def _spans(rows: DataFrame, groups: Sequence[str], columns: Sequence[str]) -> list[Row]:
+    """The least and greatest value of each column per group. Beyond `MOST_SPANS`, neighbouring groups are merged."""
+    ends = {f"{end.__name__}_{name}": (end, name) for name in columns for end in (F.min, F.max)}
+    return (
+        rows.groupBy(*groups)
+        .agg(*[end(name).alias(alias) for alias, (end, name) in ends.items()])
+        .withColumn("span", F.ntile(MOST_SPANS).over(Window.orderBy(*groups)))
+        .groupBy("span")
+        .agg(*[end(alias) for alias, (end, _) in ends.items()])
+        .drop("span")
+        .collect()
+    )
+
+
 def _any_of(conditions: Iterable[str]) -> Column:
     return F.expr(" OR ".join(conditions) or "false")

@@ -1,8 +1,11 @@
 """Decisions that depend on how much data there is."""
 
 import math
+from collections.abc import Iterable, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 FEWEST_ROWS_PER_TASK = 20_000
@@ -25,3 +28,10 @@ def rows_if_at_most(rows: DataFrame, limit: int) -> list[Row] | None:
 def empty(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty, so joins and unions with it vanish."""
     return spark.createDataFrame([], schema).limit(0)
+
+
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows, such as one per partition of a topic, as a table whose size the optimizer knows."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(arrow_schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema)) if records else empty(spark, schema)

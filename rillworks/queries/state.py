@@ -142,7 +142,11 @@ def periodic_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every snapshot of the senders' latest messages: one per partition and second of stream time."""
     out, source = Outputs(spark), tables.topic(data_dir, "text_messages")
     job = keyed_state.PeriodicSnapshot(
-        source=source, topic_is_complete=True, target=out.topic("snapshots"), state=out.table, checkpoint=out.checkpoint
+        source=source,
+        target=out.topic("snapshots"),
+        state=out.table,
+        checkpoint=out.checkpoint,
+        publish_open_periods=True,
     )
     job.drain(spark)
     return job.result(spark)

@@ -120,7 +120,7 @@ def _stored_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_line_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store an index of the words; returns, per word and file, all the lines that hold it."""
-    return words.whole_postings(_stored_index(spark, data_dir))
+    return words.whole_postings(_stored_index(spark, data_dir).drop("bucket"))
 
 
 WORD_LINE_INDEX_SQL = f"""

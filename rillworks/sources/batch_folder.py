@@ -5,19 +5,19 @@ therefore written aside and renamed into place under a name that identifies it,
 name is present is not written twice. One job writes to a folder at a time.
 """
 
+import json
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from rillworks.plans.lineage import observe
 from rillworks.plans.sizing import empty
 from rillworks.sources import filesystem
 
 _COMMIT_NAME = re.compile(r"commit=(\d+)_(.+)_(\d+)")
+_NOTE_FILE = "_note.json"
 
 
 class Batch(NamedTuple):
@@ -28,13 +28,22 @@ class Batch(NamedTuple):
 
 
 class Commit(NamedTuple):
-    """A batch that has been written. Later commits have higher positions."""
+    """A batch that has been written. Positions count a folder's commits from 1."""
 
     position: int
     batch: Batch
     path: str
 
 
+# Per folder, so that a running job need not list all its earlier commits for every batch.
+_last_written: dict[str, Commit] = {}
+
+
+def forget_last_writes() -> None:
+    """Call when a job starts, as another process may have run it in the meantime."""
+    _last_written.clear()
+
+
 @dataclass(frozen=True)
 class BatchFolder:
     path: str
@@ -48,33 +57,35 @@ class BatchFolder:
         batches = [commit.batch for commit in commits]
         return commits[: batches.index(before)] if before in batches else commits
 
-    def append(
-        self, rows: DataFrame, batch: Batch, partition_by: Sequence[str] = (), number_as: str | None = None
-    ) -> Commit:
-        """Add a batch unless it is there already.
+    def last_commit(self, spark: SparkSession, before: Batch | None = None) -> Commit | None:
+        known = _last_written.get(self.path)
+        if known and before == (known.batch.writer, known.batch.number + 1):
+            return known
+        return max(self.commits(spark, before), default=None)
+
+    def note(self, spark: SparkSession, before: Batch | None = None) -> Any:
+        """The note of the `last_commit`; None if there is no commit."""
+        last = self.last_commit(spark, before)
+        return last and json.loads(filesystem.read_text(spark, f"{last.path}/{_NOTE_FILE}"))
 
-        `number_as` names an extra column that gives each row a unique number, higher than all
-        numbers in earlier commits. The numbers have gaps, and assigning them needs no shuffle.
-        """
+    def append(self, rows: DataFrame, batch: Batch, partition_by: Sequence[str] = (), note: Any = None) -> Commit:
+        """Add a batch unless it is there already. A `note` is a small JSON value that is committed with it."""
         spark = rows.sparkSession
-        commits = self.commits(spark)
-        for commit in commits:
-            if commit.batch == batch:
-                # A stateful stream saves its state only when its rows are consumed.
-                rows.write.format("noop").mode("append").save()
-                return commit
-
-        start = commits[-1].position if commits else 0
-        numbering = None
-        if number_as:
-            numbered = rows.withColumn(number_as, F.monotonically_increasing_id() + start)
-            rows, numbering = observe(numbered, last=F.coalesce(F.max(number_as), F.lit(start)))
+        previous = self.last_commit(spark, before=batch)
+        position = previous.position + 1 if previous else 1
+        commit = Commit(position, batch, f"{self.path}/commit={position:019d}_{batch.writer}_{batch.number}")
+        if filesystem.exists(spark, commit.path):
+            # A stateful stream saves its state only when its rows are consumed.
+            rows.write.format("noop").mode("append").save()
+            return commit
+
         staging = filesystem.staging_path(self.path)
         rows.write.partitionBy(*partition_by).parquet(staging)
-
-        position = (numbering.get["last"] if numbering else start) + 1
-        commit = Commit(position, batch, f"{self.path}/commit={position:019d}_{batch.writer}_{batch.number}")
+        if note is not None:
+            filesystem.write_text(spark, f"{staging}/{_NOTE_FILE}", json.dumps(note))
         filesystem.move(spark, staging, commit.path)
+        filesystem.mark_own(commit.path)
+        _last_written[self.path] = commit
         return commit
 
     def read(self, spark: SparkSession, schema: str, commits: Sequence[Commit] | None = None) -> DataFrame:

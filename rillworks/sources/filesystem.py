@@ -1,12 +1,14 @@
-"""The few folder operations that jobs need, on any file system that Spark can reach. None deletes anything."""
+"""The few folder operations that jobs need, on any file system that Spark can reach."""
 
 import posixpath
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+_own_folders: set[str] = set()
+
 
 def _java_class(spark: SparkSession, name: str):
     return getattr(spark._jvm, name)
@@ -43,6 +45,32 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return f",{listing}".split(f",{children[0].getParent().toString()}/")[1:] if listing else []
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as file:
+        file.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as file:
+        return file.readAllBytes().decode()
+
+
+def mark_own(path: str) -> None:
+    """Record that this process has just made a folder, under a name of its own choosing."""
+    _own_folders.add(path)
+
+
+def discard_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder that `mark_own` has recorded. Any other path is left alone."""
+    if path in _own_folders:
+        system, location = _locate(spark, path)
+        system.delete(location, True)
+        _own_folders.discard(path)
+
+
 def refuse_existing(spark: SparkSession, path: str) -> None:
     if exists(spark, path):
         raise FileExistsError(f"{path} already exists")

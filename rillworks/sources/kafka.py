@@ -2,18 +2,19 @@
 
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rillworks.sources.batch_folder import Batch
-from rillworks.sources.topics import DEFAULT_PARTITIONS, RECORD_TYPES, Topic
+from rillworks.sources.topics import RECORD_TYPES, Topic, publishing_order
 
-# Producer settings that favour throughput; `KafkaTopic.options` overrides them.
+# A send counts once all replicas have it, and retries keep the order. `KafkaTopic.options` overrides these.
 PRODUCER_OPTIONS = {
-    "kafka.acks": "1",
+    "kafka.acks": "all",
+    "kafka.enable.idempotence": "true",
     "kafka.batch.size": "16384",
     "kafka.linger.ms": "1",
     "kafka.buffer.memory": "33554432",
@@ -58,17 +59,27 @@ def encode_messages(messages: DataFrame) -> DataFrame:
     return messages.select(*columns)
 
 
+def in_sending_order(messages: DataFrame) -> DataFrame:
+    """Give each key's messages to one producer, in order: brokers keep no order between producers."""
+    if not (order := publishing_order(messages)):
+        return messages
+    by_key = F.coalesce("rec_key", F.xxhash64(*order).cast("string"))
+    sender = F.col("rec_partition") if "rec_partition" in messages.columns else by_key
+    return messages.repartition(sender).sortWithinPartitions(*order)
+
+
 @dataclass(frozen=True)
 class KafkaTopic(Topic):
     """One Kafka topic. Publishing is at-least-once: a batch that is repeated after a crash is sent again.
 
-    `partitions` must be the topic's partition count for jobs that start at given offsets, and
-    `options` go to Spark's Kafka source and sink unchanged.
+    Consumers can tell such repeats by the headers `source_partition` and `source_offset`. Only jobs
+    that start at saved offsets need `partitions`, the topic's partition count, as Spark then wants
+    every partition named. `options` go to Spark's Kafka source and sink unchanged.
     """
 
     servers: str
     name: str
-    partitions: int = DEFAULT_PARTITIONS
+    partitions: int | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
     @property
@@ -82,20 +93,25 @@ class KafkaTopic(Topic):
         assignment = self.assignment(ranges)
         return decode_records(self._load(spark.read, assignment)) if assignment else self.read(spark).limit(0)
 
-    def stream(self, spark: SparkSession, positions: DataFrame | None = None) -> DataFrame:
-        return decode_records(self._load(spark.readStream, self.subscription(positions)))
+    def stream(self, spark: SparkSession, positions: DataFrame | None = None, **types: str) -> DataFrame:
+        return decode_records(self._load(spark.readStream, self.subscription(positions)), **types)
+
+    def stream_from_end(self, spark: SparkSession, moment: datetime | None, **types: str) -> DataFrame:
+        return decode_records(self._load(spark.readStream, self.subscription_at_end(moment)), **types)
 
-    def stream_from_end(self, spark: SparkSession, moment: datetime | None) -> DataFrame:
-        return decode_records(self._load(spark.readStream, self.subscription_at_end(moment)))
+    def sibling(self, suffix: str) -> "KafkaTopic":
+        return replace(self, name=self.name + suffix)
 
     def publish(self, messages: DataFrame, batch: Batch) -> None:
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **PRODUCER_OPTIONS}
-        encode_messages(messages).write.format("kafka").options(**options | dict(self.options)).save()
+        encode_messages(in_sending_order(messages)).write.format("kafka").options(**options | dict(self.options)).save()
 
     def subscription(self, positions: DataFrame | None = None) -> dict[str, str]:
         """Source options that read from the given positions, and from the oldest record elsewhere."""
         if positions is None:
             return {"subscribe": self.name, "startingOffsets": "earliest"}
+        if self.partitions is None:
+            raise ValueError(f"to start at saved offsets, give the partition count: {self.address}?partitions=N")
         saved = {row.rec_partition: row.next_offset for row in self._own_partitions(positions)}
         starts = {partition: saved.get(partition, _EARLIEST) for partition in range(self.partitions)}
         return {"subscribe": self.name, "startingOffsets": json.dumps({self.name: starts})}
@@ -124,8 +140,11 @@ class KafkaTopic(Topic):
         }
 
     def _own_partitions(self, per_partition: DataFrame) -> list[Row]:
-        own = (F.col("topic") == self.name) & F.col("rec_partition").between(0, self.partitions - 1)
-        return sorted(per_partition.where(own).collect(), key=lambda row: row.rec_partition)
+        rows = per_partition.where((F.col("topic") == self.name) & (F.col("rec_partition") >= 0)).collect()
+        rows.sort(key=lambda row: row.rec_partition)
+        if rows and self.partitions is not None and rows[-1].rec_partition >= self.partitions:
+            raise ValueError(f"partition {rows[-1].rec_partition} is not among the {self.partitions} of {self.name}")
+        return rows
 
     def _load(self, reader, selection: Mapping[str, str]) -> DataFrame:
         options = {"kafka.bootstrap.servers": self.servers, "includeHeaders": "true", **selection}

@@ -2,18 +2,24 @@
 
 An upsert stores only the rows it was given, so its cost follows the batch and not the table, and a
 read combines the stored versions of each key. To keep reads short, every 16th commit takes in the
-15 before it, every 256th the 255 before it, and so on.
+15 before it, every 256th the 255 before it, and so on. A commit that has been taken in is removed 16
+commits later, when readers have moved on, provided that the same process wrote it.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillworks.plans.joins import splittable_join
+from rillworks.plans.pruning import bucket_filter, hash_bucket
+from rillworks.sources import filesystem
 from rillworks.sources.batch_folder import Batch, BatchFolder, Commit
 
 FOLD_EVERY = 16
+N_BUCKETS = 8192
 VERSION = "table_version"
 
 Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -50,14 +56,14 @@ def _versions_held(version: int) -> int:
     return held
 
 
+def _live_versions(version: int) -> list[int]:
+    """The commits that together make up a version, the newest first."""
+    return [version, *_live_versions(version - _versions_held(version))] if version > 0 else []
+
+
 def _live(commits: Sequence[Commit]) -> list[Commit]:
     by_version = {commit.position: commit for commit in commits}
-    live = []
-    version = max(by_version, default=0)
-    while version:
-        live.append(by_version[version])
-        version -= _versions_held(version)
-    return live
+    return [by_version[version] for version in _live_versions(max(by_version, default=0))]
 
 
 @dataclass(frozen=True)
@@ -65,6 +71,7 @@ class KeyedTable:
     """A table with one row per key. `merge` turns the stored versions of each key into that row.
 
     Files are sorted by `sort_by`, so that a read which filters on those columns skips most of them.
+    With `lookup_by`, one of the key's columns, they are first sorted by a hash bucket of it.
     """
 
     path: str
@@ -72,43 +79,75 @@ class KeyedTable:
     keys: Sequence[str]
     merge: Merge = keep_newest
     sort_by: Sequence[str] = ()
+    lookup_by: str | None = None
 
     def read(self, spark: SparkSession, before: Batch | None = None) -> DataFrame:
         """The current rows, or those that the batch `before` found when it first ran."""
         live = _live(BatchFolder(self.path).commits(spark, before))
-        stored = self._stored(spark, live)
-        return self._merged(stored) if live and live[0].position > 1 else stored.drop(VERSION)
+        return self._current(self._stored(spark, live), live)
 
-    def upsert(self, rows: DataFrame, batch: Batch) -> DataFrame:
+    def lookup(self, wanted: DataFrame, before: Batch | None = None) -> DataFrame:
+        """Like `read`, for the values of `lookup_by` that `wanted` has. Only their buckets are read."""
+        spark = wanted.sparkSession
+        live = _live(BatchFolder(self.path).commits(spark, before))
+        if not live:
+            return self._current(self._stored(spark, live), live)
+        stored = self._stored(spark, live, bucket_filter(wanted, self.lookup_by, N_BUCKETS))
+        return self._current(splittable_join(stored, wanted.select(self.lookup_by).distinct(), self.lookup_by), live)
+
+    def upsert(self, rows: DataFrame, batch: Batch, note: Any = None) -> DataFrame:
         """Merge in rows that are unique by key. Applying the same batch again changes nothing.
 
         Returns the rows as stored, so that a job's further outputs need not compute them again.
         """
         spark = rows.sparkSession
         folder = BatchFolder(self.path)
-        live = _live(folder.commits(spark, batch))
+        earlier = folder.commits(spark, batch)
+        live = _live(earlier)
         version = live[0].position + 1 if live else 1
         rows = rows.withColumn(VERSION, F.lit(version).cast("long"))
         if taken_in := [commit for commit in live if commit.position > version - _versions_held(version)]:
             older = self._merged(self._stored(spark, taken_in))
             rows = rows.unionByName(older.withColumn(VERSION, F.lit(version - 1)))
-        commit = folder.append(rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows, batch)
+        commit = folder.append(self._sorted(rows), batch, note=note)
+
+        recently_live = {held for age in range(FOLD_EVERY + 1) for held in _live_versions(version - age)}
+        for old in earlier:
+            if old.position not in recently_live:
+                filesystem.discard_own(spark, old.path)
         return self._stored(spark, [commit]).where(F.col(VERSION) == version).drop(VERSION)
 
     def version(self, spark: SparkSession, before: Batch | None = None) -> int:
         """How many upserts the table has had, or had when the batch `before` first ran."""
-        commits = BatchFolder(self.path).commits(spark, before)
-        return commits[-1].position if commits else 0
+        last = BatchFolder(self.path).last_commit(spark, before)
+        return last.position if last else 0
 
-    def _stored(self, spark: SparkSession, commits: Sequence[Commit]) -> DataFrame:
-        return BatchFolder(self.path).read(spark, f"{self.schema}, {VERSION} bigint", commits)
+    def note(self, spark: SparkSession, before: Batch | None = None) -> Any:
+        """The note that came with that version; None for a table without any."""
+        return BatchFolder(self.path).note(spark, before)
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        if self.lookup_by:
+            bucketed = rows.withColumn("bucket", hash_bucket(self.lookup_by, N_BUCKETS))
+            return bucketed.sortWithinPartitions("bucket", *self.sort_by)
+        return rows.sortWithinPartitions(*self.sort_by) if self.sort_by else rows
+
+    def _stored(self, spark: SparkSession, commits: Sequence[Commit], buckets: Column | None = None) -> DataFrame:
+        stored = BatchFolder(self.path).read(spark, f"{self.schema}, {VERSION} bigint, bucket int", commits)
+        return (stored if buckets is None else stored.where(buckets)).drop("bucket")
+
+    def _current(self, stored: DataFrame, live: Sequence[Commit]) -> DataFrame:
+        return self._merged(stored) if live and live[0].position > 1 else stored.drop(VERSION)
 
     def _merged(self, versions: DataFrame) -> DataFrame:
         return self.merge(versions, self.keys).select(*versions.drop(VERSION).columns)
 
 
 def superseded_folders(spark: SparkSession, table: str) -> list[str]:
-    """A table's folders that neither a read nor a repeat of the last batch needs; a retention job may drop them."""
+    """A table's folders that neither a read nor a repeat of the last batch needs.
+
+    A job leaves such folders alone if an earlier run wrote them; a retention job may drop them.
+    """
     commits = BatchFolder(table).commits(spark)
     needed = {*_live(commits), *_live(commits[:-1])}
     return [commit.path for commit in commits if commit not in needed]

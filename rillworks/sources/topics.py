@@ -1,19 +1,24 @@
 """Topics: partitioned message logs, held by Kafka or in a folder of Parquet files.
 
 Every topic is read with `RECORD_SCHEMA`. What is published needs `rec_key` and `rec_value`, may
-choose its `rec_partition` and `rec_time`, and carries any further column as a header.
+choose its `rec_partition` and `rec_time`, and carries any further column as a header. Messages
+with the headers `source_partition` and `source_offset` are published in the order of that log.
 """
 
 import posixpath
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from collections import Counter
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillworks.plans.joins import splittable_join
-from rillworks.plans.pruning import span_filter
+from rillworks.plans.lineage import held
+from rillworks.plans.pruning import span_filter, unread_filter
+from rillworks.plans.scans import offset_chunk, with_running
+from rillworks.plans.sizing import literal_table
 from rillworks.sources import filesystem
 from rillworks.sources.batch_folder import Batch, BatchFolder
 from rillworks.sources.parquet import stream_files
@@ -26,6 +31,7 @@ RECORD_TYPES = {
     "rec_offset": "bigint",
     "rec_time": "timestamp",
 }
+ORIGIN_TYPES = {"source_partition": "int", "source_offset": "bigint"}
 POSITION_SCHEMA = "topic string, rec_partition int, next_offset bigint"
 COMMIT_SCHEMA = f"commit_id bigint, group_name string, {POSITION_SCHEMA}"
 RANGE_SCHEMA = "range_id bigint, topic string, rec_partition int, from_offset bigint, until_offset bigint"
@@ -40,6 +46,8 @@ RECORD_SCHEMA = _schema(RECORD_TYPES)
 
 
 class Topic(ABC):
+    name: str
+
     @property
     @abstractmethod
     def address(self) -> str:
@@ -54,14 +62,18 @@ class Topic(ABC):
         """A batch with at least the records of `ranges` (`topic, rec_partition, from_offset, until_offset`)."""
 
     @abstractmethod
-    def stream(self, spark: SparkSession, positions: DataFrame | None = None) -> DataFrame:
+    def stream(self, spark: SparkSession, positions: DataFrame | None = None, **types: str) -> DataFrame:
         """Subscribe at `positions` (`topic, rec_partition, next_offset`), else at the oldest record."""
 
     @abstractmethod
     def publish(self, messages: DataFrame, batch: Batch) -> None:
         """Append one micro-batch of messages."""
 
-    def stream_from_end(self, spark: SparkSession, moment: datetime | None) -> DataFrame | None:
+    @abstractmethod
+    def sibling(self, suffix: str) -> "Topic":
+        """A topic in the same place, with `suffix` added to the name."""
+
+    def stream_from_end(self, spark: SparkSession, moment: datetime | None, **types: str) -> DataFrame | None:
         """Subscribe at the end that the topic has, or had at `moment`; None if only a scan can find that."""
         return None
 
@@ -74,13 +86,20 @@ def partition_of(key: Column, partitions: int) -> Column:
     return F.pmod(F.hash(key), F.lit(partitions))
 
 
+def publishing_order(messages: DataFrame) -> list[str]:
+    """The columns that order a batch of messages: their place in the source log, else their own time, else none."""
+    if "source_offset" in messages.columns:
+        return ["source_offset", "source_partition"]
+    return ["rec_time"] if "rec_time" in messages.columns else []
+
+
 @dataclass(frozen=True)
 class FileTopic(Topic):
     """A topic kept as Parquet: a capture of a Kafka topic, or what another job has published.
 
-    Publishing is exactly-once and gives records new offsets, so any job can consume the output of
-    any other. `files_per_batch` limits how much of a backlog one micro-batch takes, and
-    `folder_per_partition` stores each partition's records apart.
+    Publishing is exactly-once and numbers each partition's records from 0 without gaps, so any job
+    can consume the output of any other. `files_per_batch` limits how much of a backlog one
+    micro-batch takes, and `folder_per_partition` stores each partition's records apart.
     """
 
     path: str
@@ -104,13 +123,16 @@ class FileTopic(Topic):
         ends = ranges.withColumn("rec_offset", F.explode(F.array("from_offset", "until_offset")))
         return self.read(spark).where(span_filter(ends, ["rec_partition"], "rec_offset"))
 
-    def stream(self, spark: SparkSession, positions: DataFrame | None = None) -> DataFrame:
-        records = stream_files(spark, self.path, "parquet", RECORD_SCHEMA, self.files_per_batch)
+    def stream(self, spark: SparkSession, positions: DataFrame | None = None, **types: str) -> DataFrame:
+        records = stream_files(spark, self.path, "parquet", _schema(RECORD_TYPES | types), self.files_per_batch)
         if positions is None:
             return records
-        located = splittable_join(records, positions, ["topic", "rec_partition"], "left")
+        located = splittable_join(records.where(unread_filter(positions)), positions, ["topic", "rec_partition"], "left")
         return located.where("next_offset IS NULL OR rec_offset >= next_offset").drop("next_offset")
 
+    def sibling(self, suffix: str) -> "FileTopic":
+        return replace(self, path=self.path.rstrip("/") + suffix)
+
     def create(self, spark: SparkSession) -> None:
         filesystem.make_folder(spark, self.path)
 
@@ -121,6 +143,25 @@ class FileTopic(Topic):
             "rec_time": F.current_timestamp(),
         }
         missing = {name: value for name, value in defaults.items() if name not in messages.columns}
-        records = messages.withColumns({**missing, "topic": F.lit(self.name)})
         folders = {"partition": F.col("rec_partition")} if self.folder_per_partition else {}
-        BatchFolder(self.path).append(records.withColumns(folders), batch, list(folders), number_as="rec_offset")
+        log = BatchFolder(self.path)
+        ends = Counter(dict(log.note(messages.sparkSession, before=batch) or []))
+        with held(messages.withColumns(missing)) as records:
+            numbered = _with_offsets(records, publishing_order(messages), ends)
+            ends.update(dict(records.groupBy("rec_partition").count().collect()))
+            stored = numbered.withColumns({**folders, "topic": F.lit(self.name)})
+            log.append(stored, batch, list(folders), note=list(ends.items()))
+
+
+def _with_offsets(records: DataFrame, order: list[str], ends: dict[int, int]) -> DataFrame:
+    """Add `rec_offset`, going on from each partition's end. Even a single partition is numbered by many tasks."""
+    spark = records.sparkSession
+    lane = F.pmod(F.xxhash64("rec_key", "rec_value"), F.lit(int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    chunk = offset_chunk("source_offset") if "source_offset" in order else F.struct(*order, lane)
+    counted = with_running(records, {"number": (F.sum, F.lit(1))}, keys=["rec_partition"], order=order, chunk=chunk)
+    offset = F.col("number") - 1
+    if ends:
+        starts = literal_table(spark, ends.items(), "rec_partition int, next_offset bigint")
+        counted = splittable_join(counted, starts, "rec_partition", "left")
+        offset += F.coalesce("next_offset", F.lit(0))
+    return counted.select(*records.columns, offset.alias("rec_offset"))

@@ -7,18 +7,19 @@ from pyspark.sql import functions as F
 
 from rillworks.functions.parsing import job_message
 from rillworks.operators import messages
-from rillworks.operators.logs import PARTITION, positions_at, saved_positions
+from rillworks.operators.logs import LOG_ORDER, PARTITION, message_digest, positions_at, saved_positions
 from rillworks.operators.social import sender_directory, with_sender_names
 from rillworks.operators.terms import match_terms
 from rillworks.plans.concurrency import run_together
-from rillworks.plans.lineage import materialize
+from rillworks.plans.lineage import held, materialize
+from rillworks.plans.pruning import TimeSpans
 from rillworks.sources.batch_folder import Batch, BatchFolder
 from rillworks.sources.graph_files import parse_names
-from rillworks.sources.keyed_table import KeyedTable, combine_with
+from rillworks.sources.keyed_table import KeyedTable, add_up, combine_with
 from rillworks.sources.lines import read_lines
 from rillworks.sources.parquet import read_table
-from rillworks.sources.topics import COMMIT_SCHEMA, POSITION_SCHEMA, Topic
-from rillworks.streaming.job import EventTimeJob, RunningJob, TopicJob
+from rillworks.sources.topics import COMMIT_SCHEMA, ORIGIN_TYPES, POSITION_SCHEMA, Topic
+from rillworks.streaming.job import RunningJob, TopicJob
 from rillworks.streaming.ledger import OffsetLedger
 
 
@@ -40,7 +41,7 @@ class PublishingJob(TopicJob):
 
     def published_by_origin(self, spark: SparkSession, **headers: str) -> DataFrame:
         """The output of a job that traces its messages, with each one's partition and offset in `source`."""
-        published = self.target.read(spark, source_partition="int", source_offset="bigint", **headers)
+        published = self.target.read(spark, **ORIGIN_TYPES, **headers)
         return published.drop("rec_partition", "rec_offset").withColumnsRenamed(
             {"source_partition": "rec_partition", "source_offset": "rec_offset"}
         )
@@ -58,7 +59,7 @@ class FilterRewrite(PublishingJob):
     def stream(self, spark: SparkSession) -> DataFrame:
         kept = messages.filter_contains(self.records(spark), self.term)
         rewritten = messages.replace_text(kept, self.old, self.new)
-        return messages.as_messages(messages.rekey(rewritten, F.lit(self.key)))
+        return messages.as_traced_messages(messages.rekey(rewritten, F.lit(self.key)))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -68,11 +69,24 @@ class AppendSuffix(PublishingJob):
     suffix: str = " TEST"
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return messages.as_messages(messages.append_suffix(self.records(spark), self.suffix))
+        return self.records(spark)
+
+    def apply(self, rows: DataFrame, batch: Batch) -> None:
+        suffixed = messages.as_traced_messages(messages.append_suffix(rows, self.suffix))
+        taken = rows.groupBy("rec_partition").agg(F.count("*").alias("n_records"))
+        with held(rows):
+            run_together(
+                rows.sparkSession, lambda: self.target.publish(suffixed, batch), lambda: self._taken.upsert(taken, batch)
+            )
 
     def status(self, spark: SparkSession) -> DataFrame:
-        """`records_read, result_rows`, which are equal: every record is published."""
-        return self.target.read(spark).agg(F.count("*").alias("records_read"), F.count("*").alias("result_rows"))
+        """`records_read` as counted on the way in, and as `result_rows` the records that the target holds."""
+        published = self.target.read(spark).agg(F.count("*")).scalar().alias("result_rows")
+        return self._taken.read(spark).selectExpr("coalesce(sum(n_records), 0) AS records_read").select("*", published)
+
+    @property
+    def _taken(self) -> KeyedTable:
+        return KeyedTable(f"{self.checkpoint}/taken", "rec_partition int, n_records bigint", ["rec_partition"], add_up)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -82,7 +96,10 @@ class PrependPrefix(PublishingJob):
     prefix: str = "Do it "
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return messages.prepend_prefix(messages.values(self.records(spark)), self.prefix)
+        return self.prefixed(self.records(spark))
+
+    def prefixed(self, records: DataFrame) -> DataFrame:
+        return messages.as_traced_messages(messages.prepend_prefix(messages.values(records, *LOG_ORDER), self.prefix))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -108,10 +125,10 @@ class ResumePrefix(PrependPrefix):
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         ledger = OffsetLedger(f"{self.checkpoint}/offsets")
-        keyless = messages.rekey(ledger.unseen(rows, batch), F.lit(None).cast("string"))
-        prefixed = messages.as_traced_messages(messages.prepend_prefix(keyless, self.prefix))
-        run_together(rows.sparkSession, lambda: self.target.publish(prefixed, batch), lambda: ledger.enter(rows, batch))
-        self._own_positions.upsert(positions_at(rows), batch)
+        with held(rows):
+            unread = self.prefixed(ledger.unseen(rows, batch))
+            run_together(rows.sparkSession, lambda: self.target.publish(unread, batch), lambda: ledger.enter(rows, batch))
+            self._own_positions.upsert(positions_at(rows), batch)
 
     @property
     def _own_positions(self) -> KeyedTable:
@@ -135,7 +152,7 @@ class RekeyByRun(PublishingJob):
     def stream(self, spark: SparkSession) -> DataFrame:
         records = self.records(spark).withColumn("previous_key", F.col("rec_key"))
         by_run = messages.rekey(records, job_message(F.col("rec_value")).run).where("rec_key IS NOT NULL")
-        return messages.as_messages(by_run, "previous_key")
+        return messages.as_traced_messages(by_run, "previous_key")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -150,27 +167,47 @@ class AddSenderNames(PublishingJob):
 
 
 @dataclass(frozen=True, kw_only=True)
-class DropDuplicates(PublishingJob, EventTimeJob):
+class DropDuplicates(PublishingJob):
     """Publish each message once, however far apart its redeliveries and producer retries arrive.
 
-    A retry has the same key, value and time at a new offset. A record without a time is identified
-    by its offset instead. This is an aggregate rather than `dropDuplicates`, because an aggregate
-    combines a flood of copies before the shuffle. A group is new while all its copies stem from
-    one micro-batch, which `current_timestamp` identifies even when the batch is repeated.
+    The job remembers a digest and the time of each message, and a batch looks only at the times
+    that it spans. With `lateness_seconds`, messages that much older than the newest time of the
+    earlier batches are dropped, and their digests are forgotten.
     """
 
+    lateness_seconds: int | None = None
+
     def stream(self, spark: SparkSession) -> DataFrame:
-        untimed = F.col("rec_time").isNull()
-        place = [F.when(untimed, F.col(name)).alias(f"own_{name}") for name in ("rec_partition", "rec_offset")]
-        copies = self.records(spark).withColumn("arrival", F.current_timestamp())
-        return copies.groupBy("rec_key", "rec_value", "rec_time", *place).agg(
-            F.min_by("rec_partition", "rec_offset").alias("rec_partition"),
-            F.min("rec_offset").alias("rec_offset"),
-            (F.min("arrival") == F.max("arrival")).alias("is_new"),
-        )
+        return self.records(spark).drop("topic").withColumn("digest", message_digest())
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        self.target.publish(messages.as_traced_messages(rows.where("is_new"), "rec_time"), batch)
+        spark, untimed = rows.sparkSession, F.col("rec_time").isNull()
+        newest = self.digests().note(spark, before=batch) or []
+        in_time = F.lit(True)
+        if newest and self.lateness_seconds is not None:
+            in_time = untimed | (F.unix_micros("rec_time") >= newest[0] - self.lateness_seconds * 1_000_000)
+        copies = rows.where(in_time).groupBy("digest", "rec_time")
+        first = F.min_by(F.struct("rec_key", "rec_value", *LOG_ORDER), F.struct(*LOG_ORDER)).alias("first")
+        with held(copies.agg(first).select("digest", "rec_time", "first.*")) as distinct:
+            times, digests = TimeSpans.of(distinct, "rec_time"), self.digests(in_time)
+            known = digests.read(spark, before=batch).where(untimed | times.widened(0, 0))
+            new = distinct.join(known, "digest", "left_anti")
+            newest = sorted([*newest, *(last for _, last in times.spans)])[-1:]
+            run_together(
+                spark,
+                lambda: self.target.publish(messages.as_traced_messages(new, "rec_time"), batch),
+                lambda: digests.upsert(new.select("digest", "rec_time"), batch, note=newest),
+            )
+
+    def digests(self, still_needed: Column | str = "true") -> KeyedTable:
+        """The job's memory. Digests that are not `still_needed` go when their commits are folded."""
+        return KeyedTable(
+            f"{self.checkpoint}/digests",
+            "digest binary, rec_time timestamp",
+            ["digest"],
+            lambda versions, keys: versions.where(still_needed),
+            sort_by=["rec_time"],
+        )
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -1,5 +1,6 @@
 """What all streaming jobs share: triggers, checkpoints, state settings and the starting point in a topic."""
 
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -11,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from rillworks.operators.logs import positions_at
 from rillworks.session import overridden
 from rillworks.sources import filesystem
-from rillworks.sources.batch_folder import Batch
+from rillworks.sources.batch_folder import Batch, forget_last_writes
 from rillworks.sources.parquet import read_table, write_table
 from rillworks.sources.topics import POSITION_SCHEMA, Topic
 
@@ -25,6 +26,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 PREVIEW_ROWS = 10
+_STATEFUL_STEP = re.compile(r"^[\s:+~-]*(Aggregate|Deduplicate|\w*WithState)", re.MULTILINE)
 
 
 @dataclass(frozen=True)
@@ -60,8 +62,9 @@ class StreamJob(ABC):
     """A stream and what to do with each of its micro-batches.
 
     `checkpoint` is the job's own folder for progress and state. `state_partitions` fixes, at the
-    first start, how many tasks hold the state: by default one per core, or with dynamic allocation
-    the session's shuffle partitions. `echo` receives what the job has to show.
+    first start, how many tasks hold a streaming aggregate: by default one per core, or with dynamic
+    allocation the session's shuffle partitions, which other jobs always keep. `echo` receives what
+    the job has to show.
     """
 
     checkpoint: str
@@ -84,14 +87,16 @@ class StreamJob(ABC):
     def start(self, spark: SparkSession, drain: bool = False) -> RunningJob:
         """Start or resume. With `drain`, the job ends once it has processed what is there now."""
         trigger = {"availableNow": True} if drain else {"processingTime": f"{self.trigger_seconds} seconds"}
+        forget_last_writes()
+        rows = self.stream(spark)
         writer = (
-            self.stream(spark)
-            .writeStream.outputMode("update")
+            rows.writeStream.outputMode("update")
             .foreachBatch(self._apply_numbered)
             .option("checkpointLocation", f"{self.checkpoint}/progress")
             .trigger(**trigger)
         )
-        with overridden(spark, self._state_settings(spark)):
+        is_stateful = _STATEFUL_STEP.search(rows._jdf.queryExecution().analyzed().treeString())
+        with overridden(spark, self._state_settings(spark) if is_stateful else {}):
             return RunningJob([writer.start()])
 
     def drain(self, spark: SparkSession) -> None:
@@ -131,15 +136,16 @@ class TopicJob(StreamJob):
     source: Topic
     start_at: str = "earliest"
 
-    def records(self, spark: SparkSession) -> DataFrame:
-        """The topic as a stream, from the job's starting point."""
-        if self.start_at != "earliest" and (joined := self.source.stream_from_end(spark, self._moment)) is not None:
-            return joined
+    def records(self, spark: SparkSession, **headers: str) -> DataFrame:
+        """The topic as a stream, from the job's starting point, with the named headers as columns."""
+        if self.start_at != "earliest":
+            if (joined := self.source.stream_from_end(spark, self._moment, **headers)) is not None:
+                return joined
         saved = f"{self.checkpoint}/start"
         if filesystem.exists(spark, saved):
-            return self.source.stream(spark, read_table(spark, saved, POSITION_SCHEMA))
+            return self.source.stream(spark, read_table(spark, saved, POSITION_SCHEMA), **headers)
         positions = self.starting_positions(spark)
-        return self.source.stream(spark, None if positions is None else write_table(positions, saved))
+        return self.source.stream(spark, None if positions is None else write_table(positions, saved), **headers)
 
     def starting_positions(self, spark: SparkSession) -> DataFrame | None:
         """Where the first start begins; None for the oldest records."""
@@ -164,8 +170,8 @@ class EventTimeJob(TopicJob):
 
     lateness_seconds: int | None = None
 
-    def records(self, spark: SparkSession) -> DataFrame:
-        records = super().records(spark)
+    def records(self, spark: SparkSession, **headers: str) -> DataFrame:
+        records = super().records(spark, **headers)
         if self.lateness_seconds is None:
             return records
         return records.withWatermark("rec_time", f"{self.lateness_seconds} seconds")

@@ -11,10 +11,10 @@ from rillworks.plans.concurrency import run_together
 from rillworks.plans.joins import splittable_join
 from rillworks.sources.batch_folder import Batch
 from rillworks.sources.keyed_table import KeyedTable
-from rillworks.streaming.forwarding import PublishingJob
 from rillworks.streaming.job import TopicJob
+from rillworks.streaming.log_order import LogOrderJob, Step
 
-_ENTRY_SCHEMA = "rec_key string, rec_value string, rec_partition int, rec_offset bigint, rec_time timestamp"
+_ENTRY_SCHEMA = "rec_key string, rec_value string, rec_partition int, rec_offset bigint"
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -47,65 +47,63 @@ class LatestPerKey(TopicJob):
         def merge(versions: DataFrame, keys: list[str]) -> DataFrame:
             return keyed.last_records(versions, F.sum("n_records").alias("n_records"))
 
-        return KeyedTable(self.table, f"{_ENTRY_SCHEMA}, n_records bigint", ["rec_key"], merge)
+        return KeyedTable(self.table, f"{_ENTRY_SCHEMA}, rec_time timestamp, n_records bigint", ["rec_key"], merge)
 
 
 @dataclass(frozen=True, kw_only=True)
-class PeriodicSnapshot(PublishingJob):
+class PeriodicSnapshot(LogOrderJob):
     """Publish each partition's whole state for every period of its stream time that holds a record.
 
     A snapshot goes to the partition it describes, with its tick as `rec_time`, once stream time has
-    left the period. If the `topic_is_complete`, a drain also publishes each partition's last period.
+    left the period. With `publish_open_periods`, a drain also publishes each partition's last
+    period. Those rows carry a `draft` number, and are void as soon as the job reads on.
 
-    The state is the table `state` rather than per-group streaming state, which would put a whole
-    partition into one task. Its keyless rows hold each partition's last offset and stream time.
-    Batches must follow the order of the log: a record at or below that offset is a redelivery.
+    The state is a table rather than per-group streaming state, which would put a whole partition
+    into one task.
     """
 
-    state: str
     period_seconds: int = 1
     trigger_seconds: float = 1
-    topic_is_complete: bool = False
+    publish_open_periods: bool = False
 
     def drain(self, spark: SparkSession) -> None:
         super().drain(spark)
-        if self.topic_is_complete:
-            self._publish_open_periods(spark)
-
-    def stream(self, spark: SparkSession) -> DataFrame:
-        return self.records(spark).drop("topic")
-
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
-        state = self._state.read(rows.sparkSession, before=batch)
-        read_so_far = state.where("rec_key IS NULL").selectExpr("rec_partition", "rec_offset AS last_read")
-        located = splittable_join(rows, read_so_far, "rec_partition", "left")
-        unread = located.where("last_read IS NULL OR rec_offset > last_read").drop("last_read")
-        log = unread.unionByName(state)
-
-        last_offset = F.max("rec_offset").alias("rec_offset")
-        clocks = log.groupBy("rec_partition").agg(last_offset, F.max("rec_time").alias("rec_time"))
-        values = unread.where("rec_key IS NOT NULL").groupBy("rec_partition", "rec_key").agg(
-            last_offset, F.max_by("rec_value", "rec_offset").alias("rec_value")
+        if self.publish_open_periods:
+            self._publish_drafts(spark)
+
+    def advance(self, step: Step) -> None:
+        spark = step.records.sparkSession
+        stored = self._values.read(spark, before=step.batch).join(step.resumed, "rec_partition", "left_semi")
+        clocks = step.resumed.selectExpr(
+            "rec_partition", "last_offset AS rec_offset", "timestamp_micros(newest_micros) AS rec_time"
         )
-        run_together(
-            rows.sparkSession,
-            lambda: self._publish(keyed.snapshots(log, self.period_seconds).where("NOT is_open"), batch),
-            lambda: self._state.upsert(values.unionByName(clocks, allowMissingColumns=True), batch),
+        log = step.records.unionByName(stored, allowMissingColumns=True).unionByName(clocks, allowMissingColumns=True)
+        values = step.records.where("rec_key IS NOT NULL").groupBy("rec_partition", "rec_key").agg(
+            F.max("rec_offset").alias("rec_offset"), F.max_by("rec_value", "rec_offset").alias("rec_value")
         )
 
+        def publish_closed_periods() -> None:
+            closed = keyed.snapshots(log, self.period_seconds).where("NOT is_open")
+            self._publish(step.with_revision(closed), step.batch)
+
+        run_together(spark, publish_closed_periods, lambda: self._values.upsert(values, step.batch))
+
     def result(self, spark: SparkSession) -> DataFrame:
-        return self.target.read(spark).selectExpr("rec_partition", "rec_time AS tick", "rec_key", "rec_value")
+        published = self.standing(self.target.read(spark, revision="int", draft="bigint"))
+        valid = published.where(F.col("draft").isNull() | (F.col("draft") == self.ledger.version(spark)))
+        return valid.selectExpr("rec_partition", "rec_time AS tick", "rec_key", "rec_value")
 
-    def _publish_open_periods(self, spark: SparkSession) -> None:
-        state = self._state.read(spark)
-        tick = period_start(F.col("rec_time"), self.period_seconds).alias("tick")
-        ticks = state.where("rec_key IS NULL AND rec_time IS NOT NULL").select("rec_partition", tick)
-        batch = Batch("close", self._state.version(spark))
-        self._publish(splittable_join(keyed.live_entries(state), ticks, "rec_partition"), batch)
+    def _publish_drafts(self, spark: SparkSession) -> None:
+        tick = period_start(F.timestamp_micros("newest_micros"), self.period_seconds).alias("tick")
+        ticks = self.progress_table(spark).select("rec_partition", tick, "revision").dropna()
+        drafts = splittable_join(self._values.read(spark).where("rec_value IS NOT NULL"), ticks, "rec_partition")
+        number = self.ledger.version(spark)
+        self._publish(drafts, Batch("draft", number), draft=number)
 
-    def _publish(self, snapshots: DataFrame, batch: Batch) -> None:
-        self.target.publish(snapshots.selectExpr("rec_key", "rec_value", "rec_partition", "tick AS rec_time"), batch)
+    def _publish(self, snapshots: DataFrame, batch: Batch, draft: int | None = None) -> None:
+        messages = snapshots.selectExpr("rec_key", "rec_value", "rec_partition", "tick AS rec_time", "revision")
+        self.target.publish(messages.withColumn("draft", F.lit(draft).cast("long")), batch)
 
     @property
-    def _state(self) -> KeyedTable:
+    def _values(self) -> KeyedTable:
         return KeyedTable(self.state, _ENTRY_SCHEMA, ["rec_partition", "rec_key"])

@@ -1,8 +1,9 @@
 """Recognising redelivered records, in whatever order and however late they come."""
 
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillworks.operators.logs import offset_bit, offset_masks, offset_word
@@ -24,16 +25,34 @@ class OffsetLedger:
 
     def unseen(self, records: DataFrame, batch: Batch) -> DataFrame:
         """Each record once, unless a batch before `batch` has entered it."""
-        spark = records.sparkSession
-        if self._masks.version(spark, before=batch) == 0:
+        if self.version(records.sparkSession, before=batch) == 0:
             return records.distinct()
-        placed = records.withColumn("word", offset_word())
-        masks = self._masks.read(spark, before=batch).where(span_filter(placed, _PARTITION, "word"))
-        checked = placed.distinct().join(masks, [*_PARTITION, "word"], "left")
-        return checked.where(F.coalesce("present", F.lit(0)).bitwiseAND(offset_bit()) == 0).select(records.columns)
+        return self._checked(records, batch).where("NOT is_entered").select(records.columns)
+
+    def seen(self, records: DataFrame, batch: Batch) -> DataFrame:
+        """Each record once, if a batch before `batch` has entered it."""
+        return self._checked(records, batch).where("is_entered").select(records.columns)
+
+    def count(self, spark: SparkSession, partitions: Column, before: Batch) -> int:
+        """How many records were entered in the partitions that satisfy a condition."""
+        return self._masks.read(spark, before).where(partitions).agg(F.sum(F.bit_count("present"))).first()[0] or 0
+
+    def enter(self, records: DataFrame, batch: Batch, note: Any = None) -> None:
+        self._masks.upsert(offset_masks(records, _PARTITION), batch, note)
 
-    def enter(self, records: DataFrame, batch: Batch) -> None:
-        self._masks.upsert(offset_masks(records, _PARTITION), batch)
+    def version(self, spark: SparkSession, before: Batch | None = None) -> int:
+        """How many batches have been entered."""
+        return self._masks.version(spark, before)
+
+    def note(self, spark: SparkSession, before: Batch | None = None) -> Any:
+        """What the last of them noted."""
+        return self._masks.note(spark, before)
+
+    def _checked(self, records: DataFrame, batch: Batch) -> DataFrame:
+        placed = records.withColumn("word", offset_word())
+        masks = self._masks.read(records.sparkSession, before=batch).where(span_filter(placed, _PARTITION, "word"))
+        is_entered = F.coalesce("present", F.lit(0)).bitwiseAND(offset_bit()) != 0
+        return placed.distinct().join(masks, [*_PARTITION, "word"], "left").withColumn("is_entered", is_entered)
 
     @property
     def _masks(self) -> KeyedTable:

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from rillworks.functions.encoding import minimum_message
 from rillworks.operators import messages, readings
 from rillworks.plans.concurrency import run_together
+from rillworks.plans.lineage import held
 from rillworks.sources.batch_folder import Batch, BatchFolder
 from rillworks.sources.keyed_table import KeyedTable, combine_with
 from rillworks.sources.topics import Topic
 from rillworks.streaming.forwarding import PublishingJob
-from rillworks.streaming.job import RunningJob, TopicJob
+from rillworks.streaming.job import TopicJob
+from rillworks.streaming.log_order import LogOrderJob, Step
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -30,7 +32,8 @@ class ValidateReadings(TopicJob):
         if self.valid:
             usable = messages.as_traced_messages(rows.where("reason IS NULL"), "rec_time")
             writes.append(lambda: self.valid.publish(usable, batch))
-        run_together(rows.sparkSession, *writes)
+        with held(rows):
+            run_together(rows.sparkSession, *writes)
 
     def result(self, spark: SparkSession) -> DataFrame:
         schema = "rec_partition int, rec_offset bigint, rec_key string, rec_value string, reason string"
@@ -48,33 +51,20 @@ class RunningMinimum(PublishingJob):
     table: str
     rejects: str | None = None
 
-    def start(self, spark: SparkSession, drain: bool = False) -> RunningJob:
-        running = super().start(spark, drain)
-        if self.rejects is None:
-            return running
-        validation = ValidateReadings(
-            source=self.source,
-            start_at=self.start_at,
-            rejects=self.rejects,
-            checkpoint=f"{self.checkpoint}/rejects",
-            trigger_seconds=self.trigger_seconds,
-        )
-        try:
-            return RunningJob([*running.queries, *validation.start(spark, drain).queries])
-        except Exception:
-            running.stop()
-            raise
-
     def stream(self, spark: SparkSession) -> DataFrame:
-        return readings.running_min(self.records(spark))
+        return self.records(spark)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        message = minimum_message(F.col("min_value"), F.col("tag"), F.col("updated_at")).alias("rec_value")
-        updates = self._table.upsert(rows, batch).dropna(subset=["rec_key", "min_value"])
-        self.target.publish(updates.select("rec_key", message, "poisoned"), batch)
+        if self.rejects is None:
+            self._update(rows, batch)
+            return
+        with held(rows):
+            unusable = readings.with_reject_reason(rows).where("reason IS NOT NULL")
+            set_aside = BatchFolder(self.rejects).append
+            run_together(rows.sparkSession, lambda: self._update(rows, batch), lambda: set_aside(unusable, batch))
 
     def result(self, spark: SparkSession) -> DataFrame:
-        return self._table.read(spark).where("rec_key IS NOT NULL")
+        return readings.minimum_report(self._table.read(spark)).where("rec_key IS NOT NULL")
 
     def status(self, spark: SparkSession) -> DataFrame:
         """`records_read`, and as `result_rows` the distinct keys."""
@@ -82,42 +72,47 @@ class RunningMinimum(PublishingJob):
             "coalesce(sum(n_records), 0) AS records_read", "count(rec_key) AS result_rows"
         )
 
+    def _update(self, records: DataFrame, batch: Batch) -> None:
+        states = self._table.upsert(readings.minimum_states(records), batch)
+        if self._table.version(records.sparkSession, before=batch):
+            states = self._table.lookup(states)
+        updates = readings.minimum_report(states).dropna(subset=["rec_key", "min_value"])
+        message = minimum_message(F.col("min_value"), F.col("tag"), F.col("updated_at")).alias("rec_value")
+        self.target.publish(updates.select("rec_key", message, "poisoned"), batch)
+
     @property
     def _table(self) -> KeyedTable:
-        schema = (
-            "rec_key string, min_value bigint, tag string, n_records bigint, updated_at timestamp, poisoned boolean"
-        )
-        return KeyedTable(self.table, schema, ["rec_key"])
+        best = "struct<reading: bigint, rec_offset: bigint, rec_partition: int, tag: string>"
+        schema = f"rec_key string, best {best}, n_records bigint, updated_at timestamp, poisoned boolean"
+        return KeyedTable(self.table, schema, ["rec_key"], readings.merge_minimum_states, lookup_by="rec_key")
 
 
 @dataclass(frozen=True, kw_only=True)
-class MinimumAlerts(PublishingJob):
+class MinimumAlerts(LogOrderJob):
     """Publish an alert, `<reading>_<tag>`, whenever a reading beats its key's minimum in its partition.
 
     The minima are kept in the table `state`, so that many tasks can scan one busy key's readings.
-    Batches must follow the order of the log, since an alert cannot be taken back.
     """
 
-    state: str
-
-    def stream(self, spark: SparkSession) -> DataFrame:
-        valid = readings.valid_readings(self.records(spark))
-        return valid.select("rec_partition", "rec_offset", "rec_key", "reading", "tag")
-
-    def apply(self, rows: DataFrame, batch: Batch) -> None:
-        alerts = readings.new_minimums(rows, self._minima.read(rows.sparkSession, before=batch))
+    def advance(self, step: Step) -> None:
+        valid = readings.valid_readings(step.records)
+        known = self._minima.lookup(step.records, before=step.batch).join(step.resumed, "rec_partition", "left_semi")
+        alerts = step.with_revision(readings.new_minimums(valid, known))
         alerts = alerts.withColumn("rec_value", F.concat_ws("_", "min_value", "tag"))
-        alerts = messages.as_traced_messages(alerts, "min_value", "tag", "previous_min")
-        minima = rows.groupBy(*self._minima.keys).agg(F.min("reading").alias("reading"))
+        alerts = messages.as_traced_messages(alerts, "min_value", "tag", "previous_min", "revision")
+        minima = valid.groupBy(*self._minima.keys).agg(F.min("reading").alias("reading"))
         run_together(
-            rows.sparkSession, lambda: self.target.publish(alerts, batch), lambda: self._minima.upsert(minima, batch)
+            valid.sparkSession,
+            lambda: self.target.publish(alerts, step.batch),
+            lambda: self._minima.upsert(minima, step.batch),
         )
 
     def result(self, spark: SparkSession) -> DataFrame:
-        alerts = self.published_by_origin(spark, min_value="bigint", tag="string", previous_min="bigint")
-        return alerts.select("rec_partition", "rec_offset", "rec_key", "min_value", "tag", "previous_min")
+        headers = {"min_value": "bigint", "tag": "string", "previous_min": "bigint"}
+        alerts = self.standing(self.published_by_origin(spark, **headers, revision="int"))
+        return alerts.select("rec_partition", "rec_offset", "rec_key", *headers)
 
     @property
     def _minima(self) -> KeyedTable:
         schema = "rec_partition int, rec_key string, reading bigint"
-        return KeyedTable(self.state, schema, ["rec_partition", "rec_key"], combine_with(F.min))
+        return KeyedTable(self.state, schema, ["rec_partition", "rec_key"], combine_with(F.min), lookup_by="rec_key")

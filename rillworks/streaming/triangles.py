@@ -4,8 +4,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rillworks.graph.edges import end_ids, to_links
+from rillworks.graph.edges import both_ways, end_ids, to_links
 from rillworks.graph.triangles import added_triangle_counts
+from rillworks.plans.lineage import held
 from rillworks.sources.batch_folder import Batch
 from rillworks.sources.graph_files import parse_edges
 from rillworks.sources.keyed_table import KeyedTable, add_up, keep_all
@@ -18,7 +19,7 @@ class StreamingTriangleCounts(StreamJob):
     """Keep every user's triangle count in `table` while edge-list files arrive in the folder `files`.
 
     A batch's unknown links are added to the table `links`, and only the triangles that they close
-    are counted.
+    are counted. A link is stored under both its ends, so a batch reads only those of the users it names.
     """
 
     files: str
@@ -28,18 +29,23 @@ class StreamingTriangleCounts(StreamJob):
     trigger_seconds: float = 60
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        return parse_edges(stream_lines(spark, self.files, self.files_per_batch))
+        return parse_edges(stream_lines(spark, self.files, self.files_per_batch)).select("src", "dst")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        links = KeyedTable(self.links, "low bigint, high bigint", ["low", "high"], keep_all)
-        old = links.read(rows.sparkSession, before=batch)
-        new = links.upsert(to_links(rows).join(old, ["low", "high"], "left_anti"), batch)
-        mentioned = end_ids(rows).selectExpr("id", "0L AS triangles")
-        self._table.upsert(add_up(added_triangle_counts(new, old).union(mentioned), ["id"]), batch)
+        with held(rows), held(end_ids(rows)) as mentioned:
+            with held(to_links(self.stored_links.lookup(mentioned.toDF("src"), before=batch))) as nearby:
+                unknown = both_ways(to_links(rows).join(nearby, ["low", "high"], "left_anti"))
+                new = self.stored_links.upsert(unknown, batch).where("src < dst").toDF("low", "high")
+                added = added_triangle_counts(new, nearby).union(mentioned.selectExpr("id", "0L AS triangles"))
+            self._table.upsert(add_up(added, ["id"]), batch)
 
     def result(self, spark: SparkSession) -> DataFrame:
         return self._table.read(spark)
 
+    @property
+    def stored_links(self) -> KeyedTable:
+        return KeyedTable(self.links, "src bigint, dst bigint", ["src", "dst"], keep_all, lookup_by="src")
+
     @property
     def _table(self) -> KeyedTable:
         return KeyedTable(self.table, "id bigint, triangles bigint", ["id"], add_up)

@@ -9,9 +9,12 @@ import pytest
 from rillworks import cli
 from rillworks.jobs.launcher import Application, JobSettingsError, build_job, open_topic
 from rillworks.queries import logs, people, state, tables
+from rillworks.session import overridden
 from rillworks.sources.graph_files import MalformedLineError, read_people_graph
 from rillworks.sources.kafka import KafkaTopic
 from rillworks.sources.topics import FileTopic
+from rillworks.streaming.counting import RunningWordCount
+from rillworks.streaming.forwarding import AppendSuffix
 from tests import untidy
 from tests.compare import assert_matches_sql, bag, fetch, plan_of
 
@@ -171,6 +174,46 @@ def test_a_lateness_limit_drops_only_what_is_later(spark, tmp_path, name, output
     assert job.result(spark).selectExpr(counted).first()[0] == 3
 
 
+def test_a_chained_job_sees_each_key_in_the_order_of_the_first_log(spark, tmp_path):
+    rows = untidy.tables()["text_messages"]
+    untidy.write_tables(tmp_path, {"text_messages": rows[1::2][::-1]})
+    untidy.write_tables(tmp_path, {"text_messages": rows[::2]})
+    source, between = tables.path(tmp_path, "text_messages"), f"{tmp_path}/between"
+    build_job("suffix", {"source": source, "target": between, "checkpoint": f"{tmp_path}/first"}).drain(spark)
+    latest = build_job("latest", {"source": between, "table": f"{tmp_path}/table", "checkpoint": f"{tmp_path}/second"})
+    latest.drain(spark)
+    expected = """
+        SELECT rec_key, last(coalesce(rec_value, 'null') || ' TEST' ORDER BY rec_offset, rec_partition) AS rec_value
+        FROM text_messages WHERE rec_key IS NOT NULL GROUP BY rec_key
+    """
+    assert_matches_sql(latest.result(spark).select("rec_key", "rec_value"), tmp_path, expected)
+
+
+@pytest.mark.parametrize(
+    "name, table, outputs",
+    [("snapshot", "text_messages", ["state"]), ("minimum", "reading_messages", ["table", "rejects"])],
+)
+def test_a_batch_is_read_once_for_all_outputs(spark, untidy_dir, tmp_path, name, table, outputs):
+    places = {setting: str(tmp_path / setting) for setting in ("target", "checkpoint", *outputs)}
+    running = build_job(name, {"source": tables.path(untidy_dir, table), **places}).start(spark, drain=True)
+    running.wait()
+    n_read = sum(progress.numInputRows for query in running.queries for progress in query.recentProgress)
+    assert n_read == len(untidy.tables()[table])
+
+
+@pytest.mark.parametrize("kind, is_narrowed", [(AppendSuffix, False), (RunningWordCount, True)])
+def test_only_a_job_with_a_state_store_narrows_its_shuffles(spark, untidy_dir, tmp_path, monkeypatch, kind, is_narrowed):
+    def note_width(job, rows, batch):
+        rows.count()
+        widths.append(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    widths, source = [], tables.topic(untidy_dir, "text_messages")
+    monkeypatch.setattr(kind, "apply", note_width)
+    with overridden(spark, {"spark.sql.shuffle.partitions": 5000}):
+        kind(source=source, target=FileTopic(f"{tmp_path}/out"), checkpoint=f"{tmp_path}/checkpoint").drain(spark)
+    assert widths == [spark.sparkContext.defaultParallelism if is_narrowed else 5000]
+
+
 def test_valid_readings_are_passed_on(spark, untidy_dir, tmp_path):
     places = {name: str(tmp_path / name) for name in ("valid", "rejects", "checkpoint")}
     job = build_job("validate_readings", {"source": tables.path(untidy_dir, "reading_messages"), **places})

@@ -8,16 +8,17 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from rillworks.operators import messages, terms
-from rillworks.plans import scans, workspace
+from rillworks.plans import joins, scans, workspace
 from rillworks.plans.joins import splittable_join
-from rillworks.plans.lineage import materialize
-from rillworks.plans.pruning import TimeSpans
+from rillworks.plans.lineage import checkpoint, materialize, release
+from rillworks.plans.pruning import TimeSpans, unread_filter
 from rillworks.plans.ranking import top_per_group
-from rillworks.queries import tables
+from rillworks.queries import tables, text
 from rillworks.queries.forwarding import ROUTE_BY_TERMS_SQL
 from rillworks.session import overridden
+from rillworks.sources import filesystem
 from rillworks.sources.parquet import read_table
-from rillworks.sources.topics import RANGE_SCHEMA
+from rillworks.sources.topics import RANGE_SCHEMA, FileTopic
 from tests.compare import assert_matches_sql, bag, plan_of
 
 # Thresholds scaled down until the tests' tables count as large.
@@ -98,13 +99,42 @@ def test_terms_and_offset_ranges_reach_the_scan(spark, sample_dir):
     assert "GreaterThanOrEqual(rec_offset" in pushed
 
 
-@pytest.mark.parametrize(
-    "seconds, kept", [([5, 7, 90_000], [4, 5, 6, 7, 89_999, 90_000]), ([], []), (range(0, 10**6, 3600), range(100_000))]
-)
-def test_time_spans_keep_what_is_near_or_else_everything(spark, seconds, kept):
+def pushed_filters(rows) -> str:
+    with overridden(rows.sparkSession, {"spark.sql.maxMetadataStringLength": 1_000_000}):
+        return " ".join(re.findall("PartitionFilters: .*ReadSchema", plan_of(rows)))
+
+
+def test_the_offsets_of_many_partitions_reach_the_scan(spark, tmp_path):
+    partitions = spark.range(500).selectExpr("'t' AS topic", "int(id) AS rec_partition", "id + 100 AS next_offset")
+    partitions.selectExpr("*", "explode(sequence(0L, 999L)) AS rec_offset").write.parquet(f"{tmp_path}/log")
+    topic = FileTopic(f"{tmp_path}/log")
+    ranges = partitions.selectExpr("*", "next_offset AS from_offset", "next_offset + 10 AS until_offset")
+    selections = {
+        "BETWEEN 100 AND 109": topic.read_covering(spark, ranges),
+        ">= 100": topic.read(spark).where(unread_filter(partitions)),
+    }
+    for wanted, read in selections.items():
+        n_wanted = topic.read(spark).where(f"rec_offset - rec_partition {wanted}").count()
+        assert read.where(f"rec_offset - rec_partition {wanted}").count() == n_wanted
+        assert read.count() <= n_wanted + 5 * 500
+        assert "GreaterThanOrEqual(rec_offset" in pushed_filters(read)
+
+
+def seconds_near(spark, seconds) -> set[int]:
     rows = spark.createDataFrame([(second,) for second in seconds], "id bigint")
     near = TimeSpans.of(rows.withColumn("t", F.timestamp_seconds("id")), "t").widened(1, 0)
-    assert list(spark.range(100_000).withColumn("t", F.timestamp_seconds("id")).where(near).toPandas().id) == list(kept)
+    return set(spark.range(100_000).withColumn("t", F.timestamp_seconds("id")).where(near).toPandas().id)
+
+
+def test_time_spans_keep_what_is_near_and_get_coarser_when_many(spark):
+    assert seconds_near(spark, [5, 7, 90_000]) == {4, 5, 6, 7, 89_999, 90_000}
+    assert seconds_near(spark, []) == set()
+    hourly = seconds_near(spark, range(0, 10**6, 3600))
+    assert hourly >= {*range(0, 100_000, 3600), *range(3599, 100_000, 3600)} and len(hourly) < 70_000
+
+
+def test_a_word_search_names_its_buckets_and_words_to_the_scan(spark, untidy_dir):
+    assert re.search(r"PartitionFilters: \[bucket#\d+ IN.*In\(word", pushed_filters(text.indexed_word_search(spark, untidy_dir)))
 
 
 def test_several_terms_are_counted_in_one_scan(spark, sample_dir):
@@ -112,14 +142,39 @@ def test_several_terms_are_counted_in_one_scan(spark, sample_dir):
     assert plan_of(counts).count("FileScan") == 1
 
 
-def test_a_term_list_too_long_for_the_tasks_is_joined_instead(spark, untidy_dir):
+def test_a_term_list_is_matched_in_shards(spark, untidy_dir):
     records = tables.records(spark, untidy_dir, "text_messages")
-    routed = terms.match_terms(records, "rec_value", tables.search_terms(spark, untidy_dir), automaton_limit=3)
-    assert not re.search("Python|Cartesian|NestedLoop", plan_of(routed))
+    routed = terms.match_terms(records, "rec_value", tables.search_terms(spark, untidy_dir), bytes_per_shard=40)
+    assert plan_of(routed).count("ArrowEvalPython") > 1
     columns = ["term", "rec_partition", "rec_offset", "rec_key", "rec_value"]
     assert_matches_sql(routed.select(columns), untidy_dir, ROUTE_BY_TERMS_SQL)
 
 
+def test_a_very_long_term_is_found_in_the_same_single_pass(spark):
+    long = "ab" * 2500
+    lines = spark.createDataFrame([(1, f"dog {long}"), (2, long[:-1])], "line_no int, line_text string")
+    found = terms.match_terms(lines, "line_text", spark.createDataFrame([("dog",), (long,)], "term string"))
+    assert plan_of(found).count("ArrowEvalPython") == 1 and "Exchange" not in plan_of(found)
+    assert bag(found.drop("line_text")) == bag([(1, "dog"), (1, long)])
+
+
+def test_a_join_that_multiplies_rows_is_spread_by_its_output(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_CELL_SIDE", 20)
+    left, right = (spark.range(300).selectExpr("IF(id < 250, 0, id) AS key", f"id AS {name}") for name in "ab")
+    with overridden(spark, AS_IF_LARGE):
+        assert largest_task_share(joins.fan_out_join(left, right, ["key"])) < 0.1
+    assert bag(joins.fan_out_join(left, right, ["key"])) == bag(left.join(right, "key"))
+
+
+def test_only_saved_results_are_released(spark, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/given")
+    before = set(filesystem.child_names(spark, workspace.shared_folder(spark)))
+    given = spark.read.parquet(f"{tmp_path}/given")
+    release(given, materialize(given), checkpoint(given))
+    assert set(filesystem.child_names(spark, workspace.shared_folder(spark))) <= before
+    assert given.count() == 3
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     (file,) = materialize(spark.range(1).coalesce(1)).inputFiles()
     assert spark.conf.get(workspace.SHARED_FOLDER_SETTING) in file

@@ -2,10 +2,12 @@
 
 import pytest
 
-from rillworks.operators import keyed, logs, readings
+from rillworks.operators import keyed, readings
+from rillworks.plans import scans
 from rillworks.queries import forwarding, people, tables
 from rillworks.queries.catalog import all_queries, equivalent_sql
 from rillworks.sources.graph_files import read_people_graph
+from tests import untidy
 from tests.compare import assert_matches_sql, bag, fetch
 
 STATED = {name: query for name, query in all_queries().items() if equivalent_sql(query)}
@@ -24,10 +26,15 @@ def test_query_matches_its_sql(request, side_by_side, sample_dir, untidy_dir, na
 @pytest.mark.parametrize(
     "name", ["word_count_changelog", "running_min_changelog", "key_value_history", "late_records", "periodic_snapshot"]
 )
-def test_a_scan_matches_its_sql_when_copies_flood_the_log(spark, untidy_dir, monkeypatch, name):
-    monkeypatch.setattr(logs, "FLOODED_CHUNK_ROWS", 20)
-    assert all(logs.is_flooded(tables.records(spark, untidy_dir, table)) for table in tables.MESSAGE_TABLES)
-    assert_matches_sql(STATED[name](spark, untidy_dir), untidy_dir, equivalent_sql(STATED[name]))
+def test_a_scan_matches_its_sql_when_copies_flood_the_log(request, side_by_side, tmp_path, monkeypatch, name):
+    def check(spark, name):
+        rows = untidy.tables()
+        flooded = {table: rows[table] + rows[table][20:26] * 100 for table in tables.MESSAGE_TABLES}
+        untidy.write_tables(tmp_path / name, flooded)
+        assert_matches_sql(STATED[name](spark, str(tmp_path / name)), tmp_path / name, equivalent_sql(STATED[name]))
+
+    monkeypatch.setattr(scans, "COPIES_PER_BLOCK", 30)
+    side_by_side(request, check)
 
 
 @pytest.mark.parametrize(

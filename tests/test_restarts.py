@@ -6,6 +6,7 @@ from dataclasses import replace
 from itertools import count
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from rillworks.queries import forwarding as forwarding_queries
@@ -16,6 +17,8 @@ from rillworks.sources.topics import FileTopic
 from rillworks.streaming.counting import BackfilledWordCount
 from rillworks.streaming.forwarding import ResumePrefix, Subscribe
 from rillworks.streaming.keyed_state import PeriodicSnapshot
+from rillworks.streaming.log_order import LostRecordsError
+from rillworks.streaming.minimum import MinimumAlerts
 from tests import untidy
 from tests.compare import assert_matches_sql, bag, fetch
 
@@ -32,6 +35,8 @@ INDIFFERENT_TO_ORDER = [
     "rewrite_then_count",
     "word_count_backfill_merge",
     "running_min",
+    "new_minimum_alerts",
+    "periodic_snapshot",
     "invalid_readings",
     "latest_per_key",
     "launch_topic_jobs",
@@ -97,9 +102,52 @@ def test_result_survives_batches_and_crashes(request, side_by_side, resumed, tmp
     side_by_side(request, check)
 
 
-def test_alerts_survive_batches_and_crashes(spark, resumed, tmp_path):
-    alerts = resumed(spark, tmp_path, state.new_minimum_alerts, in_log_order=True)
-    assert_matches_sql(alerts, tmp_path, state.NEW_MINIMUM_ALERTS_SQL)
+@pytest.mark.parametrize("query", [state.new_minimum_alerts, state.periodic_snapshot])
+def test_batches_in_log_order_revise_nothing(request, side_by_side, resumed, tmp_path, query):
+    def check(spark, query):
+        folder = tmp_path / query.__name__
+        assert_matches_sql(resumed(spark, folder, query, in_log_order=True), folder, equivalent_sql(query))
+        published = FileTopic(f"{folder}/job-0/{{alerts,snapshots}}").read(spark, revision="int")
+        assert bag(published.select("revision").distinct()) == bag([(0,)])
+
+    side_by_side(request, check)
+
+
+@pytest.mark.parametrize(
+    "kind, table, statement",
+    [
+        pytest.param(PeriodicSnapshot, "text_messages", state.PERIODIC_SNAPSHOT_SQL, id="snapshots"),
+        pytest.param(MinimumAlerts, "reading_messages", state.NEW_MINIMUM_ALERTS_SQL, id="alerts"),
+    ],
+)
+def test_a_shuffled_backlog_taken_file_by_file(request, side_by_side, sample_dir, tmp_path, kind, table, statement):
+    def check(spark, kind, table, statement):
+        rows = [tuple(row.values()) for row in pq.read_table(tables.path(sample_dir, table)).to_pylist()]
+        random.Random(1).shuffle(rows)
+        for half in (rows[::2], rows[1::2]):
+            untidy.write_tables(tmp_path, {table: half})
+        job = kind(
+            source=FileTopic(tables.path(tmp_path, table), files_per_batch=1),
+            target=FileTopic(f"{tmp_path}/{table}/out"),
+            state=f"{tmp_path}/{table}/state",
+            checkpoint=f"{tmp_path}/{table}/checkpoint",
+            **({"publish_open_periods": True} if kind is PeriodicSnapshot else {}),
+        )
+        job.drain(spark)
+        assert_matches_sql(job.result(spark), sample_dir, statement)
+
+    side_by_side(request, check)
+
+
+def test_an_overdue_record_fails_the_job_if_the_later_ones_are_gone(spark, tmp_path):
+    places = {name: f"{tmp_path}/{name}" for name in ("state", "checkpoint")}
+    job = MinimumAlerts(source=tables.topic(tmp_path, "reading_messages"), target=FileTopic(f"{tmp_path}/out"), **places)
+    untidy.write_tables(tmp_path, {"reading_messages": [("k", "1_a", "gauges", 0, 9, None)]})
+    job.drain(spark)
+    untidy.write_tables(tmp_path, {"reading_messages": [("k", "5_a", "gauges", 0, 3, None)]})
+    (tmp_path / "reading_messages.parquet/part-1.parquet").unlink()
+    with pytest.raises(Exception, match=LostRecordsError.__name__):
+        job.drain(spark)
 
 
 def test_duplicates_are_dropped_across_restarts(spark, resumed, tmp_path):
@@ -110,6 +158,9 @@ def test_duplicates_are_dropped_across_restarts(spark, resumed, tmp_path):
     """
     assert_matches_sql(clean.select("rec_key", "rec_value", "rec_time"), tmp_path, messages)
     assert bag(clean) <= bag(fetch(tmp_path, f"SELECT DISTINCT {', '.join(clean.columns)} FROM job_messages"))
+    remembered = spark.read.parquet(f"{tmp_path}/job-0/checkpoint/digests")
+    assert "rec_value" not in remembered.columns
+    assert bag(remembered.selectExpr("length(digest)")) == {(32,): clean.count()}
 
 
 def test_a_run_keeps_its_partition_across_restarts(spark, resumed, tmp_path):
@@ -136,7 +187,7 @@ def test_snapshots_are_published_once_across_restarts(spark, tmp_path):
     )
     deliver_in_pieces(tmp_path, lambda: job.drain(spark), in_log_order=True, pieces=3)
     for _ in range(2):
-        replace(job, topic_is_complete=True).drain(spark)
+        replace(job, publish_open_periods=True).drain(spark)
     assert_matches_sql(job.result(spark), tmp_path, state.PERIODIC_SNAPSHOT_SQL)
 
 

@@ -42,17 +42,43 @@ def test_a_failed_write_leaves_no_output_and_can_be_repeated(spark, tmp_path):
     assert write_table(spark.range(9), path).count() == 9
 
 
-def test_a_file_topic_takes_each_batch_once_at_rising_offsets(spark, tmp_path):
+def test_a_file_topic_takes_each_batch_once_at_offsets_without_gaps(spark, tmp_path):
     topic = FileTopic(str(tmp_path / "events"))
     for writer, number, size in [("a", 0, 50), ("a", 0, 50), ("a", 1, 0), ("a", 2, 50), ("b", 0, 50)]:
         rows = spark.range(size).selectExpr("string(id % 7) AS rec_key", f"'{writer}{number}' AS rec_value")
         topic.publish(rows, Batch(writer, number))
     records = topic.read(spark).orderBy("rec_offset").toPandas()
-    assert list(records.rec_value) == ["a0"] * 50 + ["a2"] * 50 + ["b0"] * 50
-    assert records.rec_offset.is_unique and set(records.topic) == {"events"}
+    assert sorted(records.rec_value) == ["a0"] * 50 + ["a2"] * 50 + ["b0"] * 50
+    for _, partition in records.groupby("rec_partition"):
+        assert list(partition.rec_offset) == list(range(len(partition)))
+        assert partition.rec_value.is_monotonic_increasing
+    assert set(records.topic) == {"events"}
     assert records.groupby("rec_key").rec_partition.nunique().max() == 1
 
 
+def test_a_single_key_is_numbered_in_source_order_by_many_tasks(spark, tmp_path):
+    origin = ["int(id % 2) AS source_partition", "id div 2 * 100 AS source_offset"]
+    messages = spark.range(20_000).selectExpr("'my_key' AS rec_key", "string(id) AS rec_value", *origin)
+    topic = FileTopic(str(tmp_path))
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        topic.publish(messages.repartition(3, "rec_value"), Batch("job", 0))
+    records = topic.read(spark).withColumn("file", F.input_file_name()).toPandas()
+    assert len(records) == 20_000 and (records.rec_offset == records.rec_value.astype(int)).all()
+    assert records.file.value_counts(normalize=True).max() < 0.4
+
+
+def test_a_keyed_table_keeps_few_folders_and_reads_only_the_buckets_asked_for(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "FOLD_EVERY", 2)
+    table = KeyedTable(str(tmp_path), "id bigint, amount bigint", ["id"], keyed_table.add_up, lookup_by="id")
+    for number in range(20):
+        table.upsert(spark.range(0, 50, numPartitions=1).selectExpr("id", "1L AS amount"), Batch("job", number))
+        assert len(list(tmp_path.iterdir())) <= 6
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": 100_000}):
+        found = table.lookup(spark.range(48, 52))
+        assert "In(bucket" in plan_of(found).split("PushedFilters")[1]
+    assert bag(found) == bag([(48, 20), (49, 20)])
+
+
 @pytest.mark.parametrize(
     "merge, combine",
     [
@@ -75,14 +101,19 @@ def test_a_keyed_table_merges_and_folds_its_commits(spark, tmp_path, monkeypatch
         assert bag(table.upsert(spark.createDataFrame(rows, table.schema), Batch("job", number))) == bag(rows)
     assert bag(table.read(spark)) == expected(batches)
     assert bag(table.read(spark, before=Batch("job", 4))) == expected(batches[:4])
-    assert len(keyed_table.superseded_folders(spark, table.path)) == 3
+    assert len(list(tmp_path.iterdir())) == 3
 
 
 def test_kafka_options_name_every_partition(spark):
     topic = kafka.KafkaTopic("broker.invalid:9092", "notes", partitions=3)
     positions = spark.createDataFrame([("notes", 1, 40), ("other", 2, 7), ("notes", 9, 1)], POSITION_SCHEMA)
     assert topic.subscription() == {"subscribe": "notes", "startingOffsets": "earliest"}
-    assert json.loads(topic.subscription(positions)["startingOffsets"]) == {"notes": {"0": -2, "1": 40, "2": -2}}
+    starts = json.loads(topic.subscription(positions.where("rec_partition < 9"))["startingOffsets"])
+    assert starts == {"notes": {"0": -2, "1": 40, "2": -2}}
+    with pytest.raises(ValueError, match="partition 9 is not among the 3"):
+        topic.subscription(positions)
+    with pytest.raises(ValueError, match="partition count"):
+        kafka.KafkaTopic("broker.invalid:9092", "notes").subscription(positions)
 
 
 def test_the_brokers_find_the_end_of_a_kafka_topic():
@@ -94,10 +125,12 @@ def test_the_brokers_find_the_end_of_a_kafka_topic():
 def test_kafka_reads_the_span_of_each_partition_s_ranges(spark):
     topic = kafka.KafkaTopic("broker.invalid:9092", "notes")
     rows = [(1, "notes", 0, 10, 20), (2, "notes", 0, 15, 40), (3, "notes", 1, 9, 3), (4, "other", 2, 0, 5)]
+    rows.append((0, "notes", 20, 1, 2))
     ranges = spark.createDataFrame(rows, RANGE_SCHEMA)
     options = {name: json.loads(value) for name, value in topic.assignment(ranges).items()}
-    assert options["assign"] == {"notes": [0]}
-    assert (options["startingOffsets"], options["endingOffsets"]) == ({"notes": {"0": 10}}, {"notes": {"0": 40}})
+    assert options["assign"] == {"notes": [0, 20]}
+    assert options["startingOffsets"] == {"notes": {"0": 10, "20": 1}}
+    assert options["endingOffsets"] == {"notes": {"0": 40, "20": 2}}
     assert topic.assignment(ranges.where("range_id > 2")) == {}
 
 
@@ -110,3 +143,10 @@ def test_messages_survive_kafka_s_columns(spark):
     )
     as_fetched = as_fetched.selectExpr("*", "'notes' AS topic", "0L AS offset", "current_timestamp() AS timestamp")
     assert bag(kafka.decode_records(as_fetched, source_offset="bigint").select(messages.columns)) == bag(rows)
+
+
+def test_one_producer_sends_each_key_in_source_order(spark):
+    columns = ["string(id % 5) AS rec_key", "'' AS rec_value", "0 AS source_partition", "xxhash64(id) AS source_offset"]
+    ordered = kafka.in_sending_order(spark.range(200).selectExpr(*columns))
+    for _, own in ordered.withColumn("task", F.spark_partition_id()).toPandas().groupby("rec_key"):
+        assert own.task.nunique() == 1 and own.source_offset.is_monotonic_increasing
