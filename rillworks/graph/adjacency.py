@@ -2,20 +2,20 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from rillworks.graph.edges import end_ids
-from rillworks.plans.lineage import checkpoint_counted, checkpoint_measured
+from rillworks.plans.lineage import checkpoint_counted, checkpoint_measured, release
 from rillworks.plans.sizing import task_count
 from rillworks.session import overridden
 
 HUB_DEGREE_SETTING = "spark.rillworks.hubDegree"
 DEFAULT_HUB_DEGREE = 200_000
-# The list of hubs is broadcast: two numbers per hub, so at most 4 MB.
+# The list of hubs is broadcast: two numbers per hub, so at most 4 MB. Smaller hubs than these stay unsalted.
 MOST_HUBS = 250_000
 
 
@@ -30,6 +30,7 @@ class Adjacency:
     edges: DataFrame
     hubs: DataFrame | None
     tasks: int
+    _settled: list[DataFrame] = field(default_factory=list)
 
     def ids(self) -> DataFrame:
         return self.edges.where("own").select(F.col("src").alias("id"))
@@ -50,9 +51,15 @@ class Adjacency:
         return (messages.repartition(self.tasks, "id") if self.hubs is None else messages).groupBy("id", value)
 
     def settle(self, state: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-        """Run the chained steps as one job; return their checkpointed result and the measures."""
+        """Run the chained steps as one job; return their checkpointed result and the measures.
+
+        The result of the call before is released, so a loop never holds more than two.
+        """
         with overridden(state.sparkSession, _loop_settings(self.tasks)):
-            return checkpoint_measured(state, n_vertices=F.count("*"), **measures)
+            state, measured = checkpoint_measured(state, n_vertices=F.count("*"), **measures)
+        release(*self._settled)
+        self._settled[:] = [state]
+        return state, measured
 
 
 def _loop_settings(tasks: int) -> Mapping[str, str | int]:
@@ -70,7 +77,8 @@ def _loop_settings(tasks: int) -> Mapping[str, str | int]:
 def laid_out(edges: DataFrame, ids: DataFrame | None = None) -> Iterator[Adjacency]:
     """Lay out edges without self-loops for the length of the block. `ids` defaults to their ends.
 
-    The cache rests on a checkpoint, from which a lost executor's share is rebuilt.
+    The cache rests on a checkpoint, from which a lost executor's share is rebuilt. Only what has
+    been settled can be read after the block.
     """
     spark = edges.sparkSession
     loops = (end_ids(edges) if ids is None else ids).selectExpr("id AS src", "id AS dst")
@@ -89,6 +97,7 @@ def laid_out(edges: DataFrame, ids: DataFrame | None = None) -> Iterator[Adjacen
         yield Adjacency(routes, hubs, tasks)
     finally:
         routes.unpersist()
+        release(saved)
 
 
 def _hubs(edges: DataFrame, n_edges: int) -> DataFrame | None:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from rillworks.graph.adjacency import laid_out, spread_minimum
 from rillworks.graph.edges import both_ways, directed_degrees, end_ids, simple_edges, to_links
 from rillworks.plans.joins import splittable_join
-from rillworks.plans.lineage import materialize, materialize_counted
+from rillworks.plans.lineage import materialize, materialize_counted, release
 
 STEPS_PER_BLOCK = 4
 PLAIN_BLOCKS = 3
@@ -40,12 +40,16 @@ def strong_components(ids: DataFrame, edges: DataFrame) -> DataFrame:
 def _components(ids: DataFrame, edges: DataFrame | None, merge: Callable[[DataFrame, int], _Level]) -> DataFrame:
     """Merge vertices until no edge is left, then trace each vertex to the node it ended in."""
     levels = [ids.selectExpr("id", "id AS node")]
+    examined = []
     while edges is not None:
         edges, n_edges = materialize_counted(edges)
+        release(*examined)
+        examined = [edges]
         if not n_edges:
             break
         nodes, edges = merge(edges, len(levels))
         levels.append(nodes)
+    release(*examined)
 
     homes = levels[-1].selectExpr("id", f"({len(levels) - 1} AS level, node AS node) AS home")
     for level in reversed(range(len(levels) - 1)):
@@ -93,7 +97,9 @@ def _merge_cycles(edges: DataFrame, level: int) -> _Level:
     with laid_out(two_way, end_ids(edges)) as adjacency:
         state = adjacency.ids().selectExpr("id", *[f"xxhash64(id) AS {side}" for side in offers], "true AS fresh")
         for block in itertools.count(1):
-            state, settled = spread_minimum(adjacency, state, offers, STEPS_PER_BLOCK)
+            before = state
+            state, settled = spread_minimum(adjacency, before, offers, STEPS_PER_BLOCK)
+            release(before)
             if settled or block == PLAIN_BLOCKS * (level + 2):
                 break
             if block >= PLAIN_BLOCKS:

@@ -9,6 +9,11 @@ def link_ends(one: str | Column = "src", other: str | Column = "dst") -> list[Co
     return [F.least(one, other).alias("low"), F.greatest(one, other).alias("high")]
 
 
+def set_fingerprint(member: str) -> Column:
+    """An aggregate that identifies a set of distinct ids by 128 bits, in whatever order they come."""
+    return F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), member)) for seed in (1, 2)])
+
+
 def end_ids(edges: DataFrame) -> DataFrame:
     """Every id at either end of an edge, once."""
     return edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()

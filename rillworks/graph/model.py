@@ -1,7 +1,7 @@
 """A directed multigraph whose vertices and edges carry attributes."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rillworks.graph.edges import for_every_vertex
 from rillworks.plans.joins import splittable_join
-from rillworks.plans.lineage import materialize_counted
+from rillworks.plans.lineage import materialize, materialize_counted
 
 # For each direction, the edge ends at which a vertex stands and at which it finds its neighbour.
 DIRECTIONS = {
@@ -26,16 +26,22 @@ class PropertyGraph:
 
     The listing may be untidy. An id listed twice keeps its smallest row of attributes (nulls
     first), and an id that only the edges name gets `defaults`. A listed null stays null.
+    `is_tidy` promises that no id is listed twice.
     """
 
     listed: DataFrame
     edges: DataFrame
     defaults: Mapping[str, Any]
+    is_tidy: bool = False
 
     @property
     def attributes(self) -> list[str]:
         return [name for name in self.listed.columns if name != "id"]
 
+    def tidied(self) -> "PropertyGraph":
+        """The same graph with its listing de-duplicated and stored, for jobs that take several views of it."""
+        return replace(self, listed=materialize(self._listed_once().select("id", "_listed.*")), is_tidy=True)
+
     def ids(self) -> DataFrame:
         """Every vertex id once."""
         return self.listed.select("id").union(self._ends()).distinct()
@@ -73,7 +79,7 @@ class PropertyGraph:
         edges = self.edges
         for end in ("src", "dst"):
             edges = splittable_join(edges, kept.select(F.col("id").alias(end)), end)
-        return PropertyGraph(kept, edges, self.defaults)
+        return PropertyGraph(kept, edges, self.defaults, is_tidy=True)
 
     def neighbor_ids(self, direction: str = "in") -> DataFrame:
         """`id, neighbors`: the sorted ids across the vertex's edges, one entry per edge.
@@ -115,6 +121,8 @@ class PropertyGraph:
         return self.edges.select(F.explode(F.array("src", "dst")).alias("id"))
 
     def _listed_once(self) -> DataFrame:
+        if self.is_tidy:
+            return self.listed.select("id", F.struct(*self.attributes).alias("_listed"))
         return self.listed.groupBy("id").agg(F.min(F.struct(*self.attributes)).alias("_listed"))
 
     def _attribute_columns(self, prefix: str = "") -> list[Column]:

@@ -1,14 +1,15 @@
 """Distances and reachability."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillworks.graph.adjacency import laid_out, spread_minimum
-from rillworks.graph.edges import both_ways, for_every_vertex, link_degrees
+from rillworks.graph.edges import both_ways, for_every_vertex, link_degrees, set_fingerprint
 from rillworks.plans.joins import splittable_join
-from rillworks.plans.lineage import materialize, materialize_measured
+from rillworks.plans.lineage import materialize, materialize_measured, release
 from rillworks.plans.sizing import empty
 
 STEPS_PER_BLOCK = 6
@@ -43,48 +44,76 @@ def hop_distances(ids: DataFrame, links: DataFrame, landmarks: Sequence[int]) ->
 def descendant_counts(edges: DataFrame) -> DataFrame:
     """For each source of the simple `edges`: `id, n_children, n_descendants, generations`.
 
-    The work follows the number of (ancestor, descendant) pairs, as any exact count must. Paths grow
-    a few hops per pass. Only chain-like graphs get deeper than `DOUBLING_DEPTH`, and from there each
-    pass doubles the length of the paths.
+    Vertices with the same children reach the same vertices, so they form a *team* that is searched
+    from once. A member who is among the team's descendants then takes only itself off the counts.
     """
     steps = materialize(_fold_leaves(edges).withColumn("hops", F.lit(1)))
-    paths, depth, deepest = steps, 1, 1
+    parents = steps.groupBy(F.col("src").alias("id")).agg(set_fingerprint("dst").alias("children"))
+    leaders = parents.groupBy("children").agg(F.min("id").alias("team"))
+    teams = materialize(splittable_join(parents, leaders, "children").select("id", "team"))
+
+    layers = _search(steps, teams)
+    paths = reduce(DataFrame.union, layers).withColumnRenamed("src", "team")
+    totals = (
+        paths.groupBy("team", "hops")
+        .agg(F.sum("weight").alias("size"))
+        .groupBy("team")
+        .agg(F.min_by("size", "hops"), F.sum("size"), F.max("hops"), F.max_by("size", "hops"))
+        .toDF("team", "n_children", "n_reached", "deepest", "n_deepest")
+    )
+    members = teams.join(paths.selectExpr("team", "dst AS id", "hops"), ["team", "id"], "left")
+    counts = materialize(
+        splittable_join(members, totals, "team").selectExpr(
+            "id",
+            "n_children",
+            "n_reached - int(hops IS NOT NULL) AS n_descendants",
+            "deepest - int(hops <=> deepest AND n_deepest = 1) AS generations",
+        )
+    )
+    release(steps, teams, *layers)
+    return counts
+
+
+def _search(steps: DataFrame, teams: DataFrame) -> list[DataFrame]:
+    """The shortest paths `src, dst, weight, hops` from every team, as tables that are each written once.
+
+    Paths grow a few hops per pass, and a pass involves only the teams that still find new ones. Only
+    chain-like graphs get deeper than `DOUBLING_DEPTH`, and from there each pass doubles the length.
+    """
+    first = splittable_join(steps, teams.where("id = team").selectExpr("id AS src"), "src")
+    layers, depth, deepest = [materialize(first.select("src", "dst", "weight", "hops"))], 1, 1
     while deepest == depth:
-        frontier = paths.where(F.col("hops") == depth)
+        known, frontier = reduce(DataFrame.union, layers), layers[-1].where(F.col("hops") == depth)
+        visited = splittable_join(known, frontier.select("src").distinct(), "src")
         if depth < DOUBLING_DEPTH:
-            for _ in range(HOPS_PER_PASS):
-                frontier = _extend(frontier, steps).distinct()
-                paths = paths.unionByName(frontier)
+            reached = [frontier := _extend(frontier, steps).distinct() for _ in range(HOPS_PER_PASS)]
             depth += HOPS_PER_PASS
         else:
-            paths = paths.unionByName(_extend(frontier, paths))
+            at_teams = splittable_join(frontier, teams.toDF("dst", "team"), "dst")
+            reached = [_extend(at_teams.selectExpr("src", "team AS dst", "hops").distinct(), known)]
             depth *= 2
-        shortest = paths.groupBy("src", "dst", "weight").agg(F.min("hops").alias("hops"))
-        paths, measured = materialize_measured(shortest, deepest=F.max("hops"))
+        shortest = reduce(DataFrame.union, reached).groupBy("src", "dst", "weight").agg(F.min("hops").alias("hops"))
+        layer, measured = materialize_measured(shortest.join(visited, ["src", "dst"], "left_anti"), deepest=F.max("hops"))
+        layers.append(layer)
         deepest = measured["deepest"]
-    return paths.groupBy(F.col("src").alias("id")).agg(
-        F.sum(F.when(F.col("hops") == 1, F.col("weight"))).alias("n_children"),
-        F.sum("weight").alias("n_descendants"),
-        F.max("hops").alias("generations"),
-    )
+    return layers
 
 
 def _extend(paths: DataFrame, onward: DataFrame) -> DataFrame:
     tails = onward.selectExpr("src AS via", "dst", "weight", "hops AS further")
     joined = splittable_join(paths.selectExpr("src", "dst AS via", "hops"), tails, "via")
-    return joined.where("src <> dst").selectExpr("src", "dst", "weight", "hops + further AS hops")
+    return joined.selectExpr("src", "dst", "weight", "hops + further AS hops")
 
 
 def _fold_leaves(edges: DataFrame) -> DataFrame:
     """Let one vertex with a `weight` stand for all childless vertices that have the same parents.
 
-    So a hub's many children add few paths. A set of parents is identified by a 128-bit fingerprint.
+    So a hub's many children add few paths.
     """
-    fingerprint = F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), "parent")) for seed in (1, 2)])
     vertices = (
         edges.selectExpr("stack(2, dst, src, src, NULL) AS (id, parent)")
         .groupBy("id")
-        .agg(fingerprint.alias("parents"), F.bool_or(F.col("parent").isNull()).alias("has_children"))
+        .agg(set_fingerprint("parent").alias("parents"), F.bool_or(F.col("parent").isNull()).alias("has_children"))
     )
     stand_ins = vertices.groupBy("parents", F.when(F.col("has_children"), F.col("id"))).agg(
         F.min("id").alias("dst"), F.count("*").alias("weight")

@@ -1,18 +1,22 @@
 """The best new accounts to follow, among those two hops away."""
 
-from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillworks.graph.edges import directed_degrees
-from rillworks.plans.joins import splittable_join
-from rillworks.plans.lineage import materialize
+from rillworks.graph.edges import directed_degrees, set_fingerprint
+from rillworks.plans.joins import fan_out_join, splittable_join
+from rillworks.plans.lineage import materialize, materialize_counted
 from rillworks.plans.ranking import top_per_group
 
-HUB_PATHS = 1_000_000
-MOST_HUBS = 1_000
+HUB_PATHS = 250_000
 SPARE_OFFERS = 25
+# How far down the hubs' lists the rounds of a search read before it settles for reading them whole.
+SEARCH_DEPTHS = (64, 1000)
+# With more hubs than this, bounds are too loose to prune by, and a user's paths are listed in full.
+MOST_POOLED_HUBS = 32
 
 
 def follow_suggestions(follows: DataFrame, k: int = 5, hub_paths: int = HUB_PATHS) -> DataFrame:
@@ -27,71 +31,126 @@ def best_two_hop(
     """`src, place, dst, score`: exactly the `k` best accounts that `src` reaches in two hops but not in one.
 
     `follows` are simple edges with an integer `weight`, earned by every path that ends with the edge,
-    and an integer `bonus` that depends on `dst` alone and is earned once. `extra_paths` has the same
-    columns and counts as further paths. Ties go to the smaller id.
+    and an integer `bonus` that depends on `dst` alone and is earned once. Either may be negative.
+    `extra_paths` has the same columns and counts as further paths. Ties go to the smaller id.
 
     Paths through ordinary accounts are listed. Those through a hub, whose followers times followed
-    exceed `hub_paths`, are not: see `_with_hub_paths`.
+    exceed `hub_paths`, are searched instead. The result is the same.
     """
     follows = materialize(follows)
-    hubs = _hubs(follows, hub_paths, k + SPARE_OFFERS)
-    onward = follows.withColumnRenamed("src", "via")
-    through_hub = F.col("via").isin(hubs)
-    paths = splittable_join(follows.selectExpr("src", "dst AS via"), onward.where(~through_hub), "via").drop("via")
-    if extra_paths is not None:
-        paths = paths.unionByName(extra_paths)
-    # A followed account enters as a path without weight, so one grouping both scores and excludes.
+    first_hops, onward = follows.selectExpr("src", "dst AS via"), follows.withColumnRenamed("src", "via")
+    is_hub = (F.expr("double(in_degree) * out_degree") > hub_paths) & (F.col("out_degree") > k + SPARE_OFFERS)
+    hub_ids, n_hubs = materialize_counted(directed_degrees(follows).where(is_hub).selectExpr("id AS via"))
+    hubs = _Hubs.of(hub_ids, first_hops, onward) if n_hubs else None
+
+    paths = splittable_join(first_hops, onward.join(hub_ids, "via", "left_anti"), "via").drop("via")
+    for more in (extra_paths, hubs and hubs.unpooled_paths):
+        paths = paths if more is None else paths.unionByName(more)
+    # A followed account enters as a path without weight, so one grouping both adds up and excludes.
     paths = paths.where("src <> dst").unionByName(follows.select("src", "dst"), allowMissingColumns=True)
-    scores = _scores(paths, "src")
-    if hubs:
-        scores = _with_hub_paths(scores, follows, hubs, k, k + SPARE_OFFERS)
-    return _best(scores, "src", k).select("src", "place", "dst", "score")
+    sums = _sums(paths)
+    return _best(hubs.completed(materialize(sums), follows, k) if hubs else sums, k).select("src", "place", "dst", "score")
 
 
-def _scores(paths: DataFrame, owner: str) -> DataFrame:
-    score = F.when(F.every(F.col("weight").isNotNull()), F.sum("weight") + F.max("bonus"))
-    return paths.groupBy(owner, "dst").agg(score.alias("score")).where("score IS NOT NULL")
+def _sums(paths: DataFrame) -> DataFrame:
+    weight = F.when(F.every(F.col("weight").isNotNull()), F.sum("weight")).alias("weight")
+    return paths.groupBy("src", "dst").agg(weight, F.max("bonus").alias("bonus")).where("weight IS NOT NULL")
 
 
-def _best(scores: DataFrame, owner: str, k: int) -> DataFrame:
-    return top_per_group(scores, [owner], [F.desc("score"), "dst"], k)
+def _best(sums: DataFrame, k: int) -> DataFrame:
+    return top_per_group(sums.withColumn("score", F.expr("weight + bonus")), ["src"], [F.desc("score"), "dst"], k)
 
 
-def _unfollowed(candidates: DataFrame, follows: DataFrame) -> DataFrame:
-    return candidates.where("src <> dst").join(follows, ["src", "dst"], "left_anti")
+def _rank(score: str) -> Column:
+    """Smaller for the better candidate."""
+    return F.struct((-F.col(score)).alias("negated"), "dst")
 
 
-def _hubs(follows: DataFrame, hub_paths: int, shortlist: int) -> list[int]:
-    degrees = directed_degrees(follows).withColumn("n_paths", F.expr("double(in_degree) * out_degree"))
-    heavy = degrees.where((F.col("n_paths") > hub_paths) & (F.col("out_degree") > shortlist))
-    return [row.id for row in heavy.orderBy(F.desc("n_paths"), "id").limit(MOST_HUBS).collect()]
+def _allowed(candidates: DataFrame, barred: DataFrame | None) -> DataFrame:
+    return candidates if barred is None else candidates.where("src <> dst").join(barred, ["src", "dst"], "left_anti")
 
 
-def _with_hub_paths(scores: DataFrame, follows: DataFrame, hubs: Sequence[int], k: int, shortlist: int) -> DataFrame:
-    """Complete `scores` with the paths through hubs, as far as they can affect anybody's top `k`.
+@dataclass(frozen=True)
+class _Hubs:
+    """`edges` lead from hubs (`via`) to accounts, and `subscriptions` from users (`src`) to their `n_hubs` hubs.
 
-    Users who follow the same hubs form an audience, and the hubs' accounts are scored once per
-    audience. A candidate that a user also reaches otherwise gets that score added. Of the rest only
-    the audience's best can win, so each user is offered a shortlist; the few who already follow
-    nearly all of it are offered everything.
+    Users with the same hubs form an audience, for which its first member stands as `leader`.
     """
-    audiences = materialize(
-        follows.where(F.col("dst").isin(hubs))
-        .groupBy("src")
-        .agg(F.sort_array(F.collect_list("dst")).alias("hubs"))
-        .withColumn("audience", F.unhex(F.sha2(F.col("hubs").cast("string"), 256)))
-    )
-    members = audiences.select("src", "audience")
-    sources = audiences.select("audience", F.explode("hubs").alias("src")).distinct()
-    pooled = materialize(_scores(splittable_join(follows.where(F.col("src").isin(hubs)), sources, "src"), "audience"))
-
-    placed = splittable_join(scores, members, "src", "left")
-    completed = splittable_join(placed, pooled.withColumnRenamed("score", "pooled"), ["audience", "dst"], "left")
-    completed = completed.selectExpr("src", "dst", "score + coalesce(pooled, 0) AS score")
-
-    offers = _unfollowed(splittable_join(members, _best(pooled, "audience", shortlist), "audience"), follows)
-    offers = materialize(offers.select("src", "dst", "score"))
-    served = offers.groupBy("src").count().where(F.col("count") >= k)
-    full_offers = _unfollowed(splittable_join(members.join(served, "src", "left_anti"), pooled, "audience"), follows)
-    candidates = completed.unionByName(offers).unionByName(full_offers.drop("audience"))
-    return candidates.groupBy("src", "dst").agg(F.max("score").alias("score"))
+
+    edges: DataFrame
+    subscriptions: DataFrame
+    audiences: DataFrame
+    unpooled_paths: DataFrame
+
+    @classmethod
+    def of(cls, ids: DataFrame, first_hops: DataFrame, onward: DataFrame) -> "_Hubs":
+        edges = splittable_join(onward, ids, "via")
+        limits = edges.groupBy("dst").agg(
+            F.max("weight").alias("heaviest"), F.sum(F.greatest("weight", F.lit(0))).alias("all_gains")
+        )
+        edges = materialize(splittable_join(edges, limits, "dst"))
+
+        subscribed = splittable_join(first_hops, ids, "via")
+        users = subscribed.groupBy("src").agg(F.count("*").alias("n_hubs"), set_fingerprint("via").alias("hubs"))
+        counted = materialize(splittable_join(subscribed, users.drop("hubs"), "src"))
+        is_pooled = F.col("n_hubs") <= MOST_POOLED_HUBS
+        leaders = users.where(is_pooled).groupBy("hubs").agg(F.min("src").alias("leader"))
+        return cls(
+            edges,
+            counted.where(is_pooled),
+            materialize(splittable_join(users, leaders, "hubs").select("src", "leader")),
+            fan_out_join(counted.where(~is_pooled), edges, ["via"]).select("src", "dst", "weight", "bonus"),
+        )
+
+    def completed(self, sums: DataFrame, follows: DataFrame, k: int) -> DataFrame:
+        """Add the paths through hubs to the `sums` of all others, as far as they can affect anybody's top `k`.
+
+        Of the candidates that a user reaches through hubs alone, only the audience's best can win, so
+        each user is offered a shortlist. The few who cannot use enough of it get a search of their own.
+        """
+        placed = splittable_join(sums, self.audiences, "src", "left")
+        asked = placed.selectExpr("leader AS src", "dst").dropna().join(self.edges, "dst", "left_semi").distinct()
+        pooled = self._sums_for(asked).selectExpr("src AS leader", "dst", "weight AS pooled")
+        known = splittable_join(placed, pooled, ["leader", "dst"], "left").selectExpr(
+            "src", "dst", "weight + coalesce(pooled, 0) AS weight", "bonus"
+        )
+
+        # An offer must not promise more than its candidate's true score, which other paths may have lowered.
+        barred = follows.select("src", "dst").union(sums.where("weight < 0").select("src", "dst"))
+        shortlists = self._search(self.audiences.where("src = leader"), k + SPARE_OFFERS).withColumnRenamed("src", "leader")
+        offers = materialize(_allowed(splittable_join(self.audiences, shortlists, "leader"), barred))
+        cut_short = shortlists.where(F.col("place") == k + SPARE_OFFERS).select("leader")
+        served = offers.groupBy("src").count().where(F.col("count") >= k)
+        unserved = splittable_join(self.audiences, cut_short, "leader").join(served, "src", "left_anti")
+
+        candidates = [rows.select(known.columns) for rows in (known, offers, self._search(unserved, k, barred))]
+        return reduce(DataFrame.union, candidates).groupBy("src", "dst", "bonus").agg(F.max("weight").alias("weight"))
+
+    def _sums_for(self, pairs: DataFrame) -> DataFrame:
+        return _sums(splittable_join(pairs, self.subscriptions, "src").join(self.edges, ["via", "dst"]))
+
+    def _search(self, users: DataFrame, n: int, barred: DataFrame | None = None) -> DataFrame:
+        """Each user's `n` best candidates by the paths through hubs, reading no more of their lists than it must.
+
+        A hub's accounts are ranked by the most that they can score with so many hubs. A user is done
+        when the `n`-th best true score beats the bound at which the reading of each list stopped.
+        """
+        gain = F.when(F.col("heaviest") > 0, F.least("all_gains", F.expr("n_hubs * heaviest"))).otherwise(F.col("heaviest"))
+        hub_list, found = ["via", "n_hubs"], []
+        waiting, n_waiting = materialize_counted(self.subscriptions.join(users, "src", "left_semi"))
+        for depth in SEARCH_DEPTHS:
+            if not n_waiting:
+                break
+            lists = splittable_join(waiting.select(hub_list).distinct(), self.edges, "via")
+            bounded = lists.select(*hub_list, "dst", (gain + F.col("bonus")).alias("bound"))
+            heads = materialize(top_per_group(bounded, hub_list, [F.desc("bound"), "dst"], depth))
+            seen = fan_out_join(waiting, heads, hub_list).select("src", "dst").distinct()
+            best = materialize(_best(self._sums_for(_allowed(seen, barred)), n))
+
+            stops = splittable_join(waiting, heads.where(F.col("place") == depth), hub_list)
+            last = best.where(F.col("place") == n).select("src", _rank("score").alias("last"))
+            unsure = stops.join(last, "src", "left").where(F.col("last").isNull() | (_rank("bound") < F.col("last")))
+            waiting, n_waiting = materialize_counted(waiting.join(unsure.select("src"), "src", "left_semi"))
+            found.append(best.join(waiting, "src", "left_anti"))
+        found.append(_best(_allowed(_sums(fan_out_join(waiting, self.edges, ["via"])), barred), n))
+        return materialize(reduce(DataFrame.unionByName, found))

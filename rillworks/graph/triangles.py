@@ -12,31 +12,37 @@ from pyspark.sql import functions as F
 from rillworks.functions.sampling import uniform_draw
 from rillworks.graph.edges import both_ways, for_every_vertex, link_degrees, link_ends, to_links
 from rillworks.plans.joins import splittable_join
-from rillworks.plans.lineage import checkpoint, checkpoint_counted, checkpoint_measured
+from rillworks.plans.lineage import checkpoint, checkpoint_counted, checkpoint_measured, release
 
 LEAST_THINNING = 3.0
 
 
 def _forward_lists(links: DataFrame) -> DataFrame:
-    """`id, heads`: whom each vertex points at; and `marks` in the same order, if the links have a `mark`."""
+    """`id, heads`: whom each vertex points at, by rising degree; and their `marks`, if the links have a `mark`."""
     degrees = link_degrees(links)
-    marked = "mark" in links.columns
+    marks = [F.col("mark").alias("marks")] if "mark" in links.columns else []
     for end in ("low", "high"):
         links = splittable_join(links, degrees.toDF(end, f"{end}_degree"), end)
     upward = F.col("low_degree") <= F.col("high_degree")
     tail = F.when(upward, F.col("low")).otherwise(F.col("high")).alias("id")
-    head = F.when(upward, F.col("high")).otherwise(F.col("low"))
-    if not marked:
-        return links.groupBy(tail).agg(F.collect_list(head).alias("heads"))
-    entries = F.collect_list(F.struct(head.alias("heads"), F.col("mark").alias("marks")))
-    return links.groupBy(tail).agg(entries.alias("entries")).select("id", "entries.heads", "entries.marks")
+    head = F.when(upward, F.col("high")).otherwise(F.col("low")).alias("heads")
+    entries = F.sort_array(F.collect_list(F.struct(F.greatest("low_degree", "high_degree"), head, *marks)))
+    lists = links.groupBy(tail).agg(entries.alias("entries"))
+    return lists.select("id", "entries.heads", *["entries.marks"] * len(marks))
 
 
 def _closures(lists: DataFrame, keep: Column | None = None) -> DataFrame:
-    """For each forward link `a, b` (that satisfies `keep`), the `thirds` that make it a triangle."""
-    first = lists.withColumnsRenamed({"id": "a", "heads": "a_heads", "marks": "a_marks"})
+    """For each forward link `a, b` (that satisfies `keep`), the `thirds` that make it a triangle.
+
+    `b` can point only at the heads after it, so `a_heads` travels from `b` onwards.
+    """
+    from_b_on = [F.slice(name, F.col("place") + 1, F.size(name)).alias(f"a_{name}") for name in lists.columns[1:]]
+    forward = (
+        lists.select("*", F.posexplode("heads").alias("place", "b"))
+        .where(F.col("place") + 1 < F.size("heads"))
+        .select(F.col("id").alias("a"), "b", *from_b_on)
+    )
     second = lists.withColumnsRenamed({"id": "b", "heads": "b_heads", "marks": "b_marks"})
-    forward = first.where(F.size("a_heads") > 1).withColumn("b", F.explode("a_heads"))
     paired = splittable_join(forward if keep is None else forward.where(keep), second, "b")
     return paired.withColumn("thirds", F.array_intersect("a_heads", "b_heads"))
 
@@ -173,10 +179,12 @@ def truss(links: DataFrame, least_triangles: int = 2) -> DataFrame:
             .selectExpr("sort_array(array(low, high, third)) AS ids")
             .selectExpr("ids[0] AS low", "ids[1] AS mid", "ids[2] AS high")
         )
-        standing, n_left = checkpoint_counted(standing.join(broken, standing.columns, "left_anti"))
+        left, n_left = checkpoint_counted(standing.join(broken, standing.columns, "left_anti"))
         if n_left == n_standing:
+            release(left)
             return support.drop("thirds")
-        n_standing = n_left
+        release(standing)
+        standing, n_standing = left, n_left
 
 
 def estimate_triangles(links: DataFrame, relative_error: float = 0.02, seed: int = 42) -> DataFrame:

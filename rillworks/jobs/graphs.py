@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from rillworks.functions.text import escape_line_breaks, tuple_text
 from rillworks.graph import people, triangles
-from rillworks.graph.edges import end_ids, to_links
+from rillworks.graph.edges import end_ids, link_ends
 from rillworks.graph.model import PropertyGraph
 from rillworks.jobs.base import BatchJob
 from rillworks.plans.concurrency import run_together
-from rillworks.plans.lineage import checkpoint, observe
+from rillworks.plans.lineage import checkpoint, observe, release
 from rillworks.sources import filesystem, graph_files
 from rillworks.sources.lines import read_lines, write_lines
 from rillworks.sources.parquet import write_table
@@ -97,8 +97,10 @@ class TrianglesByName(BatchJob):
 
     def _count(self, spark: SparkSession) -> DataFrame:
         edges = graph_files.parse_edges(read_lines(spark, self.edges))
-        counts = triangles.triangle_counts(end_ids(edges), to_links(edges))
+        pairs = checkpoint(edges.select(*link_ends()).distinct())
+        counts = triangles.triangle_counts(end_ids(pairs.toDF("src", "dst")), pairs.where("low < high"))
         named = checkpoint(triangles.attach_names(graph_files.parse_names(read_lines(spark, self.names)), counts))
+        release(pairs)
         write_lines(named, tuple_text(F.col("name"), F.col("triangles")), self.output)
         return named.withColumnRenamed("name", "user_name")
 
@@ -125,14 +127,19 @@ class DescribeGraph(PeopleJob):
     output: str
 
     def run(self, spark: SparkSession) -> DataFrame:
-        graph = self.graph(spark)
-        facts = people.facts(graph)
+        graph = self.graph(spark).tidied()
+
+        def state_facts(folder: str) -> DataFrame:
+            facts = checkpoint(people.facts(graph))
+            facts.select(escape_line_breaks(F.col("fact"))).write.text(folder)
+            return facts
+
         with filesystem.new_output(spark, self.output) as folder:
-            run_together(
+            facts, *_ = run_together(
                 spark,
+                lambda: state_facts(f"{folder}/facts"),
                 lambda: graph.neighbor_pages("either").write.parquet(f"{folder}/neighbors"),
                 lambda: graph.neighbor_pages("in", with_attributes=False).write.parquet(f"{folder}/incoming_ids"),
-                lambda: facts.select(escape_line_breaks(F.col("fact"))).write.text(f"{folder}/facts"),
             )
         return facts
 

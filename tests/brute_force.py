@@ -88,3 +88,16 @@ def suggestions(edges, k=5) -> list[tuple]:
         best = sorted(paths.items(), key=lambda entry: (-entry[1], entry[0]))[:k]
         rows += [(user, place, *entry) for place, entry in enumerate(best, 1)]
     return rows
+
+
+def best_two_hop(weights: dict, bonuses: dict, extra: dict, k: int) -> list[tuple]:
+    following, rows = successors(weights), []
+    for user in {src for src, _ in [*weights, *extra]}:
+        paths = [(other, weights[via, other]) for via in following[user] for other in following[via]]
+        scores = {}
+        for other, weight in paths + [(dst, weight) for (src, dst), weight in extra.items() if src == user]:
+            if other != user and other not in following[user]:
+                scores[other] = scores.get(other, bonuses[other]) + weight
+        best = sorted(scores.items(), key=lambda entry: (-entry[1], entry[0]))[:k]
+        rows += [(user, place, *entry) for place, entry in enumerate(best, 1)]
+    return rows

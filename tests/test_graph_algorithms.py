@@ -9,12 +9,15 @@ from rillworks.graph.adjacency import HUB_DEGREE_SETTING, laid_out
 from rillworks.graph.edges import end_ids, simple_edges, to_links
 from rillworks.graph.pagerank import pagerank
 from rillworks.plans.lineage import materialize
+from rillworks.plans.sizing import literal_table
 from rillworks.queries import followers, people
 from rillworks.queries import sql_parts as sql
 from rillworks.session import overridden
 from tests import brute_force
 from tests.compare import bag, fetch
 
+WEIGHTED = "src bigint, dst bigint, weight bigint, bonus bigint"
+
 
 @pytest.fixture(params=["sample", "untidy with hubs"])
 def data_dir(request, spark, sample_dir, untidy_dir):
@@ -112,6 +115,14 @@ def test_lineage_of_a_long_chain_with_a_cycle_and_a_hub(spark):
     assert bag(paths.descendant_counts(frame(spark, edges))) == bag(brute_force.lineage(edges))
 
 
+def test_lineage_stores_few_rows_for_a_hub_whose_pupils_mentor_it(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(paths, "release", lambda *tables: stored.extend(table.count() for table in tables))
+    edges = [edge for pupil in range(1, 1001) for edge in ((0, pupil), (pupil, 0))] + [(-1, -2), (-2, -1)]
+    assert bag(paths.descendant_counts(frame(spark, edges))) == bag(brute_force.lineage(edges))
+    assert sum(stored) < 3 * len(edges)
+
+
 def test_a_stricter_truss(spark):
     pick = random.Random(3)
     edges = [(pick.randrange(size), pick.randrange(size)) for size in (9, 20) for _ in range(130)]
@@ -129,6 +140,31 @@ def test_suggestions_through_hubs_are_exact(spark):
     assert bag(found) == bag(brute_force.suggestions(edges))
 
 
+@pytest.mark.parametrize("hub_paths, lightest", [(10, -6), (10, 1), (10**9, -6)])
+def test_weighted_suggestions_are_exact_whoever_counts_as_a_hub(request, side_by_side, monkeypatch, hub_paths, lightest):
+    def check(spark, hub_paths, lightest):
+        pick = random.Random(6)
+        edges = {tuple(pick.sample(range(10, 90), 2)) for _ in range(200)}
+        edges |= {(hub, other) for hub in range(8) for other in pick.sample(range(10, 90), 30)}
+        edges |= {(user, hub) for user in range(10, 100) for hub in pick.sample(range(8), pick.randrange(7))}
+        edges |= {(99, other) for other in range(10, 80)}
+        weights = {edge: pick.randint(lightest, 5) for edge in edges}
+        extra = {tuple(pick.sample(range(100), 2)): pick.randint(lightest, 9) for _ in range(400)}
+        bonuses = {other: pick.randint(-4, 10) for other in range(100)}
+        follows, extra_paths = (
+            literal_table(spark, [(*edge, weight, bonuses[edge[1]]) for edge, weight in paths.items()], WEIGHTED)
+            for paths in (weights, extra)
+        )
+        found = suggestions.best_two_hop(follows, 3, extra_paths, hub_paths)
+        assert bag(found) == bag(brute_force.best_two_hop(weights, bonuses, extra, 3))
+
+    # Scaled down, so that some users finish in each round of the search and some are not pooled.
+    monkeypatch.setattr(suggestions, "SPARE_OFFERS", 1)
+    monkeypatch.setattr(suggestions, "SEARCH_DEPTHS", (5, 12))
+    monkeypatch.setattr(suggestions, "MOST_POOLED_HUBS", 5)
+    side_by_side(request, check)
+
+
 def test_suggestions_do_not_list_the_billions_of_paths_through_a_hub(spark):
     star = spark.range(1, 50_001).selectExpr("stack(2, 0L, id, id, 0L) AS (src, dst)")
     found = suggestions.follow_suggestions(star).where("src IN (2, 50000)").select("src", "dst")
