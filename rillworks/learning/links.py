@@ -15,6 +15,7 @@ from rillworks.graph.edges import directed_degrees, to_links
 from rillworks.graph.suggestions import best_two_hop
 from rillworks.graph.triangles import clustering_coefficients
 from rillworks.learning.fitting import SEED, fit_logistic, probability
+from rillworks.plans.concurrency import run_together
 from rillworks.plans.joins import splittable_join
 from rillworks.plans.lineage import materialize
 
@@ -24,16 +25,23 @@ WALK_LANES = 8
 _SCORE_UNIT = 1e-6
 
 
-def predict_links(follows: DataFrame, k: int = 5, hidden_share: float = 0.1) -> DataFrame:
+def predict_links(
+    follows: DataFrame, k: int = 5, hidden_share: float = 0.1, walk_lanes: int = WALK_LANES
+) -> DataFrame:
     """`src, place, dst, probability`: each user's `k` likeliest new edges, given simple `follows`.
 
-    The probability is that of appearing while the graph grows by about `hidden_share`.
+    The probability is that of appearing while the graph grows by about `hidden_share`. `walk_lanes`
+    bounds the sample of negative examples: the walks that draw them leave each account by at most
+    that many of its edges. All candidates are scored, on the whole graph.
     """
     follows = materialize(follows)
     is_hidden = uniform_draw(["src", "dst"], SEED) < hidden_share
     visible = follows.where(~is_hidden)
-    profiles = materialize(_profiles(visible))
-    intercept, slopes = _learn(visible, follows.where(is_hidden), profiles)
+    earlier_profiles, profiles = run_together(
+        follows.sparkSession, lambda: materialize(_profiles(visible)), lambda: materialize(_profiles(follows))
+    )
+    pairs = _training_pairs(visible, follows.where(is_hidden), walk_lanes)
+    intercept, slopes = _learn(_with_features(pairs, visible, earlier_profiles))
 
     def points(**features: Column) -> Column:
         return F.round(sum(slopes[name] * value for name, value in features.items()) / _SCORE_UNIT).cast("long")
@@ -62,9 +70,8 @@ def _profiles(follows: DataFrame) -> DataFrame:
     )
 
 
-def _learn(visible: DataFrame, hidden: DataFrame, profiles: DataFrame) -> tuple[float, dict[str, float]]:
+def _learn(examples: DataFrame) -> tuple[float, dict[str, float]]:
     """The model's intercept and slopes. A graph too small to learn from is ranked by its path counts."""
-    examples = _with_features(_training_pairs(visible, hidden), visible, profiles)
     # A walk reaches a pair `attention` times on average, so dividing by that undoes its bias.
     weight = F.when(F.expr("label = 1 OR follows_back = 1"), 1).otherwise(F.col("walks") / F.col("attention"))
     examples = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(examples)
@@ -75,14 +82,14 @@ def _learn(visible: DataFrame, hidden: DataFrame, profiles: DataFrame) -> tuple[
     return model.intercept, dict(zip(FEATURES, model.slopes))
 
 
-def _training_pairs(visible: DataFrame, hidden: DataFrame) -> DataFrame:
+def _training_pairs(visible: DataFrame, hidden: DataFrame, walk_lanes: int) -> DataFrame:
     """The hidden edges, all possible follow-backs, and the ends of one random two-hop walk per edge."""
     onward = (
-        visible.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(WALK_LANES - 1))))
+        visible.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(walk_lanes - 1))))
         .groupBy(F.col("src").alias("via"), "lane")
         .agg(F.min_by("dst", F.xxhash64("src", "dst", "lane")).alias("dst"))
     )
-    first = visible.select("src", F.col("dst").alias("via"), F.pmod(F.hash("src", "dst"), WALK_LANES).alias("lane"))
+    first = visible.select("src", F.col("dst").alias("via"), F.pmod(F.hash("src", "dst"), walk_lanes).alias("lane"))
     sightings = (
         splittable_join(first, onward, ["via", "lane"])
         .selectExpr("src", "dst", "1 AS walks", "0 AS follows_back", "0 AS label")

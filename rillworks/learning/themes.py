@@ -39,9 +39,10 @@ class Themes:
         Both are null for a text without a known word.
         """
         used = texts.select(*keys, F.explode_outer(bare_words(F.col("text"))).alias("word"))
-        sums = [F.sum(F.col("leanings")[theme]) for theme in range(self.n_themes)]
+        counted = used.groupBy(*keys, "word").count()
+        sums = [F.sum(F.col("count") * F.col("leanings")[theme]) for theme in range(self.n_themes)]
         scored = (
-            splittable_join(used, self.lexicon, "word", "left")
+            splittable_join(counted, self.lexicon, "word", "left")
             .groupBy(*keys)
             .agg(F.array(*sums).alias("scores"))
             .withColumn("best", F.array_max("scores"))

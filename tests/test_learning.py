@@ -86,6 +86,29 @@ def test_words_of_one_theme_are_related(spark, planted_lines):
     assert (related.word.str[0] == related.related_word.str[0]).mean() > 0.95
 
 
+def test_every_word_gets_a_row_however_rare(spark):
+    # "w" meets "a" and "b" less often than by chance, since it mostly meets itself.
+    lines = ["a b"] * 50 + ["w " * 200, "w a", "w b", "rare pair", "alone", "", None]
+    found = word_vectors(spark.createDataFrame([(line,) for line in lines], "text string"), size=4).collect()
+    lengths = {row.word: row.vector and round(np.linalg.norm(row.vector), 4) for row in found}
+    assert len(found) == 6 and lengths == {"a": 1, "b": 1, "w": 1, "rare": 1, "pair": 1, "alone": None}
+
+
+def test_any_number_of_probes_get_their_exact_neighbours(spark, monkeypatch):
+    monkeypatch.setattr("rillworks.learning.word_vectors.WORDS_PER_BLOCK", 400)
+    matrix = np.random.default_rng(0).integers(-4, 5, (1300, 6)) / 8
+    rows = [(f"w{number:04}", vector.tolist()) for number, vector in enumerate(matrix)]
+    vectors = spark.createDataFrame([*rows, ("unknown", None)], "word string, vector array<float>")
+    similarity = matrix @ matrix.T
+    np.fill_diagonal(similarity, -np.inf)
+    expected = [
+        (rows[probe][0], place, rows[other][0], similarity[probe, other])
+        for probe, nearest in enumerate(np.argsort(-similarity, kind="stable")[:, :3])
+        for place, other in enumerate(nearest, 1)
+    ]
+    assert bag(related_words(vectors, vectors.select("word"), k=3)) == bag(expected)
+
+
 def test_themes_found_in_files_are_recognised_in_unseen_texts(spark, planted_lines):
     pick, themes = random.Random(9), discover_themes(planted_lines, n_themes=4)
     rows = [(no, planted_text(pick, no % 4)) for no in range(200)] + [(-1, "unheard of"), (-2, "")]
