@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillworks.llm.arrays import starts_of_runs
@@ -22,20 +22,24 @@ _PAIRS_AT_ONCE = 1 << 18
 
 # Takes the XORs of many pairs, and returns the places of the pairs that are close.
 CloseTest = Callable[[np.ndarray], np.ndarray]
+# Takes some postings and two arrays of their row numbers, and says of each pair whether it is a link.
+Confirmation = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], np.ndarray]
 
 
-def postings(members: DataFrame, masks: Sequence[int], tile_length: int = TILE_LENGTH) -> DataFrame:
+def postings(
+    members: DataFrame, masks: Sequence[int], tile_length: int = TILE_LENGTH, counts_as: Column | int = 1
+) -> DataFrame:
     """The rows, once for each `list` that they are in. Rows whose `fingerprint` is equal under a mask share one.
 
     A list of more than `tile_length` rows is cut into parts by the rows' unique `node`, and every
     two parts make a list of their own, so a crowd is spread over many tasks and none of it is lost.
-    The rows of a list follow each other in one task.
+    A bulky row `counts_as` several. The rows of a list follow each other in one task.
     """
     keys = [F.xxhash64(F.lit(no), F.col("fingerprint").bitwiseAND(bit_mask(mask))) for no, mask in enumerate(masks)]
     listed = members.withColumn("list", F.explode(F.array(*keys)))
     crowds = saved(
         listed.groupBy("list")
-        .agg(F.ceil(2 * F.count("*") / tile_length).cast("int").alias("n_parts"))
+        .agg(F.ceil(2 * F.sum(F.lit(counts_as)) / tile_length).cast("int").alias("n_parts"))
         .where("n_parts > 2")
         .hint("rebalance")
     )
@@ -51,38 +55,27 @@ def postings(members: DataFrame, masks: Sequence[int], tile_length: int = TILE_L
     )
 
 
-def spanning_pairs(postings: DataFrame, find_close: CloseTest) -> DataFrame:
-    """Close pairs of nodes `a, b` that connect whatever all close pairs would: fewer than a list has members."""
-
-    def search(lists: pa.RecordBatch) -> Iterator[np.ndarray]:
-        nodes, numbers = np.unique(lists["node"].to_numpy(), return_inverse=True)
-        roots = np.arange(len(nodes))
-        for places in _close_pairs(lists, find_close):
-            pairs = numbers[places]
-            yield nodes[pairs[:, unite(roots, *pairs)]]
-
-    return _searched(postings, search)
-
-
-def crossing_pairs(postings: DataFrame, find_close: CloseTest) -> DataFrame:
-    """The close pairs of nodes `a, b` whose rows differ in `root`."""
-
-    def search(lists: pa.RecordBatch) -> Iterator[np.ndarray]:
-        nodes, roots = lists["node"].to_numpy(), lists["root"].to_numpy()
-        for places in _close_pairs(lists, find_close):
-            yield nodes[places[:, roots[places[0]] != roots[places[1]]]]
-
-    return _searched(postings, search)
+def spanning_pairs(postings: DataFrame, find_close: CloseTest, confirm: Confirmation | None = None) -> DataFrame:
+    """Close pairs of nodes `a, b` that connect whatever all close pairs would: fewer than a list has members.
 
+    With `confirm`, only the pairs that pass it count. It is not asked about nodes that are connected already.
+    """
 
-def _searched(postings: DataFrame, search: Callable[[pa.RecordBatch], Iterator[np.ndarray]]) -> DataFrame:
-    def over_lists(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lists in _whole_lists(batches):
-            for pairs in search(lists):
-                yield pa.record_batch({"a": pairs.min(axis=0), "b": pairs.max(axis=0)})
+            nodes, numbers = np.unique(lists["node"].to_numpy(), return_inverse=True)
+            roots = np.arange(len(nodes))
+            for pairs in _close_pairs(lists, find_close):
+                while (pairs := pairs[:, np.not_equal(*roots[numbers[pairs]])]).size:
+                    tried = unite(roots.copy(), *numbers[pairs])
+                    links = numbers[pairs[:, tried[confirm(lists, *pairs[:, tried])] if confirm else tried]]
+                    pairs = np.delete(pairs, tried, axis=1)
+                    if links.size:
+                        unite(roots, *links)
+                        yield pa.record_batch({"a": nodes[links[0]], "b": nodes[links[1]]})
 
     ship_library(postings.sparkSession)
-    return postings.mapInArrow(over_lists, "a long, b long")
+    return postings.mapInArrow(search, "a long, b long")
 
 
 def _whole_lists(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -28,6 +28,8 @@ MAX_DISTANCE = 4
 MIN_SIMILARITY = 0.8
 # Hashing takes eight bytes per byte of text, and is fastest while they fit in the processor's cache.
 _HASHED_AT_ONCE = 64 << 10
+# A form of this size takes the room of one more row in a posting list.
+_BYTES_PER_ROW = 1024
 _HASHED_LINES = "array<struct<line_no: int, node: long, fingerprint: long>>"
 # The multipliers of the SplitMix64 finaliser.
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -102,50 +104,36 @@ def _later_lines(docs: DataFrame, max_distance: int, min_similarity: float) -> D
 
 
 def _similar_groups(docs: DataFrame, forms: DataFrame, max_distance: int, min_similarity: float) -> DataFrame:
-    """The connected groups of similar forms, exactly, without verifying every close pair.
+    """The connected groups of similar forms.
 
-    A spanning set of the close pairs is verified first. Another pair matters only if one of those
-    fails and leaves its two ends in different groups.
+    Fingerprints are joined twice: alone, to find the few forms that are close to any other, and then
+    with the wording of those, to verify them.
     """
     find_close = partial(_within_distance, max_distance=max_distance)
     masks = pigeonhole_masks(forms.count(), max_distance)
-    lists = hamming.postings(forms.select("node", "fingerprint"), masks)
-    candidates = saved(hamming.spanning_pairs(lists, find_close).distinct())
-    involved = saved(forms.join(candidates.select(F.explode(F.array("a", "b")).alias("node")), "node", "left_semi"))
-    wording = saved(_wording(docs, involved))
+    candidates = hamming.spanning_pairs(hamming.postings(forms.select("node", "fingerprint"), masks), find_close)
+    ends = candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    worded = saved(_wording(docs, saved(forms.join(ends, "node"))))
 
-    checked = saved(_verified(candidates, wording, min_similarity))
-    groups = connected_groups(checked.where("similar"))
-    if checked.where("NOT similar").isEmpty():
-        return groups
-    rooted = involved.join(groups, "node", "left").selectExpr("node", "fingerprint", "coalesce(root, node) AS root")
-    lists = hamming.postings(rooted, masks)
-    others = hamming.crossing_pairs(lists, find_close).distinct().join(checked, ["a", "b"], "left_anti")
-    return connected_groups(checked.union(_verified(others, wording, min_similarity)).where("similar"))
+    def confirm(lists: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pairs = zip(lists["form"].take(left).to_pylist(), lists["form"].take(right).to_pylist())
+        return np.array([are_similar(a, b, min_similarity) for a, b in pairs])
+
+    lists = hamming.postings(worded, masks, counts_as=1 + F.octet_length("form") / _BYTES_PER_ROW)
+    return connected_groups(hamming.spanning_pairs(lists, find_close, confirm))
 
 
 def _wording(docs: DataFrame, forms: DataFrame) -> DataFrame:
-    """`node, form`, read from each form's first line. Until here a form has travelled as two hashes."""
-    picks = F.collect_list(F.struct("node", "line_no"))
-    wanted = forms.select("first.*", "node").groupBy(*KEY).agg(picks.alias("picks"))
+    """`node, fingerprint, form`, read from each form's first line. Until here it has travelled as two hashes."""
+    picks = F.collect_list(F.struct("node", "fingerprint", "line_no"))
+    wanted = forms.select("first.*", "node", "fingerprint").groupBy(*KEY).agg(picks.alias("picks"))
     picked = let(
         F.split("text", "\n"),
         lambda lines: F.transform("picks", lambda pick: pick.withField("line", lines[pick["line_no"]])),
     )
     form = column_function(docs.sparkSession, line_forms, "string")
     lines = splittable_join(docs, wanted, KEY).select(F.inline(picked))
-    return lines.select("node", form("line").alias("form")).distinct()
-
-
-def _verified(pairs: DataFrame, wording: DataFrame, min_similarity: float) -> DataFrame:
-    for end in "ab":
-        pairs = splittable_join(pairs, wording.toDF(end, f"form_{end}"), end)
-
-    def compare(left: pa.Array, right: pa.Array) -> list[bool]:
-        return [are_similar(a, b, min_similarity) for a, b in zip(left.to_pylist(), right.to_pylist())]
-
-    similar = column_function(pairs.sparkSession, compare, "boolean")
-    return pairs.select("a", "b", similar("form_a", "form_b").alias("similar"))
+    return lines.select("node", "fingerprint", form("line").alias("form")).distinct()
 
 
 def _remaining_text() -> Column:
