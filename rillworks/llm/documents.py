@@ -28,8 +28,11 @@ def keyed(rows: DataFrame) -> DataFrame:
 
 
 def with_findings(rows: DataFrame, findings: DataFrame) -> DataFrame:
-    """Add the columns of `findings`, which has at most one row per `KEY`; they are null for other documents."""
-    return splittable_join(keyed(rows), findings, KEY, "left").drop(*KEY)
+    """Add the columns of `findings`, which has at most one row per `KEY`; they are null for other documents.
+
+    A finding can be large, so none is broadcast. A hash join spares sorting the texts.
+    """
+    return splittable_join(keyed(rows), findings.hint("shuffle_hash"), KEY, "left").drop(*KEY)
 
 
 def edit_documents(docs: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> DataFrame:

@@ -20,7 +20,7 @@ from rillworks.llm.documents import KEY, edit_documents, keyed, texts, with_find
 from rillworks.llm.edit_distance import are_similar
 from rillworks.llm.expressions import block_masks, let, positions
 from rillworks.llm.groups import connected_groups, group_firsts
-from rillworks.llm.steps import saved
+from rillworks.llm.steps import lookup_table, saved
 from rillworks.llm.tasks import column_function
 from rillworks.plans.joins import splittable_join
 
@@ -132,7 +132,8 @@ def _wording(docs: DataFrame, forms: DataFrame) -> DataFrame:
         lambda lines: F.transform("picks", lambda pick: pick.withField("line", lines[pick["line_no"]])),
     )
     form = column_function(docs.sparkSession, line_forms, "string")
-    lines = splittable_join(docs, wanted, KEY).select(F.inline(picked))
+    holders = docs.join(lookup_table(wanted.select(*KEY)), list(KEY), "left_semi")
+    lines = splittable_join(holders, wanted.hint("shuffle_hash"), KEY).select(F.inline(picked))
     return lines.select("node", "fingerprint", form("line").alias("form")).distinct()
 
 

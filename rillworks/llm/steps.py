@@ -1,10 +1,12 @@
 """Saving the result of a step in the shared folder, where it outlives any executor."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rillworks.plans.lineage import materialize
 from rillworks.session import overridden
 
+MOST_BROADCAST_ROWS = 2_000_000
 # Once a step is saved its shuffle files are of no use, but Spark would keep them until it next collects garbage.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -13,3 +15,9 @@ def saved(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a Parquet table, and free the disk that its shuffles took."""
     with overridden(rows.sparkSession, _FREE_SHUFFLE_FILES):
         return materialize(rows)
+
+
+def lookup_table(rows: DataFrame) -> DataFrame:
+    """Rows of a few numbers to join to: broadcast if they are counted to be few enough, and otherwise shuffled."""
+    rows = saved(rows.hint("rebalance"))
+    return F.broadcast(rows) if rows.count() <= MOST_BROADCAST_ROWS else rows
