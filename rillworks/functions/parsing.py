@@ -85,6 +85,11 @@ def name_fields(line: Column) -> tuple[Column, Column]:
     return _matched_long(line, _NAME_LINE), _field(line, ",", 2)
 
 
+def leading_id(line: Column) -> Column:
+    """The id in a line's first or only comma-separated field, even if no name follows."""
+    return _matched_long(line, rf"\A({_INTEGER})(?:,|\z)")
+
+
 def name_line_fault(line: Column) -> Column:
     """`too_few_fields` or `bad_id`; null for a name line."""
     return (

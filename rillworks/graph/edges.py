@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rillworks.plans.joins import fan_out_join, splittable_join
+
 
 def link_ends(one: str | Column = "src", other: str | Column = "dst") -> list[Column]:
     """Two ids as the columns `low, high`."""
@@ -48,6 +50,24 @@ def directed_degrees(edges: DataFrame) -> DataFrame:
     )
 
 
+def shared_targets(pairs: DataFrame, edges: DataFrame) -> DataFrame:
+    """`src, dst, count` for those of the distinct `pairs` whose two vertices have simple `edges` to the same others.
+
+    The search starts from the vertex with fewer edges, so a pair with a hub costs little.
+    """
+    degrees = edges.groupBy("src").count()
+    for end in ("src", "dst"):
+        pairs = splittable_join(pairs, degrees.toDF(end, f"{end}_degree"), end)
+    sides = pairs.selectExpr(
+        "src",
+        "dst",
+        "IF(src_degree <= dst_degree, src, dst) AS lesser",
+        "IF(src_degree <= dst_degree, dst, src) AS greater",
+    )
+    tried = fan_out_join(sides, edges.toDF("lesser", "third"), ["lesser"])
+    return splittable_join(tried, edges.toDF("greater", "third"), ["greater", "third"]).groupBy("src", "dst").count()
+
+
 def for_every_vertex(ids: DataFrame, measures: DataFrame) -> DataFrame:
     """Extend per-vertex counts to all `ids`, with zeros for the vertices that have none."""
     return ids.join(measures, "id", "left").fillna(0)

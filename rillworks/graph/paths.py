@@ -93,7 +93,9 @@ def _search(steps: DataFrame, teams: DataFrame) -> list[DataFrame]:
             reached = [_extend(at_teams.selectExpr("src", "team AS dst", "hops").distinct(), known)]
             depth *= 2
         shortest = reduce(DataFrame.union, reached).groupBy("src", "dst", "weight").agg(F.min("hops").alias("hops"))
-        layer, measured = materialize_measured(shortest.join(visited, ["src", "dst"], "left_anti"), deepest=F.max("hops"))
+        layer, measured = materialize_measured(
+            shortest.join(visited, ["src", "dst"], "left_anti"), deepest=F.max("hops")
+        )
         layers.append(layer)
         deepest = measured["deepest"]
     return layers

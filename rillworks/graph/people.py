@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rillworks.functions.text import null_as_text
+from rillworks.graph.edges import both_ways, shared_targets, to_links
 from rillworks.graph.model import PropertyGraph
+from rillworks.plans.lineage import materialize
 
 
 def facts(graph: PropertyGraph) -> DataFrame:
@@ -31,3 +33,29 @@ def position_relation_counts(graph: PropertyGraph) -> DataFrame:
             F.count_distinct("dst").alias("n_targets"),
         )
     )
+
+
+def review_conflicts(graph: PropertyGraph) -> DataFrame:
+    """The reviews between people tied by coauthorship or mentoring, directly or through a shared coauthor or mentor."""
+    ties = materialize(graph.edges.where("src <> dst AND relation IN ('reviewer', 'coauthor', 'mentor')").distinct())
+    reviews, wrote_with, mentors = (
+        ties.where(F.col("relation") == relation).select("src", "dst")
+        for relation in ("reviewer", "coauthor", "mentor")
+    )
+    coauthors = both_ways(to_links(wrote_with))
+    findings = {
+        "are_coauthors": coauthors.withColumn("flag", F.lit(True)),
+        "mentoring": both_ways(to_links(mentors)).withColumn("flag", F.lit(True)),
+        "shared_coauthors": shared_targets(reviews, coauthors),
+        "shared_mentors": shared_targets(reviews, mentors.selectExpr("dst AS src", "src AS dst")),
+    }
+    for name, found in findings.items():
+        reviews = reviews.join(found.toDF("src", "dst", name), ["src", "dst"], "left")
+    conflicts = reviews.dropna(how="all", subset=list(findings)).fillna(False).fillna(0)
+    return replace(graph, edges=conflicts).triplets().selectExpr(
+        "src AS reviewer_id",
+        "dst AS reviewed_id",
+        "src_person_name AS reviewer_name",
+        "dst_person_name AS reviewed_name",
+        *findings,
+    )

@@ -48,8 +48,8 @@ def best_two_hop(
         paths = paths if more is None else paths.unionByName(more)
     # A followed account enters as a path without weight, so one grouping both adds up and excludes.
     paths = paths.where("src <> dst").unionByName(follows.select("src", "dst"), allowMissingColumns=True)
-    sums = _sums(paths)
-    return _best(hubs.completed(materialize(sums), follows, k) if hubs else sums, k).select("src", "place", "dst", "score")
+    sums = hubs.completed(materialize(_sums(paths)), follows, k) if hubs else _sums(paths)
+    return _best(sums, k).select("src", "place", "dst", "score")
 
 
 def _sums(paths: DataFrame) -> DataFrame:
@@ -117,7 +117,8 @@ class _Hubs:
 
         # An offer must not promise more than its candidate's true score, which other paths may have lowered.
         barred = follows.select("src", "dst").union(sums.where("weight < 0").select("src", "dst"))
-        shortlists = self._search(self.audiences.where("src = leader"), k + SPARE_OFFERS).withColumnRenamed("src", "leader")
+        leaders = self.audiences.where("src = leader")
+        shortlists = self._search(leaders, k + SPARE_OFFERS).withColumnRenamed("src", "leader")
         offers = materialize(_allowed(splittable_join(self.audiences, shortlists, "leader"), barred))
         cut_short = shortlists.where(F.col("place") == k + SPARE_OFFERS).select("leader")
         served = offers.groupBy("src").count().where(F.col("count") >= k)
@@ -135,7 +136,7 @@ class _Hubs:
         A hub's accounts are ranked by the most that they can score with so many hubs. A user is done
         when the `n`-th best true score beats the bound at which the reading of each list stopped.
         """
-        gain = F.when(F.col("heaviest") > 0, F.least("all_gains", F.expr("n_hubs * heaviest"))).otherwise(F.col("heaviest"))
+        gain = F.expr("IF(heaviest > 0, least(all_gains, n_hubs * heaviest), heaviest)")
         hub_list, found = ["via", "n_hubs"], []
         waiting, n_waiting = materialize_counted(self.subscriptions.join(users, "src", "left_semi"))
         for depth in SEARCH_DEPTHS:

@@ -12,12 +12,23 @@ from urllib.parse import parse_qsl
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rillworks.jobs import graphs, text, topics
+from rillworks.jobs import graphs, purge, text, topics
 from rillworks.jobs.base import BatchJob
 from rillworks.plans.sizing import empty
 from rillworks.sources.kafka import KafkaTopic
 from rillworks.sources.topics import FileTopic, Topic
-from rillworks.streaming import archive, counting, forwarding, joins, keyed_state, minimum, monitors, triangles
+from rillworks.streaming import (
+    archive,
+    counting,
+    forwarding,
+    joins,
+    keyed_state,
+    migration,
+    minimum,
+    monitors,
+    streaks,
+    triangles,
+)
 from rillworks.streaming.job import RunningJob, StreamJob
 
 JOBS: Mapping[str, type[BatchJob | StreamJob]] = {
@@ -48,6 +59,9 @@ JOBS: Mapping[str, type[BatchJob | StreamJob]] = {
     "run_outcomes": monitors.RunOutcomes,
     "active_keys": monitors.ActiveKeys,
     "readings_to_run_starts": joins.ReadingsToRunStarts,
+    "run_ends": streaks.ForwardRunEnds,
+    "failure_streaks": streaks.FailureStreaks,
+    "migrate": migration.MigrateTopic,
     "archive": archive.TopicArchive,
     "live_triangles": triangles.StreamingTriangleCounts,
     "count_lines": text.CountMatchingLines,
@@ -58,6 +72,7 @@ JOBS: Mapping[str, type[BatchJob | StreamJob]] = {
     "export_ranges": topics.ExportRanges,
     "compact_topic": topics.CompactTopic,
     "key_history": topics.WriteHistory,
+    "purge_users": purge.PurgeDepartedUsers,
     "load_edges": graphs.LoadEdges,
     "load_names": graphs.LoadNames,
     "check_graph_files": graphs.CheckGraphFiles,

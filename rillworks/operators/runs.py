@@ -10,9 +10,12 @@ from rillworks.operators.readings import valid_readings, with_reading
 from rillworks.plans.joins import splittable_join
 from rillworks.plans.lineage import checkpoint
 from rillworks.plans.projection import with_parsed
-from rillworks.plans.scans import with_running
+from rillworks.plans.scans import offset_chunk, with_running
 
 _AS_OF_CHUNK_SECONDS = 5
+# About a second, in microseconds.
+_TIMELINE_CHUNK_BITS = 20
+_AFTER_ALL_TIMES = 2**63 - 1
 
 
 def run_events(records: DataFrame, *states: str) -> DataFrame:
@@ -38,6 +41,72 @@ def run_outcomes(records: DataFrame) -> DataFrame:
     )
 
 
+def queue_load(records: DataFrame) -> DataFrame:
+    """`queue_name, changed_at, active_runs, until_at` for every change in the number of a queue's active runs.
+
+    A run is active from its first start until its last end, or for ever without one.
+    """
+    is_start, micros = F.col("state") == "start", F.unix_micros("rec_time")
+    changes = checkpoint(
+        run_events(records, "start", "done", "fail")
+        .withColumn("queue_name", job_message(F.col("rec_value")).queue)
+        .where("queue_name <> ''")
+        .groupBy("queue_name", "run_id")
+        .agg(F.min(F.when(is_start, micros)).alias("started"), F.max(F.when(~is_start, micros)).alias("ended"))
+        .where("started IS NOT NULL AND (ended IS NULL OR ended > started)")
+        .selectExpr("queue_name", "stack(2, started, 1, ended, -1) AS (moment, change)")
+        .dropna()
+        .groupBy("queue_name", "moment")
+        .agg(F.sum("change").alias("change"))
+        .where("change <> 0")
+    )
+    # Every change closes the stretch before it, and an end marker closes the queue's last one.
+    ends = changes.select("queue_name", F.lit(_AFTER_ALL_TIMES).alias("moment")).distinct()
+    closers = with_running(
+        changes.unionByName(ends, allowMissingColumns=True),
+        {"since": (F.max, F.col("moment")), "active_runs": (F.sum, F.col("change"))},
+        keys=["queue_name"],
+        order=["moment"],
+        chunk=F.shiftright("moment", _TIMELINE_CHUNK_BITS),
+        include_current=False,
+    )
+    return closers.where("since IS NOT NULL").select(
+        "queue_name",
+        F.timestamp_micros("since").alias("changed_at"),
+        "active_runs",
+        F.timestamp_micros(F.nullif("moment", F.lit(_AFTER_ALL_TIMES))).alias("until_at"),
+    )
+
+
+def run_ends(records: DataFrame) -> DataFrame:
+    """The keyed `done` and `fail` messages, with `failed`."""
+    ends = with_parsed(records.where("rec_key IS NOT NULL"), state=job_message(F.col("rec_value")).state)
+    return ends.where("state IN ('done', 'fail')").withColumn("failed", F.col("state") == "fail").drop("state")
+
+
+def failure_streaks(ends: DataFrame, least_failures: int = 2) -> DataFrame:
+    """Each longest row of failures among a key's distinct `run_ends` in a partition, and the `done` that ended it.
+
+    A streak's failures and its ending share the last `done` before them, so they are grouped by that.
+    """
+    offset, failed, slot = F.col("rec_offset"), F.col("failed"), ["rec_partition", "rec_key"]
+    scanned = with_running(
+        ends,
+        {"last_done": (F.max, F.when(~failed, offset))},
+        keys=slot,
+        order=["rec_offset"],
+        chunk=offset_chunk(),
+        include_current=False,
+    )
+    streaks = scanned.groupBy(*slot, "last_done").agg(
+        F.min(F.when(failed, offset)).alias("first_offset"),
+        F.max(F.when(failed, offset)).alias("last_offset"),
+        F.count_if(failed).alias("n_failures"),
+        F.max(F.when(~failed, offset)).alias("recovered_offset"),
+    )
+    return streaks.where(F.col("n_failures") >= least_failures).drop("last_done")
+
+
 def run_starts(records: DataFrame) -> DataFrame:
     """`rec_partition, rec_offset, rec_time, run_id, job_kind` of the start messages."""
     return run_events(records, "start").select("rec_partition", "rec_offset", "rec_time", "run_id", "job_kind")

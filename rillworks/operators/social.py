@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillworks.operators.logs import LOG_ORDER
 from rillworks.plans.joins import splittable_join
 
 
@@ -18,6 +19,13 @@ def with_sender_names(records: DataFrame, directory: DataFrame) -> DataFrame:
     return splittable_join(records, directory, "rec_key", "left")
 
 
+def departed_users(records: DataFrame) -> DataFrame:
+    """The `id` of each sender whose last record is a tombstone."""
+    is_tombstone = F.max_by(F.col("rec_value").isNull(), F.struct(*LOG_ORDER))
+    deleted = records.groupBy("rec_key").agg(is_tombstone.alias("is_gone")).where("is_gone")
+    return deleted.withColumn("id", F.col("rec_key").try_cast("long")).where("string(id) = rec_key").select("id")
+
+
 def mention_edges(records: DataFrame, names: DataFrame) -> DataFrame:
     """`sender_key, user_id, mentions`, where a mention is the word `@name`. A shared name counts for all."""
     messages = records.where(F.col("rec_key").isNotNull() & F.col("rec_value").contains("@"))

@@ -9,6 +9,7 @@ from rillworks.queries.tables import Outputs
 from rillworks.sources.topics import FileTopic
 from rillworks.streaming import forwarding
 from rillworks.streaming.archive import TopicArchive
+from rillworks.streaming.migration import MigrateTopic
 
 _OUTPUT = ("topic AS out_topic", "rec_key AS out_key", "rec_value AS out_value")
 
@@ -173,3 +174,20 @@ FROM (SELECT DISTINCT * FROM job_messages UNION ALL SELECT DISTINCT * FROM text_
       UNION ALL SELECT DISTINCT * FROM reading_messages)
 GROUP BY ALL
 """
+
+
+def topic_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the text messages to a topic of forty partitions, and find where the group `prefixer` goes on there."""
+    out = Outputs(spark)
+    job = MigrateTopic(
+        source=tables.topic(data_dir, "text_messages"),
+        target=out.topic("notes"),
+        partitions=40,
+        group="prefixer",
+        commits=tables.path(data_dir, "offset_commits"),
+        positions=out.path("positions"),
+        state=out.table,
+        checkpoint=out.checkpoint,
+    )
+    job.drain(spark)
+    return job.result(spark)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rillworks.jobs import topics as jobs
+from rillworks.jobs.purge import PurgeDepartedUsers
 from rillworks.operators import estimates, keyed, logs, readings, runs, social
 from rillworks.queries import sql_parts as sql
 from rillworks.queries import tables
@@ -190,3 +191,52 @@ GROUP BY ALL
 def approx_reading_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of each node's low, middle and high readings (5th, 50th and 95th percentile)."""
     return estimates.reading_quantiles(tables.records(spark, data_dir, "reading_messages"))
+
+
+def queue_load_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many runs were active in each queue, from each change of that number until the next."""
+    return runs.queue_load(tables.records(spark, data_dir, "job_messages"))
+
+
+QUEUE_LOAD_TIMELINE_SQL = f"""
+WITH runs AS (
+    SELECT split_part(rec_value, ',', 4) AS queue_name, run_id, min(rec_time) FILTER (state = 'start') AS started,
+           max(rec_time) FILTER (state IN ('done', 'fail')) AS ended
+    FROM {sql.JOB_EVENTS} WHERE run_id IS NOT NULL AND queue_name <> '' GROUP BY ALL),
+changes AS (
+    SELECT queue_name, unnest([started, ended]) AS changed_at, unnest([1, -1]) AS change
+    FROM runs WHERE started IS NOT NULL AND (ended IS NULL OR ended > started))
+SELECT queue_name, changed_at, (sum(sum(change)) OVER timeline)::BIGINT AS active_runs,
+       lead(changed_at) OVER timeline AS until_at
+FROM changes WHERE changed_at IS NOT NULL GROUP BY queue_name, changed_at HAVING sum(change) <> 0
+WINDOW timeline AS (PARTITION BY queue_name ORDER BY changed_at)
+"""
+
+
+def purge_departed_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the messages, follow edges and names without the users who deleted themselves; returns what remains."""
+    sources = {"messages": "text_messages", "edges": "follower_lines", "names": "user_lines"}
+    job = PurgeDepartedUsers(
+        messages=tables.topic(data_dir, sources["messages"]),
+        edges=tables.path(data_dir, sources["edges"]),
+        names=tables.path(data_dir, sources["names"]),
+        output=Outputs(spark).table,
+        echo=tables.log,
+    )
+    return job.run(spark).replace(sources, subset=["part"]).withColumnRenamed("part", "source_table")
+
+
+PURGE_DEPARTED_USERS_SQL = f"""
+WITH departed AS (
+    SELECT TRY_CAST(rec_key AS BIGINT) AS id, rec_key FROM text_messages WHERE id::VARCHAR = rec_key
+    QUALIFY row_number() OVER (PARTITION BY rec_key ORDER BY rec_offset DESC, rec_partition DESC) = 1
+        AND rec_value IS NULL),
+their_edges AS (FROM {sql.EDGES} WHERE src IN (SELECT id FROM departed) OR dst IN (SELECT id FROM departed))
+SELECT DISTINCT 'text_messages' AS source_table, rec_partition::VARCHAR AS segment, rec_offset AS place, rec_key,
+       rec_value AS content
+FROM text_messages ANTI JOIN departed USING (rec_key)
+UNION ALL SELECT 'follower_lines', file_name, line_no, NULL, line_text
+FROM follower_lines ANTI JOIN their_edges USING (file_name, line_no)
+UNION ALL SELECT 'user_lines', file_name, line_no, NULL, line_text
+FROM user_lines ANTI JOIN departed ON id = {sql.integer("split_part(line_text, ',', 1)")}
+"""

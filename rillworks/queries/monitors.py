@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rillworks.queries import sql_parts as sql
 from rillworks.queries import tables
 from rillworks.queries.tables import Outputs
-from rillworks.streaming import counting, monitors
+from rillworks.streaming import counting, monitors, streaks
 from rillworks.streaming.job import StreamJob
 from rillworks.streaming.joins import ReadingsToRunStarts
 
@@ -159,3 +159,23 @@ def approx_active_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that make up a thousandth or more of the text messages, tracked in bounded state."""
     return _final_table(spark, counting.FrequentWords, source=tables.topic(data_dir, "text_messages"))
+
+
+def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each time that a node failed twice or more in a row, found by two jobs chained through a topic."""
+    out, source = Outputs(spark), tables.topic(data_dir, "job_messages")
+    ends = streaks.ForwardRunEnds(source=source, target=out.topic("run_ends"), checkpoint=out.checkpoint)
+    ends.drain(spark)
+    return _final_table(spark, streaks.FailureStreaks, source=ends.target)
+
+
+FAILURE_STREAKS_SQL = f"""
+SELECT rec_partition, rec_key, min(rec_offset) FILTER (failed) AS first_offset,
+       max(rec_offset) FILTER (failed) AS last_offset, count(*) FILTER (failed) AS n_failures,
+       max(rec_offset) FILTER (NOT failed) AS recovered_offset
+FROM (SELECT *, count(*) FILTER (NOT failed)
+                    OVER (PARTITION BY rec_partition, rec_key ORDER BY rec_offset DESC) AS ahead
+      FROM (SELECT DISTINCT rec_partition, rec_key, rec_offset, state = 'fail' AS failed
+            FROM {sql.JOB_EVENTS} WHERE rec_key IS NOT NULL AND state IN ('done', 'fail')))
+GROUP BY rec_partition, rec_key, ahead HAVING n_failures >= 2
+"""

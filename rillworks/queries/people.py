@@ -186,3 +186,29 @@ def approx_two_hop_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of how many people each person reaches within two hops."""
     graph = _graph(spark, data_dir)
     return _by_vertex(paths.two_hop_reach(graph.ids(), to_links(graph.edges)))
+
+
+def review_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviewers who are tied to the person they review by coauthorship or mentoring, and how."""
+    return people.review_conflicts(_graph(spark, data_dir))
+
+
+REVIEW_CONFLICTS_SQL = f"""
+WITH vertices AS {sql.VERTICES},
+ties AS (SELECT DISTINCT src_id AS one, dst_id AS other, relation FROM relationships WHERE src_id <> dst_id),
+coauthors AS (SELECT one, other FROM ties WHERE relation = 'coauthor'
+              UNION SELECT other, one FROM ties WHERE relation = 'coauthor'),
+mentors AS (SELECT one AS mentor, other AS pupil FROM ties WHERE relation = 'mentor')
+FROM (
+    SELECT r.one AS reviewer_id, r.other AS reviewed_id, a.person_name AS reviewer_name, b.person_name AS reviewed_name,
+           EXISTS (FROM coauthors c WHERE c.one = r.one AND c.other = r.other) AS are_coauthors,
+           EXISTS (FROM mentors WHERE mentor = r.one AND pupil = r.other)
+               OR EXISTS (FROM mentors WHERE mentor = r.other AND pupil = r.one) AS mentoring,
+           (SELECT count(*) FROM coauthors x JOIN coauthors y USING (other)
+            WHERE x.one = r.one AND y.one = r.other) AS shared_coauthors,
+           (SELECT count(*) FROM mentors x JOIN mentors y USING (mentor)
+            WHERE x.pupil = r.one AND y.pupil = r.other) AS shared_mentors
+    FROM ties r JOIN vertices a ON a.vertex_id = r.one JOIN vertices b ON b.vertex_id = r.other
+    WHERE relation = 'reviewer')
+WHERE are_coauthors OR mentoring OR shared_coauthors + shared_mentors > 0
+"""

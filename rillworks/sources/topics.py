@@ -127,7 +127,8 @@ class FileTopic(Topic):
         records = stream_files(spark, self.path, "parquet", _schema(RECORD_TYPES | types), self.files_per_batch)
         if positions is None:
             return records
-        located = splittable_join(records.where(unread_filter(positions)), positions, ["topic", "rec_partition"], "left")
+        pruned = records.where(unread_filter(positions))
+        located = splittable_join(pruned, positions, ["topic", "rec_partition"], "left")
         return located.where("next_offset IS NULL OR rec_offset >= next_offset").drop("next_offset")
 
     def sibling(self, suffix: str) -> "FileTopic":

@@ -76,7 +76,9 @@ class AppendSuffix(PublishingJob):
         taken = rows.groupBy("rec_partition").agg(F.count("*").alias("n_records"))
         with held(rows):
             run_together(
-                rows.sparkSession, lambda: self.target.publish(suffixed, batch), lambda: self._taken.upsert(taken, batch)
+                rows.sparkSession,
+                lambda: self.target.publish(suffixed, batch),
+                lambda: self._taken.upsert(taken, batch),
             )
 
     def status(self, spark: SparkSession) -> DataFrame:
@@ -127,7 +129,9 @@ class ResumePrefix(PrependPrefix):
         ledger = OffsetLedger(f"{self.checkpoint}/offsets")
         with held(rows):
             unread = self.prefixed(ledger.unseen(rows, batch))
-            run_together(rows.sparkSession, lambda: self.target.publish(unread, batch), lambda: ledger.enter(rows, batch))
+            run_together(
+                rows.sparkSession, lambda: self.target.publish(unread, batch), lambda: ledger.enter(rows, batch)
+            )
             self._own_positions.upsert(positions_at(rows), batch)
 
     @property

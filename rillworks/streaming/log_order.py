@@ -47,8 +47,8 @@ class Step(NamedTuple):
     batch: Batch
 
     def with_revision(self, rows: DataFrame) -> DataFrame:
-        revisions = literal_table(rows.sparkSession, self.progress, _PROGRESS_SCHEMA).select("rec_partition", "revision")
-        return splittable_join(rows, revisions, "rec_partition")
+        progress = literal_table(rows.sparkSession, self.progress, _PROGRESS_SCHEMA)
+        return splittable_join(rows, progress.select("rec_partition", "revision"), "rec_partition")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -74,7 +74,7 @@ class LogOrderJob(PublishingJob):
         spark = rows.sparkSession
         before = {known.rec_partition: known for known in self.progress(spark, batch)}
         with held(rows):
-            ends = F.min("rec_offset").alias("first"), F.max("rec_offset"), F.max(F.unix_micros("rec_time"))
+            ends = F.min("rec_offset"), F.max("rec_offset"), F.max(F.unix_micros("rec_time"))
             spans = rows.groupBy("rec_partition").agg(*ends).collect()
             records, rewound = self._sort_out(rows, spans, before, batch)
             replayed = [self._read_again(spark, [before[number] for number in rewound], batch)] if rewound else []
@@ -111,7 +111,7 @@ class LogOrderJob(PublishingJob):
         self, rows: DataFrame, spans: list[Row], before: dict[int, Progress], batch: Batch
     ) -> tuple[DataFrame, set[int]]:
         """The records that are new, and the partitions that cannot go on from their state."""
-        if not any(span.rec_partition in before and span.first <= before[span.rec_partition].last_offset for span in spans):
+        if not any(number in before and first <= before[number].last_offset for number, first, *_ in spans):
             return rows, set()
         ends = literal_table(rows.sparkSession, before.values(), _PROGRESS_SCHEMA)
         located = splittable_join(rows, ends, "rec_partition", "left")
@@ -141,7 +141,6 @@ def _advanced(before: dict[int, Progress], spans: list[Row], rewound: set[int])
     for number, first, last, newest in spans:
         known = after.get(number, Progress(number, first, last, newest, revision))
         times = [micros for micros in (known.newest_micros, newest) if micros is not None]
-        after[number] = Progress(
-            number, min(first, known.first_offset), max(last, known.last_offset), max(times, default=None), known.revision
-        )
+        offsets = min(first, known.first_offset), max(last, known.last_offset)
+        after[number] = Progress(number, *offsets, max(times, default=None), known.revision)
     return sorted(after.values())

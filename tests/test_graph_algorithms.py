@@ -141,7 +141,9 @@ def test_suggestions_through_hubs_are_exact(spark):
 
 
 @pytest.mark.parametrize("hub_paths, lightest", [(10, -6), (10, 1), (10**9, -6)])
-def test_weighted_suggestions_are_exact_whoever_counts_as_a_hub(request, side_by_side, monkeypatch, hub_paths, lightest):
+def test_weighted_suggestions_are_exact_whoever_counts_as_a_hub(
+    request, side_by_side, monkeypatch, hub_paths, lightest
+):
     def check(spark, hub_paths, lightest):
         pick = random.Random(6)
         edges = {tuple(pick.sample(range(10, 90), 2)) for _ in range(200)}

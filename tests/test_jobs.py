@@ -103,6 +103,19 @@ def test_an_export_has_one_line_per_record(command, untidy_dir, tmp_path):
     assert printed == f"Exported {len(values)} records with job-sm\n"
 
 
+def test_a_purge_reports_its_losses_and_a_second_one_removes_nothing(command, graph_files, tmp_path):
+    # User 3 leaves, user 5 comes back, and "01" is not how user 1 is keyed.
+    log = [("3", "hi"), ("3", None), ("5", None), ("5", "back"), ("01", None), (None, None)]
+    untidy.write_tables(tmp_path, {"text_messages": [(*record, "t", 0, no, None) for no, record in enumerate(log)] * 2})
+    first = command(
+        "run", "purge_users", messages=tables.path(tmp_path, "text_messages"), **graph_files, output=tmp_path / "a"
+    )
+    assert first == "Removed 2 messages, 4 edge lines and 0 name lines\n"
+    copies = {part: tmp_path / f"a/{part}.parquet" for part in ("messages", "edges", "names")}
+    second = command("run", "purge_users", **copies, output=tmp_path / "b")
+    assert second == "Removed 0 messages, 0 edge lines and 0 name lines\n"
+
+
 def test_the_graph_report_has_sentences_and_both_neighbour_lists(spark, command, untidy_dir, tmp_path):
     command("run", "describe_graph", **graph_tables(untidy_dir), output=tmp_path / "out")
     facts = fetch(untidy_dir, people.TRIPLET_FACTS_SQL)
@@ -202,7 +215,9 @@ def test_a_batch_is_read_once_for_all_outputs(spark, untidy_dir, tmp_path, name,
 
 
 @pytest.mark.parametrize("kind, is_narrowed", [(AppendSuffix, False), (RunningWordCount, True)])
-def test_only_a_job_with_a_state_store_narrows_its_shuffles(spark, untidy_dir, tmp_path, monkeypatch, kind, is_narrowed):
+def test_only_a_job_with_a_state_store_narrows_its_shuffles(
+    spark, untidy_dir, tmp_path, monkeypatch, kind, is_narrowed
+):
     def note_width(job, rows, batch):
         rows.count()
         widths.append(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))

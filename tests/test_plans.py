@@ -134,7 +134,9 @@ def test_time_spans_keep_what_is_near_and_get_coarser_when_many(spark):
 
 
 def test_a_word_search_names_its_buckets_and_words_to_the_scan(spark, untidy_dir):
-    assert re.search(r"PartitionFilters: \[bucket#\d+ IN.*In\(word", pushed_filters(text.indexed_word_search(spark, untidy_dir)))
+    assert re.search(
+        r"PartitionFilters: \[bucket#\d+ IN.*In\(word", pushed_filters(text.indexed_word_search(spark, untidy_dir))
+    )
 
 
 def test_several_terms_are_counted_in_one_scan(spark, sample_dir):

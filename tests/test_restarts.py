@@ -23,6 +23,7 @@ from tests import untidy
 from tests.compare import assert_matches_sql, bag, fetch
 
 STREAMED_TABLES = ("job_messages", "text_messages", "reading_messages", "follower_lines")
+SOURCE_RECORDS_SQL = "SELECT DISTINCT rec_partition, rec_offset, rec_key, rec_value, rec_time FROM text_messages"
 INDIFFERENT_TO_ORDER = [
     "stream_filter_rewrite",
     "stream_append_suffix",
@@ -48,6 +49,7 @@ INDIFFERENT_TO_ORDER = [
     "sender_sessions",
     "silent_keys",
     "run_outcomes",
+    "failure_streaks",
     "readings_to_run_starts",
     "streaming_triangle_counts",
 ]
@@ -141,7 +143,9 @@ def test_a_shuffled_backlog_taken_file_by_file(request, side_by_side, sample_dir
 
 def test_an_overdue_record_fails_the_job_if_the_later_ones_are_gone(spark, tmp_path):
     places = {name: f"{tmp_path}/{name}" for name in ("state", "checkpoint")}
-    job = MinimumAlerts(source=tables.topic(tmp_path, "reading_messages"), target=FileTopic(f"{tmp_path}/out"), **places)
+    job = MinimumAlerts(
+        source=tables.topic(tmp_path, "reading_messages"), target=FileTopic(f"{tmp_path}/out"), **places
+    )
     untidy.write_tables(tmp_path, {"reading_messages": [("k", "1_a", "gauges", 0, 9, None)]})
     job.drain(spark)
     untidy.write_tables(tmp_path, {"reading_messages": [("k", "5_a", "gauges", 0, 3, None)]})
@@ -169,6 +173,32 @@ def test_a_run_keeps_its_partition_across_restarts(spark, resumed, tmp_path):
     assert [(len(placed),)] == fetch(tmp_path, "SELECT count_if(split_part(rec_value, ',', 3) <> '') FROM job_messages")
 
 
+def assert_migrated(moved, folder) -> None:
+    """Every record is copied once and in order, and the group resumes at its first unread one."""
+    assert_matches_sql(moved.select(moved.columns[:5]), folder, SOURCE_RECORDS_SQL)
+    rows = moved.drop("rec_time").toPandas().sort_values("out_offset")
+    assert rows.groupby("rec_key").out_partition.nunique().max() == 1 and rows.out_partition.between(0, 39).all()
+    unread = {row[:2] for row in fetch(folder, forwarding_queries.RESUME_FROM_COMMITS_SQL)}
+    for _, own in rows.groupby("out_partition"):
+        assert list(own.out_offset) == list(range(len(own)))
+        assert own.groupby("rec_partition").rec_offset.is_monotonic_increasing.all()
+        is_unread = [place in unread for place in zip(own.rec_partition, own.rec_offset)]
+        assert set(own.resume_offset) == {[*is_unread, True].index(True)}
+
+
+def test_a_topic_is_migrated_in_one_run(spark, sample_dir):
+    assert_migrated(forwarding_queries.topic_migration(spark, sample_dir), sample_dir)
+
+
+@pytest.mark.parametrize("in_log_order", [True, False])
+def test_a_migration_survives_batches_and_crashes(request, side_by_side, resumed, tmp_path, in_log_order):
+    def check(spark, in_log_order):
+        folder = tmp_path / str(in_log_order)
+        assert_migrated(resumed(spark, folder, forwarding_queries.topic_migration, in_log_order), folder)
+
+    side_by_side(request, check)
+
+
 def test_key_sketches_survive_restarts(spark, resumed, tmp_path):
     exact = """
         SELECT date_trunc('minute', rec_time) AS minute_start, count(*) AS n_records,

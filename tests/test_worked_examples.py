@@ -30,14 +30,18 @@ def test_a_graph_of_four_people_and_a_stranger(spark, tmp_path):
     ]
     assert bag(people.count_vertices(spark, folder)) == bag([(1, 5)])
     assert dict(people.neighbor_ids(spark, folder).collect()) == {1: [], 2: [1], 3: [2], 4: [2, 3], 9: [2]}
-    neighbours = {vertex: [entry[1] for entry in entries] for vertex, entries in people.neighbors(spark, folder).collect()}
+    neighbours = {
+        vertex: [entry[1] for entry in entries] for vertex, entries in people.neighbors(spark, folder).collect()
+    }
     assert neighbours[2] == ["Ada", "Cleo", "Dev", "John Doe"] and neighbours[4] == ["Ben", "Cleo"]
     triangles = people.clustering_coefficients(spark, folder).select("vertex_id", "triangles")
     assert dict(triangles.collect()) == {1: 0, 2: 1, 3: 1, 4: 1, 9: 0}
 
 
 def test_snapshots_skip_the_idle_second_and_the_deleted_key(spark, tmp_path):
-    records = log((0.1, "a", "x"), (0.5, "b", "y"), (0.9, "a", "z"), (2.2, "b", "w"), (0.3, "c", "late"), (3.5, "a", None))
+    records = log(
+        (0.1, "a", "x"), (0.5, "b", "y"), (0.9, "a", "z"), (2.2, "b", "w"), (0.3, "c", "late"), (3.5, "a", None)
+    )
     untidy.write_tables(tmp_path, {"text_messages": records})
     snapshots = {0: {"a": "z", "b": "y"}, 2: {"a": "z", "b": "w", "c": "late"}, 3: {"b": "w", "c": "late"}}
     expected = [(0, at(second), *entry) for second, entries in snapshots.items() for entry in entries.items()]
@@ -48,7 +52,9 @@ def test_a_minimum_outlives_a_bad_reading_and_the_earlier_record_wins_a_tie(spar
     values = ["10_a", "007_b_extra", "7_c", "oops", "-2_d", "-2_e"]
     untidy.write_tables(tmp_path, {"reading_messages": log(*[(no, "k", value) for no, value in enumerate(values)])})
     assert bag(state.running_min(spark, str(tmp_path))) == bag([("k", -2, "d", 6, at(5), True)])
-    assert bag(state.new_minimum_alerts(spark, str(tmp_path))) == bag([(0, 1, "k", 7, "b", 10), (0, 4, "k", -2, "d", 7)])
+    assert bag(state.new_minimum_alerts(spark, str(tmp_path))) == bag(
+        [(0, 1, "k", 7, "b", 10), (0, 4, "k", -2, "d", 7)]
+    )
 
 
 def test_messages_are_rewritten_and_counted(spark, tmp_path):
