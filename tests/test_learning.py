@@ -99,7 +99,7 @@ def test_any_number_of_probes_get_their_exact_neighbours(spark, monkeypatch):
     matrix = np.random.default_rng(0).integers(-4, 5, (1300, 6)) / 8
     rows = [(f"w{number:04}", vector.tolist()) for number, vector in enumerate(matrix)]
     vectors = spark.createDataFrame([*rows, ("unknown", None)], "word string, vector array<float>")
-    similarity = matrix @ matrix.T
+    similarity = (matrix @ matrix.T).round(4)
     np.fill_diagonal(similarity, -np.inf)
     expected = [
         (rows[probe][0], place, rows[other][0], similarity[probe, other])
