@@ -2,7 +2,7 @@
 
 Every operator takes a table with the columns `doc_id` and `text`, and follows these rules:
 
-- A null text counts as an empty one, and no text is ever cut short.
+- A null text counts as an empty one, broken UTF-8 is read as U+FFFD, and no text is ever cut short.
 - Other columns are ignored, whatever their names. Functions that return the documents hand them back unchanged.
 - Rows equal in id and text are one document, so they get the same result. Rows that share only an id are
   different documents.

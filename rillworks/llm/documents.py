@@ -13,7 +13,7 @@ _AFTER_ALL_IDS = 2**63 - 1
 
 
 def whole_text() -> Column:
-    return F.coalesce(F.col("text").cast("string"), F.lit(""))
+    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
 
 
 def texts(docs: DataFrame) -> DataFrame:

@@ -67,6 +67,12 @@ def test_long_and_short_rows_are_encoded_and_decoded(spark, byte_bpe):
     assert sorted(map(tuple, result.collect()), key=str) == sorted(expected, key=str)
 
 
+def test_broken_utf8_is_read_as_replacement_characters(spark, byte_bpe):
+    # Deliberately corrupted for the test.
+    docs = spark.sql("SELECT 1L AS doc_id, string(X'61FF62') AS text")
+    assert bpe.encode(docs, byte_bpe, round_trip=True).first().decoded == "a\ufffdb"
+
+
 def test_any_ids_decode_as_the_library_decodes_them(spark, byte_bpe):
     rng = random.Random(5)
     lists = [[rng.choice([rng.randrange(256), rng.randrange(50_300), 50_256]) for _ in range(30)] for _ in range(200)]
