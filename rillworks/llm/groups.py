@@ -12,6 +12,7 @@ from rillworks.llm.arrays import starts_of_runs
 from rillworks.llm.steps import saved
 from rillworks.llm.tasks import ship_library
 from rillworks.plans.joins import splittable_join
+from rillworks.plans.lineage import release
 
 LINKS_PER_TASK = 1_000_000
 
@@ -43,20 +44,23 @@ def connected_groups(links: DataFrame, links_per_task: int = LINKS_PER_TASK) ->
     """
     ship_library(links.sparkSession)
 
-    def contracted(rows: DataFrame) -> DataFrame:
-        return saved(rows.mapInArrow(lambda batches: _stars(batches, links_per_task), "node long, root long"))
+    def contracted(rows: DataFrame, *used_up: DataFrame) -> DataFrame:
+        stars = saved(rows.mapInArrow(lambda batches: _stars(batches, links_per_task), "node long, root long"))
+        release(*used_up)
+        return stars
 
     stars = contracted(links.select("a", "b"))
     while True:
         n_tasks = max(1, math.ceil(stars.count() / links_per_task))
-        stars = contracted(stars.repartition(n_tasks, "node"))
+        stars = contracted(stars.repartition(n_tasks, "node"), stars)
         if n_tasks == 1:
             return stars
         claims = saved(stars.groupBy("node").agg(F.min("root").alias("root"), F.max("root").alias("rival")))
         if claims.where("root != rival").isEmpty():
+            release(stars)
             return claims.drop("rival")
         further = claims.selectExpr("node AS root", "root AS further")
-        stars = contracted(splittable_join(stars, further, "root").select("node", "further"))
+        stars = contracted(splittable_join(stars, further, "root").select("node", "further"), stars, claims)
 
 
 def group_firsts(nodes: DataFrame, groups: DataFrame) -> DataFrame:

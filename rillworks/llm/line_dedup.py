@@ -23,6 +23,7 @@ from rillworks.llm.groups import connected_groups, group_firsts
 from rillworks.llm.steps import lookup_table, saved
 from rillworks.llm.tasks import column_function
 from rillworks.plans.joins import splittable_join
+from rillworks.plans.lineage import release
 
 MAX_DISTANCE = 4
 MIN_SIMILARITY = 0.8
@@ -100,7 +101,9 @@ def _later_lines(docs: DataFrame, max_distance: int, min_similarity: float) -> D
     )
     firsts = group_firsts(forms, _similar_groups(docs, forms, max_distance, min_similarity))
     later = splittable_join(lines, firsts, "node").where(place != F.col("first"))
-    return saved(later.groupBy(*KEY).agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines")))
+    removed = saved(later.groupBy(*KEY).agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines")))
+    release(lines, forms)
+    return removed
 
 
 def _similar_groups(docs: DataFrame, forms: DataFrame, max_distance: int, min_similarity: float) -> DataFrame:

@@ -16,6 +16,7 @@ from rillworks.llm.documents import KEY, keyed, texts, with_findings
 from rillworks.llm.steps import saved
 from rillworks.llm.tasks import column_function, map_slices
 from rillworks.plans.joins import splittable_join
+from rillworks.plans.lineage import release
 
 # Closing punctuation before white space, a full-width stop, or a line feed; then all the white space that follows.
 _SENTENCE_END = re.compile(r"""[.!?\n。！？](?:(?<=[.!?])["')\]»”’]*\s+|(?<![.!?])\s*)""")
@@ -57,6 +58,7 @@ def dedup_spans(docs: DataFrame, size: SpanSize = SpanSize()) -> DataFrame:
     )
     later = splittable_join(spans, repeated, ["digest", "n_bytes"]).where(place != F.col("earliest"))
     covered = saved(later.groupBy(*KEY).agg(F.collect_set(F.array("first", "last")).alias("covered")))
+    release(spans, repeated)
     return map_slices(with_findings(rows, covered), _cut, _RESULT)
 
 
