@@ -16,7 +16,6 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -30,7 +29,6 @@ from rillworks.sources import filesystem
 SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 256
 _MANIFEST = "shard int, file_name string, n_documents long, n_sequences long, n_tokens long"
-_DOCUMENTS_PER_READ = 1_000
 
 
 def write_token_files(
@@ -121,16 +119,21 @@ class TokenShard:
 
     def documents(self) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
         """Yield runs of documents: their `doc_id`s, the bounds of their ids within the shard, and those ids."""
-        table = self._file.read_all()
-        ids, starts = pc.list_flatten(table["input_ids"]), table["doc_starts"].combine_chunks()
-        doc_ids = table["doc_ids"].combine_chunks().flatten()
-        bounds = np.append(
-            starts.value_parent_indices().to_numpy() * self.sequence_length + starts.flatten().to_numpy(),
-            pc.sum(pc.list_flatten(table["attention_mask"])).as_py(),
-        )
-        for first in range(0, len(doc_ids), _DOCUMENTS_PER_READ):
-            run = bounds[first : first + _DOCUMENTS_PER_READ + 1]
-            yield doc_ids.slice(first, len(run) - 1), run, ids.slice(run[0], run[-1] - run[0]).to_numpy()
+        doc_ids, starts, ids = pa.array([], pa.int64()), np.empty(0, np.int64), np.empty(0, np.uint16)
+        n_read = 0
+        for batch in map(self._file.get_batch, range(self._file.num_record_batches)):
+            begun, n_ids = batch["doc_starts"], batch["attention_mask"].flatten().true_count
+            within = begun.value_parent_indices().to_numpy() * self.sequence_length + begun.flatten().to_numpy()
+            doc_ids = pa.concat_arrays([doc_ids, batch["doc_ids"].flatten()])
+            starts = np.append(starts, n_read + within)
+            ids = np.append(ids, batch["input_ids"].flatten().to_numpy()[:n_ids])
+            n_read += n_ids
+            if len(starts) > 1:
+                # The last document may go on in the next batch.
+                finished, ids = np.split(ids, [starts[-1] - starts[0]])
+                yield doc_ids[:-1], starts, finished
+                doc_ids, starts = doc_ids[-1:], starts[-1:]
+        yield doc_ids, np.append(starts, n_read), ids
 
 
 class _ShardWriter:
