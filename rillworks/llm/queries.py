@@ -126,4 +126,5 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _prediction(fold: Fold, threshold: float) -> list[Column | str]:
-    return ["doc_id", fold.holds().alias("held_out"), "score", (F.col("score") >= threshold).cast("int").alias("predicted")]
+    predicted = (F.col("score") >= threshold).cast("int")
+    return ["doc_id", fold.holds().alias("held_out"), "score", predicted.alias("predicted")]

@@ -59,7 +59,9 @@ def test_the_result_equals_that_of_comparing_all_lines(spark, max_distance, min_
 
 
 def test_first_and_wordless_lines_stay(spark):
-    texts = ["Home | About\n\nOwn words\n“home”, about!", "***\nHOME about\n***\n", "Own  words.", None, "again\n" * 50_000]
+    texts = [
+        "Home | About\n\nOwn words\n“home”, about!", "***\nHOME about\n***\n", "Own  words.", None, "again\n" * 50_000
+    ]
     found = by_id(dedup_lines(documents(spark, texts)))
     assert [tuple(found[number])[1:4] for number in range(5)] == [
         ("Home | About\n\nOwn words", 4, 1),

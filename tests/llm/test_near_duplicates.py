@@ -34,7 +34,9 @@ def test_groups_equal_those_of_comparing_all_pairs(spark):
 
 
 def test_one_row_of_each_group_stays(spark):
-    rows = [(5, "same text"), (5, "same text"), (None, "Same  text"), (7, "same text"), (5, "other"), (8, None), (9, "")]
+    rows = [
+        (5, "same text"), (5, "same text"), (None, "Same  text"), (7, "same text"), (5, "other"), (8, None), (9, "")
+    ]
     assert sorted(drop_near_duplicates(documents(spark, rows)).collect()) == [(5, "other"), (5, "same text"), (8, None)]
 
 
@@ -64,7 +66,9 @@ def test_groups_are_found_when_the_links_need_many_tasks(spark):
     rng = random.Random(10)
     nodes = rng.sample(range(-500, 500), 260)
     path, star, others = nodes[:60], nodes[60:160], nodes[160:]
-    links = {*zip(path, path[1:]), *((star[0], leaf) for leaf in star), *(tuple(rng.sample(others, 2)) for _ in range(50))}
+    links = {
+        *zip(path, path[1:]), *((star[0], leaf) for leaf in star), *(tuple(rng.sample(others, 2)) for _ in range(50))
+    }
     groups = connected_groups(spark.createDataFrame(list(links), "a long, b long"), links_per_task=100)
     ends = {node for link in links for node in link}
     assert sorted(groups.collect()) == sorted(smallest_reachable(ends, lambda a, b: {(a, b), (b, a)} & links).items())

@@ -23,9 +23,23 @@ QUERIES = [
     queries.toxicity,
     queries.token_files,
 ]
-CLASHING = "score node first fingerprint doc_order text_hash removed_lines covered matches words label _column_0 a.b".split()
+CLASHING = [
+    *"score node first fingerprint doc_order text_hash removed_lines covered matches words label".split(),
+    *["_column_0", "a.b"],
+]
 FIRST, SECOND, THIRD, LEAKED, LONG = (prose(random.Random(seed), n) for seed, n in enumerate([8, 8, 8, 3, 1500]))
-ROWS = [(1, FIRST), (1, FIRST), (1, SECOND), (2, FIRST), (3, None), (4, ""), (None, THIRD), (None, None), (5, LEAKED), (6, LONG)]
+ROWS = [
+    (1, FIRST),
+    (1, FIRST),
+    (1, SECOND),
+    (2, FIRST),
+    (3, None),
+    (4, ""),
+    (None, THIRD),
+    (None, None),
+    (5, LEAKED),
+    (6, LONG),
+]
 
 
 def write_tables(folder, n_rows: int | None) -> str:
@@ -34,7 +48,9 @@ def write_tables(folder, n_rows: int | None) -> str:
     nulls = {"lang": pa.nulls(len(ROWS), pa.string()), "n_chars": pa.nulls(len(ROWS), pa.int64())}
     tables = {
         "documents": {"doc_id": doc_ids, "text": texts, **nulls, **extra},
-        "labels": {"doc_id": [1, 1, 2, 3, 5, 6, None], "quality": [1, 0, 1, 0, None, 0, 1], "toxic": [0, 0, 0, 0, None, 0, 1]},
+        "labels": {
+            "doc_id": [1, 1, 2, 3, 5, 6, None], "quality": [1, 0, 1, 0, None, 0, 1], "toxic": [0, 0, 0, 0, None, 0, 1]
+        },
         "benchmark": {"item_id": [1, 1, None, 2], "text": [LEAKED, LEAKED, None, ""], "words": ["x"] * 4},
     }
     for name, columns in tables.items():

@@ -56,7 +56,18 @@ def test_known_credential_formats_are_found(spark):
 
 @pytest.mark.parametrize(
     "pattern",
-    ["abc", "ab(c|d)a", "(abc)?d", "(abc|b)+ca", "a[bc]{2,}ab", "ab.cab", "[^a]bcd", "(?i:ABC)d", r"\bab(?=c)c", "a*bcd"],
+    [
+        "abc",
+        "ab(c|d)a",
+        "(abc)?d",
+        "(abc|b)+ca",
+        "a[bc]{2,}ab",
+        "ab.cab",
+        "[^a]bcd",
+        "(?i:ABC)d",
+        r"\bab(?=c)c",
+        "a*bcd",
+    ],
 )
 def test_the_index_never_hides_a_match(pattern):
     rng = random.Random(2)

@@ -16,7 +16,9 @@ def rows() -> list[tuple]:
     """In the order in which they must be written."""
     rng = random.Random(6)
     usual = [(number, prose(rng, rng.randint(1, 3))) for number in range(2500)]
-    return [(-5, None), (-4, ""), (-3, '"a"b'), (-2, "twice"), (-2, "twice"), *usual, (9000, prose(rng, 900)), (None, "x")]
+    return [
+        (-5, None), (-4, ""), (-3, '"a"b'), (-2, "twice"), (-2, "twice"), *usual, (9000, prose(rng, 900)), (None, "x")
+    ]
 
 
 def expected_ids(definition: str, rows: list[tuple]) -> list[list[int]]:
@@ -26,7 +28,9 @@ def expected_ids(definition: str, rows: list[tuple]) -> list[list[int]]:
 
 def test_the_sequences_hold_all_ids_in_order_and_are_not_copied(spark, word_bpe, rows, tmp_path):
     folder = f"{tmp_path}/token files"
-    manifest = write_token_files(documents(spark, rows[::-1]), word_bpe, folder, end_id=1, sequence_length=32, n_shards=2)
+    manifest = write_token_files(
+        documents(spark, rows[::-1]), word_bpe, folder, end_id=1, sequence_length=32, n_shards=2
+    )
     stream = []
     for entry in manifest.orderBy("shard").collect():
         shard = TokenShard(f"{folder}/{entry.file_name}")

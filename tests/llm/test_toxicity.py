@@ -41,7 +41,9 @@ def test_insults_are_found_anywhere_in_a_text_with_evidence(spark, labelled):
     docs = documents(spark, [prose(rng, 5000) + " GROBNIK!", "You smarkles.", prose(rng), "", None])
     found = by_id(score_toxicity(docs, model))
     assert [round(found[number].score) for number in range(5)] == [1, 1, 0, 0, 0]
-    assert len(found[0].evidence) == 15 and all(item.label == 1 == (item.example_id % 5 == 0) for item in found[0].evidence)
+    assert len(found[0].evidence) == 15 and all(
+        item.label == 1 == (item.example_id % 5 == 0) for item in found[0].evidence
+    )
     assert found[3].evidence == [] and 0 < found[3].score == found[4].score < 0.05
     assert sorted(by_id(drop_toxic(docs, model))) == [2, 3, 4]
 
@@ -60,7 +62,8 @@ def test_held_out_documents_are_classified_well(spark, sample_dir):
 
 
 @pytest.mark.parametrize(
-    "query, column, n_folds, remainder", [(queries.toxicity, "toxic", 4, 2), (queries.quality_classifier, "quality", 5, 0)]
+    "query, column, n_folds, remainder",
+    [(queries.toxicity, "toxic", 4, 2), (queries.quality_classifier, "quality", 5, 0)],
 )
 def test_held_out_labels_have_no_effect(spark, sample_dir, tmp_path, query, column, n_folds, remainder):
     before = by_id(query(spark, sample_dir))
