@@ -16,12 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillworks.llm.documents import KEY, edit_documents, keyed, texts, with_findings
-from rillworks.llm.expressions import bit_mask, block_masks, positions, total
-from rillworks.llm.steps import saved
+from rillworks.llm.expressions import bit_mask, block_masks, positions
+from rillworks.llm.steps import lookup_table, saved
 from rillworks.plans.joins import splittable_join
 
 FULL_WEIGHT = 1000
-MOST_BROADCAST_ROWS = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -50,7 +49,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows of `docs` in which `find_contamination` finds no item."""
-    found = _lookup(_best_windows(docs, benchmark, matching).select(*KEY).distinct())
+    found = lookup_table(_best_windows(docs, benchmark, matching).select(*KEY).distinct())
     return edit_documents(docs, lambda rows: keyed(rows).join(found, list(KEY), "left_anti"))
 
 
@@ -65,7 +64,7 @@ def _best_windows(docs: DataFrame, benchmark: DataFrame, matching: Matching) ->
         .groupBy(*KEY, "item")
         .agg(F.min(F.struct((-F.col("similarity")).alias("negated"), "start", "span")).alias("best"))
     )
-    return splittable_join(best, _lookup(names.select("item", "item_id").distinct()), "item").select(
+    return splittable_join(best, lookup_table(names.select("item", "item_id").distinct()), "item").select(
         *KEY,
         "item_id",
         (-F.col("best.negated")).alias("similarity"),
@@ -74,12 +73,6 @@ def _best_windows(docs: DataFrame, benchmark: DataFrame, matching: Matching) ->
     )
 
 
-def _lookup(rows: DataFrame) -> DataFrame:
-    """Narrow rows to join to: broadcast if they are counted to be few, and otherwise shuffled."""
-    rows = saved(rows.hint("rebalance"))
-    return F.broadcast(rows) if rows.count() <= MOST_BROADCAST_ROWS else rows
-
-
 def _words() -> Column:
     return F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
 
@@ -100,24 +93,20 @@ def _item_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
     return splittable_join(counted, counted.groupBy("shingle").agg(weight.alias("weight")), "shingle")
 
 
-def _fingerprint(hits: Column) -> Column:
-    """The SimHash of an array of `shingle, weight`."""
-
-    def bit_value(bit: Column) -> Column:
-        votes = total(hits, lambda hit: F.when(F.getbit(hit["shingle"], bit) == 1, hit["weight"]).otherwise(-hit["weight"]))
-        return F.call_function("shiftleft", (votes > 0).cast("long"), bit)
-
-    return total(F.sequence(F.lit(0), F.lit(63)), bit_value)
+def _fingerprint() -> Column:
+    """An aggregate: the SimHash of rows of `shingle, weight`."""
+    bits = [f"shiftleft(bigint(2 * sum(getbit(shingle, {bit}) * weight) > sum(weight)), {bit})" for bit in range(64)]
+    return F.expr(" | ".join(bits))
 
 
 def _windows(docs: DataFrame, entries: DataFrame, matching: Matching) -> DataFrame:
-    """`KEY, start, size, span, hits` for every window that could be some item's most similar one.
+    """`KEY, start, size, span, fingerprint, shingles` for every window that could be an item's most similar one.
 
     That loses no match. A window gets no worse by sliding on to the first shingle that its item
     holds, and it cannot be similar enough with fewer hits than that share of its size. `span` is the
     size, or less where the document ends.
     """
-    sizes = _lookup(entries.groupBy("shingle", "weight").agg(F.sort_array(F.collect_set("size")).alias("sizes")))
+    sizes = lookup_table(entries.groupBy("shingle", "weight").agg(F.sort_array(F.collect_set("size")).alias("sizes")))
     shingles = _shingles(docs.select(*KEY, _words().alias("words")), matching.shingle_words)
     hit = F.struct("position", "shingle", "weight", "sizes")
     per_document = (
@@ -127,18 +116,15 @@ def _windows(docs: DataFrame, entries: DataFrame, matching: Matching) -> DataFra
     )
     hits, rank, start, size = F.col("hits"), F.col("rank"), F.col("hit.position"), F.col("size")
     needed = F.ceil(size * matching.min_similarity - 1e-9).cast("int")
-    following = F.transform(positions(F.least(size, F.size(hits) - rank)), lambda step: hits[rank + step])
     return (
         per_document.select("*", F.posexplode(hits).alias("rank", "hit"))
         .withColumn("size", F.explode("hit.sizes"))
         .where(F.get(hits, rank + needed - 1)["position"] < start + size)
-        .select(
-            *KEY,
-            start.alias("start"),
-            size,
-            F.least(size, F.col("length") - start).alias("span"),
-            F.filter(following, lambda hit: hit["position"] < start + size).alias("hits"),
-        )
+        .withColumn("inside", F.explode(F.slice(hits, rank + 1, size)))
+        .select(*KEY, start.alias("start"), size, F.least(size, F.col("length") - start).alias("span"), "inside.*")
+        .where("position < start + size")
+        .groupBy(*KEY, "start", "size", "span")
+        .agg(_fingerprint().alias("fingerprint"), F.collect_list("shingle").alias("shingles"))
     )
 
 
@@ -149,9 +135,10 @@ def _candidates(windows: DataFrame, entries: DataFrame, radius: int) -> DataFram
     its blocks and their one-bit variants, and a pair is kept under the first block that it meets in.
     """
     masks = block_masks(radius // 2 + 1)
-    weighted = F.struct("shingle", (F.col("count") * F.col("weight")).alias("weight"))
-    items = entries.groupBy("item", "size").agg(
-        _fingerprint(F.collect_list(weighted)).alias("item_fingerprint"), F.sum(weighted["weight"]).alias("item_weight")
+    items = (
+        entries.withColumn("weight", F.col("count") * F.col("weight"))
+        .groupBy("item", "size")
+        .agg(_fingerprint().alias("item_fingerprint"), F.sum("weight").alias("item_weight"))
     )
     probes = [
         F.struct(F.lit(block).alias("block"), bit_mask(mask).alias("mask"), bit_mask(flip).alias("flip"))
@@ -165,11 +152,10 @@ def _candidates(windows: DataFrame, entries: DataFrame, radius: int) -> DataFram
     def blocks(fingerprint: Column) -> Column:
         return F.array(*[fingerprint.bitwiseAND(bit_mask(mask)) for mask in masks])
 
-    signed = windows.withColumns({"fingerprint": _fingerprint(F.col("hits")), "shingles": F.col("hits.shingle")})
-    probing = signed.drop("hits").select("*", F.posexplode(blocks(F.col("fingerprint"))).alias("block", "bits"))
+    probing = windows.select("*", F.posexplode(blocks(F.col("fingerprint"))).alias("block", "bits"))
     difference = F.col("fingerprint").bitwiseXOR(F.col("item_fingerprint"))
     first_met = F.array_position(F.transform(blocks(difference), lambda bits: F.bit_count(bits) <= 1), True) - 1
-    return splittable_join(probing, _lookup(index), ["size", "block", "bits"]).where(
+    return splittable_join(probing, lookup_table(index), ["size", "block", "bits"]).where(
         (F.bit_count(difference) <= radius) & (F.col("block") == first_met)
     )
 
@@ -178,7 +164,7 @@ def _similarities(candidates: DataFrame, entries: DataFrame) -> DataFrame:
     """Each candidate's `similarity`: the weight of the shared shingles over that of all, repeats included."""
     pair = [*KEY, "item", "item_weight", "start", "span"]
     in_window = candidates.withColumn("shingle", F.explode("shingles")).groupBy(*pair, "shingle").count()
-    in_item = _lookup(entries.selectExpr("item", "shingle", "weight", "count AS item_count"))
+    in_item = lookup_table(entries.selectExpr("item", "shingle", "weight", "count AS item_count"))
     shared = F.least("count", "item_count")
     foreign_weight = (F.col("span") - F.sum(shared)) * FULL_WEIGHT
     return (
