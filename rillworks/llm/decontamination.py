@@ -25,20 +25,25 @@ FULL_WEIGHT = 1000
 
 @dataclass(frozen=True)
 class Matching:
-    """When a window is taken for an item. At the least similarity, fingerprints differ in about seven bits."""
+    """When a window is taken for an item. At the least similarity, fingerprints differ in about seven bits.
+
+    Earlier cleaning may have cut lines out of a leaked item. So a line that only one item has is
+    also sought by itself, if it has at least `line_words` words.
+    """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
     radius: int = 15
+    line_words: int = 10
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """`doc_id, contaminated, matches` for every row, given a `benchmark` of `item_id, text`.
 
-    A match is a struct of `item_id, similarity, first_word, n_words` for the item's most similar
-    window, the earliest if several tie. Null and empty texts are clean. Items with a null text, or
-    with fewer words than one shingle, match nothing. A repeated item is reported once, and a null
-    `item_id` as null.
+    A match is a struct of `item_id, similarity, first_word, n_words` for the window most similar to
+    the item, or failing that to the longest of its lines that is found; the earliest wins a tie. Null
+    and empty texts are clean. Items with a null text, or with fewer words than one shingle, match
+    nothing. A repeated item is reported once, and a null `item_id` as null.
     """
     matches = F.sort_array(F.collect_list(F.struct("item_id", "similarity", "first_word", "n_words")))
     found = saved(_best_windows(docs, benchmark, matching).groupBy(*KEY).agg(matches.alias("matches")))
@@ -55,16 +60,16 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 def _best_windows(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """`KEY, item_id, similarity, first_word, n_words` for each item that a document holds."""
-    names = benchmark.select("item_id", _words().alias("words")).withColumn("item", F.xxhash64("words"))
-    entries = saved(_item_shingles(names.select("item", "words").distinct(), matching.shingle_words))
+    names = benchmark.select("item_id", "text", F.xxhash64(_words("text")).alias("whole"))
+    entries = saved(_item_shingles(_items_and_lines(names, matching.line_words), matching.shingle_words))
     windows = _windows(keyed(texts(docs)), entries, matching)
     verified = _similarities(_candidates(windows, entries, matching.radius), entries)
     best = (
         verified.where(F.col("similarity") >= matching.min_similarity)
-        .groupBy(*KEY, "item")
-        .agg(F.min(F.struct((-F.col("similarity")).alias("negated"), "start", "span")).alias("best"))
+        .groupBy(*KEY, "whole")
+        .agg(F.min(F.struct(-F.col("size"), (-F.col("similarity")).alias("negated"), "start", "span")).alias("best"))
     )
-    return splittable_join(best, lookup_table(names.select("item", "item_id").distinct()), "item").select(
+    return splittable_join(best, lookup_table(names.select("whole", "item_id").distinct()), "whole").select(
         *KEY,
         "item_id",
         (-F.col("best.negated")).alias("similarity"),
@@ -73,8 +78,8 @@ def _best_windows(docs: DataFrame, benchmark: DataFrame, matching: Matching) ->
     )
 
 
-def _words() -> Column:
-    return F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
+def _words(column: str) -> Column:
+    return F.regexp_extract_all(F.lower(column), F.lit(r"[\p{L}\p{N}\p{M}]+"), 0)
 
 
 def _shingles(rows: DataFrame, shingle_words: int) -> DataFrame:
@@ -86,10 +91,22 @@ def _shingles(rows: DataFrame, shingle_words: int) -> DataFrame:
     return spread.withColumns({"size": size, "shingle": shingle}).drop("words")
 
 
+def _items_and_lines(names: DataFrame, line_words: int) -> DataFrame:
+    """`item, whole, words` for all that is sought. A line is an item of its own that points to the `whole` one."""
+    lines = (
+        names.select("whole", F.explode(F.split("text", "\n")).alias("line"))
+        .select("whole", _words("line").alias("words"))
+        .where(F.size("words") >= line_words)
+    )
+    sought = names.select("whole", _words("text").alias("words")).union(lines).withColumn("item", F.xxhash64("words"))
+    owner = F.expr("CASE WHEN bool_or(item = whole) THEN item WHEN min(whole) = max(whole) THEN min(whole) END")
+    return sought.groupBy("item", "words").agg(owner.alias("whole")).dropna()
+
+
 def _item_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
-    """`item, size, shingle, count, weight` for the distinct shingles of each item."""
-    counted = _shingles(items, shingle_words).groupBy("item", "size", "shingle").count()
-    weight = F.round(FULL_WEIGHT / (1 + F.log(F.count("*")))).cast("int")
+    """`item, whole, size, shingle, count, weight` for the distinct shingles of each item."""
+    counted = _shingles(items, shingle_words).groupBy("item", "whole", "size", "shingle").count()
+    weight = F.round(FULL_WEIGHT / (1 + F.log(F.count_if(F.col("item") == F.col("whole"))))).cast("int")
     return splittable_join(counted, counted.groupBy("shingle").agg(weight.alias("weight")), "shingle")
 
 
@@ -107,7 +124,7 @@ def _windows(docs: DataFrame, entries: DataFrame, matching: Matching) -> DataFra
     size, or less where the document ends.
     """
     sizes = lookup_table(entries.groupBy("shingle", "weight").agg(F.sort_array(F.collect_set("size")).alias("sizes")))
-    shingles = _shingles(docs.select(*KEY, _words().alias("words")), matching.shingle_words)
+    shingles = _shingles(docs.select(*KEY, _words("text").alias("words")), matching.shingle_words)
     hit = F.struct("position", "shingle", "weight", "sizes")
     per_document = (
         splittable_join(shingles, sizes, "shingle")
@@ -162,13 +179,13 @@ def _candidates(windows: DataFrame, entries: DataFrame, radius: int) -> DataFram
 
 def _similarities(candidates: DataFrame, entries: DataFrame) -> DataFrame:
     """Each candidate's `similarity`: the weight of the shared shingles over that of all, repeats included."""
-    pair = [*KEY, "item", "item_weight", "start", "span"]
+    pair = [*KEY, "item", "item_weight", "start", "size", "span"]
     in_window = candidates.withColumn("shingle", F.explode("shingles")).groupBy(*pair, "shingle").count()
-    in_item = lookup_table(entries.selectExpr("item", "shingle", "weight", "count AS item_count"))
+    in_item = lookup_table(entries.selectExpr("item", "whole", "shingle", "weight", "count AS item_count"))
     shared = F.least("count", "item_count")
     foreign_weight = (F.col("span") - F.sum(shared)) * FULL_WEIGHT
     return (
         splittable_join(in_window, in_item, ["item", "shingle"])
-        .groupBy(*pair)
+        .groupBy(*pair, "whole")
         .agg((F.sum(shared * F.col("weight")) / (F.col("item_weight") + foreign_weight)).alias("similarity"))
     )

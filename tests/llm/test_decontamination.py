@@ -35,7 +35,9 @@ def best_similarities(texts: list[str], items: list[tuple]) -> dict[tuple, float
 def case():
     rng = random.Random(15)
     template = words(rng, 30)
-    bodies = [words(rng, 5), words(rng, 14), words(rng, 60), words(rng, 3) * 9, *(template + words(rng, 5) for _ in "abc")]
+    bodies = [
+        words(rng, 5), words(rng, 14), words(rng, 60), words(rng, 3) * 9, *(template + words(rng, 5) for _ in "abc")
+    ]
     items = [(number, " ".join(body)) for number, body in enumerate(bodies)]
     items += [items[1], (None, items[1][1]), (20, None), (21, ""), (22, "too short")]
     passages = [template, ["too", "short"], bodies[0] + bodies[1]]
@@ -43,7 +45,9 @@ def case():
         middle = len(body) // 2
         changed = [*body[:middle], "changed", *body[middle + 1 :]]
         passages += [body, [word.upper() + "," for word in body], changed, body[2:], body[:-2], body[:middle]]
-    texts = [" ".join(words(rng, rng.choice([0, 9])) + passage + words(rng, rng.choice([0, 9]))) for passage in passages]
+    texts = [
+        " ".join(words(rng, rng.choice([0, 9])) + passage + words(rng, rng.choice([0, 9]))) for passage in passages
+    ]
     return texts, items
 
 
@@ -62,7 +66,9 @@ def test_matches_equal_those_of_comparing_every_window(spark, case):
 def test_the_radius_decides_which_windows_are_verified(spark, case):
     texts, items = case
     benchmark = spark.createDataFrame(items, "item_id long, text string")
-    dropped = set(range(len(texts))) - set(by_id(drop_contaminated(documents(spark, texts), benchmark, Matching(radius=0))))
+    dropped = set(range(len(texts))) - set(
+        by_id(drop_contaminated(documents(spark, texts), benchmark, Matching(radius=0)))
+    )
     similarities = best_similarities(texts, items).items()
     exact, similar = ({doc_id for (doc_id, _), value in similarities if value >= least} for least in (1, 0.8))
     assert exact <= dropped < similar
@@ -74,3 +80,13 @@ def test_an_item_is_found_at_the_end_of_a_very_long_text(spark):
     benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
     found = find_contamination(documents(spark, [" ".join([*words(rng, 200_000), item, item])]), benchmark).first()
     assert [tuple(match) for match in found.matches] == [(7, 1.0, 200_000, 20)]
+
+
+def test_a_long_line_of_an_item_is_found_without_the_rest(spark):
+    rng = random.Random(26)
+    shared, first, short, last = (" ".join(words(rng, count)) for count in (15, 12, 6, 20))
+    items = [(1, "\n".join([shared, first, short, last])), (2, f"{shared}\n{' '.join(words(rng, 20))}")]
+    docs = documents(spark, [items[0][1], f"Before {first}\n{last}", f"{first} after", shared, short])
+    found = by_id(find_contamination(docs, spark.createDataFrame(items, "item_id long, text string")))
+    expected = [[(1, 1.0, 0, 53)], [(1, 1.0, 13, 20)], [(1, 1.0, 0, 12)], [], []]
+    assert [[tuple(match) for match in found[number].matches] for number in range(5)] == expected
