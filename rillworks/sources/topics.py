@@ -145,13 +145,19 @@ class FileTopic(Topic):
         }
         missing = {name: value for name, value in defaults.items() if name not in messages.columns}
         folders = {"partition": F.col("rec_partition")} if self.folder_per_partition else {}
-        log = BatchFolder(self.path)
-        ends = Counter(dict(log.note(messages.sparkSession, before=batch) or []))
+        ends = self._ends(messages.sparkSession, before=batch)
         with held(messages.withColumns(missing)) as records:
             numbered = _with_offsets(records, publishing_order(messages), ends)
-            ends.update(dict(records.groupBy("rec_partition").count().collect()))
             stored = numbered.withColumns({**folders, "topic": F.lit(self.name)})
-            log.append(stored, batch, list(folders), note=list(ends.items()))
+            BatchFolder(self.path).append(stored, batch, list(folders), note=list(ends.items()))
+
+    def _ends(self, spark: SparkSession, before: Batch) -> dict[int, int]:
+        """Each partition's next offset: where the last commit noted that it began, plus its records."""
+        log = BatchFolder(self.path)
+        if (last := log.last_commit(spark, before)) is None:
+            return {}
+        added = log.read(spark, "rec_partition int", [last]).groupBy("rec_partition").count().collect()
+        return Counter(dict(log.note(spark, before))) + Counter(dict(added))
 
 
 def _with_offsets(records: DataFrame, order: list[str], ends: dict[int, int]) -> DataFrame:
