@@ -1,8 +1,8 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
-A line's *form* is its lower-cased words without punctuation. Two forms are linked when their
-SimHash fingerprints are close and their edit similarity is high. Of all the lines that such links
-connect, the first stays.
+A line's *form* is its lower-cased words without punctuation and incidental numbers. Two forms are
+linked when their SimHash fingerprints are close and their edit similarity is high. Of all the lines
+that such links connect, the first stays.
 """
 
 import itertools
@@ -27,6 +27,8 @@ from rillworks.plans.lineage import release
 
 MAX_DISTANCE = 4
 MIN_SIMILARITY = 0.8
+# Up to this share of a line, digits are dates or counters. Beyond it they are the content, as in a table.
+INCIDENTAL_DIGITS = 0.2
 # Hashing takes eight bytes per byte of text, and is fastest while they fit in the processor's cache.
 _HASHED_AT_ONCE = 64 << 10
 # A form of this size takes the room of one more row in a posting list.
@@ -64,8 +66,14 @@ def drop_repeated_lines(
 
 
 def line_forms(lines: pa.Array) -> pa.Array:
-    """Each line's lower-cased words, joined by single spaces."""
-    return pc.binary_join(pc.ascii_split_whitespace(pc.ascii_trim_whitespace(arrays.folded(lines))), " ")
+    """Each line's lower-cased words, joined by single spaces, with 0 for every digit if it has only a few."""
+    joined = pc.binary_join(pc.ascii_split_whitespace(pc.ascii_trim_whitespace(arrays.folded(lines))), " ")
+    data, offsets = arrays.to_bytes(joined)
+    digits = np.flatnonzero((data >= ord("0")) & (data <= ord("9")))
+    owners = np.searchsorted(offsets, digits, "right") - 1
+    masked = data.copy()
+    masked[digits[np.bincount(owners)[owners] <= INCIDENTAL_DIGITS * np.diff(offsets)[owners]]] = ord("0")
+    return arrays.to_strings(masked, offsets)
 
 
 def form_fingerprints(forms: pa.Array) -> np.ndarray:

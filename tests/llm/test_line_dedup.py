@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from rillworks.llm import edit_distance as edits
-from rillworks.llm.line_dedup import dedup_lines, form_fingerprints, pigeonhole_masks
+from rillworks.llm.line_dedup import dedup_lines, form_fingerprints, line_forms, pigeonhole_masks
 from tests.llm.corpus import by_id, documents, sentence, smallest_reachable
 
 
@@ -73,6 +73,11 @@ def test_first_and_wordless_lines_stay(spark):
     assert found[0].removed_lines == [3]
 
 
+def test_a_date_does_not_set_lines_apart_but_the_numbers_of_a_table_do():
+    lines = pa.array(["© 2023 Example. All rights reserved", "| Row 12 | 3.5 |", ""])
+    assert line_forms(lines).to_pylist() == ["0000 example all rights reserved", "row 12 3 5", ""]
+
+
 @pytest.mark.parametrize("n_forms", [0, 10**8, 10**12])
 def test_close_fingerprints_agree_under_some_mask_at_any_size(n_forms):
     rng, masks = random.Random(12), pigeonhole_masks(n_forms, 4)
