@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from rillworks.llm.documents import KEY, edit_documents, keyed, texts, with_findings
 from rillworks.llm.expressions import bit_mask, block_masks, positions
-from rillworks.llm.steps import lookup_table, saved
+from rillworks.llm.steps import join_on_hash, lookup_table, saved
 from rillworks.plans.joins import splittable_join
 
 FULL_WEIGHT = 1000
@@ -123,11 +123,11 @@ def _windows(docs: DataFrame, entries: DataFrame, matching: Matching) -> DataFra
     holds, and it cannot be similar enough with fewer hits than that share of its size. `span` is the
     size, or less where the document ends.
     """
-    sizes = lookup_table(entries.groupBy("shingle", "weight").agg(F.sort_array(F.collect_set("size")).alias("sizes")))
+    sizes = entries.groupBy("shingle", "weight").agg(F.sort_array(F.collect_set("size")).alias("sizes"))
     shingles = _shingles(docs.select(*KEY, _words("text").alias("words")), matching.shingle_words)
     hit = F.struct("position", "shingle", "weight", "sizes")
     per_document = (
-        splittable_join(shingles, sizes, "shingle")
+        join_on_hash(shingles, sizes, "shingle")
         .groupBy(*KEY)
         .agg(F.max("size").alias("length"), F.sort_array(F.collect_set(hit)).alias("hits"))
     )

@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rillworks.plans.joins import splittable_join
 from rillworks.plans.lineage import materialize
 from rillworks.session import overridden
 
 MOST_BROADCAST_ROWS = 2_000_000
+# A Bloom filter of so many 64-bit words passes one stranger in fifty when it holds seven million keys.
+_FILTER_WORDS = 1 << 20
 # Once a step is saved its shuffle files are of no use, but Spark would keep them until it next collects garbage.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -21,3 +24,18 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     """Rows of a few numbers to join to: broadcast if they are counted to be few enough, and otherwise shuffled."""
     rows = saved(rows.hint("rebalance"))
     return F.broadcast(rows) if rows.count() <= MOST_BROADCAST_ROWS else rows
+
+
+def join_on_hash(many: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """An inner join on a 64-bit hash, for which few of `many` have a partner in the narrow `table`.
+
+    If that is too large to broadcast, a Bloom filter of fixed size keeps the others out of the shuffle.
+    """
+    table = lookup_table(table)
+    if table.count() > MOST_BROADCAST_ROWS:
+        word = F.pmod(key, F.lit(_FILTER_WORDS)).alias("filter_word")
+        bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({key}, {shift}) & 63))" for shift in (40, 46, 52)))
+        bloom = F.broadcast(table.groupBy(word).agg(F.bit_or(bits).alias("filter_bits")))
+        passed = many.select("*", word).join(bloom, "filter_word").where(bits.bitwiseAND(F.col("filter_bits")) == bits)
+        many = passed.select(many.columns)
+    return splittable_join(many, table, key)

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from rillworks.llm import steps
 from rillworks.llm.decontamination import Matching, drop_contaminated, find_contamination
 from tests.llm.corpus import by_id, documents, words
 
@@ -51,7 +52,9 @@ def case():
     return texts, items
 
 
-def test_matches_equal_those_of_comparing_every_window(spark, case):
+@pytest.mark.parametrize("most_broadcast_rows", [steps.MOST_BROADCAST_ROWS, 0])
+def test_matches_equal_those_of_comparing_every_window(spark, case, monkeypatch, most_broadcast_rows):
+    monkeypatch.setattr(steps, "MOST_BROADCAST_ROWS", most_broadcast_rows)
     texts, items = case
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = by_id(find_contamination(documents(spark, texts), benchmark))
