@@ -125,6 +125,20 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_documents(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("packed_ids").alias("ids_crc32"))
 
 
+QUERIES = (
+    secret_scan,
+    quality_rules,
+    quality_classifier,
+    toxicity,
+    simhash_groups,
+    substring_dedup,
+    line_dedup,
+    decontamination,
+    bpe_round_trip,
+    token_files,
+)
+
+
 def _prediction(fold: Fold, threshold: float) -> list[Column | str]:
     predicted = (F.col("score") >= threshold).cast("int")
     return ["doc_id", fold.holds().alias("held_out"), "score", predicted.alias("predicted")]

@@ -11,18 +11,6 @@ import corpus_pipeline
 from rillworks.llm import queries
 from tests.llm.corpus import prose
 
-QUERIES = [
-    queries.secret_scan,
-    queries.bpe_round_trip,
-    queries.quality_classifier,
-    queries.simhash_groups,
-    queries.quality_rules,
-    queries.substring_dedup,
-    queries.decontamination,
-    queries.line_dedup,
-    queries.toxicity,
-    queries.token_files,
-]
 CLASHING = [
     *"score node first fingerprint doc_order text_hash removed_lines covered matches words label".split(),
     *["_column_0", "a.b"],
@@ -68,7 +56,7 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), 0)
 
 
-@pytest.mark.parametrize("query", QUERIES)
+@pytest.mark.parametrize("query", queries.QUERIES)
 def test_a_query_answers_once_for_every_row(request, side_by_side, odd_dir, empty_dir, query):
     def check(spark, query):
         result, nothing = query(spark, odd_dir), query(spark, empty_dir)

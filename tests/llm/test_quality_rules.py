@@ -1,6 +1,7 @@
 import random
 from collections import Counter
 
+from rillworks.llm import __main__ as command_line
 from rillworks.llm import queries
 from rillworks.llm.quality_rules import Threshold, apply_quality_rules
 from tests.compare import plan_of
@@ -56,3 +57,10 @@ def test_any_table_compiles_to_a_plan_without_shuffles_or_python(spark):
     assert [row.kept for row in result.collect()] == [True, False]
     assert not any(node in plan_of(result) for node in ("Exchange", "EvalPython", "MapInArrow"))
     assert apply_quality_rules(documents(spark, [None]), []).first().kept
+
+
+def test_the_command_line_saves_the_verdicts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda _: spark)
+    documents(spark, ["too short"]).write.parquet(f"{tmp_path}/documents.parquet")
+    command_line.main(["quality_rules", "--data", str(tmp_path), "--output", f"{tmp_path}/out"])
+    assert not spark.read.parquet(f"{tmp_path}/out").first().kept
