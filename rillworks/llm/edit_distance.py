@@ -1,30 +1,61 @@
 """Exact tests of edit similarity that are cheap for the usual case, two texts a few words apart."""
 
+import numpy as np
+
+_COLUMNS_AT_ONCE = 1024
+_NARROW_BANDS = (256, 4096)
 _MOST_SKIPPED_WORDS = 8
 _SKIPS = [(left, total - left) for total in range(1, _MOST_SKIPPED_WORDS + 1) for left in range(total + 1)]
 
 
 def are_similar(a: str, b: str, min_similarity: float) -> bool:
-    """Whether `1 - edit_distance(a, b) / longer length` is at least `min_similarity`."""
-    allowed = max(len(a), len(b)) * (1 - min_similarity) + 1e-9
+    """Whether `1 - Levenshtein distance / longer length` is at least `min_similarity`."""
+    allowed = int(max(len(a), len(b)) * (1 - min_similarity) + 1e-9)
     if abs(len(a) - len(b)) > allowed:
         return False
-    return _cost_by_words(a.split(" "), b.split(" ")) <= allowed or edit_distance(a, b) <= allowed
-
-
-def edit_distance(a: str, b: str) -> int:
-    """The Levenshtein distance, with each column of its table held in the bits of two integers (Myers, 1999)."""
-    places: dict[str, int] = {}
-    for place, character in enumerate(a):
-        places[character] = places.get(character, 0) | 1 << place
-    everywhere = (1 << len(a)) - 1
-    rises, falls = everywhere, 0
-    for character in b:
-        free = places.get(character, 0) | falls
-        unchanged = ((free & rises) + rises ^ rises | free) & everywhere
-        grows, shrinks = (falls | everywhere ^ (unchanged | rises)) << 1 | 1, (rises & unchanged) << 1
-        rises, falls = (shrinks | everywhere ^ (unchanged | grows)) & everywhere, grows & unchanged
-    return len(b) + rises.bit_count() - falls.bit_count()
+    limits = [*(band for band in _NARROW_BANDS if band < allowed), allowed]
+    return _cost_by_words(a.split(" "), b.split(" ")) <= allowed or any(within_edits(a, b, limit) for limit in limits)
+
+
+def within_edits(a: str, b: str, limit: int) -> bool:
+    """Whether the Levenshtein distance is at most `limit`.
+
+    A column of the edit table is held as two integers, whose bits say where its values rise and fall
+    (Myers, 1999). Only the rows that so few edits can reach are kept, and the search stops as soon
+    as the diagonal that leads to the last cell passes the limit.
+    """
+    b, a = sorted((a, b), key=len)
+    surplus = len(a) - len(b)
+    if surplus > limit:
+        return False
+    codes, reach = np.frombuffer(a.encode("utf-32-le"), "<u4"), (limit - surplus) // 2
+    top = bottom = at_top = rises = falls = 0
+    for start in range(0, len(b), _COLUMNS_AT_ONCE):
+        columns = b[start : start + _COLUMNS_AT_ONCE]
+        passed = max(0, start - reach) - top
+        at_top += _climb(rises, falls, passed) + len(columns)
+        top, diagonal = top + passed, start + len(columns) + surplus
+        known, bottom = (1 << bottom - top) - 1, min(len(a), diagonal + reach)
+        rows = (1 << bottom - top) - 1
+        rises, falls = rises >> passed | rows ^ known, falls >> passed
+        places = {character: _as_bits(codes[top:bottom] == ord(character)) for character in set(columns)}
+        for character in columns:
+            free = places[character] | falls
+            unchanged = ((free & rises) + rises ^ rises | free) & rows
+            grows, shrinks = (falls | rows ^ (unchanged | rises)) << 1 | 1, (rises & unchanged) << 1
+            rises, falls = (shrinks | rows ^ (unchanged | grows)) & rows, grows & unchanged
+        if at_top + _climb(rises, falls, diagonal - top) > limit:
+            return False
+    return True
+
+
+def _climb(rises: int, falls: int, n_rows: int) -> int:
+    first = (1 << n_rows) - 1
+    return (rises & first).bit_count() - (falls & first).bit_count()
+
+
+def _as_bits(flags: np.ndarray) -> int:
+    return int.from_bytes(np.packbits(flags, bitorder="little").tobytes(), "little")
 
 
 def _cost_by_words(a: list[str], b: list[str]) -> int:

@@ -86,12 +86,22 @@ def test_close_fingerprints_agree_under_some_mask_at_any_size(n_forms):
         assert any(difference & mask == 0 for mask in masks)
 
 
-def test_similarity_is_decided_by_the_true_edit_distance():
+def test_similarity_is_decided_by_the_true_edit_distance(monkeypatch):
+    monkeypatch.setattr(edits, "_COLUMNS_AT_ONCE", 3)
     rng = random.Random(25)
     for _ in range(3000):
         a = "".join(rng.choices("abé  ", k=rng.randint(0, 30)))
         b = "".join(rng.choice([letter] * 12 + ["", "b", " a"]) for letter in a)
         distance = edit_distance(a, b)
-        assert edits.edit_distance(a, b) == distance
+        assert edits.within_edits(a, b, distance) and not edits.within_edits(a, b, distance - 1)
+        reverse = edit_distance(a, b[::-2])
+        assert edits.within_edits(a, b[::-2], reverse) and not edits.within_edits(a, b[::-2], reverse - 1)
         for least in (0.6, 0.8, 0.95):
             assert edits.are_similar(a, b, least) == (distance <= max(len(a), len(b)) * (1 - least) + 1e-9)
+
+
+def test_very_long_lines_without_spaces_are_compared_whole():
+    rng = random.Random(27)
+    one, other = ("".join(rng.choices("你好吗abc", k=100_000)) for _ in range(2))
+    assert edits.are_similar(one, f"x{one[:500]}{one[600:]}y", 0.8)
+    assert not edits.are_similar(one, other, 0.8)
