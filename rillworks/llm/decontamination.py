@@ -1,9 +1,9 @@
 """Finding benchmark items inside documents, with built-in Spark functions only.
 
 Texts are read as shingles of lower-cased words, without punctuation. A *window* is a stretch of a
-document as long as some item. Its SimHash is looked up in a multi-index of the items' fingerprints,
-which finds every item of that length within a Hamming radius, and each such candidate is verified
-by its exact weighted Jaccard similarity.
+document as long as some item, or all of a shorter one. Its SimHash is looked up in a multi-index of
+the items' fingerprints, which finds every item of that length within a Hamming radius, and each such
+candidate is verified by its exact weighted Jaccard similarity.
 
 A shingle weighs less the more items hold it, so that a template shared by many items proves little.
 One that no item holds has no say in a fingerprint, and weighs fully against a match. So a window is
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rillworks.llm.documents import KEY, edit_documents, keyed, texts, with_findings
-from rillworks.llm.expressions import bit_mask, block_masks, positions
+from rillworks.llm.expressions import bit_mask, block_masks, let, positions
 from rillworks.llm.steps import join_on_hash, lookup_table, saved
 from rillworks.plans.joins import splittable_join
 
@@ -64,10 +64,11 @@ def _best_windows(docs: DataFrame, benchmark: DataFrame, matching: Matching) ->
     entries = saved(_item_shingles(_items_and_lines(names, matching.line_words), matching.shingle_words))
     windows = _windows(keyed(texts(docs)), entries, matching)
     verified = _similarities(_candidates(windows, entries, matching.radius), entries)
+    span = F.least("size", F.col("length") - F.col("start")).alias("span")
     best = (
         verified.where(F.col("similarity") >= matching.min_similarity)
         .groupBy(*KEY, "whole")
-        .agg(F.min(F.struct(-F.col("size"), (-F.col("similarity")).alias("negated"), "start", "span")).alias("best"))
+        .agg(F.min(F.struct(-F.col("size"), (-F.col("similarity")).alias("negated"), "start", span)).alias("best"))
     )
     return splittable_join(best, lookup_table(names.select("whole", "item_id").distinct()), "whole").select(
         *KEY,
@@ -117,34 +118,49 @@ def _fingerprint() -> Column:
 
 
 def _windows(docs: DataFrame, entries: DataFrame, matching: Matching) -> DataFrame:
-    """`KEY, start, size, span, fingerprint, shingles` for every window that could be an item's most similar one.
-
-    That loses no match. A window gets no worse by sliding on to the first shingle that its item
-    holds, and it cannot be similar enough with fewer hits than that share of its size. `span` is the
-    size, or less where the document ends.
-    """
+    """`KEY, length, start, size, fingerprint, shingles` for the `_promising` windows; `length` is the document's."""
     sizes = entries.groupBy("shingle", "weight").agg(F.sort_array(F.collect_set("size")).alias("sizes"))
     shingles = _shingles(docs.select(*KEY, _words("text").alias("words")), matching.shingle_words)
     hit = F.struct("position", "shingle", "weight", "sizes")
-    per_document = (
+    return (
         join_on_hash(shingles, sizes, "shingle")
         .groupBy(*KEY)
         .agg(F.max("size").alias("length"), F.sort_array(F.collect_set(hit)).alias("hits"))
-    )
-    hits, rank, start, size = F.col("hits"), F.col("rank"), F.col("hit.position"), F.col("size")
-    needed = F.ceil(size * matching.min_similarity - 1e-9).cast("int")
-    return (
-        per_document.select("*", F.posexplode(hits).alias("rank", "hit"))
-        .withColumn("size", F.explode("hit.sizes"))
-        .where(F.get(hits, rank + needed - 1)["position"] < start + size)
-        .withColumn("inside", F.explode(F.slice(hits, rank + 1, size)))
-        .select(*KEY, start.alias("start"), size, F.least(size, F.col("length") - start).alias("span"), "inside.*")
-        .where("position < start + size")
-        .groupBy(*KEY, "start", "size", "span")
+        .select("*", F.inline(_promising(F.col("hits"), matching.min_similarity)))
+        .select(*KEY, "length", "start", "size", F.inline("inside"))
+        .groupBy(*KEY, "length", "start", "size")
         .agg(_fingerprint().alias("fingerprint"), F.collect_list("shingle").alias("shingles"))
     )
 
 
+def _promising(hits: Column, min_similarity: float) -> Column:
+    """The `start, size` and hits `inside` of every window that could be some item's most similar one.
+
+    That loses no match. A window needs hits for `min_similarity` of its size. It gets no worse by
+    sliding on to the first shingle that its item holds, nor by sliding back if that trades a miss
+    at its end for a hit.
+    """
+
+    def window(rank: Column, size: Column) -> Column:
+        start, before = hits[rank]["position"], F.get(hits, rank - 1)
+        follows_hit = before["position"].eqNullSafe(start - 1) & F.array_contains(before["sizes"], size)
+
+        def if_promising(n_hits: Column) -> Column:
+            ends_in_hit = hits[rank + n_hits - 1]["position"] == start + size - 1
+            inside = F.transform(positions(n_hits), lambda step: hits[rank + step]).alias("inside")
+            is_promising = (n_hits >= size * min_similarity - 1e-9) & (ends_in_hit | ~follows_hit)
+            return F.when(is_promising, F.struct(start.alias("start"), size.alias("size"), inside))
+
+        def bisect(n_hits: Column, bit: Column) -> Column:
+            more = n_hits + F.call_function("shiftleft", F.lit(1), bit)
+            return F.when(F.get(hits, rank + more - 1)["position"] < start + size, more).otherwise(n_hits)
+
+        return let(F.aggregate(F.sequence(F.log2(size).cast("int"), F.lit(0)), F.lit(1), bisect), if_promising)
+
+    windows = F.transform(hits, lambda hit, rank: F.transform(hit["sizes"], lambda size: window(rank, size)))
+    return F.array_compact(F.flatten(windows))
+
+
 def _candidates(windows: DataFrame, entries: DataFrame, radius: int) -> DataFrame:
     """The windows, each with every `item` of its size whose fingerprint is within `radius` bits.
 
@@ -179,11 +195,11 @@ def _candidates(windows: DataFrame, entries: DataFrame, radius: int) -> DataFram
 
 def _similarities(candidates: DataFrame, entries: DataFrame) -> DataFrame:
     """Each candidate's `similarity`: the weight of the shared shingles over that of all, repeats included."""
-    pair = [*KEY, "item", "item_weight", "start", "size", "span"]
+    pair = [*KEY, "item", "item_weight", "length", "start", "size"]
     in_window = candidates.withColumn("shingle", F.explode("shingles")).groupBy(*pair, "shingle").count()
     in_item = lookup_table(entries.selectExpr("item", "whole", "shingle", "weight", "count AS item_count"))
     shared = F.least("count", "item_count")
-    foreign_weight = (F.col("span") - F.sum(shared)) * FULL_WEIGHT
+    foreign_weight = (F.least("size", "length") - F.sum(shared)) * FULL_WEIGHT
     return (
         splittable_join(in_window, in_item, ["item", "shingle"])
         .groupBy(*pair, "whole")

@@ -25,7 +25,7 @@ def best_similarities(texts: list[str], items: list[tuple]) -> dict[tuple, float
     best = {}
     for doc_id, own in enumerate(map(shingles, texts)):
         for item_id, item in ((item_id, Counter(shingles(text))) for item_id, text in items):
-            for start in range(len(own) if item else 0):
+            for start in range(max(1, len(own) - item.total() + 1) if item else 0):
                 window = Counter(own[start : start + item.total()])
                 similarity = weight(window & item) / (weight(item) + 1000 * (window - item).total())
                 best[doc_id, item_id] = max(similarity, best.get((doc_id, item_id), 0))
@@ -77,12 +77,13 @@ def test_the_radius_decides_which_windows_are_verified(spark, case):
     assert exact <= dropped < similar
 
 
-def test_an_item_is_found_at_the_end_of_a_very_long_text(spark):
+def test_short_and_very_long_items_are_found_at_the_end_of_a_very_long_text(spark):
     rng = random.Random(16)
-    item = " ".join(words(rng, 20))
-    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
-    found = find_contamination(documents(spark, [" ".join([*words(rng, 200_000), item, item])]), benchmark).first()
-    assert [tuple(match) for match in found.matches] == [(7, 1.0, 200_000, 20)]
+    item, long_item = (" ".join(words(rng, count)) for count in (20, 50_000))
+    benchmark = spark.createDataFrame([(7, item), (8, long_item)], "item_id long, text string")
+    docs = documents(spark, [" ".join([*words(rng, 200_000), item, item, long_item])])
+    found = find_contamination(docs, benchmark).first()
+    assert [tuple(match) for match in found.matches] == [(7, 1.0, 200_000, 20), (8, 1.0, 200_040, 50_000)]
 
 
 def test_a_long_line_of_an_item_is_found_without_the_rest(spark):
