@@ -23,12 +23,15 @@ from rillworks.llm.stop_words import STOP_WORDS
 from rillworks.llm.tasks import column_function
 from rillworks.plans.joins import splittable_join
 
+# Kinds of characters, and about what share of ordinary prose they make up.
 _CHARACTER_CLASSES = {
-    "capitals": string.ascii_uppercase.encode(),
-    "digits": string.digits.encode(),
-    "sentence_marks": b".,",
-    "symbols": b"#*$%&|<>!^~{}",
+    "capitals": (string.ascii_uppercase.encode(), 0.02),
+    "digits": (string.digits.encode(), 0),
+    "sentence_marks": (b".,", 0.03),
+    "symbols": (b"#*$%&|<>!^~{}", 0),
 }
+# Every text is measured as if it went on with this much ordinary prose, so that a very short one is no outlier.
+_MORE_WORDS, _MORE_BYTES, _MORE_LINES = 10, 60, 1
 
 
 @dataclass(frozen=True)
@@ -60,24 +63,24 @@ def text_statistics(text: str) -> dict[str, float]:
     words, data = text.lower().split(), text.encode()
     counts, lines = Counter(words), [line for line in text.split("\n") if line.strip()]
     pairs = max(len(words) - 1, 0)
-    shares = {
-        "distinct_words": (len(counts), len(words)),
-        "commonest_word": (max(counts.values(), default=0), len(words)),
-        "stop_words": (sum(map(counts.get, counts.keys() & STOP_WORDS)), len(words)),
-        "repeated_pairs": (pairs - len(set(itertools.pairwise(words))), pairs),
-        "repeated_lines": (len(lines) - len(set(lines)), len(lines)),
-    }
-    for name, members in _CHARACTER_CLASSES.items():
-        shares[name] = (len(data) - len(data.translate(None, members)), len(data))
     return {
-        "words": math.log1p(len(words)),
-        "word_length": math.log((len(text) + 1) / (len(words) + 1)),
-        "line_length": math.log((len(words) + 1) / (len(lines) + 1)),
-        **{name: _log_odds(part / whole if whole else 0) for name, (part, whole) in shares.items()},
+        "words": math.log(len(words) + _MORE_WORDS),
+        "word_length": math.log((len(text) + _MORE_BYTES) / (len(words) + _MORE_WORDS)),
+        "line_length": math.log((len(words) + _MORE_WORDS) / (len(lines) + _MORE_LINES)),
+        "repeated_words": _log_odds(len(words) - len(counts), len(words), _MORE_WORDS, 0.3),
+        "commonest_word": _log_odds(max(counts.values(), default=0), len(words), _MORE_WORDS, 0.05),
+        "stop_words": _log_odds(sum(map(counts.get, counts.keys() & STOP_WORDS)), len(words), _MORE_WORDS, 0.25),
+        "repeated_pairs": _log_odds(pairs - len(set(itertools.pairwise(words))), pairs, _MORE_WORDS, 0),
+        "repeated_lines": _log_odds(len(lines) - len(set(lines)), len(lines), _MORE_LINES, 0),
+        **{
+            name: _log_odds(len(data) - len(data.translate(None, members)), len(data), _MORE_BYTES, usual_share)
+            for name, (members, usual_share) in _CHARACTER_CLASSES.items()
+        },
     }
 
 
-def _log_odds(share: float) -> float:
+def _log_odds(part: int, whole: int, more: int, usual_share: float) -> float:
+    share = (part + more * usual_share) / (whole + more)
     return math.log((share + 0.02) / (1.02 - share))
 
 
@@ -106,7 +109,7 @@ def document_statistics(docs: DataFrame) -> DataFrame:
     return texts(docs).select("doc_id", statistics("text").alias("statistics"))
 
 
-def fit_quality_model(examples: DataFrame, pooling: float = 0.05, shrinkage: float = 0.05) -> QualityModel:
+def fit_quality_model(examples: DataFrame, pooling: float = 0.05, shrinkage: float = 0.01) -> QualityModel:
     """Fit to rows of `statistics, label`. Spark sums the moments, and only two rows of sums are collected.
 
     Each covariance moves by `pooling` towards the one pooled over both classes, then by `shrinkage`
