@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rillworks.plans.workspace import new_folder, shared_folder
+from rillworks.session import overridden
 from rillworks.sources import filesystem
 
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -70,8 +71,11 @@ def release(*results: DataFrame) -> None:
 @contextmanager
 def held(rows: DataFrame) -> Iterator[DataFrame]:
     """Let all actions in the block share one computation of `rows`. Their lineage stays, for lost executors."""
+    # By default a cached shuffle keeps all its partitions, however few rows it has.
+    with overridden(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 
