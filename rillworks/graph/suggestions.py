@@ -13,7 +13,7 @@ from rillworks.plans.ranking import top_per_group
 
 HUB_PATHS = 250_000
 SPARE_OFFERS = 25
-# How far down the hubs' lists the rounds of a search read before it settles for reading them whole.
+# How far down the hubs' lists the passes of a search read before it settles for reading them whole.
 SEARCH_DEPTHS = (64, 1000)
 # With more hubs than this, bounds are too loose to prune by, and a user's paths are listed in full.
 MOST_POOLED_HUBS = 32

@@ -185,25 +185,29 @@ class DropDuplicates(PublishingJob):
         return self.records(spark).drop("topic").withColumn("digest", message_digest())
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        spark, untimed = rows.sparkSession, F.col("rec_time").isNull()
-        newest = self.digests().note(spark, before=batch) or []
+        spark = rows.sparkSession
+        newest = self._digests().note(spark, before=batch) or []
         in_time = F.lit(True)
         if newest and self.lateness_seconds is not None:
-            in_time = untimed | (F.unix_micros("rec_time") >= newest[0] - self.lateness_seconds * 1_000_000)
+            horizon = newest[0] - self.lateness_seconds * 1_000_000
+            in_time = F.col("rec_time").isNull() | (F.unix_micros("rec_time") >= horizon)
         copies = rows.where(in_time).groupBy("digest", "rec_time")
         first = F.min_by(F.struct("rec_key", "rec_value", *LOG_ORDER), F.struct(*LOG_ORDER)).alias("first")
         with held(copies.agg(first).select("digest", "rec_time", "first.*")) as distinct:
-            times, digests = TimeSpans.of(distinct, "rec_time"), self.digests(in_time)
-            known = digests.read(spark, before=batch).where(untimed | times.widened(0, 0))
-            new = distinct.join(known, "digest", "left_anti")
+            times = TimeSpans.of(distinct, "rec_time")
+            new = distinct.join(self.remembered(spark, times, before=batch), "digest", "left_anti")
             newest = sorted([*newest, *(last for _, last in times.spans)])[-1:]
             run_together(
                 spark,
                 lambda: self.target.publish(messages.as_traced_messages(new, "rec_time"), batch),
-                lambda: digests.upsert(new.select("digest", "rec_time"), batch, note=newest),
+                lambda: self._digests(in_time).upsert(new.select("digest", "rec_time"), batch, note=newest),
             )
 
-    def digests(self, still_needed: Column | str = "true") -> KeyedTable:
+    def remembered(self, spark: SparkSession, times: TimeSpans, before: Batch | None = None) -> DataFrame:
+        """The digests of the messages published so far that have one of these times, or none."""
+        return self._digests().read(spark, before).where(F.col("rec_time").isNull() | times.widened(0, 0))
+
+    def _digests(self, still_needed: Column | str = "true") -> KeyedTable:
         """The job's memory. Digests that are not `still_needed` go when their commits are folded."""
         return KeyedTable(
             f"{self.checkpoint}/digests",

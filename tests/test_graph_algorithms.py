@@ -10,9 +10,11 @@ from rillworks.graph.edges import end_ids, simple_edges, to_links
 from rillworks.graph.pagerank import pagerank
 from rillworks.plans.lineage import materialize
 from rillworks.plans.sizing import literal_table
+from rillworks.plans.workspace import shared_folder
 from rillworks.queries import followers, people
 from rillworks.queries import sql_parts as sql
 from rillworks.session import overridden
+from rillworks.sources.filesystem import child_names
 from tests import brute_force
 from tests.compare import bag, fetch
 
@@ -96,6 +98,13 @@ def test_pagerank_of_a_star_that_feeds_a_long_cycle(spark):
     assert scores == pytest.approx(brute_force.pagerank(ends(edges), edges), rel=2e-4)
 
 
+def test_a_loop_leaves_only_its_last_result_in_the_shared_folder(spark):
+    graph, before = frame(spark, chain(0, 14)), set(child_names(spark, shared_folder(spark)))
+    distances = paths.hop_distances(end_ids(graph), to_links(graph), [0])
+    assert len(set(child_names(spark, shared_folder(spark))) - before) == 1
+    assert bag(distances) == bag([(0, vertex, vertex) for vertex in range(15)])
+
+
 def test_a_long_path_is_one_component(spark):
     graph = frame(spark, chain(0, 3000))
     found = components.connected_components(end_ids(graph), graph)
@@ -160,7 +169,7 @@ def test_weighted_suggestions_are_exact_whoever_counts_as_a_hub(
         found = suggestions.best_two_hop(follows, 3, extra_paths, hub_paths)
         assert bag(found) == bag(brute_force.best_two_hop(weights, bonuses, extra, 3))
 
-    # Scaled down, so that some users finish in each round of the search and some are not pooled.
+    # Scaled down, so that some users finish in each pass of the search and some are not pooled.
     monkeypatch.setattr(suggestions, "SPARE_OFFERS", 1)
     monkeypatch.setattr(suggestions, "SEARCH_DEPTHS", (5, 12))
     monkeypatch.setattr(suggestions, "MOST_POOLED_HUBS", 5)

@@ -19,6 +19,7 @@ from rillworks.session import overridden
 from rillworks.sources import filesystem
 from rillworks.sources.parquet import read_table
 from rillworks.sources.topics import RANGE_SCHEMA, FileTopic
+from rillworks.streaming.forwarding import DropDuplicates
 from tests.compare import assert_matches_sql, bag, plan_of
 
 # Thresholds scaled down until the tests' tables count as large.
@@ -120,6 +121,24 @@ def test_the_offsets_of_many_partitions_reach_the_scan(spark, tmp_path):
         assert "GreaterThanOrEqual(rec_offset" in pushed_filters(read)
 
 
+def test_a_resumed_stream_skips_its_backlog_in_the_scan(spark, untidy_dir):
+    positions = spark.sql("SELECT 'notes' AS topic, 0 AS rec_partition, 77L AS next_offset")
+    records = tables.topic(untidy_dir, "text_messages").stream(spark, positions)
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": 100_000}):
+        query = records.writeStream.format("noop").trigger(availableNow=True).start()
+    query.awaitTermination()
+    assert "GreaterThanOrEqual(rec_offset,77)" in query._jsq.explainInternal(False)
+
+
+def test_the_duplicate_filter_reads_only_the_times_of_a_batch(spark, untidy_dir, tmp_path):
+    source = tables.topic(untidy_dir, "job_messages")
+    job = DropDuplicates(source=source, target=FileTopic(f"{tmp_path}/out"), checkpoint=f"{tmp_path}/checkpoint")
+    job.drain(spark)
+    times = TimeSpans.of(source.read(spark).where("rec_partition = 9"), "rec_time")
+    assert "GreaterThanOrEqual(rec_time" in pushed_filters(job.remembered(spark, times))
+    assert 0 < job.remembered(spark, times).count() < job.result(spark).count() / 5
+
+
 def seconds_near(spark, seconds) -> set[int]:
     rows = spark.createDataFrame([(second,) for second in seconds], "id bigint")
     near = TimeSpans.of(rows.withColumn("t", F.timestamp_seconds("id")), "t").widened(1, 0)
