@@ -12,6 +12,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,18 +36,18 @@ def encode(docs: DataFrame, definition: str, *, round_trip: bool = False, leaf_c
     schema = "doc_id long, token_ids array<int>" + (", decoded string" if round_trip else "")
 
     def columns(ids: np.ndarray, offsets: np.ndarray) -> list:
-        decoded = [tokenizer.load(shared.value).decode(ids, offsets)] if round_trip else []
+        decoded = [tokenizer.load(shared).decode(ids, offsets)] if round_trip else []
         return [arrays.to_lists(ids, offsets), *decoded]
 
     def encode_whole(doc_ids: pa.Array, texts: pa.Array) -> Iterator[list]:
-        yield [doc_ids, *columns(*tokenizer.load(shared.value).encode(texts))]
+        yield [doc_ids, *columns(*tokenizer.load(shared).encode(texts))]
 
     def encode_leaves(leaves: pa.Array) -> pa.Array:
-        return arrays.to_lists(*tokenizer.load(shared.value).encode(leaves))
+        return arrays.to_lists(*tokenizer.load(shared).encode(leaves))
 
     def join_leaves(doc_ids: pa.Array, copies: pa.Array, leaves: pa.Array) -> Iterator[list]:
         for doc_id, n_copies, own in zip(doc_ids.to_pylist(), copies.to_pylist(), leaves):
-            ids = concatenate([leaf.values.to_numpy() for leaf in own.values], tokenizer.load(shared.value))
+            ids = concatenate([leaf.values.to_numpy() for leaf in own.values], tokenizer.load(shared))
             yield from [[[doc_id], *columns(ids, np.array([0, len(ids)]))]] * n_copies
 
     spark, rows = docs.sparkSession, texts(docs)
@@ -74,7 +75,7 @@ def decode(encoded: DataFrame, definition: str) -> DataFrame:
 
     def decoded(lists: pa.Array) -> list[str]:
         ids = lists.flatten().fill_null(-1).to_numpy()
-        return tokenizer.load(shared.value).decode(ids, arrays.list_offsets(lists))
+        return tokenizer.load(shared).decode(ids, arrays.list_offsets(lists))
 
     return encoded.select("doc_id", column_function(encoded.sparkSession, decoded, "string")("token_ids").alias("text"))
 
@@ -111,7 +112,7 @@ def _join(left: np.ndarray, right: np.ndarray, codec: tokenizer.ColumnTokenizer)
         reach *= 2
 
 
-def _shared(rows: DataFrame, definition: str):
+def _shared(rows: DataFrame, definition: str) -> Broadcast:
     if not tokenizer.is_lossless(definition):
         raise ValueError("the tokenizer must be byte-level, without a normalizer or an added leading space")
     return rows.sparkSession.sparkContext.broadcast(definition)

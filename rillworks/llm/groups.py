@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from rillworks.llm.arrays import starts_of_runs
 from rillworks.llm.steps import saved
-from rillworks.llm.tasks import ship_library
+from rillworks.llm.tasks import prepare_workers
 from rillworks.plans.joins import splittable_join
 from rillworks.plans.lineage import release
 
@@ -42,7 +42,7 @@ def connected_groups(links: DataFrame, links_per_task: int = LINKS_PER_TASK) ->
     until the stars of all tasks agree. Links are dealt out by their leaf end, so the star of a huge
     group stays spread over all tasks, and no task holds much more than `links_per_task` at a time.
     """
-    ship_library(links.sparkSession)
+    prepare_workers(links.sparkSession)
 
     def contracted(rows: DataFrame, *used_up: DataFrame) -> DataFrame:
         stars = saved(rows.mapInArrow(lambda batches: _stars(batches, links_per_task), "node long, root long"))

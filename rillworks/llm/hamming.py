@@ -11,7 +11,7 @@ from rillworks.llm.arrays import starts_of_runs
 from rillworks.llm.expressions import bit_mask
 from rillworks.llm.groups import unite
 from rillworks.llm.steps import saved
-from rillworks.llm.tasks import ship_library
+from rillworks.llm.tasks import prepare_workers
 from rillworks.plans.joins import splittable_join
 
 # Masks are chosen so wide that unrelated fingerprints fill a list to no more than this.
@@ -74,7 +74,7 @@ def spanning_pairs(postings: DataFrame, find_close: CloseTest, confirm: Confirma
                         unite(roots, *links)
                         yield pa.record_batch({"a": nodes[links[0]], "b": nodes[links[1]]})
 
-    ship_library(postings.sparkSession)
+    prepare_workers(postings.sparkSession)
     return postings.mapInArrow(search, "a long, b long")
 
 

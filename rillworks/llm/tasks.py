@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
 
+BATCH_BYTES = 3 << 20
 SLICE_BYTES = 2 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ARCHIVE = "rillworks-tasks.zip"
 
 
@@ -28,7 +30,7 @@ def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def column_function(spark: SparkSession, compute: Callable[..., Sequence], result_type: str) -> Callable[..., Column]:
     """A column function from `compute`, which takes Arrow arrays and returns one value per row."""
-    ship_library(spark)
+    prepare_workers(spark)
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def over_slices(*columns: pa.Array) -> pa.Array:
@@ -41,7 +43,7 @@ def column_function(spark: SparkSession, compute: Callable[..., Sequence], resul
 
 def map_slices(rows: DataFrame, compute: Callable[..., Iterable[Sequence]], schema: str) -> DataFrame:
     """The rows that `compute` makes. It takes a slice's columns and yields any number of column lists."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def over_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -52,7 +54,17 @@ def map_slices(rows: DataFrame, compute: Callable[..., Iterable[Sequence]], sche
     return rows.mapInArrow(over_slices, schema)
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this library available to Python tasks, and keep their batches small unless the session says otherwise.
+
+    A batch is held several times over outside the heap, which with Spark's default adds up to hundreds of megabytes.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Have Spark send this library to the executors, so that it need not be installed there."""
     context = spark.sparkContext
     if any(name.endswith(_ARCHIVE) for name in context.listFiles):

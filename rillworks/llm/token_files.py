@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from rillworks.llm import arrays, tokenizer
 from rillworks.llm.documents import KEY, keyed, texts
-from rillworks.llm.tasks import map_slices, ship_library, slices
+from rillworks.llm.tasks import map_slices, prepare_workers, slices
 from rillworks.sources import filesystem
 
 SEQUENCE_LENGTH = 2048
@@ -52,13 +52,13 @@ def write_token_files(
     spark = docs.sparkSession
     filesystem.refuse_existing(spark, folder)
     filesystem.make_folder(spark, folder)
-    ship_library(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(definition)
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer = None
         for part in slices(batches):
-            codec = tokenizer.load(shared.value)
+            codec = tokenizer.load(shared)
             id_type = np.uint16 if max(codec.n_ids - 1, end_id) < 2**16 else np.uint32
             writer = writer or _ShardWriter(folder, TaskContext.get().partitionId(), sequence_length, id_type)
             ids, offsets = codec.encode(part["text"])

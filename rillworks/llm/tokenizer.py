@@ -5,9 +5,11 @@ import json
 import os
 import string
 from pathlib import Path
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from tokenizers import Tokenizer
 
 from rillworks.llm import arrays
@@ -27,16 +29,19 @@ _ENDS_WORD = _byte_set(b".,;:!?\n")
 # Control bytes, the space, and the first bytes in UTF-8 of all other white space.
 _MAY_START_SPACE = _byte_set(bytes(range(33)) + b"\xc2\xe1\xe2\xe3")
 
+_loaded: WeakKeyDictionary[Broadcast, "ColumnTokenizer"] = WeakKeyDictionary()
+
 
 def read_definition(name: str, folder: str | None = None) -> str:
     """The JSON text of a tokenizer file in `folder`, which defaults to `$TOKENIZER_DIR`."""
     return Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8")
 
 
-@functools.lru_cache(maxsize=1)
-def load(definition: str) -> "ColumnTokenizer":
-    """The worker's tokenizer, which keeps what it has remembered from one task to the next."""
-    return ColumnTokenizer(definition)
+def load(definition: Broadcast) -> "ColumnTokenizer":
+    """The worker's tokenizer. It keeps its words from task to task, and goes when Spark drops the broadcast."""
+    if definition not in _loaded:
+        _loaded[definition] = ColumnTokenizer(definition.value)
+    return _loaded[definition]
 
 
 def is_lossless(definition: str) -> bool:
