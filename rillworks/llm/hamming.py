@@ -39,7 +39,7 @@ def postings(
     listed = members.withColumn("list", F.explode(F.array(*keys)))
     crowds = saved(
         listed.groupBy("list")
-        .agg(F.ceil(2 * F.sum(F.lit(counts_as)) / tile_length).cast("int").alias("n_parts"))
+        .agg(F.least(F.ceil(2 * F.sum(F.lit(counts_as)) / tile_length), F.count("*")).cast("int").alias("n_parts"))
         .where("n_parts > 2")
         .hint("rebalance")
     )
