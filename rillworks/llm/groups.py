@@ -49,7 +49,9 @@ def connected_groups(links: DataFrame, links_per_task: int = LINKS_PER_TASK) ->
         release(*used_up)
         return stars
 
-    stars = contracted(links.select("a", "b"))
+    # Saved first, as links often come from Python too, and two Python steps in one task take two workers.
+    links = saved(links.select("a", "b"))
+    stars = contracted(links, links)
     while True:
         n_tasks = max(1, math.ceil(stars.count() / links_per_task))
         stars = contracted(stars.repartition(n_tasks, "node"), stars)
