@@ -14,7 +14,8 @@ from tokenizers import Tokenizer
 
 from rillworks.llm import arrays
 
-REMEMBERED_WORDS = 500_000
+# About 250 MB in each worker.
+REMEMBERED_WORDS = 1_500_000
 LONGEST_REMEMBERED_WORD = 40
 _WORDS_PER_CALL = 2_000
 _PROBE = "It's  a test, isn't it?\n\nYes.\r\n  3.14, x:y; \t Été à Köln!! ΟΔΟΣ. a \u00a0b \u0301c 你好 。"
@@ -106,7 +107,9 @@ class ColumnTokenizer:
 
     def _packed_ids(self, words: list[str]) -> list[bytes]:
         if len(self._remembered) > REMEMBERED_WORDS:
-            self._remembered.clear()
+            # Common words turn up early, so the later half is forgotten.
+            while len(self._remembered) > REMEMBERED_WORDS // 2:
+                self._remembered.popitem()
         packed = list(map(self._remembered.get, words))
         missing = [place for place, ids in enumerate(packed) if ids is None]
         for first in range(0, len(missing), _WORDS_PER_CALL):

@@ -43,6 +43,12 @@ def test_encoding_word_by_word_gives_the_ids_of_the_library(request, name):
     assert [ids.tolist() for ids in encoded(codec, ["", ""])] == [[], []]
 
 
+def test_forgetting_words_changes_no_id(word_bpe, monkeypatch):
+    monkeypatch.setattr("rillworks.llm.tokenizer.REMEMBERED_WORDS", 20)
+    codec, texts = ColumnTokenizer(word_bpe), awkward_texts(200, 25)
+    assert [encoded(codec, [text])[0].tolist() for text in texts] == library_ids(word_bpe, texts)
+
+
 def test_a_tokenizer_that_splits_differently_is_given_whole_texts(byte_bpe):
     changed = json.loads(byte_bpe)
     changed["pre_tokenizer"]["add_prefix_space"] = True
