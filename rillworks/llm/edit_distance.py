@@ -5,6 +5,10 @@ import numpy as np
 _COLUMNS_AT_ONCE = 1024
 _NARROW_BANDS = (256, 4096)
 _MOST_SKIPPED_WORDS = 8
+# Texts whose columns take at most so many longs are compared side by side, if there are enough pairs to pay for it.
+_MOST_LONGS = 16
+_FEWEST_PAIRS_PER_LONG = 32
+_MOST_PAIRS = 2048
 _SKIPS = [(left, total - left) for total in range(1, _MOST_SKIPPED_WORDS + 1) for left in range(total + 1)]
 
 
@@ -14,7 +18,25 @@ def are_similar(a: str, b: str, min_similarity: float) -> bool:
     if abs(len(a) - len(b)) > allowed:
         return False
     limits = [*(band for band in _NARROW_BANDS if band < allowed), allowed]
-    return _cost_by_words(a.split(" "), b.split(" ")) <= allowed or any(within_edits(a, b, limit) for limit in limits)
+    by_words = _cost_by_words(a.split(" "), b.split(" "), allowed)
+    return by_words <= allowed or any(within_edits(a, b, limit) for limit in limits)
+
+
+def which_are_similar(texts: list[str], left: np.ndarray, right: np.ndarray, min_similarity: float) -> np.ndarray:
+    """`are_similar` for many pairs of places in `texts`."""
+    lengths = np.array([len(text) for text in texts])
+    longer = np.maximum(lengths[left], lengths[right])
+    similar, widths = np.empty(len(left), bool), -(-longer // 64)
+    for width in np.unique(widths):
+        alike = np.flatnonzero(widths == width)
+        for part in np.array_split(alike, -(-len(alike) // _MOST_PAIRS)):
+            if 0 < width <= _MOST_LONGS and len(part) >= _FEWEST_PAIRS_PER_LONG * width:
+                allowed = longer[part] * (1 - min_similarity) + 1e-9
+                similar[part] = _distances(texts, lengths, left[part], right[part], width) <= allowed
+            else:
+                pairs = zip(left[part], right[part])
+                similar[part] = [are_similar(texts[a], texts[b], min_similarity) for a, b in pairs]
+    return similar
 
 
 def within_edits(a: str, b: str, limit: int) -> bool:
@@ -49,6 +71,29 @@ def within_edits(a: str, b: str, limit: int) -> bool:
     return True
 
 
+def _distances(texts: list[str], lengths: np.ndarray, left: np.ndarray, right: np.ndarray, width: int) -> np.ndarray:
+    """Levenshtein distances by the method of `within_edits`, for all pairs at once and with `width` longs a column."""
+    used, ends = np.unique(np.stack([left, right]), return_inverse=True)
+    codes = np.array([texts[place] for place in used], f"<U{64 * width}").view("<u4").reshape(len(used), -1)
+    a, b = codes.astype(np.min_scalar_type(codes.max()))[ends.reshape(2, -1)]
+    rows = np.packbits(np.arange(64 * width) < lengths[left, None], bitorder="little").view("<u8").reshape(-1, width).T
+    falls = np.zeros((width, len(left)), np.uint64)
+    rises, distances, n_columns = ~falls, lengths[left], lengths[right]
+    for column in range(n_columns.max()):
+        matches = np.packbits(a == b[:, column, None], bitorder="little").view("<u8").reshape(-1, width).T
+        grew, shrank = 1, 0
+        for match, rise, fall in zip(matches, rises, falls):
+            free = match | fall | shrank
+            unchanged = (free & rise) + rise ^ rise | free
+            grows, shrinks = fall | ~(unchanged | rise), rise & unchanged
+            grows, grew, shrinks, shrank = grows << 1 | grew, grows >> 63, shrinks << 1 | shrank, shrinks >> 63
+            rise[:], fall[:] = shrinks | ~(unchanged | grows), grows & unchanged
+        done = np.flatnonzero(n_columns == column + 1)
+        up, down = (np.bitwise_count(bits[:, done] & rows[:, done]).sum(axis=0, dtype=int) for bits in (rises, falls))
+        distances[done] = column + 1 + up - down
+    return distances
+
+
 def _climb(rises: int, falls: int, n_rows: int) -> int:
     first = (1 << n_rows) - 1
     return (rises & first).bit_count() - (falls & first).bit_count()
@@ -58,10 +103,10 @@ def _as_bits(flags: np.ndarray) -> int:
     return int.from_bytes(np.packbits(flags, bitorder="little").tobytes(), "little")
 
 
-def _cost_by_words(a: list[str], b: list[str]) -> int:
+def _cost_by_words(a: list[str], b: list[str], give_up_at: int) -> int:
     """An upper bound on the edit distance: keep the words that line up, and retype those in between."""
     i = j = cost = 0
-    while i < len(a) and j < len(b):
+    while i < len(a) and j < len(b) and cost <= give_up_at:
         left = right = 1
         if a[i] != b[j]:
             in_step = (skip for skip in _SKIPS if a[i + skip[0] : i + skip[0] + 2] == b[j + skip[1] : j + skip[1] + 2])

@@ -1,4 +1,7 @@
-"""Finding close 64-bit fingerprints among those that agree under a mask, without listing all pairs."""
+"""Finding close fingerprints among those that share a list, without listing all pairs.
+
+A fingerprint is a long, or the bytes of several longs.
+"""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -7,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillworks.llm.arrays import starts_of_runs
+from rillworks.llm.arrays import starts_of_runs, to_bytes
 from rillworks.llm.expressions import bit_mask
 from rillworks.llm.groups import unite
 from rillworks.llm.steps import saved
@@ -20,7 +23,7 @@ TILE_LENGTH = 4096
 _CELLS_AT_ONCE = 1 << 15
 _PAIRS_AT_ONCE = 1 << 18
 
-# Takes the XORs of many pairs, and returns the places of the pairs that are close.
+# Takes the XORs of many pairs of longs, and returns the places of the pairs that are close.
 CloseTest = Callable[[np.ndarray], np.ndarray]
 # Takes some postings and two arrays of their row numbers, and says of each pair whether it is a link.
 Confirmation = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], np.ndarray]
@@ -29,14 +32,19 @@ Confirmation = Callable[[pa.RecordBatch, np.ndarray, np.ndarray], np.ndarray]
 def postings(
     members: DataFrame, masks: Sequence[int], tile_length: int = TILE_LENGTH, counts_as: Column | int = 1
 ) -> DataFrame:
-    """The rows, once for each `list` that they are in. Rows whose `fingerprint` is equal under a mask share one.
+    """The rows, once for each `list` that they are in. Rows whose `fingerprint` is equal under a mask share one."""
+    keys = [F.xxhash64(F.lit(no), F.col("fingerprint").bitwiseAND(bit_mask(mask))) for no, mask in enumerate(masks)]
+    return tiled(members.withColumn("list", F.explode(F.array(*keys))), tile_length, counts_as)
+
+
+def tiled(listed: DataFrame, tile_length: int = TILE_LENGTH, counts_as: Column | int = 1) -> DataFrame:
+    """Postings from rows that name their `list`.
 
     A list of more than `tile_length` rows is cut into parts by the rows' unique `node`, and every
     two parts make a list of their own, so a crowd is spread over many tasks and none of it is lost.
     A bulky row `counts_as` several. The rows of a list follow each other in one task.
     """
-    keys = [F.xxhash64(F.lit(no), F.col("fingerprint").bitwiseAND(bit_mask(mask))) for no, mask in enumerate(masks)]
-    listed = members.withColumn("list", F.explode(F.array(*keys)))
+    members = listed.drop("list")
     crowds = saved(
         listed.groupBy("list")
         .agg(F.least(F.ceil(2 * F.sum(F.lit(counts_as)) / tile_length), F.count("*")).cast("int").alias("n_parts"))
@@ -55,29 +63,55 @@ def postings(
     )
 
 
-def spanning_pairs(postings: DataFrame, find_close: CloseTest, confirm: Confirmation | None = None) -> DataFrame:
+def spanning_pairs(
+    postings: DataFrame, find_close: CloseTest | None, confirm: Confirmation | None = None
+) -> DataFrame:
     """Close pairs of nodes `a, b` that connect whatever all close pairs would: fewer than a list has members.
 
-    With `confirm`, only the pairs that pass it count. It is not asked about nodes that are connected already.
+    With `confirm`, only the pairs that pass it count. It is not asked about nodes known to be connected.
+    Without `find_close`, pairs are close within the bits of the column `radius`, which is the same throughout a list.
     """
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lists in _whole_lists(batches):
             nodes, numbers = np.unique(lists["node"].to_numpy(), return_inverse=True)
-            roots = np.arange(len(nodes))
+            roots, n_refused = np.arange(len(nodes)), 0
             for pairs in _close_pairs(lists, find_close):
                 while (pairs := pairs[:, np.not_equal(*roots[numbers[pairs]])]).size:
                     tried = unite(roots.copy(), *numbers[pairs])
+                    # Where most pairs fail, trying only a spanning few at a time would take very many steps.
+                    tried = np.union1d(tried, np.arange(min(n_refused, pairs.shape[1])))
                     links = numbers[pairs[:, tried[confirm(lists, *pairs[:, tried])] if confirm else tried]]
+                    n_refused += len(tried) - links.shape[1]
                     pairs = np.delete(pairs, tried, axis=1)
                     if links.size:
-                        unite(roots, *links)
+                        links = links[:, unite(roots, *links)]
                         yield pa.record_batch({"a": nodes[links[0]], "b": nodes[links[1]]})
 
     prepare_workers(postings.sparkSession)
     return postings.mapInArrow(search, "a long, b long")
 
 
+def clusters(postings: DataFrame, admit: Confirmation) -> DataFrame:
+    """`list, node, radius`: a new list for each set of two or more that the pairs within the `radius` connect.
+
+    Only the pairs that pass `admit` count. Equal sets get the same `list`, whichever list they were found in.
+    """
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lists in _whole_lists(batches):
+            roots, sums = np.arange(len(lists)), lists["radius"].to_numpy().astype(np.int64)
+            for pairs in _close_pairs(lists, None):
+                pairs = pairs[:, np.not_equal(*roots[pairs])]
+                unite(roots, *pairs[:, admit(lists, *pairs)])
+            np.add.at(sums, roots, lists["node"].to_numpy())
+            found = pa.record_batch({"list": sums[roots], "node": lists["node"], "radius": lists["radius"]})
+            yield found.filter(np.bincount(roots)[roots] > 1)
+
+    prepare_workers(postings.sparkSession)
+    return postings.mapInArrow(search, "list long, node long, radius int")
+
+
 def _whole_lists(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The same rows, with each batch's last list moved to the next batch, in which it may go on."""
     held = []
@@ -90,19 +124,35 @@ def _whole_lists(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from held
 
 
-def _close_pairs(lists: pa.RecordBatch, find_close: CloseTest) -> Iterator[np.ndarray]:
+def _longs(fingerprints: pa.Array) -> np.ndarray:
+    """A column for each fingerprint, and a row for each of its longs."""
+    if pa.types.is_integer(fingerprints.type):
+        return fingerprints.to_numpy().view(np.uint64)[None]
+    return to_bytes(fingerprints)[0].view(np.uint64).reshape(len(fingerprints), -1).T.copy()
+
+
+def _close_pairs(lists: pa.RecordBatch, find_close: CloseTest | None) -> Iterator[np.ndarray]:
     """Yield pairs of row numbers, as two rows, in portions of bounded size."""
-    fingerprints = lists["fingerprint"].to_numpy().view(np.uint64)
+    if not len(lists):
+        return
+    fingerprints = _longs(lists["fingerprint"])
+    radii = None if find_close else lists["radius"].to_numpy().astype(np.uint16)
     starts = np.flatnonzero(starts_of_runs(lists["list"].to_numpy()))
     lengths = np.diff(starts, append=len(lists))
     found, n_found = [], 0
     for length in np.unique(lengths):
         places = starts[lengths == length][:, None] + np.arange(length)
-        values = fingerprints[places]
-        step = max(1, _CELLS_AT_ONCE // values.size)
+        values = fingerprints.take(places, axis=1)
+        step = max(1, _CELLS_AT_ONCE // places.size)
         for start in range(0, length - 1, step):
-            differences = values[:, start : start + step, None] ^ values[:, None, start + 1 :]
-            row, left, right = np.unravel_index(find_close(differences.ravel()), differences.shape)
+            differences = (own[:, start : start + step, None] ^ own[:, None, start + 1 :] for own in values)
+            shape = len(places), min(step, length - start), length - start - 1
+            if find_close:
+                close = find_close(next(differences).ravel())
+            else:
+                distances = sum(map(np.bitwise_count, differences), np.zeros(shape, np.uint16))
+                close = np.flatnonzero(distances <= radii[places[:, :1, None]])
+            row, left, right = np.unravel_index(close, shape)
             if (is_new := left <= right).any():
                 found.append(np.stack([places[row, start + left], places[row, start + 1 + right]])[:, is_new])
                 n_found += found[-1].shape[1]

@@ -1,12 +1,13 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
 A line's *form* is its lower-cased words without punctuation and incidental numbers. Two forms are
-linked when their SimHash fingerprints are close and their edit similarity is high. Of all the lines
+linked when their edit similarity is high; `line_sketches` finds the pairs to compare. Of all the lines
 that such links connect, the first stays.
 """
 
 import itertools
-from functools import partial
+from collections.abc import Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,17 +16,16 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rillworks.llm import arrays, hamming
+from rillworks.llm import arrays, hamming, line_sketches
 from rillworks.llm.documents import KEY, edit_documents, keyed, texts, with_findings
-from rillworks.llm.edit_distance import are_similar
+from rillworks.llm.edit_distance import which_are_similar
 from rillworks.llm.expressions import block_masks, let, positions
 from rillworks.llm.groups import connected_groups, group_firsts
 from rillworks.llm.steps import lookup_table, saved
-from rillworks.llm.tasks import column_function
+from rillworks.llm.tasks import column_function, map_slices
 from rillworks.plans.joins import splittable_join
 from rillworks.plans.lineage import release
 
-MAX_DISTANCE = 4
 MIN_SIMILARITY = 0.8
 # Up to this share of a line, digits are dates or counters. Beyond it they are the content, as in a table.
 INCIDENTAL_DIGITS = 0.2
@@ -33,16 +33,23 @@ INCIDENTAL_DIGITS = 0.2
 _HASHED_AT_ONCE = 64 << 10
 # A form of this size takes the room of one more row in a posting list.
 _BYTES_PER_ROW = 1024
+# Bands are searched a few at a time, so that the disk never holds the postings of all.
+_FEWEST_BANDS_AT_ONCE = 3
+_POSTINGS_AT_ONCE = 2_000_000
+_BANDS = [f"band_{number}" for number in range(line_sketches.N_BANDS)]
+_SKETCHES = "node long, radius int, length int, fingerprint binary, " + ", ".join(f"{band} int" for band in _BANDS)
 _HASHED_LINES = "array<struct<line_no: int, node: long, fingerprint: long>>"
 # The multipliers of the SplitMix64 finaliser.
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
-def dedup_lines(docs: DataFrame, max_distance: int = MAX_DISTANCE, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
+def dedup_lines(docs: DataFrame, max_distance: int | None = None, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """`doc_id, text, n_lines, n_removed, removed_lines` for every row, where `text` is what remains.
 
-    Lines end at line feeds and are numbered from 0. Forms are linked when their fingerprints differ
-    in at most `max_distance` bits and `1 - edits / longer length` is at least `min_similarity`.
+    Lines end at line feeds and are numbered from 0. Forms are linked when `1 - edits / longer length`
+    is at least `min_similarity`. The search for such pairs can miss some, mostly those near the threshold
+    whose edits are strewn all over. With `max_distance`, just the forms whose 64-bit SimHashes differ in
+    at most so many bits are compared, which for a few bits is faster and finds far fewer.
     Lines without a letter or digit always stay. A null text, or one that loses all its lines, comes
     out empty.
     """
@@ -58,7 +65,7 @@ def dedup_lines(docs: DataFrame, max_distance: int = MAX_DISTANCE, min_similarit
 
 
 def drop_repeated_lines(
-    docs: DataFrame, max_distance: int = MAX_DISTANCE, min_similarity: float = MIN_SIMILARITY
+    docs: DataFrame, max_distance: int | None = None, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
     """Every row of `docs` with the text that `dedup_lines` leaves. A null text stays null."""
     later = _later_lines(docs, max_distance, min_similarity)
@@ -96,10 +103,11 @@ def pigeonhole_masks(n_forms: int, max_distance: int) -> list[int]:
     return [sum(chosen) for chosen in itertools.combinations(block_masks(max_distance + n_blocks), n_blocks)]
 
 
-def _later_lines(docs: DataFrame, max_distance: int, min_similarity: float) -> DataFrame:
+def _later_lines(docs: DataFrame, max_distance: int | None, min_similarity: float) -> DataFrame:
     """`KEY, removed_lines` for the documents that lose a line."""
     docs = keyed(texts(docs))
-    hashed = column_function(docs.sparkSession, _hashed_lines, _HASHED_LINES)
+    has_radius = max_distance is not None
+    hashed = column_function(docs.sparkSession, partial(_hashed_lines, fingerprinted=has_radius), _HASHED_LINES)
     lines = saved(docs.select(*KEY, F.inline(hashed("text"))))
     place = F.struct(*KEY, "line_no")
     forms = saved(
@@ -107,15 +115,67 @@ def _later_lines(docs: DataFrame, max_distance: int, min_similarity: float) -> D
             F.min("fingerprint").alias("fingerprint"), F.min(place).alias("first"), F.count("*").alias("occurrences")
         )
     )
-    firsts = group_firsts(forms, _similar_groups(docs, forms, max_distance, min_similarity))
+    if has_radius:
+        links = _links_within_distance(docs, forms, max_distance, min_similarity)
+    else:
+        links = _links(docs, forms, min_similarity)
+    firsts = group_firsts(forms, connected_groups(links))
     later = splittable_join(lines, firsts, "node").where(place != F.col("first"))
     removed = saved(later.groupBy(*KEY).agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines")))
     release(lines, forms)
     return removed
 
 
-def _similar_groups(docs: DataFrame, forms: DataFrame, max_distance: int, min_similarity: float) -> DataFrame:
-    """The connected groups of similar forms.
+def _links(docs: DataFrame, forms: DataFrame, min_similarity: float) -> DataFrame:
+    """Pairs `a, b` that connect the similar forms. Sketches narrow them to clusters, and only those get a wording."""
+
+    def lengths_fit(lists: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        lengths = lists["length"].to_numpy()[np.stack([left, right])]
+        return lengths.min(axis=0) >= min_similarity * lengths.max(axis=0) - 1e-6
+
+    def clusters_in(bands: tuple[str, ...]) -> DataFrame:
+        keys = F.explode(F.array(*[F.xxhash64(F.lit(band), "radius", band) for band in bands]))
+        listed = sketches.select(keys.alias("list"), "node", "radius", "length", "fingerprint")
+        return saved(hamming.clusters(hamming.tiled(listed), lengths_fit))
+
+    sketched = map_slices(docs.select("text"), partial(_sketched_lines, min_similarity=min_similarity), _SKETCHES)
+    sketches = saved(sketched.repartition("node").distinct())
+    at_once = max(_FEWEST_BANDS_AT_ONCE, _POSTINGS_AT_ONCE // max(1, sketches.count()))
+    found = [clusters_in(bands) for bands in itertools.batched(_BANDS, min(at_once, len(_BANDS)))]
+    simhashes = sketches.select("node", "radius", "fingerprint")
+    members = saved(simhashes.join(reduce(DataFrame.union, found), ["node", "radius"], "left_semi"))
+    release(sketches)
+    wording = _wording(docs, saved(forms.join(members, "node", "left_semi"))).drop("fingerprint")
+    worded = saved(members.join(wording, "node"))
+    release(members)
+
+    def links_in(clusters: DataFrame) -> DataFrame:
+        listed = splittable_join(clusters, worded, ["node", "radius"])
+        lists = hamming.tiled(listed, counts_as=1 + F.octet_length("form") / _BYTES_PER_ROW)
+        confirm = partial(_confirmed, min_similarity=min_similarity)
+        return saved(hamming.spanning_pairs(lists.withColumn("node", F.col("root")), None, confirm))
+
+    # Similar forms meet in many bands. What the first bands have connected is not verified again.
+    links = links_in(found[0].distinct().withColumn("root", F.col("node")))
+    if found[1:]:
+        links = links.union(links_in(_unsettled(reduce(DataFrame.union, found[1:]), connected_groups(links))))
+    release(worded, *found)
+    return links
+
+
+def _unsettled(clusters: DataFrame, groups: DataFrame) -> DataFrame:
+    """The clusters that do not lie within one of the groups, with the `root` of each member.
+
+    Those with the same least root become one, so that a pair which fails is not tried again for every band.
+    """
+    rooted = clusters.join(groups, "node", "left").distinct().withColumn("root", F.coalesce("root", "node"))
+    spans = rooted.groupBy("list").agg(F.min("root").alias("least"), F.max("root").alias("most"))
+    mixed = splittable_join(rooted, spans.where("least != most"), "list")
+    return saved(mixed.select(F.xxhash64("least", "radius").alias("list"), "node", "radius", "root").distinct())
+
+
+def _links_within_distance(docs: DataFrame, forms: DataFrame, max_distance: int, min_similarity: float) -> DataFrame:
+    """Pairs `a, b` that connect the similar forms whose fingerprints are close.
 
     Fingerprints are joined twice: alone, to find the few forms that are close to any other, and then
     with the wording of those, to verify them.
@@ -125,13 +185,13 @@ def _similar_groups(docs: DataFrame, forms: DataFrame, max_distance: int, min_si
     candidates = hamming.spanning_pairs(hamming.postings(forms.select("node", "fingerprint"), masks), find_close)
     ends = candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     worded = saved(_wording(docs, saved(forms.join(ends, "node"))))
+    lists = hamming.postings(worded, masks, counts_as=1 + F.octet_length("form") / _BYTES_PER_ROW)
+    return hamming.spanning_pairs(lists, find_close, partial(_confirmed, min_similarity=min_similarity))
 
-    def confirm(lists: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        pairs = zip(lists["form"].take(left).to_pylist(), lists["form"].take(right).to_pylist())
-        return np.array([are_similar(a, b, min_similarity) for a, b in pairs])
 
-    lists = hamming.postings(worded, masks, counts_as=1 + F.octet_length("form") / _BYTES_PER_ROW)
-    return connected_groups(hamming.spanning_pairs(lists, find_close, confirm))
+def _confirmed(lists: pa.RecordBatch, left: np.ndarray, right: np.ndarray, min_similarity: float) -> np.ndarray:
+    rows, ends = np.unique(np.stack([left, right]), return_inverse=True)
+    return which_are_similar(lists["form"].take(rows).to_pylist(), *ends.reshape(2, -1), min_similarity)
 
 
 def _wording(docs: DataFrame, forms: DataFrame) -> DataFrame:
@@ -156,20 +216,36 @@ def _remaining_text() -> Column:
     return F.when(F.col("removed_lines").isNull(), F.col("text")).otherwise(let(F.split("text", "\n"), remaining))
 
 
-def _hashed_lines(texts: pa.Array) -> pa.Array:
+def _hashed_lines(texts: pa.Array, fingerprinted: bool) -> pa.Array:
     lines = pc.split_pattern(texts, "\n")
     offsets, forms = arrays.list_offsets(lines), line_forms(lines.flatten())
     worded = np.flatnonzero(pc.binary_length(forms).to_numpy())
     forms, worded_offsets = forms.take(worded), np.searchsorted(worded, offsets)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, forms.cast(pa.binary()).to_numpy(False)), np.uint64)
     fields = {
         "line_no": (worded - np.repeat(offsets[:-1], np.diff(worded_offsets))).astype(np.int32),
-        "node": hashes.view(np.int64),
-        "fingerprint": form_fingerprints(forms),
+        "node": _nodes(forms),
+        "fingerprint": form_fingerprints(forms) if fingerprinted else pa.nulls(len(forms), pa.int64()),
     }
     return arrays.to_lists(pa.record_batch(fields).to_struct_array(), worded_offsets)
 
 
+def _sketched_lines(texts: pa.Array, min_similarity: float) -> Iterator[list]:
+    """The columns of `_SKETCHES`. A form has a row for each gram length that it or a longer partner would use."""
+    forms = line_forms(pc.split_pattern(texts, "\n").flatten()).unique()
+    lengths = pc.utf8_length(forms).to_numpy()
+    least, most = map(line_sketches.gram_lengths, (lengths, lengths / max(min_similarity, 1e-9) + 1e-6))
+    for gram_length in range(least.min(), most.max() + 1):
+        if len(rows := np.flatnonzero((lengths > 0) & (least <= gram_length) & (gram_length <= most))):
+            own = forms.take(rows)
+            simhashes, bands = line_sketches.sketches(own, gram_length)
+            radii = np.full(len(rows), line_sketches.radius(gram_length, min_similarity), np.int32)
+            yield [_nodes(own), radii, lengths[rows], [row.tobytes() for row in simhashes], *bands.T]
+
+
+def _nodes(forms: pa.Array) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, forms.cast(pa.binary()).to_numpy(False)), np.uint64).view(np.int64)
+
+
 def _simhash_of_distinct(grams: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The SimHash of the distinct values in each list of 32-bit values."""
     list_numbers = np.arange(len(lengths) + 1, dtype=np.uint64) << np.uint64(32)

@@ -1,12 +1,14 @@
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
 from rillworks.llm import edit_distance as edits
+from rillworks.llm import line_dedup
 from rillworks.llm.line_dedup import dedup_lines, form_fingerprints, line_forms, pigeonhole_masks
-from tests.llm.corpus import by_id, documents, sentence, smallest_reachable
+from tests.llm.corpus import by_id, documents, sentence, smallest_reachable, words
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -58,6 +60,21 @@ def test_the_result_equals_that_of_comparing_all_lines(spark, max_distance, min_
     assert expected != brute_force(texts, 0, 1.0)
 
 
+def test_edit_similarity_alone_decides_by_default(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_POSTINGS_AT_ONCE", 4000)
+    rng, texts, expected = random.Random(13), [], []
+    for n_words in [3, 6, 12, 25, 60] * 20:
+        line = words(rng, n_words)
+        # Made-up rewordings, on both sides of the threshold.
+        changed = rng.sample(range(n_words), rng.randint(1, max(1, n_words // 3)))
+        a, b = " ".join(line), " ".join(word[:2] + "qq" if no in changed else word for no, word in enumerate(line))
+        texts.append(f"{a}\n{b}")
+        expected.append([1] if 5 * edit_distance(a, b) <= max(len(a), len(b)) else [])
+    found = by_id(dedup_lines(documents(spark, texts)))
+    assert [found[number].removed_lines for number in range(len(texts))] == expected
+    assert [] in expected and [1] in expected
+
+
 def test_first_and_wordless_lines_stay(spark):
     texts = [
         "Home | About\n\nOwn words\n“home”, about!", "***\nHOME about\n***\n", "Own  words.", None, "again\n" * 50_000
@@ -100,6 +117,17 @@ def test_similarity_is_decided_by_the_true_edit_distance(monkeypatch):
             assert edits.are_similar(a, b, least) == (distance <= max(len(a), len(b)) * (1 - least) + 1e-9)
 
 
+def test_pairs_compared_side_by_side_get_the_same_answers():
+    rng, texts = random.Random(26), []
+    for _ in range(1500):
+        a = "".join(rng.choices("abé你 ", k=rng.randint(0, 400)))
+        texts += rng.sample([a, "".join(rng.choice([letter] * 12 + ["", "b", " a"]) for letter in a)], 2)
+    left, right = np.arange(len(texts)).reshape(-1, 2).T
+    expected = [edits.within_edits(a, b, max(len(a), len(b)) // 5) for a, b in zip(texts[::2], texts[1::2])]
+    assert edits.which_are_similar(texts, left, right, 0.8).tolist() == expected
+    assert 300 < sum(expected) < 1200
+
+
 def test_very_long_lines_without_spaces_are_compared_whole():
     rng = random.Random(27)
     one, other = ("".join(rng.choices("你好吗abc", k=100_000)) for _ in range(2))
