@@ -2,7 +2,8 @@
 
 Abuse is a few words in a long text, so over all words a text's nearest examples would merely share
 its topic. The vectors therefore span only the terms that the examples show to go with toxicity. A
-term is a word or the first letters of one, so unseen inflections count too.
+term is a word or the first letters of one, so unseen inflections count too. A text without any such
+term is searched over a wider vocabulary, whose votes count as far as they hold for unseen examples.
 """
 
 import math
@@ -21,16 +22,19 @@ from rillworks.llm.documents import edit_documents, texts, whole_text
 from rillworks.llm.labels import binary_labels
 from rillworks.llm.steps import saved
 from rillworks.llm.tasks import column_function, map_slices
+from rillworks.plans.lineage import release
 
 MAX_EXAMPLES = 50_000
 MAX_TERMS = 2_000
 NEIGHBOURS = 15
 REJECT_AT = 0.3
-STEM_LETTERS = 5
-# A term must be so many times commoner in toxic examples than in the others.
+STEM_LETTERS = (5,)
+WIDER_STEM_LETTERS = (3, 4, 5, 6, 7)
+# A term of the first vocabulary must be so many times commoner in toxic examples than in the others.
 LEAST_RISK_RATIO = 20
 # The log-likelihood gain that a single term reaches by chance once in ten thousand times.
 _LEAST_GAIN = 7.57
+_WIDER_SLOPES = np.linspace(0, 10, 201)
 _VERDICT = "score double, evidence array<struct<example_id: long, similarity: double, label: int>>"
 
 
@@ -44,8 +48,10 @@ class ToxicityModel:
     example_ids: np.ndarray
     labels: np.ndarray
     neighbours: int
+    stem_letters: tuple[int, ...]
     slope: float = 0.0
     intercept: float = -np.inf
+    wider: "ToxicityModel | None" = None
 
     def vote(self, rows: np.ndarray, cosines: np.ndarray) -> float:
         """The toxic share of the neighbours, near ones weighing more. A few distant ones add up to little."""
@@ -55,13 +61,20 @@ class ToxicityModel:
     def score(self, vote: float) -> float:
         return float(_logistic(self.slope * vote + self.intercept))
 
+    def search(self, column: pa.Array) -> Iterator[tuple]:
+        """The number of each text that has any of the terms, with the rows and cosines of its neighbours."""
+        for number, terms, weights in _each_vector(*tf_idf(column, self.terms, self.idf, self.stem_letters)):
+            yield number, *self.index.nearest(terms, weights, self.neighbours)
+
     def judge(self, column: pa.Array) -> list[tuple]:
         """The score and the evidence of each text."""
         verdicts = [(self.score(0), [])] * len(column)
-        for number, terms, weights in _each_vector(*tf_idf(column, self.terms, self.idf)):
-            rows, cosines = self.index.nearest(terms, weights, self.neighbours)
+        for number, rows, cosines in self.search(column):
             evidence = zip(self.example_ids[rows].tolist(), cosines.tolist(), self.labels[rows].tolist())
             verdicts[number] = self.score(self.vote(rows, cosines)), list(evidence)
+        if self.wider and (rest := [number for number, (_, evidence) in enumerate(verdicts) if not evidence]):
+            for number, verdict in zip(rest, self.wider.judge(column.take(rest))):
+                verdicts[number] = verdict
         return verdicts
 
 
@@ -74,7 +87,7 @@ def fit_toxicity_model(
     max_terms: int = MAX_TERMS,
     neighbours: int = NEIGHBOURS,
 ) -> ToxicityModel:
-    """Index a hash sample of at most `max_examples` labelled documents, over at most `max_terms` terms.
+    """Index a hash sample of at most `max_examples` labelled documents, over two vocabularies of up to `max_terms`.
 
     Those two bounds limit the model, which every task holds. Null labels are skipped, and equal
     texts are one example. If no example is toxic, every score is 0.
@@ -82,37 +95,19 @@ def fit_toxicity_model(
     spark = docs.sparkSession
     examples = saved(_examples(texts(docs), binary_labels(labels, label_column), max_examples))
     n_examples, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    vocabulary = _telling_terms(examples, n_toxic, n_examples - n_toxic, max_terms).toArrow()
-    terms = vocabulary["term"].combine_chunks()
-    idf = 1 + np.log((1 + n_examples) / (1 + vocabulary["n_examples"].to_numpy()))
-
-    def vectors(doc_ids: pa.Array, column: pa.Array, labels: pa.Array, hashes: pa.Array) -> Iterator[list]:
-        rows, own_terms, weights = tf_idf(column, terms, idf)
-        offsets = np.searchsorted(rows, np.arange(len(column) + 1))
-        yield [doc_ids, labels, hashes, arrays.to_lists(own_terms, offsets), arrays.to_lists(weights, offsets)]
-
-    # Examples with the same heaviest term share blocks, which keeps the blocks' bounds tight.
-    indexed = (
-        map_slices(examples, vectors, "doc_id long, label int, hash long, terms array<int>, weights array<double>")
-        .where("size(terms) > 0")
-        .withColumn("heaviest", F.array_max(F.arrays_zip("weights", "terms"))["terms"])
-        .toArrow()
-        .sort_by([("heaviest", "ascending"), ("hash", "ascending")])
-    )
-    lists = [indexed[name].combine_chunks() for name in ("terms", "weights")]
-    entries = lists[0].value_parent_indices().to_numpy(), *(column.flatten().to_numpy() for column in lists)
-    model = ToxicityModel(
-        terms, idf, BlockMaxIndex(*entries), indexed["doc_id"].to_numpy(), indexed["label"].to_numpy(), neighbours
-    )
-    return _calibrated(model, _votes_of_others(spark, model, entries), n_examples, n_toxic) if n_toxic else model
+    model, entries = _indexed(examples, max_terms, neighbours, is_wider=False)
+    if not n_toxic:
+        return model
+    model = _calibrated(model, _votes_of_others(spark, model, entries), n_examples, n_toxic)
+    return replace(model, wider=_wider_model(examples, model, max_terms))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """`doc_id, score, evidence` for every row: the probability that it is toxic, and its nearest examples.
 
-    The score depends on the text alone. A text without any of the model's terms, such as a null or
-    empty one, has no evidence and gets the rate of toxicity among such examples. A hash of their
-    text orders examples that are equally near.
+    The score depends on the text alone. A text without a term of either vocabulary, such as a null or
+    empty one, has no evidence and gets the rate of toxicity among the examples without a telling
+    term. A hash of their text orders examples that are equally near.
     """
     verdicts = texts(docs).select("doc_id", _verdict(docs.sparkSession, model).alias("verdict"))
     return verdicts.select("doc_id", "verdict.*")
@@ -123,9 +118,11 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, reject_at: float = REJECT_
     return edit_documents(docs, lambda rows: rows.where(_verdict(docs.sparkSession, model)["score"] < reject_at))
 
 
-def tf_idf(column: pa.Array, terms: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def tf_idf(
+    column: pa.Array, terms: pa.Array, idf: np.ndarray, stem_letters: tuple[int, ...] = STEM_LETTERS
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Unit vectors of `(1 + ln count) * idf`, as rows, term numbers and weights, ordered by row."""
-    _, rows, numbers, counts = _term_counts(column, terms)
+    _, rows, numbers, counts = _term_counts(column, stem_letters, terms)
     weights = (1 + np.log(counts)) * idf[numbers]
     return rows, numbers, weights / np.sqrt(np.bincount(rows, weights**2))[rows]
 
@@ -136,21 +133,19 @@ def _verdict(spark: SparkSession, model: ToxicityModel) -> Column:
 
 
 def _term_counts(
-    column: pa.Array, terms: pa.Array | None = None
+    column: pa.Array, stem_letters: tuple[int, ...], terms: pa.Array | None = None
 ) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
     """The terms (all that occur, unless given), and the row, term number and count of each one in each text."""
     lists = pc.ascii_split_whitespace(arrays.folded(column))
     words = lists.flatten().dictionary_encode()
     lengths = pc.utf8_length(words.dictionary)
-    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words.dictionary, 0, STEM_LETTERS), "-", "")
-    spelled = pa.concat_arrays(
-        [
-            pc.if_else(pc.greater(lengths, 0), words.dictionary, None),
-            pc.if_else(pc.greater(lengths, STEM_LETTERS), stems, None),
-        ]
-    )
+    spellings = [pc.if_else(pc.greater(lengths, 0), words.dictionary, None)]
+    for n_letters in stem_letters:
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words.dictionary, 0, n_letters), "-", "")
+        spellings.append(pc.if_else(pc.greater(lengths, n_letters), stems, None))
+    spelled = pa.concat_arrays(spellings)
     terms = spelled.drop_null().unique() if terms is None else terms
-    of_word = pc.index_in(spelled, terms).fill_null(-1).to_numpy().reshape(2, len(words.dictionary))
+    of_word = pc.index_in(spelled, terms).fill_null(-1).to_numpy().reshape(len(spellings), len(words.dictionary))
     numbers = of_word.take(words.indices.to_numpy(), axis=1)
     cells = (lists.value_parent_indices().to_numpy() * len(terms) + numbers)[numbers >= 0]
     cells, counts = np.unique(cells, return_counts=True)
@@ -177,30 +172,94 @@ def _examples(rows: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     )
 
 
-def _telling_terms(examples: DataFrame, n_toxic: int, n_clean: int, max_terms: int) -> DataFrame:
-    """`term, n_examples` for the terms that go with toxicity more than the luckiest of so many terms would."""
+def _indexed(examples: DataFrame, max_terms: int, neighbours: int, is_wider: bool) -> tuple[ToxicityModel, tuple]:
+    """A model that still lacks its curve, and the entries of its index."""
+    n_examples, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    stem_letters = WIDER_STEM_LETTERS if is_wider else STEM_LETTERS
+    counts = _example_counts(examples, stem_letters)
+    vocabulary = _telling_terms(counts, n_toxic, n_examples - n_toxic, max_terms, is_wider).toArrow()
+    release(counts)
+    terms = vocabulary["term"].combine_chunks()
+    idf = 1 + np.log((1 + n_examples) / (1 + vocabulary["n_examples"].to_numpy()))
+    # A term that may be here by luck weighs less, or such terms would drown the others in the toxic examples.
+    idf *= np.minimum(1, vocabulary["gain"].to_numpy().clip(1e-6) / _LEAST_GAIN)
+
+    def vectors(doc_ids: pa.Array, column: pa.Array, labels: pa.Array, hashes: pa.Array) -> Iterator[list]:
+        rows, own_terms, weights = tf_idf(column, terms, idf, stem_letters)
+        offsets = np.searchsorted(rows, np.arange(len(column) + 1))
+        yield [doc_ids, labels, hashes, arrays.to_lists(own_terms, offsets), arrays.to_lists(weights, offsets)]
+
+    # Examples with the same heaviest term share blocks, which keeps the blocks' bounds tight.
+    indexed = (
+        map_slices(examples, vectors, "doc_id long, label int, hash long, terms array<int>, weights array<double>")
+        .where("size(terms) > 0")
+        .withColumn("heaviest", F.array_max(F.arrays_zip("weights", "terms"))["terms"])
+        .toArrow()
+        .sort_by([("heaviest", "ascending"), ("hash", "ascending")])
+    )
+    lists = [indexed[name].combine_chunks() for name in ("terms", "weights")]
+    entries = lists[0].value_parent_indices().to_numpy(), *(column.flatten().to_numpy() for column in lists)
+    ids, labels = indexed["doc_id"].to_numpy(), indexed["label"].to_numpy()
+    return ToxicityModel(terms, idf, BlockMaxIndex(*entries), ids, labels, neighbours, stem_letters), entries
+
+
+def _wider_model(examples: DataFrame, first: ToxicityModel, max_terms: int) -> ToxicityModel:
+    """The model for texts without a term of `first`.
+
+    Many of its terms go with toxicity by luck, which the examples that chose them cannot show. So its
+    slope comes from a trial model of half the examples, judging those of the others that it would get.
+    """
+    in_trial = F.pmod("hash", F.lit(2)) == 0
+    trial, _ = _indexed(examples.where(in_trial), max_terms, first.neighbours, is_wider=True)
+    shared, first_terms = examples.sparkSession.sparkContext.broadcast(trial), first.terms
+
+    def trial_votes(column: pa.Array, labels: pa.Array) -> Iterator[list]:
+        rest = np.setdiff1d(np.arange(len(column)), _term_counts(column, STEM_LETTERS, first_terms)[1])
+        if len(rest) and (found := list(shared.value.search(column.take(rest)))):
+            numbers, rows, cosines = zip(*found)
+            yield [list(map(shared.value.vote, rows, cosines)), labels.take(rest[list(numbers)])]
+
+    judged = map_slices(examples.where(~in_trial).select("text", "label"), trial_votes, "vote double, label int")
+    votes, labels = (column.to_numpy() for column in judged.toArrow().columns)
+
+    def loss(slope: float) -> float:
+        return math.fsum(np.logaddexp(0, (1 - 2 * labels) * (slope * votes + first.intercept)))
+
+    model, _ = _indexed(examples, max_terms, first.neighbours, is_wider=True)
+    return replace(model, slope=min(_WIDER_SLOPES, key=loss), intercept=first.intercept)
+
+
+def _example_counts(examples: DataFrame, stem_letters: tuple[int, ...]) -> DataFrame:
+    """`term, toxic, clean`: how many examples of each kind have the term, if several toxic ones do."""
 
     def frequencies(column: pa.Array, labels: pa.Array) -> Iterator[list]:
-        terms, rows, numbers, _ = _term_counts(column)
+        terms, rows, numbers, _ = _term_counts(column, stem_letters)
         is_toxic = labels.to_numpy()[rows] == 1
         yield [terms, *(np.bincount(numbers[side], minlength=len(terms)) for side in (is_toxic, ~is_toxic))]
 
-    counts = saved(
+    return saved(
         map_slices(examples.select("text", "label"), frequencies, "term string, toxic long, clean long")
         .groupBy("term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where("toxic > 1")
     )
+
+
+def _telling_terms(counts: DataFrame, n_toxic: int, n_clean: int, max_terms: int, is_wider: bool) -> DataFrame:
+    """`term, n_examples, gain` for the terms that go with toxicity more than the luckiest of so many terms would.
+
+    The wider vocabulary is open to any term that is commoner in toxic examples than in the others.
+    """
     toxic, clean = F.col("toxic"), F.col("clean")
     knowing_term = _entropy(toxic, clean) + _entropy(n_toxic - toxic, n_clean - clean)
     gain = _entropy(F.lit(n_toxic), F.lit(n_clean)) - knowing_term
-    return (
-        counts.where(toxic * n_clean >= LEAST_RISK_RATIO * clean * n_toxic)
-        .where(gain > max(_LEAST_GAIN, math.log1p(counts.count())))
-        .orderBy(gain.desc(), "term")
-        .limit(max_terms)
-        .select("term", (toxic + clean).alias("n_examples"))
-    )
+    if is_wider:
+        telling = counts.where(toxic * n_clean > clean * n_toxic)
+    else:
+        is_risky = toxic * n_clean >= LEAST_RISK_RATIO * clean * n_toxic
+        telling = counts.where(is_risky & (gain > max(_LEAST_GAIN, math.log1p(counts.count()))))
+    best = telling.orderBy(gain.desc(), "term").limit(max_terms)
+    return best.select("term", (toxic + clean).alias("n_examples"), gain.alias("gain"))
 
 
 def _entropy(first: Column, second: Column) -> Column:

@@ -48,6 +48,19 @@ def test_insults_are_found_anywhere_in_a_text_with_evidence(spark, labelled):
     assert sorted(by_id(drop_toxic(docs, model))) == [2, 3, 4]
 
 
+def test_a_text_without_a_telling_term_is_searched_over_the_wider_vocabulary(spark):
+    rng, texts, labels = random.Random(28), [], []
+    for number in range(600):
+        # A made-up insult with a short stem and many endings, which some harmless texts use too.
+        is_rude, is_teasing = number % 10 == 1, number % 60 == 2
+        mild = ["krug" + "".join(rng.choices("abcdefghijklmnopqrstuvwxy", k=3))] * (is_rude or is_teasing)
+        texts.append(" ".join([prose(rng, 1), *mild, *INSULTS[: number % 10 == 0]]))
+        labels.append((number, int(number % 10 < 2)))
+    model = fit_toxicity_model(documents(spark, texts), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    found = by_id(score_toxicity(documents(spark, ["Krugzen!", ""]), model))
+    assert len(found[0].evidence) == 15 and found[0].score > 0.3 > found[1].score
+
+
 def test_the_model_stays_within_its_bounds(labelled):
     model = fit_toxicity_model(*labelled, max_examples=150, max_terms=3)
     assert len(model.terms) == 3 and 0 < len(model.labels) < 45
