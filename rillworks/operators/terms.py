@@ -1,15 +1,22 @@
 """Literal, case-sensitive search for terms, also inside words."""
 
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
 
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 # An automaton takes some fifty times the bytes of its terms.
 BYTES_PER_SHARD = 2 << 20
+MOST_BROADCAST_BYTES = 2 << 20
+BYTES_PER_BLOCK = 16 << 20
+# What a row takes besides its text, roughly.
+_ROW_BYTES = 64
 # A longer term enters the automaton by this many characters, and is confirmed where those occur.
 _INDEXED_CHARS = 64
 
@@ -40,13 +47,37 @@ def match_terms(rows: DataFrame, text: str, terms: DataFrame, bytes_per_shard: i
     """Repeat each row once for every distinct `term` that its column `text` contains.
 
     No text is compared with every term. The terms go to the tasks in shards of bounded size, and
-    one pass over a text finds all those of a shard, whatever their length.
+    one pass over a text finds all those of a shard, whatever their length. A short list is broadcast,
+    and a long one stays a table.
     """
+    term_bytes = terms.agg(F.sum(F.octet_length("term"))).first()[0] or 0
+    if term_bytes > MOST_BROADCAST_BYTES:
+        return _match_in_cells(rows, text, terms, math.ceil(term_bytes / bytes_per_shard))
     send = rows.sparkSession.sparkContext.broadcast
     finders = [_term_finder(send(shard)) for shard in _shards(terms, bytes_per_shard)]
     return reduce(DataFrame.union, [rows.withColumn("term", F.explode(find(text))) for find in finders])
 
 
+def _match_in_cells(rows: DataFrame, text: str, terms: DataFrame, n_shards: int) -> DataFrame:
+    """Hash the terms into shards and the rows into blocks, and let every shard meet every block in a task."""
+    row_bytes = rows.agg(F.sum(F.octet_length(text) + _ROW_BYTES)).first()[0] or 1
+    counts = {"_shard": n_shards, "_block": math.ceil(row_bytes / BYTES_PER_BLOCK)}
+    schema = StructType([*rows.schema, StructField("_found", ArrayType(StringType()))])
+    columns, searcher, arrow_schema = rows.columns, _searcher(), to_arrow_schema(schema)
+
+    def in_cells(side: DataFrame, content: Column, own: str, other: str):
+        numbered = side.withColumn(own, F.pmod(content, F.lit(counts[own])).cast("int"))
+        return numbered.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(counts[other] - 1)))).groupBy(*counts)
+
+    def match(block: pa.Table, shard: pa.Table) -> pa.Table:
+        found = searcher(shard["term"].to_pylist())(block[text])
+        return block.select(columns).append_column("_found", found).cast(arrow_schema)
+
+    blocks = in_cells(rows.dropna(subset=text), F.xxhash64(F.struct(*columns).cast("string")), "_block", "_shard")
+    shards = in_cells(terms.select("term").dropna().distinct(), F.xxhash64("term"), "_shard", "_block")
+    return blocks.cogroup(shards).applyInArrow(match, schema).withColumn("term", F.explode("_found")).drop("_found")
+
+
 def _shards(terms: DataFrame, most_bytes: int) -> Iterator[list[str]]:
     """The distinct terms in lists of at most `most_bytes`, or of one longer term; at least one list."""
     shard, size = [], 0
@@ -61,13 +92,23 @@ def _shards(terms: DataFrame, most_bytes: int) -> Iterator[list[str]]:
 
 def _term_finder(terms: Broadcast):
     """A column function that lists the terms in a text, with an Aho-Corasick automaton per task."""
+    searcher = _searcher()
 
     @F.arrow_udf("array<string>")
     def terms_in(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(searcher(terms.value), batches)
+
+    return terms_in
+
+
+def _searcher() -> Callable:
+    """A function from terms to their search. It is nested so that it travels whole, to tasks without this library."""
+
+    def search_for(terms: Iterable[str]) -> Callable[[pa.Array], pa.Array]:
         import ahocorasick
 
         by_start: dict[str, list[str]] = {"": []}
-        for term in terms.value:
+        for term in terms:
             by_start.setdefault(term[:_INDEXED_CHARS], []).append(term)
         automaton = ahocorasick.Automaton()
         for start in filter(None, by_start):
@@ -79,8 +120,10 @@ def _term_finder(terms: Broadcast):
             starts = {"", *(start for _, start in scan(text))}
             return [term for start in starts for term in by_start[start] if term == start or term in text]
 
-        for texts in batches:
+        def search(texts: pa.Array) -> pa.Array:
             found = [None if text is None else found_in(text) for text in texts.to_pylist()]
-            yield pa.array(found, pa.list_(pa.string()))
+            return pa.array(found, pa.list_(pa.string()))
 
-    return terms_in
+        return search
+
+    return search_for

@@ -171,6 +171,17 @@ def test_a_term_list_is_matched_in_shards(spark, untidy_dir):
     assert_matches_sql(routed.select(columns), untidy_dir, ROUTE_BY_TERMS_SQL)
 
 
+def test_a_long_term_list_is_neither_collected_nor_broadcast(spark, untidy_dir, monkeypatch):
+    monkeypatch.setattr(terms, "MOST_BROADCAST_BYTES", 10)
+    monkeypatch.setattr(terms, "BYTES_PER_BLOCK", 8000)
+    records = tables.records(spark, untidy_dir, "text_messages")
+    monkeypatch.setattr(type(records), "toLocalIterator", None)
+    monkeypatch.setattr(spark.sparkContext, "broadcast", None)
+    routed = terms.match_terms(records, "rec_value", tables.search_terms(spark, untidy_dir), bytes_per_shard=40)
+    columns = ["term", "rec_partition", "rec_offset", "rec_key", "rec_value"]
+    assert_matches_sql(routed.select(columns), untidy_dir, ROUTE_BY_TERMS_SQL)
+
+
 def test_a_very_long_term_is_found_in_the_same_single_pass(spark):
     long = "ab" * 2500
     lines = spark.createDataFrame([(1, f"dog {long}"), (2, long[:-1])], "line_no int, line_text string")
