@@ -28,6 +28,24 @@ def test_skipping_blocks_gives_the_exact_neighbours(k):
         assert rows.tolist() == expected and found == pytest.approx(cosines[expected])
 
 
+@pytest.mark.parametrize("k", [1, 15, 4000])
+def test_queries_of_common_terms_get_exact_neighbours_without_a_walk_through_all_postings(k, monkeypatch):
+    rng = np.random.default_rng(29)
+    vectors = rng.integers(1, 4, (3000, 200)) * (rng.random((3000, 200)) < np.linspace(0.9, 0.1, 200) ** 2)
+    vectors[::100] = vectors[0]
+    vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    index, walked = BlockMaxIndex(*np.nonzero(vectors), vectors[vectors > 0]), []
+    scored = index._scored
+    monkeypatch.setattr(index, "_scored", lambda runs, factors: walked.extend(runs) or scored(runs, factors))
+    asked = [*vectors[:50], np.eye(200)[-1]]
+    found = index.nearest_to_each([(np.flatnonzero(query), query[query > 0]) for query in asked], k)
+    for query, (rows, similarities) in zip(asked, found, strict=True):
+        cosines = (vectors @ query).round(9)
+        expected = [row for row in np.argsort(-cosines, kind="stable")[:k] if cosines[row] > 0]
+        assert rows.tolist() == expected and similarities == pytest.approx(cosines[expected], abs=2e-9)
+    assert 0 < len(walked) < 100
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     rng = random.Random(22)
