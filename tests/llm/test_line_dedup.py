@@ -6,9 +6,10 @@ import pyarrow as pa
 import pytest
 
 from rillworks.llm import edit_distance as edits
-from rillworks.llm import line_dedup
+from rillworks.llm import hamming, line_dedup
 from rillworks.llm.line_dedup import dedup_lines, form_fingerprints, line_forms, pigeonhole_masks
 from tests.llm.corpus import by_id, documents, sentence, smallest_reachable, words
+from tests.traffic import traffic_of
 
 
 def edit_distance(a: str, b: str) -> int:
@@ -75,6 +76,26 @@ def test_edit_similarity_alone_decides_by_default(spark, monkeypatch):
     assert [] in expected and [1] in expected
 
 
+def test_unrelated_lines_are_not_shuffled_once_for_every_band(spark):
+    rng = random.Random(14)
+    docs = documents(spark, ["\n".join(" ".join(words(rng, 8)) for _ in range(100)) for _ in range(20)])
+    found, _, n_rows = traffic_of(spark, lambda: dedup_lines(docs).collect())
+    assert [row.n_removed for row in found] == [0] * 20 and 0 < n_rows < 16 * 2000
+
+
+def test_crowds_of_near_copies_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(hamming, "TILE_LENGTH", 100)
+    monkeypatch.setattr(line_dedup, "_POSTINGS_AT_ONCE", 6000)
+    rng, texts = random.Random(15), []
+    for n_copies in (250, 70, 5):
+        line = "".join(rng.choices("abcdefghijklmnop", k=150))
+        # Made-up typing errors.
+        copies = [line[: no % 150] + "xy"[no // 150] + line[no % 150 + 1 :] for no in range(n_copies)]
+        texts += ["\n".join(copies)] * 2
+    found = by_id(dedup_lines(documents(spark, list(enumerate(texts))[::-1])))
+    assert [found[number].n_removed for number in range(6)] == [249, 250, 69, 70, 4, 5]
+
+
 def test_first_and_wordless_lines_stay(spark):
     texts = [
         "Home | About\n\nOwn words\n“home”, about!", "***\nHOME about\n***\n", "Own  words.", None, "again\n" * 50_000
@@ -128,6 +149,23 @@ def test_pairs_compared_side_by_side_get_the_same_answers():
     assert 300 < sum(expected) < 1200
 
 
+@pytest.mark.parametrize("least", [0.3, 0.8, 0.95])
+def test_heads_rule_out_unrelated_pairs_but_no_similar_one(least):
+    rng, texts, letters = random.Random(28), [], "abcdefghijklmnopqrstuvwxyzé你 "
+    for _ in range(1500):
+        a = "".join(rng.choices(letters, k=rng.randint(0, 1000)))
+        # Made-up damage, all of it at the start.
+        cut, added = (rng.randint(0, int(1.5 * (1 - least) * len(a))) for _ in range(2))
+        texts += rng.sample([a, "".join(rng.choices(letters, k=added)) + a[cut:]], 2)
+    lengths, (left, right) = np.array([len(text) for text in texts]), np.arange(len(texts)).reshape(-1, 2).T
+    heads = [text[: int(len(text) * edits.head_share(least)) + edits.HEAD_MARGIN] for text in texts]
+    similar = np.array([edits.are_similar(a, b, least) for a, b in zip(texts[::2], texts[1::2])])
+    assert edits.which_are_similar(texts, left, right, least).tolist() == similar.tolist()
+    assert 300 < similar.sum() < 1400 and edits.which_start_alike(heads, lengths, left, right, least)[similar].all()
+    by_length = left[np.argsort(lengths[left])]
+    assert edits.which_start_alike(heads, lengths, by_length[:-1], by_length[1:], least).mean() < 0.05
+
+
 def test_very_long_lines_without_spaces_are_compared_whole():
     rng = random.Random(27)
     one, other = ("".join(rng.choices("你好吗abc", k=100_000)) for _ in range(2))
