@@ -82,7 +82,7 @@ def _group_files(counts: DataFrame, n_themes: int) -> DataFrame:
     holders = counts.groupBy("word").agg(F.count("*").alias("holders"))
     weight = F.log1p("count") * F.log((n_files + 1) / F.col("holders"))
     cells = splittable_join(counts, holders, "word").select("file_name", "word", weight)
-    vectors = row_vectors(cells.toDF("row", "column", "weight"), size=2 * n_themes, iterations=4)
+    vectors = row_vectors(materialize(cells.toDF("row", "column", "weight")), size=2 * n_themes, iterations=4)
     files = vectors.select(F.col("row").alias("file_name"), array_to_vector(F.col("vector")).alias("features"))
     n_groups = vectors.select("vector").distinct().limit(n_themes).count()
     if n_groups < 2:

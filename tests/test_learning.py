@@ -11,15 +11,20 @@ from rillworks.functions.sampling import uniform_draw
 from rillworks.graph.edges import simple_edges
 from rillworks.graph.suggestions import follow_suggestions
 from rillworks.learning.failure_risk import failure_risk
+from rillworks.learning.fitting import row_vectors
 from rillworks.learning.links import predict_links
 from rillworks.learning.positions import POSITIONS, predict_positions
 from rillworks.learning.themes import discover_themes
 from rillworks.learning.word_vectors import related_words, word_vectors
 from rillworks.plans.lineage import materialize
 from rillworks.queries import models, people, tables
+from rillworks.session import overridden
 from rillworks.sources.graph_files import read_people_graph
 from rillworks.sources.lines import LINE_SCHEMA
 from tests.compare import bag, fetch
+from tests.traffic import traffic_of
+
+NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def planted_text(pick: random.Random, theme: int) -> str:
@@ -94,6 +99,14 @@ def test_every_word_gets_a_row_however_rare(spark):
     assert len(found) == 6 and lengths == {"a": 1, "b": 1, "w": 1, "rare": 1, "pair": 1, "alone": None}
 
 
+def test_cells_are_not_shuffled_to_number_their_rows_and_columns(spark):
+    cells = spark.range(0, 40_000, 1, 2).selectExpr("string(id % 200) AS row", "string(id div 200) AS column")
+    cells = materialize(cells.withColumn("weight", F.lit(1.0)))
+    with overridden(spark, NO_AUTOMATIC_BROADCAST):
+        found, _, n_rows = traffic_of(spark, lambda: row_vectors(cells, size=4, iterations=1).collect())
+    assert len(found) == 200 and 0 < n_rows < 10_000
+
+
 def test_any_number_of_probes_get_their_exact_neighbours(spark, monkeypatch):
     monkeypatch.setattr("rillworks.learning.word_vectors.WORDS_PER_BLOCK", 400)
     matrix = np.random.default_rng(0).integers(-4, 5, (1300, 6)) / 8
