@@ -107,6 +107,29 @@ def test_cells_are_not_shuffled_to_number_their_rows_and_columns(spark):
     assert len(found) == 200 and 0 < n_rows < 10_000
 
 
+@pytest.fixture(scope="module")
+def dense_texts(spark):
+    """300 words that meet 135,000 times, so that their pairs outweigh their vectors."""
+    pick = random.Random(5)
+    rows = [(" ".join(f"word{pick.randrange(300)}" for _ in range(30)),) for _ in range(1000)]
+    return materialize(spark.createDataFrame(rows, "text string").coalesce(1))
+
+
+def test_word_pairs_are_not_shuffled_to_look_up_their_words(spark, dense_texts):
+    with overridden(spark, NO_AUTOMATIC_BROADCAST):
+        found, n_bytes, n_rows = traffic_of(spark, lambda: word_vectors(dense_texts, size=4).collect())
+    assert len(found) == 300 and 0 < n_rows < 1.5 * 300 * 299 / 2 and n_bytes < 2_500_000
+
+
+def test_a_vocabulary_too_large_to_broadcast_gets_the_same_vectors(dense_texts, monkeypatch):
+    expected = word_vectors(dense_texts, size=4).orderBy("word").toPandas()
+    monkeypatch.setattr("rillworks.plans.joins.MOST_LOOKUP_BYTES", 0)
+    monkeypatch.setattr("rillworks.learning.word_vectors.MOST_LOOKUP_BYTES", 0)
+    found = word_vectors(dense_texts, size=4).orderBy("word").toPandas()
+    assert found[["word", "occurrences"]].equals(expected[["word", "occurrences"]])
+    assert np.stack(found.vector) == pytest.approx(np.stack(expected.vector), abs=1e-5)
+
+
 def test_any_number_of_probes_get_their_exact_neighbours(spark, monkeypatch):
     monkeypatch.setattr("rillworks.learning.word_vectors.WORDS_PER_BLOCK", 400)
     matrix = np.random.default_rng(0).integers(-4, 5, (1300, 6)) / 8
