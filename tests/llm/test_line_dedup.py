@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from rillworks.llm import edit_distance as edits
-from rillworks.llm import hamming, line_dedup
+from rillworks.llm import hamming, line_dedup, outlines
 from rillworks.llm.line_dedup import dedup_lines, form_fingerprints, line_forms, pigeonhole_masks
 from tests.llm.corpus import by_id, documents, sentence, smallest_reachable, words
 from tests.traffic import traffic_of
@@ -83,6 +83,34 @@ def test_unrelated_lines_are_not_shuffled_once_for_every_band(spark):
     assert [row.n_removed for row in found] == [0] * 20 and 0 < n_rows < 16 * 2000
 
 
+def test_lines_that_meet_by_chance_are_not_joined_to_their_wording(spark, monkeypatch):
+    n_joined, similar_pairs = [], line_dedup._similar_pairs
+
+    def counted(pairs, *others):
+        n_joined.append(pairs.count())
+        return similar_pairs(pairs, *others)
+
+    monkeypatch.setattr(line_dedup, "_similar_pairs", counted)
+    # Made-up lines from so small a vocabulary that many share a band and have close SimHashes.
+    rng = random.Random(16)
+    vocabulary = words(rng, 300)
+    lines = [" ".join(rng.choices(vocabulary, k=30)) for _ in range(1500)]
+    found = by_id(dedup_lines(documents(spark, ["\n".join(lines), "\n".join(f"{line} too" for line in lines[:50])])))
+    assert [found[number].n_removed for number in range(2)] == [0, 50]
+    assert 50 <= sum(n_joined) < 100
+
+
+def test_pairs_too_many_to_join_at_once_give_the_same_links(spark):
+    rng = random.Random(17)
+    forms = [line + end for line in (" ".join(words(rng, 12)) for _ in range(6)) for end in ("", " too")]
+    rows = [(node, form, len(form)) for node, form in enumerate(forms)]
+    wording = spark.createDataFrame(rows, "node long, form string, length int")
+    pairs = spark.createDataFrame([(a, b) for b in range(12) for a in range(b)], "a long, b long")
+    for at_once in (40, 66):
+        links = line_dedup._similar_pairs(pairs, wording, 0.8, at_once).collect()
+        assert sorted(map(tuple, links)) == [(node, node + 1) for node in range(0, 12, 2)]
+
+
 def test_crowds_of_near_copies_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(hamming, "TILE_LENGTH", 100)
     monkeypatch.setattr(line_dedup, "_POSTINGS_AT_ONCE", 6000)
@@ -166,6 +194,27 @@ def test_heads_rule_out_unrelated_pairs_but_no_similar_one(least):
     assert edits.which_start_alike(heads, lengths, by_length[:-1], by_length[1:], least).mean() < 0.05
 
 
+@pytest.mark.parametrize("least", [0.3, 0.8, 0.95])
+def test_outlines_rule_out_unrelated_pairs_but_no_similar_one(least, monkeypatch):
+    rng, texts, letters = random.Random(29), [], "abcdefghijklmnopqrstuvwxyzé你 "
+    for longest in [20, 200, 900] * 300 + [6000] * 20:
+        a, damage = "".join(rng.choices(letters, k=rng.randint(0, longest))), rng.uniform(0, 3 * (1 - least))
+        # Made-up damage, on both sides of the threshold.
+        b = "".join("".join(rng.choices(letters, k=rng.randrange(3))) if rng.random() < damage else own for own in a)
+        texts += rng.sample([a, b], 2)
+    lengths, pairs = np.array([len(text) for text in texts]), np.arange(len(texts)).reshape(-1, 2).T
+    outlined = outlines.outlines_of(texts, least)
+    alike = outlines.which_look_alike(outlined, lengths, pairs, least)
+    similar = np.array([edits.are_similar(a, b, least) for a, b in zip(texts[::2], texts[1::2])])
+    assert 200 < similar.sum() < 800 and alike[similar].all()
+    by_length = pairs[0, np.argsort(lengths[pairs[0]])]
+    unrelated = outlines.which_look_alike(outlined, lengths, np.stack([by_length[:-1], by_length[1:]]), least)
+    assert least < 0.5 or unrelated.mean() < 0.05
+    for fewest_side_by_side in (1, len(texts)):
+        monkeypatch.setattr(outlines, "_FEWEST_PAIRS", fewest_side_by_side)
+        assert outlines.which_look_alike(outlined, lengths, pairs, least).tolist() == alike.tolist()
+
+
 def test_very_long_lines_without_spaces_are_compared_whole():
     rng = random.Random(27)
     one, other = ("".join(rng.choices("你好吗abc", k=100_000)) for _ in range(2))
