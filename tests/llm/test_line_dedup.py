@@ -177,6 +177,28 @@ def test_pairs_compared_side_by_side_get_the_same_answers():
     assert 300 < sum(expected) < 1200
 
 
+def test_pairs_a_few_words_apart_need_no_edit_table(monkeypatch):
+    n_tables, side_by_side = [], edits._side_by_side
+
+    def counted(texts, pairs, *others):
+        n_tables.append(pairs.shape[1])
+        return side_by_side(texts, pairs, *others)
+
+    monkeypatch.setattr(edits, "_side_by_side", counted)
+    rng, texts = random.Random(30), []
+    for _ in range(200):
+        line = words(rng, 30)
+        texts += [" ".join(line), " ".join([*line[:7], "qq", *line[8:], "too"])]
+    assert edits.which_are_similar(texts, *np.arange(400).reshape(-1, 2).T, 0.8).all() and not sum(n_tables)
+
+
+def test_retyping_words_never_understates_the_edit_distance():
+    rng = random.Random(31)
+    texts = ["".join(rng.choices("a你  ", k=rng.randint(0, 12))) for _ in range(80)]
+    pairs = np.indices((80, 80)).reshape(2, -1)
+    assert (edits._costs_word_for_word(texts, pairs) >= [edit_distance(a, b) for a in texts for b in texts]).all()
+
+
 @pytest.mark.parametrize("least", [0.3, 0.8, 0.95])
 def test_heads_rule_out_unrelated_pairs_but_no_similar_one(least):
     rng, texts, letters = random.Random(28), [], "abcdefghijklmnopqrstuvwxyzé你 "
