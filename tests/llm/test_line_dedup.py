@@ -5,8 +5,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from rillworks.llm import arrays, hamming, line_candidates, line_dedup, outlines
 from rillworks.llm import edit_distance as edits
-from rillworks.llm import hamming, line_dedup, outlines
 from rillworks.llm.line_dedup import dedup_lines, form_fingerprints, line_forms, pigeonhole_masks
 from tests.llm.corpus import by_id, documents, sentence, smallest_reachable, words
 from tests.traffic import traffic_of
@@ -83,6 +83,45 @@ def test_unrelated_lines_are_not_shuffled_once_for_every_band(spark):
     assert [row.n_removed for row in found] == [0] * 20 and 0 < n_rows < 16 * 2000
 
 
+def test_the_search_reads_each_sketch_once_and_many_to_a_row(spark, monkeypatch):
+    n_sketches = []
+
+    def counted(sketches, *others):
+        assert sketches.count() <= 40
+        n_sketches.append(line_candidates.count_sketches(sketches))
+        return line_candidates.candidates(sketches, *others)
+
+    monkeypatch.setattr(line_dedup, "candidates", counted)
+    # Made-up lines of one length, of which the last comes again with a typing error.
+    rng = random.Random(18)
+    lines = ["".join(rng.choices("abcdefghijklmnop", k=60)) for _ in range(2500)]
+    texts = ["\n".join(lines), "\n".join([*lines[::2], f"x{lines[-1][1:]}"]), lines[7]]
+    found = by_id(dedup_lines(documents(spark, texts)))
+    assert [found[number].n_removed for number in range(3)] == [0, 1251, 1]
+    assert n_sketches == [2501]
+
+
+@pytest.mark.parametrize("lengths, n_crowded", [([20, 40, 80, 160, 320, 640], 0), ([80] * 6, 120)])
+def test_only_a_list_with_many_pairs_to_compare_is_cut_into_tiles(lengths, n_crowded):
+    postings = np.zeros(120, line_candidates._POSTING)
+    postings["node"], postings["length"] = np.arange(120), np.repeat(lengths, 20)
+    outlined = outlines.outlines_of(["a" * length for length in postings["length"]], 0.8)
+    _, crowds, *paired = line_candidates._searched(np.zeros(120, np.int64), postings, outlined, 0.8, 100)
+    pairs = {(row["node"], row["partner"]) for batch in paired for row in batch.to_pylist()}
+    assert len(crowds) == n_crowded
+    assert pairs == {(a, b) for b in range(120 - n_crowded) for a in range(b - b % 20, b)}
+
+
+def test_majority_bits_of_empty_short_and_long_lists():
+    offsets = arrays.offsets_of(np.array([0, 1, 2, 255, 0, 256, 7, 511, 2000, 0]))
+    hashes = np.random.default_rng(19).integers(0, 2**64, offsets[-1], np.uint64) | np.uint64(1 << 63 | 1)
+    expected = [
+        sum(1 << bit for bit in range(64) if 2 * sum(value >> bit & 1 for value in own.tolist()) > len(own))
+        for own in np.split(hashes, offsets[1:-1])
+    ]
+    assert arrays.majority_bits(hashes, offsets).view(np.uint64).tolist() == expected
+
+
 def test_lines_that_meet_by_chance_are_not_joined_to_their_wording(spark, monkeypatch):
     n_joined, similar_pairs = [], line_dedup._similar_pairs
 
