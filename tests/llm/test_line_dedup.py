@@ -5,9 +5,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from rillworks.llm import arrays, hamming, line_candidates, line_dedup, outlines
+from rillworks.llm import arrays, close_sketches, hamming, line_candidates, line_dedup, outlines
 from rillworks.llm import edit_distance as edits
 from rillworks.llm.line_dedup import dedup_lines, form_fingerprints, line_forms, pigeonhole_masks
+from rillworks.session import overridden
 from tests.llm.corpus import by_id, documents, sentence, smallest_reachable, words
 from tests.traffic import traffic_of
 
@@ -112,6 +113,71 @@ def test_only_a_list_with_many_pairs_to_compare_is_cut_into_tiles(lengths, n_cro
     assert pairs == {(a, b) for b in range(120 - n_crowded) for a in range(b - b % 20, b)}
 
 
+@pytest.mark.parametrize("max_distance", [None, 10])
+def test_no_task_answers_before_it_has_read_all_its_input(spark, monkeypatch, max_distance):
+    rng = random.Random(20)
+    lines = [" ".join(words(rng, 60)) for _ in range(20)]
+    docs = documents(spark, [*lines, *(f"{line}s" for line in lines)])
+    map_in_arrow = type(docs).mapInArrow
+
+    def watched(rows, compute, schema):
+        def in_turns(batches):
+            unread = iter(batches)
+            for batch in compute(unread):
+                if next(unread, None) is not None:
+                    raise RuntimeError("output was written while input was waiting")
+                yield batch
+
+        return map_in_arrow(rows, in_turns, schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", watched)
+    with overridden(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": 1}):
+        found = by_id(dedup_lines(docs, max_distance))
+    assert [found[number].n_removed for number in range(40)] == [0] * 20 + [1] * 20
+
+
+def test_long_lists_are_compared_by_products_and_give_exactly_the_close_pairs(monkeypatch):
+    n_singly, pair_by_pair = [], close_sketches._pair_by_pair
+
+    def counted(fingerprints, radii, reach):
+        n_singly.append(reach.sum())
+        return pair_by_pair(fingerprints, radii, reach)
+
+    monkeypatch.setattr(close_sketches, "_pair_by_pair", counted)
+    monkeypatch.setattr(close_sketches, "_COMPARED_AT_ONCE", 50)
+    monkeypatch.setattr(close_sketches, "_PAIRS_AT_ONCE", 5000)
+    rng, sizes = np.random.default_rng(21), [1, 2, 30, 193, 288, 7, 401, 290]
+    lists, radii = np.repeat([range(8), [146, 260, 250, 0, 245, 255, 260, 512]], sizes, axis=1)
+    reach = line_candidates._reach(np.sort(lists << 32 | rng.integers(100, 150, len(lists))), 0.8)
+    fingerprints = rng.integers(0, 2**64, (len(lists), 8), np.uint64)
+    fingerprints[::9], fingerprints[::11] = 0, 2**64 - 1
+    expected = [
+        [a, b]
+        for a, own in enumerate(fingerprints)
+        for b in np.flatnonzero(np.bitwise_count(fingerprints ^ own).sum(axis=1) <= radii[a]).tolist()
+        if a < b <= a + reach[a]
+    ]
+    found = np.concatenate(list(close_sketches.close_pairs(fingerprints, radii, reach)), axis=1)
+    assert sorted(found.T.tolist()) == expected
+    assert 0 < sum(n_singly) < reach.sum() / 100
+    assert not list(close_sketches.close_pairs(fingerprints[:0], radii[:0], reach[:0]))
+
+
+def test_unrelated_members_of_a_cluster_need_no_edit_table(monkeypatch):
+    n_compared = []
+
+    def counted(forms, left, *others):
+        n_compared.append(len(left))
+        return edits.which_are_similar(forms, left, *others)
+
+    monkeypatch.setattr(line_dedup, "which_are_similar", counted)
+    rng = random.Random(23)
+    forms = [line + end for line in (" ".join(words(rng, 30)) for _ in range(30)) for end in ("", " né")]
+    left, right = np.triu_indices(len(forms), 1)
+    passed = line_dedup._confirmed(pa.record_batch({"form": forms}), left, right, 0.8)
+    assert passed.tolist() == (left // 2 == right // 2).tolist() and sum(n_compared) < len(left) / 10
+
+
 def test_majority_bits_of_empty_short_and_long_lists():
     offsets = arrays.offsets_of(np.array([0, 1, 2, 255, 0, 256, 7, 511, 2000, 0]))
     hashes = np.random.default_rng(19).integers(0, 2**64, offsets[-1], np.uint64) | np.uint64(1 << 63 | 1)
