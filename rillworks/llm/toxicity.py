op9_toxicity: fit the model with a third of the shuffle

Symptom: Fitting the toxicity model shuffled 379 MB for 0.51 GB of documents, although it uses only 50,000 examples.
Evidence: 220 MB were the sampled texts, grouped by id and then by text; 46 MB were a term count that the wider count repeats.
Fix: Find equal examples by SHA-256 and pick them from the saved sample, broadcasting at most max_examples narrow rows; take both vocabularies from one count.
Effect: at 0.6 GB of input CPU 568 -> 520 s, shuffle 0.35 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 1.87 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 68 -> 47 MB; at 6 GB of input CPU 3201 -> 2941 s, shuffle 0.38 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 12.72 -> 12.81 GB, longest task 67 -> 58 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 0.6 GB of input CPU 626 -> 568 s, shuffle 0.15 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.61 GB, longest task 38 -> 31 s, peak JVM execution memory of a task 68 -> 46 MB.

@@ -21,8 +21,8 @@ from rillworks.llm.block_max import BlockMaxIndex
 from rillworks.llm.documents import edit_documents, texts, whole_text
 from rillworks.llm.labels import binary_labels
 from rillworks.llm.steps import saved
-from rillworks.llm.tasks import column_function, map_slices
-from rillworks.plans.lineage import release
+from rillworks.llm.tasks import SLICE_BYTES, column_function, map_slices
+from rillworks.plans.lineage import observe, release
 
 MAX_EXAMPLES = 50_000
 MAX_TERMS = 2_000
@@ -95,13 +95,15 @@ def fit_toxicity_model(
     texts are one example. If no example is toxic, every score is 0.
     """
     spark = docs.sparkSession
-    examples = saved(_examples(texts(docs), binary_labels(labels, label_column), max_examples))
+    examples = _examples(texts(docs), binary_labels(labels, label_column), max_examples)
     n_examples, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    model, entries = _indexed(examples, max_terms, neighbours, is_wider=False)
-    if not n_toxic:
-        return model
-    model = _calibrated(model, _votes_of_others(spark, model, entries), n_examples, n_toxic)
-    return replace(model, wider=_wider_model(examples, model, max_terms))
+    counts = _example_counts(examples, tuple({*STEM_LETTERS, *WIDER_STEM_LETTERS}) if n_toxic else STEM_LETTERS)
+    model, entries = _indexed(examples, counts, max_terms, neighbours, is_wider=False)
+    if n_toxic:
+        model = _calibrated(model, _votes_of_others(spark, model, entries), n_examples, n_toxic)
+        model = replace(model, wider=_wider_model(examples, counts, model, max_terms))
+    release(counts)
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -160,27 +162,53 @@ def _each_vector(rows: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> It
 
 
 def _examples(rows: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """`doc_id, text, label, hash`. Ids are drawn before any text is read, so only the sample is shuffled."""
+    """`doc_id, text, label, hash`, saved. Ids are drawn before any text is read, so only the sample is stored."""
     present = saved(labels.join(rows.select("doc_id"), "doc_id", "left_semi"))
     draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
     drawn = present.where(draw * present.count() <= 2 * max_examples).orderBy(draw, "doc_id").limit(max_examples)
-    return (
-        rows.join(F.broadcast(drawn), "doc_id")
-        .groupBy("doc_id", "label")
-        .agg(F.min("text").alias("text"))
-        .groupBy("text")
-        .agg(F.min("doc_id").alias("doc_id"), F.round(F.avg("label")).cast("int").alias("label"))
+    numbered = rows.join(F.broadcast(drawn), "doc_id").withColumn("row_id", F.monotonically_increasing_id())
+    measured, size = observe(numbered, n_bytes=F.zeroifnull(F.sum(F.octet_length("text"))))
+    sample = saved(measured)
+    # Every split of the corpus leaves a few examples, and terms add up poorly in tasks that have so few.
+    examples = saved(
+        sample.drop("label")
+        .join(F.broadcast(_without_copies(sample)), "row_id")
         .select("doc_id", "text", "label", F.xxhash64("text").alias("hash"))
+        .coalesce(1 + size.get["n_bytes"] // SLICE_BYTES)
+    )
+    release(sample)
+    return examples
+
+
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """`row_id, label`, at most once per drawn id. Equal texts count as their least id, with their commoner label.
+
+    An id that has several rows stands for its least text. Only such texts are shuffled, and the others as digests.
+    """
+    repeated = F.broadcast(sample.groupBy("doc_id").count().where("count > 1"))
+    least = (
+        sample.join(repeated, "doc_id", "left_semi")
+        .groupBy("doc_id", "label")
+        .agg(F.min(F.struct("text", "row_id")).alias("least"))
+        .select("doc_id", "label", "least.*")
+    )
+    return (
+        sample.join(repeated, "doc_id", "left_anti")
+        .unionByName(least)
+        .groupBy(F.unhex(F.sha2("text", 256)))
+        .agg(F.min_by("row_id", "doc_id").alias("row_id"), F.round(F.avg("label")).cast("int").alias("label"))
+        .select("row_id", "label")
     )
 
 
-def _indexed(examples: DataFrame, max_terms: int, neighbours: int, is_wider: bool) -> tuple[ToxicityModel, tuple]:
-    """A model that still lacks its curve, and the entries of its index."""
+def _indexed(
+    examples: DataFrame, counts: DataFrame, max_terms: int, neighbours: int, is_wider: bool
+) -> tuple[ToxicityModel, tuple]:
+    """A model that still lacks its curve, and the entries of its index. `counts` may have stems of further lengths."""
     n_examples, n_toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     stem_letters = WIDER_STEM_LETTERS if is_wider else STEM_LETTERS
-    counts = _example_counts(examples, stem_letters)
+    counts = counts.where(~F.col("term").endswith("-") | (F.length("term") - 1).isin(*stem_letters))
     vocabulary = _telling_terms(counts, n_toxic, n_examples - n_toxic, max_terms, is_wider).toArrow()
-    release(counts)
     terms = vocabulary["term"].combine_chunks()
     idf = 1 + np.log((1 + n_examples) / (1 + vocabulary["n_examples"].to_numpy()))
     # A term that may be here by luck weighs less, or such terms would drown the others in the toxic examples.
@@ -205,14 +233,16 @@ def _indexed(examples: DataFrame, max_terms: int, neighbours: int, is_wider: boo
     return ToxicityModel(terms, idf, BlockMaxIndex(*entries), ids, labels, neighbours, stem_letters), entries
 
 
-def _wider_model(examples: DataFrame, first: ToxicityModel, max_terms: int) -> ToxicityModel:
+def _wider_model(examples: DataFrame, counts: DataFrame, first: ToxicityModel, max_terms: int) -> ToxicityModel:
     """The model for texts without a term of `first`.
 
     Many of its terms go with toxicity by luck, which the examples that chose them cannot show. So its
     slope comes from a trial model of half the examples, judging those of the others that it would get.
     """
     in_trial = F.pmod("hash", F.lit(2)) == 0
-    trial, _ = _indexed(examples.where(in_trial), max_terms, first.neighbours, is_wider=True)
+    trial_counts = _example_counts(examples.where(in_trial), WIDER_STEM_LETTERS)
+    trial, _ = _indexed(examples.where(in_trial), trial_counts, max_terms, first.neighbours, is_wider=True)
+    release(trial_counts)
     shared, first_terms = examples.sparkSession.sparkContext.broadcast(trial), first.terms
 
     def trial_votes(column: pa.Array, labels: pa.Array) -> Iterator[list]:
@@ -227,7 +257,7 @@ def _wider_model(examples: DataFrame, first: ToxicityModel, max_terms: int) -> T
     def loss(slope: float) -> float:
         return math.fsum(np.logaddexp(0, (1 - 2 * labels) * (slope * votes + first.intercept)))
 
-    model, _ = _indexed(examples, max_terms, first.neighbours, is_wider=True)
+    model, _ = _indexed(examples, counts, max_terms, first.neighbours, is_wider=True)
     return replace(model, slope=min(_WIDER_SLOPES, key=loss), intercept=first.intercept)
 
 

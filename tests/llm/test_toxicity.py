@@ -5,10 +5,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from rillworks.llm import queries
+from rillworks.llm import queries, toxicity
 from rillworks.llm.block_max import BlockMaxIndex
+from rillworks.llm.documents import whole_text
+from rillworks.llm.labels import binary_labels
 from rillworks.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
-from tests.llm.corpus import by_id, documents, prose
+from tests.compare import bag
+from tests.llm.corpus import by_id, documents, prose, words
+from tests.traffic import traffic_of
 
 # Made-up words that stand for insults.
 INSULTS = ["grobnik", "smarkle", "blorft", "snivvet"]
@@ -84,6 +88,36 @@ def test_the_model_stays_within_its_bounds(labelled):
     assert len(model.terms) == 3 and 0 < len(model.labels) < 45
 
 
+def test_fitting_does_not_shuffle_the_texts(spark):
+    rng = random.Random(30)
+    vocabulary = words(rng, 200)
+    texts = [" ".join([*rng.choices(vocabulary, k=2000), *INSULTS[: number % 5 == 0]]) for number in range(200)]
+    labels = spark.range(200).selectExpr("id AS doc_id", "int(id % 5 = 0) AS toxic")
+    fitted = traffic_of(spark, lambda: fit_toxicity_model(documents(spark, texts), labels))
+    assert fitted.n_bytes < sum(map(len, texts)) / 10
+
+
+def test_both_vocabularies_come_from_one_count_of_all_examples(labelled, monkeypatch):
+    count, n_counted = toxicity._example_counts, []
+    monkeypatch.setattr(
+        toxicity, "_example_counts", lambda rows, stems: n_counted.append(rows.count()) or count(rows, stems)
+    )
+    model = fit_toxicity_model(*labelled)
+    assert n_counted.count(300) == 1
+    assert set(model.terms.to_pylist()) == {*INSULTS, *(f"{word[:5]}-" for word in INSULTS)}
+    assert {"gro-", "grob-", "grobn-", "grobni-"} <= set(model.wider.terms.to_pylist())
+
+
+def test_an_id_stands_for_its_least_text_and_equal_texts_are_one_example(spark):
+    rows = [(1, "b"), (1, "a"), (1, "a"), (2, "b"), (3, "a"), (4, None), (5, ""), (6, ""), (7, "c"), (7, "c")]
+    docs = documents(spark, [*rows, (None, "d"), (8, "e")]).withColumn("text", whole_text())
+    marks = [(1, 0), (2, 0), (3, 1), (4, 1), (5, 0), (6, 0), (7, 0), (7, 1), (None, 1), (8, None), (9, 1)]
+    labels = binary_labels(spark.createDataFrame(marks, "doc_id long, toxic int"), "toxic")
+    expected = [(1, "a", 1), (2, "b", 0), (4, "", 0), (7, "c", 1)]
+    assert bag(toxicity._examples(docs, labels, 100).drop("hash")) == bag(expected)
+    assert toxicity._examples(docs.limit(0), labels, 100).isEmpty()
+
+
 def test_held_out_documents_are_classified_well(spark, sample_dir):
     data_dir = sample_dir.replace("sf0.01", "sf0.1")
     rows = queries.toxicity(spark, data_dir).where("held_out").join(queries.table(spark, data_dir, "labels"), "doc_id")
