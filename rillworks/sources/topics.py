@@ -147,17 +147,25 @@ class FileTopic(Topic):
         folders = {"partition": F.col("rec_partition")} if self.folder_per_partition else {}
         ends = self._ends(messages.sparkSession, before=batch)
         with held(messages.withColumns(missing)) as records:
+            # Counting first also fills the cache. The two scans that number the records would each compute them.
+            note = {"ends": list((ends + _partition_sizes(records)).items())}
             numbered = _with_offsets(records, publishing_order(messages), ends)
             stored = numbered.withColumns({**folders, "topic": F.lit(self.name)})
-            BatchFolder(self.path).append(stored, batch, list(folders), note=list(ends.items()))
+            BatchFolder(self.path).append(stored, batch, list(folders), note=note)
 
-    def _ends(self, spark: SparkSession, before: Batch) -> dict[int, int]:
-        """Each partition's next offset: where the last commit noted that it began, plus its records."""
+    def _ends(self, spark: SparkSession, before: Batch) -> Counter[int]:
+        """Each partition's next offset, as the last commit noted it."""
         log = BatchFolder(self.path)
         if (last := log.last_commit(spark, before)) is None:
-            return {}
-        added = log.read(spark, "rec_partition int", [last]).groupBy("rec_partition").count().collect()
-        return Counter(dict(log.note(spark, before))) + Counter(dict(added))
+            return Counter()
+        if isinstance(note := log.note(spark, before), dict):
+            return Counter(dict(note["ends"]))
+        # Commits of earlier versions list only where each partition began.
+        return Counter(dict(note)) + _partition_sizes(log.read(spark, "rec_partition int", [last]))
+
+
+def _partition_sizes(records: DataFrame) -> Counter[int]:
+    return Counter(dict(records.groupBy("rec_partition").count().collect()))
 
 
 def _with_offsets(records: DataFrame, order: list[str], ends: dict[int, int]) -> DataFrame:

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from rillworks.session import overridden
 from rillworks.sources import kafka, keyed_table
-from rillworks.sources.batch_folder import Batch
+from rillworks.sources.batch_folder import Batch, BatchFolder
 from rillworks.sources.keyed_table import KeyedTable
 from rillworks.sources.lines import read_lines, write_lines
 from rillworks.sources.parquet import write_table
 from rillworks.sources.topics import POSITION_SCHEMA, RANGE_SCHEMA, FileTopic
 from tests.compare import bag, plan_of
+from tests.traffic import rows_read_by
 
 
 def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
@@ -56,6 +57,32 @@ def test_a_file_topic_takes_each_batch_once_at_offsets_without_gaps(spark, tmp_p
     assert records.groupby("rec_key").rec_partition.nunique().max() == 1
 
 
+def test_publishing_does_not_read_the_last_batch_back(spark, tmp_path):
+    topic, columns = FileTopic(str(tmp_path)), ["'k' AS rec_key", "string(id) AS rec_value"]
+    topic.publish(spark.range(5000).selectExpr(*columns), Batch("job", 0))
+    following = spark.range(5000, 5001).selectExpr(*columns)
+    assert rows_read_by(spark, lambda: topic.publish(following, Batch("job", 1))) < 100
+    assert bag(topic.read(spark).where("rec_offset >= 5000").select("rec_value", "rec_offset")) == bag([("5000", 5000)])
+
+
+def test_null_and_repeated_messages_each_take_an_offset(spark, tmp_path):
+    topic, rows = FileTopic(str(tmp_path), partitions=1), [(None, None), (None, None), ("", None), (None, "")]
+    for number, batch in enumerate([rows, [], rows]):
+        topic.publish(spark.createDataFrame(batch, "rec_key string, rec_value string"), Batch("job", number))
+    assert bag(topic.read(spark).select("rec_key", "rec_value")) == bag(rows * 2)
+    assert sorted(topic.read(spark).toPandas().rec_offset) == list(range(8))
+
+
+def test_offsets_go_on_after_a_commit_that_noted_only_its_starts(spark, tmp_path):
+    messages = spark.range(3).selectExpr("'k' AS rec_key", "string(id) AS rec_value", "0 AS rec_partition")
+    stored = messages.withColumn("rec_offset", F.col("rec_value").cast("long") + 7)
+    BatchFolder(str(tmp_path)).append(stored, Batch("job", 0), note=[(0, 7)])
+    topic = FileTopic(str(tmp_path))
+    for number in (1, 2):
+        topic.publish(messages, Batch("job", number))
+    assert sorted(topic.read(spark).toPandas().rec_offset) == list(range(7, 16))
+
+
 def test_a_single_key_is_numbered_in_source_order_by_many_tasks(spark, tmp_path):
     origin = ["int(id % 2) AS source_partition", "id div 2 * 100 AS source_offset"]
     messages = spark.range(20_000).selectExpr("'my_key' AS rec_key", "string(id) AS rec_value", *origin)

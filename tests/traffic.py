@@ -1,4 +1,4 @@
-"""Measuring what a piece of work shuffles."""
+"""Measuring what a piece of work shuffles and reads."""
 
 from collections.abc import Callable
 from typing import Any, NamedTuple
@@ -14,12 +14,22 @@ class Traffic(NamedTuple):
 
 def traffic_of(spark: SparkSession, work: Callable[[], Any]) -> Traffic:
     """The result of `work`, with the bytes and rows that its stages wrote to shuffles."""
+    result, stages = _with_stages(spark, work)
+    n_bytes = sum(stage.shuffleWriteBytes() for stage in stages)
+    return Traffic(result, n_bytes, sum(stage.shuffleWriteRecords() for stage in stages))
+
+
+def rows_read_by(spark: SparkSession, work: Callable[[], Any]) -> int:
+    """How many rows the stages of `work` read. A cached block of rows counts as one."""
+    _, stages = _with_stages(spark, work)
+    return sum(stage.inputRecords() for stage in stages)
+
+
+def _with_stages(spark: SparkSession, work: Callable[[], Any]) -> tuple[Any, list]:
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
     first_job = context.dagScheduler().numTotalJobs()
     result = work()
     context.listenerBus().waitUntilEmpty()
     jobs = map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
     stage_ids = {stage_id for job in jobs if job for stage_id in job.stageIds if tracker.getStageInfo(stage_id)}
-    stages = [context.statusStore().lastStageAttempt(stage_id) for stage_id in stage_ids]
-    n_bytes = sum(stage.shuffleWriteBytes() for stage in stages)
-    return Traffic(result, n_bytes, sum(stage.shuffleWriteRecords() for stage in stages))
+    return result, [context.statusStore().lastStageAttempt(stage_id) for stage_id in stage_ids]
