@@ -102,7 +102,7 @@ class KafkaTopic(Topic):
     def sibling(self, suffix: str) -> "KafkaTopic":
         return replace(self, name=self.name + suffix)
 
-    def publish(self, messages: DataFrame, batch: Batch) -> None:
+    def publish(self, messages: DataFrame, batch: Batch, is_held: bool = False) -> None:
         options = {"kafka.bootstrap.servers": self.servers, "topic": self.name, **PRODUCER_OPTIONS}
         encode_messages(in_sending_order(messages)).write.format("kafka").options(**options | dict(self.options)).save()
 

@@ -8,6 +8,7 @@ with the headers `source_partition` and `source_offset` are published in the ord
 import posixpath
 from abc import ABC, abstractmethod
 from collections import Counter
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -66,8 +67,8 @@ class Topic(ABC):
         """Subscribe at `positions` (`topic, rec_partition, next_offset`), else at the oldest record."""
 
     @abstractmethod
-    def publish(self, messages: DataFrame, batch: Batch) -> None:
-        """Append one micro-batch of messages."""
+    def publish(self, messages: DataFrame, batch: Batch, is_held: bool = False) -> None:
+        """Append one micro-batch of messages. With `is_held` they are columns of cached rows, and need no copy."""
 
     @abstractmethod
     def sibling(self, suffix: str) -> "Topic":
@@ -137,7 +138,7 @@ class FileTopic(Topic):
     def create(self, spark: SparkSession) -> None:
         filesystem.make_folder(spark, self.path)
 
-    def publish(self, messages: DataFrame, batch: Batch) -> None:
+    def publish(self, messages: DataFrame, batch: Batch, is_held: bool = False) -> None:
         spread_by = F.coalesce("rec_key", F.col("rec_value").cast("string"))
         defaults = {
             "rec_partition": partition_of(spread_by, self.partitions),
@@ -146,7 +147,8 @@ class FileTopic(Topic):
         missing = {name: value for name, value in defaults.items() if name not in messages.columns}
         folders = {"partition": F.col("rec_partition")} if self.folder_per_partition else {}
         ends = self._ends(messages.sparkSession, before=batch)
-        with held(messages.withColumns(missing)) as records:
+        records = messages.withColumns(missing)
+        with nullcontext() if is_held else held(records):
             # Counting first also fills the cache. The two scans that number the records would each compute them.
             note = {"ends": list((ends + _partition_sizes(records)).items())}
             numbered = _with_offsets(records, publishing_order(messages), ends)

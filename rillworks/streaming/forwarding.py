@@ -1,5 +1,6 @@
 """Jobs that pass the records of a topic on: filtered, rewritten, re-keyed, enriched or cleaned."""
 
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -193,13 +194,17 @@ class DropDuplicates(PublishingJob):
             in_time = F.col("rec_time").isNull() | (F.unix_micros("rec_time") >= horizon)
         copies = rows.where(in_time).groupBy("digest", "rec_time")
         first = F.min_by(F.struct("rec_key", "rec_value", *LOG_ORDER), F.struct(*LOG_ORDER)).alias("first")
-        with held(copies.agg(first).select("digest", "rec_time", "first.*")) as distinct:
+        with held(copies.agg(first).select("digest", "rec_time", "first.*")) as distinct, ExitStack() as holds:
             times = TimeSpans.of(distinct, "rec_time")
             new = distinct.join(self.remembered(spark, times, before=batch), "digest", "left_anti")
+            # Both writes share one run of the join. Without earlier batches Spark drops it, and they read `distinct`.
+            if self._digests().version(spark, before=batch):
+                holds.enter_context(held(new)).count()
+                distinct.unpersist()
             newest = sorted([*newest, *(last for _, last in times.spans)])[-1:]
             run_together(
                 spark,
-                lambda: self.target.publish(messages.as_traced_messages(new, "rec_time"), batch),
+                lambda: self.target.publish(messages.as_traced_messages(new, "rec_time"), batch, is_held=True),
                 lambda: self._digests(in_time).upsert(new.select("digest", "rec_time"), batch, note=newest),
             )
 

@@ -1,6 +1,7 @@
 """The shared plan shapes give plain results, and keep their promises about skew, pushdown and lineage."""
 
 import re
+from datetime import timedelta
 from types import SimpleNamespace
 
 import pytest
@@ -20,7 +21,9 @@ from rillworks.sources import filesystem
 from rillworks.sources.parquet import read_table
 from rillworks.sources.topics import RANGE_SCHEMA, FileTopic
 from rillworks.streaming.forwarding import DropDuplicates
+from tests import untidy
 from tests.compare import assert_matches_sql, bag, plan_of
+from tests.traffic import rows_read_by
 
 # Thresholds scaled down until the tests' tables count as large.
 AS_IF_LARGE = {
@@ -139,6 +142,45 @@ def test_the_duplicate_filter_reads_only_the_times_of_a_batch(spark, untidy_dir,
     assert 0 < job.remembered(spark, times).count() < job.result(spark).count() / 5
 
 
+@pytest.fixture
+def clean(spark, tmp_path):
+    """Deliver made-up `key, value, offset, second` records to a duplicate filter; returns all it has published."""
+    source = tables.topic(tmp_path, "job_messages")
+    job = DropDuplicates(source=source, target=FileTopic(f"{tmp_path}/out"), checkpoint=f"{tmp_path}/checkpoint")
+
+    def deliver(records):
+        rows = [
+            (key, value, "jobs", 0, offset, None if second is None else untidy.MIDNIGHT + timedelta(seconds=second))
+            for key, value, offset, second in records
+        ]
+        untidy.write_tables(tmp_path, {"job_messages": rows})
+        job.drain(spark)
+        return job.published_by_origin(spark)
+
+    return deliver
+
+
+def test_the_duplicate_filter_reads_its_digests_once_per_batch(spark, clean):
+    clean([("k", str(number), number, number) for number in range(2000)])
+    following = [("k", "0", 2000, 0), ("k", "new", 2001, 1999)]
+    assert 2000 < rows_read_by(spark, lambda: clean(following)) < 2100
+
+
+def test_the_duplicate_filter_caches_a_first_batch_once(spark, clean, monkeypatch):
+    frame, cached = type(spark.range(0)), []
+    persist = frame.persist
+    monkeypatch.setattr(frame, "persist", lambda rows: cached.append(rows) or persist(rows))
+    assert clean([("k", "a", 0, 0), ("k", "a", 1, 0)]).count() == len(cached) == 1
+
+
+def test_the_duplicate_filter_tells_null_empty_and_timeless_messages_apart(clean):
+    odd = [(None, None, 0, 0), (None, None, 1, 0), ("", None, 2, 0), ("k", "a", 3, None), ("k", "a", 3, None)]
+    for records in (odd, [], odd, [*odd, (None, "", 4, 0), ("k", "a", 5, None), ("", None, 6, 0)]):
+        published = clean(records)
+    expected = [(None, None, 0), ("", None, 2), ("k", "a", 3), (None, "", 4), ("k", "a", 5)]
+    assert bag(published.select("rec_key", "rec_value", "rec_offset")) == bag(expected)
+
+
 def seconds_near(spark, seconds) -> set[int]:
     rows = spark.createDataFrame([(second,) for second in seconds], "id bigint")
     near = TimeSpans.of(rows.withColumn("t", F.timestamp_seconds("id")), "t").widened(1, 0)
